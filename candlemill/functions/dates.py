@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from collections.abc import Sequence
 
 from candlemill.errors import BadArgument
 
@@ -41,6 +42,11 @@ def market_day(utc_time: str, offset_hours: int = MARKET_UTC_OFFSET_HOURS) -> st
     return f"date({utc_time} + INTERVAL {offset_hours} HOURS)"
 
 
+def market_date(utc_time: dt.datetime) -> str:
+    """The market's calendar day at an instant in UTC, as YYYYMMDD."""
+    return to_key((utc_time + dt.timedelta(hours=MARKET_UTC_OFFSET_HOURS)).date())
+
+
 def to_day(key: str) -> dt.date:
     """Read a YYYYMMDD job argument."""
     try:
@@ -51,6 +57,13 @@ def to_day(key: str) -> dt.date:
     raise BadArgument(f"{key!r} is not a date in the form YYYYMMDD")
 
 
+def to_days(keys: Sequence[str]) -> list[dt.date]:
+    """Read one or more YYYYMMDD job arguments into distinct days in rising order."""
+    if not keys or isinstance(keys, str):
+        raise BadArgument(f"expected a list of YYYYMMDD dates, got {keys!r}")
+    return sorted(set(map(to_day, keys)))
+
+
 def to_key(day: dt.date) -> str:
     """The YYYYMMDD key under which stored tables hold a day."""
     return day.isoformat().replace("-", "")

@@ -2,16 +2,17 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from candlemill.assets import AssetClass, asset_class, asset_classes
 from candlemill.errors import MissingInput
-from candlemill.functions.dates import to_day
+from candlemill.functions.dates import to_day, to_days
 from candlemill.operators.feature_joins import ROW_KEY, missing_labels, of_class, stack, watched_symbols
 from candlemill.operators.lookback import label_requests
 from candlemill.operators.snapshots import requested_snapshots
-from candlemill.runtime import materialize
+from candlemill.runtime import concurrently, materialize
 from candlemill.sources.candles import coin_bars
 from candlemill.sources.stock_history import stock_bars
 from candlemill.sources.store import Store
@@ -24,10 +25,8 @@ def backfill(store: Store, asset: AssetClass | str) -> DataFrame:
     A label with an invalid date or too little history yields nothing, and so is tried again by the next run.
     """
     asset = asset_class(asset)
-    with store.atomic():
-        requests = label_requests(missing_labels(store.read(TRADE_LABELS), store.read(asset.features), asset))
-        built = materialize(requested_snapshots(read_bars(store, asset), requests, asset))
-        store.upsert(asset.features, built)
+    built = _rows_for_labels(store, asset)
+    store.upsert(asset.features, built)
     return built
 
 
@@ -37,29 +36,26 @@ def build_daily(store: Store, asset: AssetClass | str, dates: Sequence[str]) ->
     For stocks the new rows replace those dates entirely. For coins they are upserted, possibly under an earlier
     date. Returns the rows built.
     """
-    asset, days = asset_class(asset), [to_day(date) for date in dates]
-    with store.atomic():
-        watched = watched_symbols(store.read(WATCH_TARGETS), asset)
-        if watched.isEmpty():
-            raise MissingInput(f"the {asset.name} watch list is empty")
-        requests = watched.selectExpr("symbol", f"explode(array({', '.join(f'DATE {str(d)!r}' for d in days)})) AS date")
-        built = materialize(requested_snapshots(read_bars(store, asset, days), requests, asset))
-        if asset.replaces_whole_day:
-            store.replace(asset.features, built, dates)
-        else:
-            store.upsert(asset.features, built)
+    asset = asset_class(asset)
+    built = _rows_for_targets(store, asset, to_days(dates))
+    _store_daily_rows(store, asset, built, dates)
     return built
 
 
 def backfill_classes(store: Store, classes: str) -> DataFrame:
-    """Backfill a comma-separated list of asset classes, each as its own change, and report what each achieved."""
-    reports = []
-    for asset in asset_classes(classes):
-        labels, before = store.read(TRADE_LABELS), store.read(asset.features)
-        built = backfill(store, asset)
+    """Backfill a comma-separated list of asset classes, and report what that achieved for each.
+
+    Their rows are built side by side, then stored in the order given, each class as a change of its own.
+    """
+    assets = asset_classes(classes)
+    batches = concurrently(store.spark, (partial(_rows_for_labels, store, asset) for asset in assets))
+    labels, reports = store.read(TRADE_LABELS), []
+    for asset, built in zip(assets, batches, strict=True):
+        before = store.read(asset.features)
+        store.upsert(asset.features, built)
         after = store.read(asset.features)
         reports.append(
-            count_rows(
+            _count_rows(
                 asset,
                 n_labels=of_class(labels, asset),
                 n_missing_before=missing_labels(labels, before, asset),
@@ -72,20 +68,24 @@ def backfill_classes(store: Store, classes: str) -> DataFrame:
 
 
 def build_daily_classes(store: Store, classes: str, date: str) -> DataFrame:
-    """Build one date for a comma-separated list of asset classes, and report how well each watch list is covered."""
-    reports = []
-    for asset in asset_classes(classes):
+    """Build one date for a comma-separated list of asset classes, and report how well each watch list is covered.
+
+    Their rows are built side by side, then stored in the order given, each class as a change of its own.
+    """
+    assets, day = asset_classes(classes), to_day(date)
+    batches = concurrently(store.spark, (partial(_rows_for_targets, store, asset, [day]) for asset in assets))
+    targets, reports = store.read(WATCH_TARGETS), []
+    for asset, built in zip(assets, batches, strict=True):
         # Only the run date's rows can go missing, so only they are compared.
-        day = (to_day(date), to_day(date))
-        day_before = store.read(asset.features, day)
-        built = build_daily(store, asset, [date])
+        day_before = store.read(asset.features, (day, day))
+        _store_daily_rows(store, asset, built, [date])
         reports.append(
-            count_rows(
+            _count_rows(
                 asset,
-                n_targets=of_class(store.read(WATCH_TARGETS), asset),
+                n_targets=of_class(targets, asset),
                 n_written=built,
                 n_older=built.where(f"date < '{date}'"),
-                n_removed=day_before.join(store.read(asset.features, day), ROW_KEY, "left_anti"),
+                n_removed=day_before.join(store.read(asset.features, (day, day)), ROW_KEY, "left_anti"),
                 n_rows_after=store.read(asset.features),
             )
         )
@@ -103,7 +103,28 @@ def read_bars(store: Store, asset: AssetClass, days: Sequence[dt.date] = ()) ->
     return stock_bars(history, (min(days) - dt.timedelta(asset.lookback.days), max(days)) if days else None)
 
 
-def count_rows(asset: AssetClass, **frames: DataFrame) -> DataFrame:
+def _rows_for_labels(store: Store, asset: AssetClass) -> DataFrame:
+    requests = label_requests(missing_labels(store.read(TRADE_LABELS), store.read(asset.features), asset))
+    return materialize(requested_snapshots(read_bars(store, asset), requests, asset))
+
+
+def _rows_for_targets(store: Store, asset: AssetClass, days: Sequence[dt.date]) -> DataFrame:
+    watched = watched_symbols(store.read(WATCH_TARGETS), asset)
+    if watched.isEmpty():
+        raise MissingInput(f"the {asset.name} watch list is empty")
+    run_days = ", ".join(f"DATE '{day}'" for day in days)
+    requests = watched.selectExpr("symbol", f"explode(array({run_days})) AS date")
+    return materialize(requested_snapshots(read_bars(store, asset, days), requests, asset))
+
+
+def _store_daily_rows(store: Store, asset: AssetClass, built: DataFrame, dates: Sequence[str]) -> None:
+    if asset.replaces_whole_day:
+        store.replace(asset.features, built, dates)
+    else:
+        store.upsert(asset.features, built)
+
+
+def _count_rows(asset: AssetClass, **frames: DataFrame) -> DataFrame:
     """One report row: the asset class's ``type``, and the size of each frame under its name."""
     tagged = stack(rows.selectExpr(f"{tag} AS tag") for tag, rows in enumerate(frames.values()))
     return tagged.selectExpr(

@@ -16,11 +16,11 @@ from candlemill.sources.tables import APPLIED_LABEL_EDITS, LABEL_EDITS, REFUSED_
 
 
 def append_labels(store: Store) -> int:
-    """Insert new labels; those that would break the table's rules go to ``refused_labels``. Returns the number added."""
+    """Insert new labels; any that break the table's rules go to ``refused_labels``. Returns the number added."""
     with _pending_edits(store, "op = 'insert'") as inserts:
-        judged = materialize(edits.judge_inserts(inserts, store.read_beside(TRADE_LABELS, inserts)))
-        store.append(REFUSED_LABELS, judged.where("reason IS NOT NULL"))
-        return store.append(TRADE_LABELS, judged.where("reason IS NULL"))
+        checked = materialize(edits.check_inserts(inserts, store.read_beside(TRADE_LABELS, inserts)))
+        store.append(REFUSED_LABELS, checked.where("reason IS NOT NULL"))
+        return store.append(TRADE_LABELS, checked.where("reason IS NULL"))
 
 
 def merge_labels(store: Store) -> int:
@@ -30,7 +30,7 @@ def merge_labels(store: Store) -> int:
 
 
 def delete_labels(store: Store) -> None:
-    """Remove withdrawn labels. All deletes of a run are judged against the table as the run found it."""
+    """Remove withdrawn labels. All deletes of a run are matched against the table as the run found it."""
     with _pending_edits(store, "op = 'delete'") as deletes:
         keys = edits.keys_to_delete(deletes, store.read_beside(TRADE_LABELS, deletes))
         store.delete(TRADE_LABELS, materialize(keys))

@@ -41,6 +41,11 @@ def import_tables(store: Store, sources: Mapping[Table, DataFrame]) -> DataFrame
     return stack(_scan_summary(table, before[table], store.read(table)) for table in sources)
 
 
+def import_landed_tables(store: Store) -> DataFrame:
+    """Import the labels, watch lists, feature tables and predictions that lie in the landing folder."""
+    return import_tables(store, {table: store.landing.read(table) for table in tables.MARKET_TABLES})
+
+
 def _rebuild_together(store: Store, contents: Mapping[Table, DataFrame]) -> None:
     with store.atomic():
         concurrently(store.spark, (partial(store.rebuild, table, rows) for table, rows in contents.items()))

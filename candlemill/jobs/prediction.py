@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.assets import LOGISTIC, AssetClass, asset_class
-from candlemill.functions.dates import to_day
-from candlemill.models.registry import PRODUCTION, ModelVersion, check_stage, current_version
+from candlemill.functions.dates import to_days
+from candlemill.models.registry import PRODUCTION, STAGING, ModelVersion, check_stage, current_version
 from candlemill.operators.feature_joins import of_class, scoring_rows
 from candlemill.operators.signals import digests
 from candlemill.runtime import materialize
@@ -15,26 +15,36 @@ from candlemill.sources.store import Store
 from candlemill.sources.tables import MODEL_RUNS, PREDICTION_RESULT, SIGNAL_DIGESTS, WATCH_TARGETS, Table
 
 # Predictions are stored under a tag of the caller's choosing, so that several models' scores can stand side by side.
-DEFAULT_TAG = "v1"
+DAILY_TAG = "v1"
+CANDIDATE_TAG = "v2"
 
 
 def predict(
     store: Store,
     asset: AssetClass | str,
-    dates: Sequence[str] | None,
+    dates: Sequence[str],
     model: str = LOGISTIC,
     stage: str = PRODUCTION,
-    tag: str = DEFAULT_TAG,
+    tag: str = DAILY_TAG,
 ) -> DataFrame:
-    """Score the stored features of the given YYYYMMDD dates, or of all dates if None, and upsert the scores.
+    """Score the stored features of the given YYYYMMDD dates with a stage's current model, and upsert the scores.
 
-    The model is the current version in ``stage``. Returns the scores made.
+    Returns the scores made.
     """
     asset = asset_class(asset)
-    with store.atomic():
-        current = load_model(store, asset, model, stage)
-        features = store.read(asset.features) if dates is None else read_dates(store, asset.features, dates)
-        return store_scores(store, asset, features, current, tag)
+    current = load_model(store, asset, model, stage)
+    return store_scores(store, asset, read_dates(store, asset.features, dates), current, tag)
+
+
+def rescore(
+    store: Store, asset: AssetClass | str, model: str = LOGISTIC, stage: str = STAGING, tag: str = CANDIDATE_TAG
+) -> DataFrame:
+    """Score the stored features of all dates under another tag, to compare a candidate model with the daily scores.
+
+    Returns the scores made.
+    """
+    asset = asset_class(asset)
+    return store_scores(store, asset, store.read(asset.features), load_model(store, asset, model, stage), tag)
 
 
 def load_model(store: Store, asset: AssetClass, model: str, stage: str) -> ModelVersion:
@@ -50,7 +60,7 @@ def score_targets(store: Store, asset: AssetClass, features: DataFrame, current:
 
 
 def store_scores(
-    store: Store, asset: AssetClass, features: DataFrame, current: ModelVersion, tag: str = DEFAULT_TAG
+    store: Store, asset: AssetClass, features: DataFrame, current: ModelVersion, tag: str = DAILY_TAG
 ) -> DataFrame:
     """Score the feature rows of active targets, upsert the scores under ``tag``, and return them."""
     scores = score_targets(store, asset, features, current)
@@ -68,5 +78,5 @@ def write_digests(store: Store, asset: AssetClass, dates: Sequence[str]) -> None
 
 def read_dates(store: Store, table: Table, dates: Sequence[str]) -> DataFrame:
     """A table's rows of exactly these YYYYMMDD dates."""
-    days = [to_day(date) for date in dates]
-    return store.read(table, (min(days), max(days))).where(f"date IN ({', '.join(map(repr, dates))})")
+    days = to_days(dates)
+    return store.read(table, (days[0], days[-1])).where(f"date IN ({', '.join(map(repr, dates))})")

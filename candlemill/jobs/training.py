@@ -43,8 +43,10 @@ class TunedModel:
 
     def register(self, store: Store, stage: str) -> ModelVersion:
         """Add the model to the registry as a new version in ``stage``."""
-        added = registry.register(store, self.name, stage, self.model, self.inputs, self.params, self.metrics, self.report)
-        _log.info("%s version %d is in %s with %s; test metrics %s", self.name, added.version, stage, self.params, self.metrics)
+        added = registry.register(
+            store, self.name, stage, self.model, self.inputs, self.params, self.metrics, self.report
+        )
+        _log.info("%s version %d is in %s: %s %s", self.name, added.version, stage, self.params, self.metrics)
         return added
 
 
@@ -58,7 +60,7 @@ def train_model(
 
 
 def tune_model(store: Store, asset: AssetClass | str, kind: str) -> TunedModel:
-    """Choose parameters by cross-validation on four fifths of the rows, and judge the refit on the other fifth."""
+    """Choose parameters by cross-validation on four fifths of the rows, and test the refit on the other fifth."""
     asset = asset_class(asset)
     name = asset.model_name(kind)
     rows = materialize(stratified_split(training_rows(store, asset)))
@@ -74,7 +76,7 @@ def tune_model(store: Store, asset: AssetClass | str, kind: str) -> TunedModel:
 
 
 def refit_logistic(store: Store, asset: AssetClass | str, stage: str, c: float = 1.0) -> ModelVersion:
-    """Fit the logistic model to all cleaned rows at a known penalty, without a search or a test set, and register it."""
+    """Fit the logistic model to all cleaned rows at a known penalty, without search or test, and register it."""
     asset, stage = asset_class(asset), registry.check_stage(stage)
     model = fit_logistic(training_rows(store, asset), asset.inputs, c)
     return registry.register(store, asset.model_name(LOGISTIC), stage, model, asset.inputs, {"c": c})

@@ -45,7 +45,7 @@ def approximate_fences(
     rows: DataFrame, inputs: Sequence[str], width: float = FENCE_WIDTH, rank_error: float = 0.00025
 ) -> DataFrame:
     """The columns of :class:`Fences` in a single pass, from quartiles off by at most ``rank_error * n`` places."""
-    accuracy = int(1 / rank_error)
+    accuracy, margin = int(1 / rank_error), f"{literal(width)} * (q3 - q1)"
     summaries = ", ".join(
         f"struct('{name}' AS feature, count({name}) AS n, "
         f"percentile_approx({name}, array(0.25D, 0.75D), {accuracy}) AS quartiles)"
@@ -55,14 +55,12 @@ def approximate_fences(
         rows.selectExpr(*(f"{finite(name)} AS {name}" for name in inputs))
         .selectExpr(f"inline(array({summaries}))")
         .selectExpr("feature", "n", "quartiles[0] AS q1", "quartiles[1] AS q3")
-        .selectExpr(
-            "*", f"q1 - {literal(width)} * (q3 - q1) AS lower_fence", f"q3 + {literal(width)} * (q3 - q1) AS upper_fence"
-        )
+        .selectExpr("*", f"q1 - {margin} AS lower_fence", f"q3 + {margin} AS upper_fence")
     )
 
 
 def outliers(rows: DataFrame, fences: Sequence[Fences]) -> DataFrame:
-    """The rows with a finite input strictly outside its fences, and the sorted names of those inputs as ``features``."""
+    """The rows with a finite input strictly outside its fences, with those inputs, sorted, as ``features``."""
     tests = {fence.feature: f"{is_finite(fence.feature)} AND NOT {_within(fence)}" for fence in fences}
     names = ", ".join(f"if({tests[name]}, '{name}', null)" for name in sorted(tests))
     return rows.where(" OR ".join(tests.values())).selectExpr("*", f"array_compact(array({names})) AS features")

@@ -1,4 +1,4 @@
-"""Judging registered logistic models on all labelled features, many versions in one scan."""
+"""Evaluating registered logistic models on all labelled features, many versions in one scan."""
 
 from collections.abc import Mapping, Sequence
 
@@ -20,8 +20,8 @@ _MODEL_KEY = ["name", "version"]
 
 def stage_confusion_matrices(runs: DataFrame, labels: DataFrame, features: Features) -> DataFrame:
     """The confusion matrices of each asset class's current production and staging versions, to decide on promotion."""
-    current = {(found.name, found.stage): found for found in _logistic_versions(runs, features) if found.stage in STAGES}
-    versions = list(current.values())
+    newest = {(found.name, found.stage): found for found in _logistic_versions(runs, features)}
+    versions = [found for found in newest.values() if found.stage in STAGES]
     models = _as_frame(runs, versions)
     counts = metrics.confusion_counts(_score(versions, labels, features), _MODEL_KEY, models).join(models, _MODEL_KEY)
     return metrics.confusion_matrix(counts).selectExpr("name", "stage", "version", "label", "predicted", "n")
@@ -38,7 +38,8 @@ def version_roc_areas(runs: DataFrame, labels: DataFrame, features: Features) ->
     """The estimated ROC area of every version."""
     versions = _logistic_versions(runs, features)
     areas = metrics.approximate_roc_auc(_score(versions, labels, features), _MODEL_KEY)
-    return _as_frame(runs, versions).drop("stage").join(areas, _MODEL_KEY, "left").fillna(0, ["n_positive", "n_negative"])
+    models = _as_frame(runs, versions).drop("stage")
+    return models.join(areas, _MODEL_KEY, "left").fillna(0, ["n_positive", "n_negative"])
 
 
 def _logistic_versions(runs: DataFrame, features: Features) -> list[ModelVersion]:
@@ -57,7 +58,6 @@ def _score(versions: Sequence[ModelVersion], labels: DataFrame, features: Featur
         name = asset.model_name(LOGISTIC)
         rows = labelled_inputs(labels, stored, asset).where(all_finite(asset.inputs))
         models = {found.version: found.model for found in versions if found.name == name}
-        scored.append(
-            score_versions(rows, models, asset.inputs).selectExpr(f"'{name}' AS name", "version", "label", "probability")
-        )
+        scores = score_versions(rows, models, asset.inputs)
+        scored.append(scores.selectExpr(f"'{name}' AS name", "version", "label", "probability"))
     return stack(scored)

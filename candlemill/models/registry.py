@@ -80,7 +80,7 @@ def register(
             "name": name,
             "version": (latest or 0) + 1,
             "stage": check_stage(stage),
-            "created_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+            "created_at": dt.datetime.now(dt.UTC).replace(tzinfo=None),
             "params": json.dumps(params),
             "intercept": None if is_tree else model.intercept,
             "terms": None if is_tree else [term._asdict() for term in model.terms],

@@ -1,5 +1,6 @@
 """A fitted decision tree, and scoring with it inside the JVM."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -41,27 +42,30 @@ class TreeModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``leaf_id`` that a row reaches and that leaf's ``probability`` of label 1."""
-        leaf = self.leaf(f"array({', '.join(self.used_inputs)})")
-        return rows.selectExpr("*", f"inline(array({leaf}))")
+        reached = rows.selectExpr("*", f"{self.leaf(self.used_inputs)} AS leaf")
+        return reached.selectExpr(*rows.columns, "leaf.id AS leaf_id", "leaf.probability")
 
-    def leaf(self, values: str) -> str:
-        """SQL for the leaf, a struct of ``leaf_id`` and ``probability``, given an array of :attr:`used_inputs`.
+    def leaf(self, values: Sequence[str]) -> str:
+        """SQL for the leaf that a row reaches, with its ``id`` and ``probability``, given SQL for the used inputs.
 
-        The tree is a literal array that each row walks down, one lookup per level, so the expression stays the
-        same size however many nodes there are. A leaf leads to itself.
+        The tree is one literal array that each row walks down, a lookup per level, so the code stays the same size
+        however many nodes there are. A leaf leads to itself.
         """
         nodes = [node for level in self.levels for node in level]
         slot = {node.node_id: index for index, node in enumerate(nodes)}
         position = {name: index for index, name in enumerate(self.used_inputs)}
-        steps = [
-            {"x": position[node.feature], "cut": node.threshold, "l": slot[node.left_id], "r": slot[node.right_id]}
-            if node.feature
-            else {"r": slot[node.node_id]}
+        entries = [
+            {
+                "id": node.node_id,
+                "probability": node.probability,
+                "input": position.get(node.feature),
+                "cut": node.threshold,
+                "low": slot.get(node.left_id),
+                "high": slot[node.right_id if node.feature else node.node_id],
+            }
             for node in nodes
         ]
-        table = constant(steps, "array<struct<x: int, cut: double, l: int, r: int>>")
-        step = "(at, level) -> if(walk.x[walk.tree[at].x] <= walk.tree[at].cut, walk.tree[at].l, walk.tree[at].r)"
-        descent = f"aggregate(array_repeat(0, {len(self.levels) - 1}), 0, {step})"
-        reached = f"transform(array(struct({table} AS tree, {values} AS x)), walk -> {descent})[0]"
-        leaves = [{"leaf_id": node.node_id, "probability": node.probability} for node in nodes]
-        return f"{constant(leaves, 'array<struct<leaf_id: int, probability: double>>')}[{reached}]"
+        entry = "struct<id: int, probability: double, input: int, cut: double, low: int, high: int>"
+        step = f"{constant(entries, f'array<{entry}>')}[if(x[node.input] <= node.cut, node.low, node.high)]"
+        row_per_level = f"array_repeat(array({', '.join(values)}), {len(self.levels) - 1})"
+        return f"aggregate({row_per_level}, {constant(entries[0], entry)}, (node, x) -> {step})"

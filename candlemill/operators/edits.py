@@ -23,7 +23,7 @@ def latest_edits(edits: DataFrame, table: Table) -> DataFrame:
     return edits.where(f"NOT {has_null(table)}").groupBy(*table.key).agg(*values)
 
 
-def judge_inserts(inserts: DataFrame, labels: DataFrame) -> DataFrame:
+def check_inserts(inserts: DataFrame, labels: DataFrame) -> DataFrame:
     """Each distinct label insert with the ``reason`` to refuse it, or null if it may be added.
 
     The reasons are ``null_field``, ``key_stored`` and ``key_repeated``; of several inserts of a new key the
@@ -127,9 +127,9 @@ def _resolve_untyped_deletes(log: DataFrame, labels: DataFrame) -> list[DataFram
     resolved = []
     for rank in range(1, (events.selectExpr("max(rank)").first()[0] or 0) + 1):
         timeline = events.where(f"rank = {rank}").drop("rank").unionByName(open_deletes)
-        judged = materialize(_with_type_present(timeline).where("type IS NULL"))
-        resolved.append(judged.selectExpr("* EXCEPT (type, present)", "explode(present) AS type"))
-        open_deletes = judged.where("size(present) = 0").drop("present")
+        placed = materialize(_with_type_present(timeline).where("type IS NULL"))
+        resolved.append(placed.selectExpr("* EXCEPT (type, present)", "explode(present) AS type"))
+        open_deletes = placed.where("size(present) = 0").drop("present")
     return resolved
 
 
@@ -145,7 +145,8 @@ def _ranked_by_type(events: DataFrame) -> DataFrame:
         .where("is_contested")
         .selectExpr(*ROW_KEY, "types", "explode(slices) AS slice")
     )
-    return events.join(contested, [*ROW_KEY, "slice"]).selectExpr(*events.columns, "array_position(types, type) AS rank")
+    joined = events.join(contested, [*ROW_KEY, "slice"])
+    return joined.selectExpr(*events.columns, "array_position(types, type) AS rank")
 
 
 def _with_type_present(timeline: DataFrame) -> DataFrame:

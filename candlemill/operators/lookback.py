@@ -30,26 +30,51 @@ def first_of_last_bars(count: int) -> str:
     return f"coalesce(lag(date, {count - 1}) OVER ({SERIES}), min(date) OVER ({SERIES} ROWS UNBOUNDED PRECEDING))"
 
 
-def look_back(requests: DataFrame, history: DataFrame, values: dict[str, str], days: int | None = None) -> DataFrame:
-    """Give each request aggregates over its symbol's history up to and including its date.
+def asof_join(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Give each request its symbol's newest history row on or before its date, as the struct ``newest``, or null.
 
-    ``values`` maps new column names to aggregates of history columns, which must pass over nulls. With ``days``
-    the history reaches back that many calendar days, else to its start. The two sides share only ``symbol`` and
-    ``date``. Requests with a null date are left out.
+    Requests with a null date are left out.
     """
-    frame = f"({SERIES} RANGE {'UNBOUNDED' if days is None else days} PRECEDING)"
-    return (
-        _stack(requests, history)
-        .selectExpr(*requests.columns, "is_request", *(f"{sql} OVER {frame} AS {name}" for name, sql in values.items()))
-        .where("is_request")
-        .drop("is_request")
-    )
+    rows = history.selectExpr("symbol", "date", "struct(* EXCEPT (symbol)) AS history_row")
+    newest = f"last(history_row, true) OVER ({_TIMELINE} ROWS UNBOUNDED PRECEDING) AS newest"
+    return _stack(requests, rows).selectExpr("*", newest).where("is_request").selectExpr(*requests.columns, "newest")
 
 
-def asof_join(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """Give each request its symbol's newest history row on or before its date, as the struct ``newest``, or null."""
-    rows = history.selectExpr("symbol", "date", "struct(* EXCEPT (symbol)) AS history_row")
-    return look_back(requests, rows, {"newest": "last(history_row, true)"})
+def count_trailing_days(requests: DataFrame, history: DataFrame, days: int, counts: dict[str, str]) -> DataFrame:
+    """Measure each request's history from ``days`` days before its date through that date.
+
+    Adds ``first_day`` and ``last_day`` of the rows in that range, null if there are none, and for each entry of
+    ``counts`` the number of them that meet its condition. Requests must be distinct; those with a null date are
+    left out. Each request probes running totals at both ends of its range, so the cost does not grow with ``days``.
+    """
+    probes = requests.where("date IS NOT NULL").selectExpr(
+        "symbol", "struct(*) AS request", f"stack(2, date_sub(date, {days}), -1, date, 1) AS (date, side)"
+    )
+    timeline = "PARTITION BY symbol ORDER BY date, side"
+    so_far = f"OVER ({timeline} ROWS UNBOUNDED PRECEDING)"
+    return (
+        history.selectExpr("*", "date AS day", "0 AS side")
+        .unionByName(probes, allowMissingColumns=True)
+        .selectExpr(
+            *probes.columns,
+            f"lead(day) IGNORE NULLS OVER ({timeline}) AS next_day",
+            f"max(day) {so_far} AS previous_day",
+            *(f"count_if(side = 0 AND {condition}) {so_far} AS {name}" for name, condition in counts.items()),
+        )
+        .where("side != 0")
+        .groupBy("symbol", "request")
+        .agg(
+            F.expr("max(next_day) FILTER (WHERE side = -1) AS first_day"),
+            F.expr("max(previous_day) FILTER (WHERE side = 1) AS last_day"),
+            *(F.expr(f"sum(side * {name}) AS {name}") for name in counts),
+        )
+        .selectExpr(
+            "request.*",
+            *counts,
+            "if(first_day <= last_day, first_day, null) AS first_day",
+            "if(first_day <= last_day, last_day, null) AS last_day",
+        )
+    )
 
 
 def flag_requested(bars: DataFrame, requests: DataFrame, exact: bool) -> DataFrame:
@@ -68,17 +93,16 @@ def flag_requested(bars: DataFrame, requests: DataFrame, exact: bool) -> DataFra
 def stock_gates(labels: DataFrame, bars: DataFrame, lookback: CalendarLookback) -> DataFrame:
     """For each label, the extent of its history and whether a feature row can be built from it."""
     requests = label_requests(labels.selectExpr("symbol", "date"))
-    extent = {"n_bars": "count(bar_day)", "first_bar": "min(bar_day)", "last_bar": "max(bar_day)"}
-    measured = look_back(requests, bars.selectExpr("symbol", "date", "date AS bar_day"), extent, lookback.days)
+    measured = count_trailing_days(requests, bars.selectExpr("symbol", "date"), lookback.days, {"n_bars": "true"})
     return _with_undated(measured, requests).selectExpr(
         "symbol",
         "date_key AS date",
         "coalesce(n_bars, 0) AS n_bars",
-        "first_bar",
-        "last_bar",
+        "first_day AS first_bar",
+        "last_day AS last_bar",
         f"""CASE WHEN date IS NULL THEN 'bad_date'
                  WHEN n_bars < {lookback.min_bars} THEN 'short_history'
-                 WHEN last_bar < date THEN 'stale'
+                 WHEN last_day < date THEN 'stale'
                  ELSE 'ok' END AS verdict""",
     )
 
@@ -125,12 +149,11 @@ def labels_with_newest(labels: DataFrame, features: DataFrame, columns: Sequence
 
 def labels_reached_by(labels: DataFrame, changes: DataFrame, lookback: CalendarLookback) -> DataFrame:
     """The labels whose lookback holds a changed bar. ``changes`` has a symbol, a date and ``is_new``."""
-    counts = {"n_new": "count_if(is_new)", "n_revised": "count_if(NOT is_new)", "first_changed": "min(changed_day)"}
-    requests = label_requests(labels.selectExpr("symbol", "date"))
+    counts = {"n_new": "is_new", "n_revised": "NOT is_new"}
     return (
-        look_back(requests, changes.withColumn("changed_day", F.col("date")), counts, lookback.days)
-        .where("first_changed IS NOT NULL")
-        .selectExpr("symbol", "date_key AS date", *counts)
+        count_trailing_days(label_requests(labels.selectExpr("symbol", "date")), changes, lookback.days, counts)
+        .where("first_day IS NOT NULL")
+        .selectExpr("symbol", "date_key AS date", *counts, "first_day AS first_changed")
     )
 
 

@@ -51,7 +51,7 @@ def digests(predictions: DataFrame, threshold: float = SIGNAL_THRESHOLD, dates:
     ).selectExpr("*", f"concat('{_HEADING}', display_date, char(10), {body}) AS message")
 
 
-def judged_predictions(predictions: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
+def labelled_predictions(predictions: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
     """Finite predictions with the ``label``, 0 or 1, that their symbol and date turned out to have."""
     known = labels.where("label IN (0, 1)")
     return predictions.where(is_finite("prediction")).join(known, ["symbol", "date", "type"], how)
@@ -62,7 +62,7 @@ def monthly_hit_rates(predictions: DataFrame, labels: DataFrame, threshold: floa
     signal = is_signal(threshold)
     dated = predictions.where(f"{parse_day('date')} IS NOT NULL")
     return (
-        judged_predictions(dated, labels, "left")
+        labelled_predictions(dated, labels, "left")
         .groupBy("type", "version", F.expr("left(date, 6) AS month"))
         .agg(
             F.expr("count(1) AS n_predictions"),

@@ -53,7 +53,8 @@ def _lookback(asset: AssetClass, wanted: str) -> dict[str, str]:
     lookback = asset.lookback
     if isinstance(lookback, CalendarLookback):
         since = f"date_sub(date, {lookback.days})"
-        return {"since": since, "wanted": f"({wanted}) AND lag(date, {lookback.min_bars - 1}) OVER ({SERIES}) >= {since}"}
+        long_enough = f"lag(date, {lookback.min_bars - 1}) OVER ({SERIES}) >= {since}"
+        return {"since": since, "wanted": f"({wanted}) AND {long_enough}"}
     return {"since": first_of_last_bars(lookback.bars), "wanted": wanted}
 
 

@@ -14,10 +14,10 @@ def labelled_rows(asset: AssetClass) -> str:
 
 
 def _with_fences(asset: AssetClass) -> str:
-    values = stacked(f"SELECT symbol, date, '{name}' AS feature, {real(name)} AS x FROM joined" for name in asset.inputs)
+    values = (f"SELECT symbol, date, '{name}' AS feature, {real(name)} AS x FROM joined" for name in asset.inputs)
     return f"""
         WITH joined AS MATERIALIZED ({labelled_rows(asset)}),
-        long AS ({values}),
+        long AS ({stacked(values)}),
         fences AS (
             SELECT feature, count(x) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3,
                 q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence
@@ -63,7 +63,8 @@ CLEAN_TRAINING_ROWS = per_class(lambda asset: f"SELECT symbol, date, label {clea
 
 TRAINING_PREVIEW = per_class(
     lambda asset: f"""
-        SELECT row_number() OVER (ORDER BY date, symbol)::INT AS row_no, date, symbol, label, price_change_ratio, macd, adx
+        SELECT row_number() OVER (ORDER BY date, symbol)::INT AS row_no,
+            date, symbol, label, price_change_ratio, macd, adx
         {cleaned_rows(asset)}
         QUALIFY row_no <= 5
     """

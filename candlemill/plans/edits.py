@@ -14,8 +14,8 @@ from candlemill.sources.tables import LABEL_EDITS, REFUSED_LABELS, TRADE_LABELS,
 def label_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label inserts that a load would refuse, and why. Nothing is written."""
     landing = Landing(spark, data_dir)
-    judged = edits.judge_inserts(landing.read(LABEL_EDITS).where("op = 'insert'"), landing.read(TRADE_LABELS))
-    return REFUSED_LABELS.conform(judged.where("reason IS NOT NULL"))
+    checked = edits.check_inserts(landing.read(LABEL_EDITS).where("op = 'insert'"), landing.read(TRADE_LABELS))
+    return REFUSED_LABELS.conform(checked.where("reason IS NOT NULL"))
 
 
 def lookup_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 _COMPLETE = "(symbol IS NOT NULL AND date IS NOT NULL AND type IS NOT NULL AND label IS NOT NULL)"
 
-_JUDGED_INSERTS = f"""
+_CHECKED_INSERTS = f"""
     WITH inserts AS (SELECT DISTINCT *, {_COMPLETE} AS is_complete FROM label_edits WHERE op = 'insert')
     SELECT i.*,
         CASE WHEN NOT is_complete THEN 'null_field'
@@ -12,10 +12,10 @@ _JUDGED_INSERTS = f"""
     FROM inserts i LEFT JOIN trade_labels t USING (symbol, date, type)
 """
 
-LABEL_KEY_VIOLATIONS = f"SELECT edit_id, symbol, date, type, reason FROM ({_JUDGED_INSERTS}) WHERE reason IS NOT NULL"
+LABEL_KEY_VIOLATIONS = f"SELECT edit_id, symbol, date, type, reason FROM ({_CHECKED_INSERTS}) WHERE reason IS NOT NULL"
 
 APPENDED_LABELS = f"""
-    FROM trade_labels UNION ALL SELECT symbol, date, label, type FROM ({_JUDGED_INSERTS}) WHERE reason IS NULL
+    FROM trade_labels UNION ALL SELECT symbol, date, label, type FROM ({_CHECKED_INSERTS}) WHERE reason IS NULL
 """
 
 LABEL_LOOKUPS = """

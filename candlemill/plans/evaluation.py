@@ -1,4 +1,4 @@
-"""Queries that judge and explain the registered models and their stored predictions."""
+"""Queries that evaluate and explain the registered models and their stored predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +9,7 @@ from candlemill.jobs.training import training_rows
 from candlemill.models import evaluation, importance, metrics
 from candlemill.models.registry import PRODUCTION
 from candlemill.models.tree import TreeModel
-from candlemill.operators.signals import judged_predictions, monthly_hit_rates
+from candlemill.operators.signals import labelled_predictions, monthly_hit_rates
 from candlemill.runtime import small_frame
 from candlemill.sources.landing import Landing
 from candlemill.sources.store import Store
@@ -34,8 +34,8 @@ def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC area of the stored predictions, per asset class and version tag."""
     landing = Landing(spark, data_dir)
-    judged = judged_predictions(landing.read(PREDICTION_RESULT), landing.read(TRADE_LABELS))
-    return metrics.roc_auc(judged.withColumnRenamed("prediction", "probability"), ["type", "version"])
+    labelled = labelled_predictions(landing.read(PREDICTION_RESULT), landing.read(TRADE_LABELS))
+    return metrics.roc_auc(labelled.withColumnRenamed("prediction", "probability"), ["type", "version"])
 
 
 def signal_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:

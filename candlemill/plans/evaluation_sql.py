@@ -105,7 +105,8 @@ TREE_IMPORTANCE = f"""
     ),
     gains AS (
         SELECT feature, own.cost - l.cost - r.cost AS gain
-        FROM nodes n JOIN costs own USING (node_id) JOIN costs l ON l.node_id = left_id JOIN costs r ON r.node_id = right_id
+        FROM nodes n JOIN costs own USING (node_id)
+        JOIN costs l ON l.node_id = left_id JOIN costs r ON r.node_id = right_id
     )
     SELECT feature, count(gain) AS n_splits, coalesce(sum(gain) / nullif(sum(sum(gain)) OVER (), 0), 0) AS importance
     FROM (SELECT unnest({list(STOCK.inputs)}) AS feature) LEFT JOIN gains USING (feature)

@@ -27,8 +27,8 @@ def _built(asset: AssetClass, requests: str) -> str:
         WITH snapshots AS MATERIALIZED ({_SNAPSHOTS[asset]})
         FROM snapshots SEMI JOIN (
             SELECT s.symbol, max(s.date) AS date
-            FROM ({requests}) r JOIN snapshots s ON s.symbol = r.symbol AND s.date {"=" if asset is STOCK else "<="} r.date
-            WHERE {day("r.date")} IS NOT NULL
+            FROM ({requests}) r JOIN snapshots s ON s.symbol = r.symbol
+            WHERE {day("r.date")} IS NOT NULL AND s.date {"=" if asset is STOCK else "<="} r.date
             GROUP BY s.symbol, r.date
         ) USING (symbol, date)
     """

@@ -26,10 +26,10 @@ def _step(state: str, value: str, seen: str, length: int, weight: str) -> str:
 
 def with_windows(bars: str) -> str:
     """Bars with every indicator that has a fixed window."""
-    volume_ratios = (f"volume / nullif({_last('avg', 'volume', n)}, 0) AS volume_mean_{n}_days_ratio" for n in (7, 20, 50))
+    ratios = (f"volume / nullif({_last('avg', 'volume', n)}, 0) AS volume_mean_{n}_days_ratio" for n in (7, 20, 50))
     return f"""
         WITH means AS (
-            SELECT *, (close - open) / nullif(open, 0) AS price_change_ratio, {", ".join(volume_ratios)},
+            SELECT *, (close - open) / nullif(open, 0) AS price_change_ratio, {", ".join(ratios)},
                 {", ".join(f"{_last('avg', 'close', n)} AS ma{n}" for n in (7, 9, 14, 18, 20, 26, 50, 52))},
                 (high + low + close) / 3 AS typical, sign(typical - {_ago("(high + low + close) / 3")}) AS direction,
                 {_last("max", "high", 14)} AS top, {_last("min", "low", 14)} AS bottom

@@ -8,7 +8,6 @@ from candlemill.jobs import loading
 from candlemill.jobs.features import read_bars
 from candlemill.operators.feature_joins import watched_symbols
 from candlemill.plans import RUN_DATE
-from candlemill.runtime import scratch_folder
 from candlemill.sources import tables
 from candlemill.sources.bars import BAR_COLUMNS
 from candlemill.sources.candles import audit_payloads
@@ -50,6 +49,4 @@ def fetch_market_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load labels, watch lists, features and predictions into an empty store, and confirm each by a full scan."""
-    landing = Landing(spark, data_dir)
-    store = Store(spark, scratch_folder(spark), landing)
-    return loading.import_tables(store, {table: landing.read(table) for table in tables.MARKET_TABLES})
+    return loading.import_landed_tables(Store.scratch(spark, data_dir))

@@ -64,7 +64,7 @@ WATCHED_STOCK_HISTORY = f"""
 FETCH_MARKET_DATES = """
     SELECT market_date, count(DISTINCT fetch_id) AS n_fetches, count(DISTINCT symbol) AS n_symbols,
         count(*) AS n_rows, count(*) FILTER (time::DATE < market_date) AS n_earlier_rows
-    FROM (SELECT DISTINCT fetch_id, time, symbol, (fetched_at + INTERVAL 7 HOUR)::DATE AS market_date FROM stock_history)
+    FROM (SELECT DISTINCT *, (fetched_at + INTERVAL 7 HOUR)::DATE AS market_date FROM stock_history)
     GROUP BY market_date
 """
 

@@ -6,7 +6,7 @@ from candlemill.assets import PENNY_COIN, STOCK, TOP_COIN, AssetClass
 from candlemill.functions.dates import parse_day
 from candlemill.functions.numbers import null_non_finite
 from candlemill.jobs.daily import catch_up_stock_runs, daily_run
-from candlemill.jobs.prediction import predict, read_dates
+from candlemill.jobs.prediction import CANDIDATE_TAG, predict, read_dates, rescore
 from candlemill.models.registry import STAGING
 from candlemill.operators.feature_joins import of_class, scoring_rows
 from candlemill.operators.signals import SIGNAL_THRESHOLD, digests, is_signal, signals
@@ -24,22 +24,26 @@ def scoring_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_stocks(spark: SparkSession, data_dir: str, date: str = RUN_DATE) -> DataFrame:
     """All predictions, after the production model scored a date's stored features of the active stocks."""
-    return _after_scoring(spark, data_dir, STOCK, [date])
+    return _after_scoring(spark, data_dir, STOCK, date)
 
 
 def predict_top_coins(spark: SparkSession, data_dir: str, date: str = RUN_DATE) -> DataFrame:
     """All predictions, after the production model scored a date's stored features of the active top coins."""
-    return _after_scoring(spark, data_dir, TOP_COIN, [date])
+    return _after_scoring(spark, data_dir, TOP_COIN, date)
 
 
 def predict_penny_coins(spark: SparkSession, data_dir: str, date: str = RUN_DATE) -> DataFrame:
     """All predictions, after the production model scored a date's stored features of the active penny coins."""
-    return _after_scoring(spark, data_dir, PENNY_COIN, [date])
+    return _after_scoring(spark, data_dir, PENNY_COIN, date)
 
 
-def rescore_stock_history(spark: SparkSession, data_dir: str, stage: str = STAGING, tag: str = "v2") -> DataFrame:
+def rescore_stock_history(
+    spark: SparkSession, data_dir: str, stage: str = STAGING, tag: str = CANDIDATE_TAG
+) -> DataFrame:
     """All predictions, after a candidate model scored every date of the active stocks under a tag of its own."""
-    return _after_scoring(spark, data_dir, STOCK, None, stage=stage, tag=tag)
+    store = Store.scratch(spark, data_dir)
+    rescore(store, STOCK, stage=stage, tag=tag)
+    return null_non_finite(store.read(PREDICTION_RESULT))
 
 
 def daily_stock_run(spark: SparkSession, data_dir: str, date: str = RUN_DATE) -> DataFrame:
@@ -78,11 +82,9 @@ def signal_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return digests(predictions.where(f"{parse_day('date')} IS NOT NULL")).drop("n_predictions")
 
 
-def _after_scoring(
-    spark: SparkSession, data_dir: str, asset: AssetClass, dates: list[str] | None, **choices: str
-) -> DataFrame:
+def _after_scoring(spark: SparkSession, data_dir: str, asset: AssetClass, date: str) -> DataFrame:
     store = Store.scratch(spark, data_dir)
-    predict(store, asset, dates, **choices)
+    predict(store, asset, [date])
     return null_non_finite(store.read(PREDICTION_RESULT))
 
 

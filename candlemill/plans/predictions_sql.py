@@ -9,7 +9,8 @@ from candlemill.sources.tables import PREDICTION_RESULT
 def logistic_score(asset: AssetClass) -> str:
     """The probability of label 1, given a row's inputs and a model's ``intercept`` and ``terms``."""
     value = f"CASE t.feature {' '.join(f'WHEN {name!r} THEN {name}' for name in asset.inputs)} END"
-    return f"1 / (1 + exp(-intercept - list_sum(list_transform(terms, lambda t: t.coef * ({value} - t.mean) / t.scale))))"
+    weighted = f"list_transform(terms, lambda t: t.coef * ({value} - t.mean) / t.scale)"
+    return f"1 / (1 + exp(-intercept - list_sum({weighted})))"
 
 
 def current_model(name: str, stage: str) -> str:

@@ -1,9 +1,13 @@
 """Small-file access to a folder on any file system that Spark can read. It never removes anything."""
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Renaming onto a taken name fails on HDFS but succeeds on a local disk, so threads take turns at it.
+_RENAMING = threading.Lock()
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk, reached with the session's Hadoop configuration."""
@@ -47,7 +51,12 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        return not self.exists(name) and self._files.rename(draft, self._at(name))
+        with _RENAMING:
+            if not self.exists(name) and self._files.rename(draft, self._at(name)):
+                return True
+        if not self.exists(name):
+            raise OSError(f"could not publish {self.path(name)}")
+        return False
 
     def _at(self, name: str):
         return self._hadoop_path(self.path(name))

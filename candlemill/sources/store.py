@@ -1,7 +1,7 @@
 """Keyed Parquet tables that change all at once or not at all.
 
-Overwriting Parquet in place loses rows if the job stops halfway. So a change writes the partitions it touches to a
-new folder, and then publishes a small manifest that names the current folder of each partition::
+Overwriting Parquet in place loses rows if the job stops halfway. So a change has Spark write the partitions that it
+touches to a new folder, and then publishes a small manifest that names the current folder of each partition::
 
     <root>/_manifests/0000000007.json
     <root>/<table>/<write id>/part=202508/*.parquet
@@ -11,37 +11,34 @@ changed or removed, so a DataFrame keeps showing the rows that its table held wh
 """
 
 import datetime as dt
-import json
+import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.errors import BadArgument, ConcurrentWrite, ConstraintViolation, MissingInput
-from candlemill.functions.dates import day_key, parse_day, to_key
-from candlemill.runtime import broadcast_if_small, scratch_folder
+from candlemill.errors import BadArgument, ConstraintViolation, MissingInput
+from candlemill.functions.dates import to_key
+from candlemill.runtime import broadcast_if_small, scratch_folder, small_frame
 from candlemill.sources.constraints import check_batch
 from candlemill.sources.folder import Folder
 from candlemill.sources.landing import Landing
+from candlemill.sources.manifests import Manifest, TableFolders, newest_manifest, publish
+from candlemill.sources.partitions import PERIOD_DIGITS, UNPARTITIONED, partition_of, partition_sql, period_for
 from candlemill.sources.tables import CANDLE_PAYLOADS, DATE, RAW_TABLES, STOCK_HISTORY, Table
 
-# How many leading digits of YYYYMMDD name a date partition.
-PERIOD_DIGITS = {"year": 4, "month": 6, "day": 8}
-_GIB = 1 << 30
-
-
-def period_for(history_bytes: int) -> str:
-    """The finest date partitioning that still gives large files for this much price history."""
-    return "year" if history_bytes < 4 * _GIB else "month" if history_bytes < 256 * _GIB else "day"
-
 
 class Store:
-    """A set of tables below ``root``, for one writer at a time.
+    """One job's handle on the tables below ``root``.
 
     A table that has not been written yet reads as its rows in ``landing``, or as empty without any; its first
-    change copies those rows in. ``period`` sets the date partitioning of a new store and by default suits the size
-    of the landed history. Methods that write evaluate ``rows`` more than once, so materialize costly ones first.
+    change copies those rows in. ``period`` ('year', 'month' or 'day') sets the date partitioning of a new store,
+    and by default suits the size of the landed history.
+
+    Jobs with handles of their own may change different tables at the same time; of two that change the same table,
+    the later one fails. Methods that write evaluate ``rows`` more than once, so materialize costly ones first.
     """
 
     def __init__(self, spark: SparkSession, root: str, landing: Landing | None = None, period: str | None = None):
@@ -50,126 +47,138 @@ class Store:
         self.spark = spark
         self.landing = landing
         self.folder = Folder(spark, root)
-        self.period = period
-        self.version = 0
-        self._folders: dict[str, dict[str, str]] = {}
-        self._changing = False
-        self._refresh()
-        if self.period is None:
-            landed = landing and landing.size(STOCK_HISTORY) + landing.size(CANDLE_PAYLOADS)
-            self.period = period_for(landed) if landed else "month"
+        self.manifest = newest_manifest(self.folder) or Manifest(period or self._suitable_period())
+        self._staged: TableFolders | None = None
+        self._table_locks = defaultdict(threading.RLock)
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str) -> "Store":
         """A new store in the shared checkpoint folder, whose tables start as those in ``data_dir``."""
         return cls(spark, scratch_folder(spark), Landing(spark, data_dir))
 
+    def reopen(self) -> "Store":
+        """Another handle on the same tables, for a job that runs beside this one."""
+        return Store(self.spark, self.folder.root, self.landing, self.manifest.period)
+
     @contextmanager
     def atomic(self) -> Iterator[None]:
-        """Publish all changes made in the block together. The block reads its own writes."""
-        if self._changing:
+        """Publish all changes of the block together, those of its threads too. The block reads its own writes."""
+        if self._staged is not None:
             yield
             return
         self._refresh()
-        before = dict(self._folders)
-        self._changing = True
+        self._staged = {}
         try:
             yield
-            if self._folders != before:
-                self._publish()
-        except BaseException:
-            self._folders = before
-            raise
+            if self._staged:
+                self.manifest = publish(self.folder, self.manifest, self._staged)
         finally:
-            self._changing = False
+            self._staged = None
 
     def read(self, table: Table, span: tuple[dt.date, dt.date] | None = None) -> DataFrame:
         """A table's rows; with ``span``, those from its first through its last day, read from their partitions only."""
-        if not self._changing:
-            self._refresh()
+        self._refresh()
         if span is None:
             return self._scan(table, lambda part: True)
-        first, last = (self._partition_of(table, to_key(day)) for day in span)
-        rows = self._scan(table, lambda part: table.partition_by != "date" or first <= part <= last)
+        first, last = (partition_of(table, self.manifest.period, to_key(day)) for day in span)
+        rows = self._scan(table, lambda part: first <= part <= last)
         bounds = (f"DATE '{day}'" if table.fields["date"] == DATE else f"'{to_key(day)}'" for day in span)
         return rows.where(f"date BETWEEN {' AND '.join(bounds)}")
 
     def read_beside(self, table: Table, rows: DataFrame) -> DataFrame:
         """Stored rows that include all whose key occurs in ``rows``, read from the matching partitions only."""
-        if not self._folders.get(table.name):
-            return self.read(table)
-        return self._scan(table, self._count_by_partition(table, rows).__contains__)
+        self._refresh()
+        parts = self._count_by_partition(table, rows) if self._folders(table) else {}
+        return self._scan(table, parts.__contains__)
 
     def create(self, table: Table) -> None:
         """Start a table empty, whatever has landed for it. A table that is already stored is left alone."""
-        with self.atomic():
-            self._folders.setdefault(table.name, {})
+        with self._changing(table):
+            if self._folders(table) is None:
+                self._staged[table.name] = {}
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows, refusing the whole batch if any of its keys is stored. Returns their number."""
         rows = table.conform(rows)
-        with self.atomic():
+        with self._changing(table):
             counts = check_batch(table, rows, self._partition(table))
-            taken = 0
-            if self._has_rows(table):
+            if self._folders(table) or self._is_landed(table):
                 stored = self._scan(table, counts.__contains__)
-                taken = stored.join(_keys(table, rows, counts), list(table.key), "left_semi").count()
-            if taken:
-                raise ConstraintViolation(f"refused a batch for {table.name}: {taken} keys are already stored")
+                if taken := _join_keys(table, stored, rows, counts, "left_semi").count():
+                    raise ConstraintViolation(f"refused a batch for {table.name}: {taken} keys are already stored")
             self._rewrite(table, counts, lambda stored: stored.unionByName(rows))
         return sum(counts.values())
 
     def upsert(self, table: Table, rows: DataFrame) -> int:
         """Add rows, replacing the stored ones that have the same key. Returns their number."""
         rows = table.conform(rows)
-        with self.atomic():
+        with self._changing(table):
             counts = check_batch(table, rows, self._partition(table))
-            keys = _keys(table, rows, counts)
-            self._rewrite(table, counts, lambda stored: _without(table, stored, keys).unionByName(rows))
+            self._rewrite(table, counts, lambda stored: _join_keys(table, stored, rows, counts).unionByName(rows))
         return sum(counts.values())
 
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Remove the rows with these keys; a key that is not stored does no harm."""
-        with self.atomic():
+        with self._changing(table):
             counts = self._count_by_partition(table, keys)
-            self._rewrite(table, counts, lambda stored: _without(table, stored, _keys(table, keys, counts)))
+            self._rewrite(table, counts, lambda stored: _join_keys(table, stored, keys, counts))
 
     def merge(self, table: Table, changes: DataFrame, delete_when: str) -> None:
-        """Remove the keys of the changes that meet ``delete_when``, and upsert the others."""
-        rows = table.conform(changes.where(f"NOT ({delete_when})"))
-        with self.atomic():
+        """Remove the keys of the changes that meet ``delete_when`` and upsert the others, in a single rewrite."""
+        rows = table.conform(changes.where(f"({delete_when}) IS NOT TRUE"))
+        with self._changing(table):
             check_batch(table, rows, self._partition(table))
             counts = self._count_by_partition(table, changes)
-            keys = _keys(table, changes, counts)
-            self._rewrite(table, counts, lambda stored: _without(table, stored, keys).unionByName(rows))
+            self._rewrite(table, counts, lambda stored: _join_keys(table, stored, changes, counts).unionByName(rows))
 
     def replace(self, table: Table, rows: DataFrame, values: Sequence[str]) -> int:
         """Make ``rows`` the only rows with these dates or types; an empty batch empties them. Returns their number."""
-        if not values or not all(value.isdigit() for value in values):
-            raise BadArgument(f"expected YYYYMMDD dates or type codes, got {values!r}")
+        if not table.partition_by or not values or not all(value.isdigit() for value in values):
+            raise BadArgument(f"{values!r} are not YYYYMMDD dates or type codes of {table.name}")
         rows = table.conform(rows)
         inside = f"{table.partition_by} IN ({', '.join(map(repr, values))})"
-        with self.atomic():
+        with self._changing(table):
             counts = check_batch(table, rows, self._partition(table), allowed=inside)
-            touched = {self._partition_of(table, value) for value in values} | set(counts)
+            touched = {partition_of(table, self.manifest.period, value) for value in values} | set(counts)
             self._rewrite(table, touched, lambda stored: stored.where(f"NOT {inside}").unionByName(rows))
         return sum(counts.values())
 
     def rebuild(self, table: Table, rows: DataFrame) -> None:
         """Replace a whole derived table in one pass, trusting that its rows are unique by construction."""
-        with self.atomic():
-            self._folders[table.name] = self._write(table, table.conform(rows))
+        with self._changing(table):
+            self._staged[table.name] = self._write(table, table.conform(rows))
 
     def live_paths(self) -> list[str]:
-        """The folders that current tables consist of. A retention job may clear any other data folder."""
+        """The folders that the tables now consist of. A retention job may clear older data folders."""
         self._refresh()
-        return sorted(self.folder.path(path) for parts in self._folders.values() for path in parts.values())
+        return sorted(self.folder.path(path) for parts in self.manifest.tables.values() for path in parts.values())
+
+    def _refresh(self) -> None:
+        """Catch up with other jobs, unless a change is under way."""
+        if self._staged is None:
+            self.manifest = newest_manifest(self.folder, self.manifest)
+
+    @contextmanager
+    def _changing(self, table: Table) -> Iterator[None]:
+        with self.atomic(), self._table_locks[table.name]:
+            yield
+
+    def _suitable_period(self) -> str:
+        landed = sum(map(self.landing.size, (STOCK_HISTORY, CANDLE_PAYLOADS))) if self.landing else 0
+        return period_for(landed) if landed else "month"
+
+    def _folders(self, table: Table) -> dict[str, str] | None:
+        """The path of each partition, or None if the table has never been written."""
+        return (self._staged or {}).get(table.name, self.manifest.tables.get(table.name))
 
     def _is_landed(self, table: Table) -> bool:
-        return table.name not in self._folders and self.landing is not None and self.landing.holds(table)
+        return self._folders(table) is None and self.landing is not None and self.landing.holds(table)
+
+    def _partition(self, table: Table) -> str:
+        return partition_sql(table, self.manifest.period)
 
-    def _has_rows(self, table: Table) -> bool:
-        return bool(self._folders.get(table.name)) or self._is_landed(table)
+    def _count_by_partition(self, table: Table, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.selectExpr(f"{self._partition(table)} AS part").groupBy("part").count().collect())
 
     def _scan(self, table: Table, wanted: Callable[[str], bool]) -> DataFrame:
         """The wanted partitions of a stored table, or all rows of one that has only landed so far."""
@@ -177,24 +186,24 @@ class Store:
             return self.landing.read(table)
         if table in RAW_TABLES:
             raise MissingInput(f"nothing has landed for {table.name}")
-        paths = [self.folder.path(path) for part, path in self._folders.get(table.name, {}).items() if wanted(part)]
-        rows = self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*paths)
-        return rows if paths else rows.where("false")
+        paths = [self.folder.path(path) for part, path in (self._folders(table) or {}).items() if wanted(part)]
+        if not paths:
+            return small_frame(self.spark, [], table.schema)
+        return self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def _rewrite(self, table: Table, touched: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        if not touched and table.name in self._folders:
-            return
-        written = self._write(table, change(self._scan(table, touched.__contains__)))
-        kept = {part: path for part, path in self._folders.get(table.name, {}).items() if part not in touched}
-        self._folders[table.name] = kept | written
+        folders = self._folders(table)
+        if touched or folders is None:
+            kept = {part: path for part, path in (folders or {}).items() if part not in touched}
+            self._staged[table.name] = kept | self._write(table, change(self._scan(table, touched.__contains__)))
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write to a new folder and return the path of each partition in it."""
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        if table.partition_by is None:
-            rows.write.parquet(self.folder.path(folder))
-            return {"all": folder}
         # Rebalancing merges small dates or types into one task and splits large ones over many.
+        if table.partition_by is None:
+            rows.hint("rebalance").write.parquet(self.folder.path(folder))
+            return {UNPARTITIONED: folder}
         (
             rows.hint("rebalance", table.partition_by)
             .selectExpr("*", f"{self._partition(table)} AS part")
@@ -204,43 +213,9 @@ class Store:
         )
         return {name.removeprefix("part="): f"{folder}/{name}" for name in self.folder.names(f"{folder}/part=*")}
 
-    def _partition(self, table: Table) -> str:
-        """SQL for a row's partition. Malformed values share one, so that they cannot multiply the folders."""
-        if table.partition_by is None:
-            return "'all'"
-        if table.partition_by == "type":
-            return "if(length(type) = 1 AND type RLIKE '[0-9]', type, 'other')"
-        key = day_key("date") if table.fields["date"] == DATE else "date"
-        valid = "year(date) BETWEEN 1000 AND 9999" if table.fields["date"] == DATE else f"{parse_day(key)} IS NOT NULL"
-        return f"if({valid}, left({key}, {PERIOD_DIGITS[self.period]}), 'other')"
-
-    def _count_by_partition(self, table: Table, rows: DataFrame) -> dict[str, int]:
-        return dict(rows.selectExpr(f"{self._partition(table)} AS part").groupBy("part").count().collect())
-
-    def _partition_of(self, table: Table, value: str) -> str:
-        return value[: PERIOD_DIGITS[self.period]] if table.partition_by == "date" else value
-
-    def _refresh(self) -> None:
-        newest = self.folder.last_name("_manifests/*.json")
-        if newest and newest != _manifest_name(self.version):
-            manifest = json.loads(self.folder.read_text(f"_manifests/{newest}"))
-            self.version, self.period, self._folders = manifest["version"], manifest["period"], manifest["tables"]
-
-    def _publish(self) -> None:
-        version = self.version + 1
-        manifest = json.dumps({"version": version, "period": self.period, "tables": self._folders})
-        if not self.folder.publish_text(f"_manifests/{_manifest_name(version)}", manifest):
-            raise ConcurrentWrite(f"another job changed {self.folder.root} meanwhile; run this one again")
-        self.version = version
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"
-
-
-def _keys(table: Table, rows: DataFrame, counts: dict[str, int]) -> DataFrame:
-    return broadcast_if_small(rows.selectExpr(*table.key), sum(counts.values()))
-
 
-def _without(table: Table, stored: DataFrame, keys: DataFrame) -> DataFrame:
-    return stored.join(keys, list(table.key), "left_anti")
+def _join_keys(
+    table: Table, stored: DataFrame, batch: DataFrame, counts: dict[str, int], how: str = "left_anti"
+) -> DataFrame:
+    """Filter stored rows by the keys of a counted batch; by default, keep those that the batch does not name."""
+    return stored.join(broadcast_if_small(batch.selectExpr(*table.key), sum(counts.values())), list(table.key), how)

@@ -1,18 +1,19 @@
 """Streams that keep bars current, and with them the features and scores that depend on them."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.assets import LOGISTIC, PENNY_COIN, STOCK
 from candlemill.jobs.prediction import load_model, store_scores
-from candlemill.models.registry import PRODUCTION
+from candlemill.models.registry import PRODUCTION, ModelVersion
 from candlemill.operators.feature_joins import ROW_KEY, watched_symbols
 from candlemill.operators.indicators import SERIES
-from candlemill.operators.lookback import look_back
+from candlemill.operators.lookback import asof_join
 from candlemill.operators.snapshots import snapshots
-from candlemill.runtime import materialize
+from candlemill.runtime import concurrently, materialize
 from candlemill.sources import tables
 from candlemill.sources.bars import BAR_COLUMNS
 from candlemill.sources.candles import coin_bars
@@ -25,11 +26,7 @@ from candlemill.streaming.runner import CATCH_UP, Pace, arrivals, start
 
 def stream_stock_bars(store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``stock_bars`` current. An older response that arrives late never overwrites a newer one."""
-
-    def apply(responses: DataFrame) -> None:
-        merge_bars(store, tables.STOCK_BARS, stock_bars(responses))
-
-    return start(store, "stock_bars", arrivals(store, tables.STOCK_HISTORY, pace), apply, pace)
+    return start(store, "stock_bars", arrivals(store, tables.STOCK_HISTORY, pace), _update_stock_bars, pace)
 
 
 def stream_stock_scores(
@@ -41,54 +38,63 @@ def stream_stock_scores(
     :func:`stream_stock_bars`: it tells what is new by comparing with the bar table, so it must be its only writer.
     The model is the one that is current when the stream starts.
     """
-    current = load_model(store, STOCK, model, stage)
-    reach = dt.timedelta(STOCK.lookback.days)
-
-    def apply(responses: DataFrame) -> None:
-        active = watched_symbols(store.read(tables.WATCH_TARGETS), STOCK, active_only=True)
-        changed = merge_bars(store, tables.STOCK_BARS, stock_bars(responses)).join(active, "symbol", "left_semi")
-        first, last = changed.selectExpr("min(date)", "max(date)").first()
-        if first is None:
-            return
-        bars = _of_symbols(store.read(tables.STOCK_BARS, (first - reach, last + reach)), changed)
-        bars = look_back(bars, changed.selectExpr("*", "date AS change"), {"last_change": "max(change)"})
-        rebuilt = materialize(snapshots(bars, STOCK, f"datediff(date, last_change) <= {reach.days}"))
-        store.upsert(STOCK.features, rebuilt)
-        store_scores(store, STOCK, rebuilt, current)
-
-    return start(store, "stock_scores", arrivals(store, tables.STOCK_HISTORY, pace), apply, pace)
+    update = partial(_update_stock_scores, load_model(store, STOCK, model, stage))
+    return start(store, "stock_scores", arrivals(store, tables.STOCK_HISTORY, pace), update, pace)
 
 
 def stream_penny_features(store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``coin_bars`` current, and in ``current_penny_features`` the newest row of each watched penny coin.
 
-    The stream tells what is new by comparing with the bar table, so it must be that table's only writer.
+    A batch rebuilds the rows of the coins that it brings candles for, and of coins that have no row yet, so one
+    that joins the watch list need not wait for its next candle.
     """
+    return start(store, "penny_features", arrivals(store, tables.CANDLE_PAYLOADS, pace), _update_penny_features, pace)
+
 
-    def apply(responses: DataFrame) -> None:
-        watched = watched_symbols(store.read(tables.WATCH_TARGETS), PENNY_COIN)
-        changed = merge_bars(store, tables.COIN_BARS, coin_bars(spread_bodies(responses)))
-        bars = _of_symbols(store.read(tables.COIN_BARS), changed.join(watched, "symbol", "left_semi"))
-        newest = snapshots(bars, PENNY_COIN, f"lead(date) OVER ({SERIES}) IS NULL")
-        store.upsert(tables.CURRENT_PENNY_FEATURES, materialize(newest))
+def _update_stock_bars(store: Store, responses: DataFrame) -> DataFrame:
+    return _merge_bars(store, tables.STOCK_BARS, materialize(stock_bars(responses)))
 
-    return start(store, "penny_features", arrivals(store, tables.CANDLE_PAYLOADS, pace), apply, pace)
 
+def _update_stock_scores(current: ModelVersion, store: Store, responses: DataFrame) -> None:
+    active = watched_symbols(store.read(tables.WATCH_TARGETS), STOCK, active_only=True)
+    changed = _update_stock_bars(store, responses).join(active, "symbol", "left_semi")
+    first, last = changed.selectExpr("min(date)", "max(date)").first()
+    if first is None:
+        return
+    reach = dt.timedelta(STOCK.lookback.days)
+    bars = _of_symbols(store.read(tables.STOCK_BARS, (first - reach, last + reach)), changed)
+    rebuilt = materialize(snapshots(asof_join(bars, changed), STOCK, f"datediff(date, newest.date) <= {reach.days}"))
+    writes = [partial(store.upsert, STOCK.features, rebuilt), partial(store_scores, store, STOCK, rebuilt, current)]
+    concurrently(store.spark, writes)
+
+
+def _update_penny_features(store: Store, responses: DataFrame) -> None:
+    arrived = materialize(coin_bars(spread_bodies(responses)))
+    _merge_bars(store, tables.COIN_BARS, arrived)
+    watched = watched_symbols(store.read(tables.WATCH_TARGETS), PENNY_COIN)
+    up_to_date = store.read(tables.CURRENT_PENNY_FEATURES).join(_symbols(arrived), "symbol", "left_anti")
+    bars = _of_symbols(store.read(tables.COIN_BARS), watched.join(up_to_date, "symbol", "left_anti"))
+    newest = snapshots(bars, PENNY_COIN, f"lead(date) OVER ({SERIES}) IS NULL")
+    store.upsert(tables.CURRENT_PENNY_FEATURES, materialize(newest))
 
-def merge_bars(store: Store, table: Table, arrived: DataFrame) -> DataFrame:
+
+def _merge_bars(store: Store, table: Table, arrived: DataFrame) -> DataFrame:
     """Upsert the arrived bars that are newer than the stored ones. Returns the keys of those whose values changed."""
     version = f"struct({', '.join(name for name in table.columns if name not in BAR_COLUMNS)})"
-    values = f"struct({', '.join(BAR_VALUES)})"
-    arrived = materialize(arrived)
-    stored = store.read_beside(table, arrived).selectExpr(*ROW_KEY, f"{version} AS old_version", f"{values} AS old_values")
+    bar = f"struct({', '.join(BAR_VALUES)})"
+    stored = store.read_beside(table, arrived).selectExpr(*ROW_KEY, f"{version} AS old_version", f"{bar} AS old_bar")
     newer = materialize(
         arrived.join(stored, ROW_KEY, "left")
         .where(f"old_version IS NULL OR {version} > old_version")
-        .selectExpr(*table.columns, f"{values} IS DISTINCT FROM old_values AS is_change")
+        .selectExpr(*table.columns, f"{bar} IS DISTINCT FROM old_bar AS is_change")
     )
     store.upsert(table, newer)
     return newer.where("is_change").selectExpr(*ROW_KEY)
 
 
-def _of_symbols(bars: DataFrame, changed: DataFrame) -> DataFrame:
-    return bars.selectExpr(*BAR_COLUMNS).join(changed.selectExpr("symbol").distinct(), "symbol", "left_semi")
+def _symbols(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("symbol").distinct()
+
+
+def _of_symbols(bars: DataFrame, rows: DataFrame) -> DataFrame:
+    return bars.selectExpr(*BAR_COLUMNS).join(_symbols(rows), "symbol", "left_semi")

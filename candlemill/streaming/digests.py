@@ -19,8 +19,8 @@ def stream_signal_digests(store: Store, pace: Pace = CATCH_UP, threshold: float
     hands over the dates that it changed. Each prediction is expected to land once.
     """
     changed_days = digests(of_class(arrivals(store, PREDICTION_RESULT, pace), STOCK), threshold)
+    return start(store, "signal_digests", changed_days, _store_digests, pace, mode="update")
 
-    def apply(days: DataFrame) -> None:
-        store.upsert(SIGNAL_DIGESTS, materialize(days))
 
-    return start(store, "signal_digests", changed_days, apply, pace, mode="update")
+def _store_digests(store: Store, days: DataFrame) -> None:
+    store.upsert(SIGNAL_DIGESTS, materialize(days))

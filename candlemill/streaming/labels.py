@@ -20,12 +20,12 @@ def stream_top_coin_training(store: Store, pace: Pace = CATCH_UP) -> StreamingQu
     A label takes its stored feature row, or else one built from a bar of exactly its date. An older bar does not
     stand in, since the label would then describe another day than its features.
     """
+    labels = of_class(arrivals(store, TRADE_LABELS, pace), TOP_COIN)
+    return start(store, "top_coin_training", labels, _add_training_rows, pace)
 
-    def apply(labels: DataFrame) -> None:
-        labels = materialize(labels)
-        stored = store.read_beside(TOP_COIN.features, labels)
-        requests = label_requests(missing_labels(labels, stored, TOP_COIN))
-        built = requested_snapshots(read_bars(store, TOP_COIN), requests, TOP_COIN, exact=True)
-        store.upsert(TOP_COIN_TRAINING, materialize(labelled_features(labels, stored.unionByName(built), TOP_COIN)))
 
-    return start(store, "top_coin_training", of_class(arrivals(store, TRADE_LABELS, pace), TOP_COIN), apply, pace)
+def _add_training_rows(store: Store, labels: DataFrame) -> None:
+    stored = store.read_beside(TOP_COIN.features, labels)
+    requests = label_requests(missing_labels(labels, stored, TOP_COIN))
+    built = requested_snapshots(read_bars(store, TOP_COIN), requests, TOP_COIN, exact=True)
+    store.upsert(TOP_COIN_TRAINING, materialize(labelled_features(labels, stored.unionByName(built), TOP_COIN)))

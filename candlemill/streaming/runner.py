@@ -34,13 +34,19 @@ def arrivals(store: Store, table: Table, pace: Pace) -> DataFrame:
 
 
 def start(
-    store: Store, name: str, stream: DataFrame, apply: Callable[[DataFrame], object], pace: Pace, mode: str = "append"
+    store: Store,
+    name: str,
+    stream: DataFrame,
+    apply: Callable[[Store, DataFrame], object],
+    pace: Pace,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Apply each micro-batch as one change. The checkpoint lies in the store, so a restart resumes by itself."""
+    own_store = store.reopen()
 
     def apply_atomically(batch: DataFrame, _batch_id: int) -> None:
-        with store.atomic():
-            apply(batch)
+        with own_store.atomic():
+            apply(own_store, batch)
 
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     return (

@@ -18,12 +18,12 @@ def stream_penny_targets(store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
     ``current_penny_listing`` remembers that snapshot, so its pages add up across batches, a newer snapshot
     displaces it, and pages of older ones change nothing.
     """
+    return start(store, "penny_targets", arrivals(store, INSTRUMENT_PAYLOADS, pace), _follow_snapshot, pace)
 
-    def apply(pages: DataFrame) -> None:
-        arrived = penny_listings(decode_instruments(spread_bodies(pages)))
-        listing = newest_listing(arrived.unionByName(store.read(CURRENT_PENNY_LISTING)).distinct())
-        if listing is not None:
-            store.rebuild(CURRENT_PENNY_LISTING, listing)
-            replace_penny_targets(store, listing)
 
-    return start(store, "penny_targets", arrivals(store, INSTRUMENT_PAYLOADS, pace), apply, pace)
+def _follow_snapshot(store: Store, pages: DataFrame) -> None:
+    arrived = penny_listings(decode_instruments(spread_bodies(pages)))
+    listing = newest_listing(arrived.unionByName(store.read(CURRENT_PENNY_LISTING)).distinct())
+    if listing is not None:
+        store.rebuild(CURRENT_PENNY_LISTING, listing)
+        replace_penny_targets(store, listing)
