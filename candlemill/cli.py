@@ -23,6 +23,8 @@ from candlemill.streaming.labels import stream_top_coin_training
 from candlemill.streaming.runner import Pace
 from candlemill.streaming.targets import stream_penny_targets
 
+GENERAL_OPTIONS = {"landing", "store", "period", "command", "job", "has_report"}
+
 _STREAMS = {
     "stock-bars": bar_streams.stream_stock_bars,
     "stock-scores": bar_streams.stream_stock_scores,
@@ -35,18 +37,18 @@ _STREAMS = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and print its report, if it has one. Returns the exit status."""
-    options = vars(_parser().parse_args(arguments))
+    options = parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("candlemill").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"candlemill {options.pop('command')}").getOrCreate()
-    job, has_report = options.pop("job"), options.pop("has_report")
+    spark = SparkSession.builder.appName(f"candlemill {options.command}").getOrCreate()
+    job_options = {name: value for name, value in vars(options).items() if name not in GENERAL_OPTIONS}
     try:
-        store = Store(spark, options.pop("store"), Landing(spark, options.pop("landing")), options.pop("period"))
-        result = job(store, **options)
+        store = Store(spark, options.store, Landing(spark, options.landing), options.period)
+        result = options.job(store, **job_options)
     except CandlemillError as error:
         print(f"candlemill: {error}", file=sys.stderr)
         return 1
-    if has_report:
+    if options.has_report:
         _print_report(result)
     return 0
 
@@ -62,12 +64,13 @@ def _print_report(report: DataFrame) -> None:
         print(row[0])
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="candlemill", description="Market features, models and signals on Spark.")
-    parser.add_argument("--landing", required=True, help="folder of landed <table>.parquet files; only read")
-    parser.add_argument("--store", required=True, help="folder of the tables that jobs maintain")
-    parser.add_argument("--period", choices=PERIOD_DIGITS, help="date partitioning of a new store")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+def parser() -> argparse.ArgumentParser:
+    """The commands. Every option but the general ones is a keyword argument of the command's job."""
+    top = argparse.ArgumentParser(prog="candlemill", description="Market features, models and signals on Spark.")
+    top.add_argument("--landing", required=True, help="folder of landed <table>.parquet files; only read")
+    top.add_argument("--store", required=True, help="folder of the tables that jobs maintain")
+    top.add_argument("--period", choices=PERIOD_DIGITS, help="date partitioning of a new store")
+    commands = top.add_subparsers(dest="command", required=True, metavar="command")
     today = market_date(dt.datetime.now(dt.UTC))
     # An option that is left out is not passed on, so the job's own default applies.
     known_options = {
@@ -112,4 +115,4 @@ def _parser() -> argparse.ArgumentParser:
     command("catch-up", daily.catch_up_stock_runs, "--first", "--last", has_report=True)
     command("full-cycle", cycle.full_cycle, "--date", has_report=True)
     command("stream", _run_stream, "name", "--interval", "--files-per-batch")
-    return parser
+    return top
