@@ -109,9 +109,11 @@ def parser() -> argparse.ArgumentParser:
     command("backfill", features.backfill_classes, "--classes", has_report=True)
     command("daily-features", features.build_daily_classes, "--classes", "--date", has_report=True)
     command("train", training.train_model, "--asset", "--model", "--stage")
+    command("promote", training.promote, "--asset", "--model")
     command("predict", prediction.predict, "--asset", "--model", "--stage", "--tag", "--dates")
     command("rescore", prediction.rescore, "--asset", "--model", "--stage", "--tag")
     command("daily-run", daily.daily_run, "--asset", "--model", "--stage", "--dates", has_report=True)
+    command("digest", prediction.read_digests, "--dates", has_report=True)
     command("catch-up", daily.catch_up_stock_runs, "--first", "--last", has_report=True)
     command("full-cycle", cycle.full_cycle, "--date", has_report=True)
     command("stream", _run_stream, "name", "--interval", "--files-per-batch")

@@ -76,6 +76,11 @@ def write_digests(store: Store, asset: AssetClass, dates: Sequence[str]) -> None
         store.upsert(SIGNAL_DIGESTS, materialize(digests(predictions, dates=dates)))
 
 
+def read_digests(store: Store, dates: Sequence[str]) -> DataFrame:
+    """The stored messages of the given YYYYMMDD dates, for whatever delivers them."""
+    return read_dates(store, SIGNAL_DIGESTS, dates).selectExpr("date", "n_signals", "message")
+
+
 def read_dates(store: Store, table: Table, dates: Sequence[str]) -> DataFrame:
     """A table's rows of exactly these YYYYMMDD dates."""
     days = to_days(dates)

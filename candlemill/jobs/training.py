@@ -22,6 +22,7 @@ from candlemill.models.scaling import Scale, fit_scaler
 from candlemill.models.splits import stratified_split
 from candlemill.models.tree import TreeModel
 from candlemill.models.tree_fitting import tune_tree
+from candlemill.operators.feature_joins import of_class
 from candlemill.runtime import concurrently, materialize, small_frame
 from candlemill.sources.store import Store
 from candlemill.sources.tables import INPUT_SCALERS, TRADE_LABELS
@@ -82,13 +83,21 @@ def refit_logistic(store: Store, asset: AssetClass | str, stage: str, c: float =
     return registry.register(store, asset.model_name(LOGISTIC), stage, model, asset.inputs, {"c": c})
 
 
-def store_scaler(store: Store, asset: AssetClass | str) -> list[Scale]:
-    """Learn the scaler from all cleaned rows and keep it in ``input_scalers``, for models trained elsewhere."""
-    asset = asset_class(asset)
+def promote(store: Store, asset: AssetClass | str, model: str = LOGISTIC) -> ModelVersion:
+    """Move a model's current staging version to production."""
+    return registry.promote(store, asset_class(asset).model_name(model))
+
+
+def store_scaler(store: Store, asset: AssetClass) -> None:
+    """Learn the scaler from all cleaned rows and keep it in ``input_scalers``, to scale later rows the same way."""
     scaler = fit_scaler(training_rows(store, asset), asset.inputs)
-    rows = small_frame(store.spark, [(asset.code, *scale) for scale in scaler], INPUT_SCALERS.schema)
-    store.upsert(INPUT_SCALERS, rows)
-    return scaler
+    rows = [(asset.code, *scale) for scale in scaler]
+    store.upsert(INPUT_SCALERS, small_frame(store.spark, rows, INPUT_SCALERS.schema))
+
+
+def load_scaler(store: Store, asset: AssetClass) -> list[Scale]:
+    """The asset class's stored scaler."""
+    return [Scale(row.feature, row.mean, row.scale) for row in of_class(store.read(INPUT_SCALERS), asset).collect()]
 
 
 def training_rows(store: Store, asset: AssetClass) -> DataFrame:

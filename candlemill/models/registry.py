@@ -93,6 +93,17 @@ def register(
         return current_version(store.read(MODEL_RUNS), name, stage)
 
 
+def promote(store: Store, name: str) -> ModelVersion:
+    """Move the current staging version to production. Refuses one that a greater production version would hide."""
+    with store.atomic():
+        runs = store.read(MODEL_RUNS).where(F.col("name") == name)
+        version = current_version(runs, name, STAGING).version
+        if not runs.where(f"stage = '{PRODUCTION}' AND version > {version}").isEmpty():
+            raise BadArgument(f"{name} already has a newer version than {version} in production")
+        store.upsert(MODEL_RUNS, runs.where(f"version = {version}").withColumn("stage", F.lit(PRODUCTION)))
+        return current_version(store.read(MODEL_RUNS), name, PRODUCTION)
+
+
 def _decode(row: Row) -> ModelVersion:
     model = None
     if row.nodes:

@@ -44,7 +44,7 @@ def class_sizes_by_fold(rows: DataFrame, at_least: int) -> np.ndarray:
         sizes[fold, label] = n
     negatives, positives = sizes.sum(axis=0)
     if min(negatives, positives) < at_least:
-        raise CannotTrain(f"each label needs {at_least} training rows, but 0 has {negatives} and 1 has {positives}")
+        raise CannotTrain(f"too few training rows: label 0 has {negatives}, 1 has {positives}; each needs {at_least}")
     return sizes
 
 

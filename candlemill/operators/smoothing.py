@@ -115,13 +115,14 @@ def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Recut sorted batches at symbol boundaries, holding back only the symbol that is still unfinished."""
     unfinished = []
     for batch in batches:
-        joined = pa.concat_batches([*unfinished, batch])
-        series = _series_numbers(joined)
+        series = _series_numbers(batch)
         last_start = int(np.searchsorted(series, series[-1]))
-        if last_start:
-            yield joined.slice(0, last_start)
-        unfinished = [joined.slice(last_start)]
-    yield from unfinished
+        if last_start or (unfinished and unfinished[0]["symbol"][0] != batch["symbol"][0]):
+            yield pa.concat_batches([*unfinished, batch.slice(0, last_start)])
+            unfinished = []
+        unfinished.append(batch.slice(last_start))
+    if unfinished:
+        yield pa.concat_batches(unfinished)
 
 
 def _lookbacks(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

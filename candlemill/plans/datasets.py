@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.assets import ASSET_CLASSES, STOCK, AssetClass
 from candlemill.functions.numbers import null_non_finite
-from candlemill.jobs.training import store_scaler, training_rows
+from candlemill.jobs.training import load_scaler, store_scaler, training_rows
 from candlemill.models import datasets, splits
 from candlemill.models.datasets import clean_rows, labelled_inputs
 from candlemill.models.scaling import standardize
@@ -91,7 +91,8 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store the scaler of the cleaned stock rows, and apply it to every stored stock feature row."""
     store = Store.scratch(spark, data_dir)
-    return standardize(store.read(STOCK.features).selectExpr(*ROW_KEY, *STOCK.inputs), store_scaler(store, STOCK))
+    store_scaler(store, STOCK)
+    return standardize(store.read(STOCK.features).selectExpr(*ROW_KEY, *STOCK.inputs), load_scaler(store, STOCK))
 
 
 def per_asset_class(

@@ -3,7 +3,7 @@
 from candlemill.assets import ASSET_CLASSES, LOGISTIC, STOCK
 from candlemill.plans.common_sql import IS_SIGNAL, complete, day, stacked
 from candlemill.plans.datasets_sql import cleaned_rows, labelled_rows
-from candlemill.plans.predictions_sql import current_model, logistic_score
+from candlemill.plans.predictions_sql import logistic_score, with_tree_visits
 
 _LOGISTIC_RUNS = f"(FROM model_runs WHERE name IN {tuple(asset.models[LOGISTIC] for asset in ASSET_CLASSES)})"
 
@@ -32,23 +32,6 @@ def _roc_areas(scored: str, keys: str) -> str:
     """
 
 
-def _with_visits(rows: str) -> str:
-    """``nodes``: the production tree. ``visits``: each of ``rows`` once per node that it passes."""
-    value = f"CASE n.feature {' '.join(f'WHEN {name!r} THEN {name}' for name in STOCK.inputs)} END"
-    return f"""
-        WITH RECURSIVE nodes AS (
-            SELECT unnest(nodes, recursive := true) FROM ({current_model("StockDecisionTree", "Production")})
-        ),
-        visits AS (
-            SELECT 0 AS node_id, * FROM ({rows})
-            UNION ALL
-            SELECT if({value} <= threshold, left_id, right_id), v.* EXCLUDE (node_id)
-            FROM visits v JOIN nodes n ON n.node_id = v.node_id
-            WHERE n.feature IS NOT NULL
-        )
-    """
-
-
 CONFUSION_MATRICES = f"""
     SELECT name, stage, version, label, predicted, count(s.name) AS n
     FROM (
@@ -91,14 +74,16 @@ SIGNAL_HIT_RATES = f"""
 """
 
 TREE_SCORES = f"""
-    {_with_visits(f"FROM stock_feature WHERE {complete(STOCK.inputs)}")}
+    {with_tree_visits(f"FROM stock_feature WHERE {complete(STOCK.inputs)}")}
     SELECT symbol, date, node_id AS leaf_id, probability, (probability > 0.5)::INT AS predicted
     FROM visits JOIN nodes USING (node_id)
     WHERE feature IS NULL
 """
 
+_WEIGHTED_ROWS = f"SELECT *, count(*) OVER () / (2 * count(*) OVER (PARTITION BY label)) AS w {cleaned_rows(STOCK)}"
+
 TREE_IMPORTANCE = f"""
-    {_with_visits(f"SELECT *, count(*) OVER () / (2 * count(*) OVER (PARTITION BY label)) AS w {cleaned_rows(STOCK)}")},
+    {with_tree_visits(_WEIGHTED_ROWS)},
     costs AS (
         SELECT node_id, coalesce(2 * sum(w * label) * sum(w * (1 - label)) / sum(w), 0) AS cost
         FROM nodes LEFT JOIN visits USING (node_id) GROUP BY node_id

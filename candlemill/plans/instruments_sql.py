@@ -61,7 +61,7 @@ PENNY_LIST_CHANGES = f"""
 
 REFRESHED_TARGETS = f"""
     WITH screened AS ({_SCREENED})
-    FROM watch_targets WHERE type <> '3'
+    FROM watch_targets WHERE type <> '3' OR NOT EXISTS (FROM screened)
     UNION ALL
     SELECT DISTINCT left(symbol, -4), '3', 1
     FROM screened

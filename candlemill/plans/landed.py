@@ -1,18 +1,19 @@
 """Queries on landed responses and exported tables."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.assets import STOCK
 from candlemill.functions.dates import to_day
 from candlemill.jobs import loading
-from candlemill.jobs.features import read_bars
 from candlemill.operators.feature_joins import watched_symbols
 from candlemill.plans import RUN_DATE
 from candlemill.sources import tables
 from candlemill.sources.bars import BAR_COLUMNS
-from candlemill.sources.candles import audit_payloads
+from candlemill.sources.candles import audit_payloads, decode_candles, unusable_input
 from candlemill.sources.landing import Landing
-from candlemill.sources.stock_history import fetches_by_market_day
+from candlemill.sources.stock_history import bars_of, fetches_by_market_day, unusable_rows
 from candlemill.sources.store import Store
 
 
@@ -30,6 +31,17 @@ def coin_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(tables.COIN_BARS).selectExpr(*BAR_COLUMNS)
 
 
+def stock_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed stock rows that a load sets aside, and which of their values are missing."""
+    rejects = unusable_rows(Landing(spark, data_dir).read(tables.STOCK_HISTORY))
+    return rejects.selectExpr("fetch_id", "symbol", "time", "reason")
+
+
+def candle_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candle responses and single candles that a load sets aside, and why."""
+    return unusable_input(decode_candles(Landing(spark, data_dir).read(tables.CANDLE_PAYLOADS))).drop("content")
+
+
 def candle_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every candle response, to find those that must be fetched again."""
     return audit_payloads(Landing(spark, data_dir).read(tables.CANDLE_PAYLOADS))
@@ -37,9 +49,9 @@ def candle_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watched_stock_history(spark: SparkSession, data_dir: str, date: str = RUN_DATE) -> DataFrame:
     """The bars that one date's stock run reads: those of the watched stocks within its lookback."""
-    store = Store.scratch(spark, data_dir)
-    watched = watched_symbols(store.read(tables.WATCH_TARGETS), STOCK)
-    return read_bars(store, STOCK, [to_day(date)]).join(watched, "symbol", "left_semi").selectExpr(*BAR_COLUMNS)
+    landing, day = Landing(spark, data_dir), to_day(date)
+    watched = watched_symbols(landing.read(tables.WATCH_TARGETS), STOCK)
+    return bars_of(landing.read(tables.STOCK_HISTORY), watched, day - dt.timedelta(STOCK.lookback.days), day)
 
 
 def fetch_market_dates(spark: SparkSession, data_dir: str) -> DataFrame:

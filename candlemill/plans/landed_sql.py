@@ -45,6 +45,24 @@ COIN_BARS = f"""
     QUALIFY row_number() OVER (PARTITION BY pair, date ORDER BY fetch_id DESC, position DESC) = 1
 """
 
+STOCK_QUARANTINE = f"""
+    SELECT DISTINCT fetch_id, symbol, time,
+        'missing ' || concat_ws(', ', {", ".join(f"if(isfinite({x}), NULL, '{x}')" for x in BAR_VALUES)}) AS reason
+    FROM stock_history
+    WHERE ({complete(BAR_VALUES)}) IS NOT TRUE
+"""
+
+CANDLE_QUARANTINE = f"""
+    WITH {_CANDLES}
+    FROM (
+        SELECT fetch_id, pair, NULL::INT AS position, 'unreadable_body' AS reason FROM bodies WHERE body IS NULL
+        UNION ALL
+        SELECT fetch_id, pair, (position - 1)::INT, 'unusable_candle'
+        FROM entries ANTI JOIN usable USING (fetch_id, position)
+    )
+    WHERE ends_with(pair, 'USDT')
+"""
+
 CANDLE_PAYLOAD_AUDIT = f"""
     WITH {_CANDLES}
     SELECT fetch_id, pair,

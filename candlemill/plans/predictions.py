@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.assets import PENNY_COIN, STOCK, TOP_COIN, AssetClass
+from candlemill.assets import DECISION_TREE, LOGISTIC, PENNY_COIN, STOCK, TOP_COIN, AssetClass
 from candlemill.functions.dates import parse_day
 from candlemill.functions.numbers import null_non_finite
 from candlemill.jobs.daily import catch_up_stock_runs, daily_run
-from candlemill.jobs.prediction import CANDIDATE_TAG, predict, read_dates, rescore
-from candlemill.models.registry import STAGING
-from candlemill.operators.feature_joins import of_class, scoring_rows
+from candlemill.jobs.prediction import CANDIDATE_TAG, load_model, predict, read_dates, rescore
+from candlemill.models.registry import PRODUCTION, STAGING
+from candlemill.operators.feature_joins import ROW_KEY, of_class, scoring_rows
 from candlemill.operators.signals import SIGNAL_THRESHOLD, digests, is_signal, signals
 from candlemill.plans import RUN_DATE
 from candlemill.sources.landing import Landing
@@ -27,6 +27,13 @@ def predict_stocks(spark: SparkSession, data_dir: str, date: str = RUN_DATE) ->
     return _after_scoring(spark, data_dir, STOCK, date)
 
 
+def predict_stocks_with_tree(spark: SparkSession, data_dir: str, date: str = RUN_DATE) -> DataFrame:
+    """A date's stock predictions, after the production tree's scores were stored beside them under the tag 'tree'."""
+    store = Store.scratch(spark, data_dir)
+    predict(store, STOCK, [date], DECISION_TREE, tag="tree")
+    return null_non_finite(of_class(read_dates(store, PREDICTION_RESULT, [date]), STOCK))
+
+
 def predict_top_coins(spark: SparkSession, data_dir: str, date: str = RUN_DATE) -> DataFrame:
     """All predictions, after the production model scored a date's stored features of the active top coins."""
     return _after_scoring(spark, data_dir, TOP_COIN, date)
@@ -69,11 +76,26 @@ def scheduled_stock_runs(
     return catch_up_stock_runs(Store.scratch(spark, data_dir), first, last)
 
 
-def stock_signals(
-    spark: SparkSession, data_dir: str, threshold: float = SIGNAL_THRESHOLD, date: str | None = None
+def stored_signals(
+    spark: SparkSession,
+    data_dir: str,
+    asset: AssetClass = STOCK,
+    threshold: float = SIGNAL_THRESHOLD,
+    date: str | None = None,
 ) -> DataFrame:
-    """The stored stock predictions that reach the signal threshold."""
-    return signals(Landing(spark, data_dir).read(PREDICTION_RESULT), STOCK, threshold, date)
+    """The stored predictions that reach the signal threshold; by default those of stocks, on any date."""
+    return signals(Landing(spark, data_dir).read(PREDICTION_RESULT), asset, threshold, date)
+
+
+def signals_from_filled_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored stock rows on which the production model signals although an input is missing.
+
+    The huge stand-in for a missing input decides such a score all by itself, so these signals mean nothing.
+    """
+    store = Store.scratch(spark, data_dir)
+    rows = scoring_rows(store.read(STOCK.features), store.read(WATCH_TARGETS), STOCK).where("n_filled > 0")
+    scored = load_model(store, STOCK, LOGISTIC, PRODUCTION).model.score(rows)
+    return scored.selectExpr(*ROW_KEY, "n_filled", "probability AS prediction").where(is_signal(SIGNAL_THRESHOLD))
 
 
 def signal_digest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,23 @@ def current_model(name: str, stage: str) -> str:
     return f"FROM model_runs WHERE name = '{name}' AND stage = '{stage}' ORDER BY version DESC LIMIT 1"
 
 
+def with_tree_visits(rows: str) -> str:
+    """``nodes``: the production tree. ``visits``: each of ``rows`` once per node that it passes."""
+    value = f"CASE n.feature {' '.join(f'WHEN {name!r} THEN {name}' for name in STOCK.inputs)} END"
+    return f"""
+        WITH RECURSIVE nodes AS (
+            SELECT unnest(nodes, recursive := true) FROM ({current_model("StockDecisionTree", "Production")})
+        ),
+        visits AS (
+            SELECT 0 AS node_id, * FROM ({rows})
+            UNION ALL
+            SELECT if({value} <= threshold, left_id, right_id), v.* EXCLUDE (node_id)
+            FROM visits v JOIN nodes n ON n.node_id = v.node_id
+            WHERE n.feature IS NOT NULL
+        )
+    """
+
+
 def _scoring_rows(asset: AssetClass, features: str) -> str:
     active = f"symbol IN (SELECT symbol FROM watch_targets WHERE type = '{asset.code}' AND status = 1)"
     if asset is not STOCK:
@@ -57,6 +74,14 @@ TOP_COIN_PREDICTIONS = _after_scoring(TOP_COIN, "top_coin_feature")
 PENNY_COIN_PREDICTIONS = _after_scoring(PENNY_COIN, "penny_coin_feature")
 RESCORED_STOCK_HISTORY = _stored(scores(STOCK, "FROM stock_feature", "Staging", "v2"))
 
+_TREE_PREDICTIONS = f"""
+    {with_tree_visits(_scoring_rows(STOCK, f"FROM stock_feature WHERE date = {RUN_DATE}"))}
+    SELECT symbol, date, 'tree' AS version, '1' AS type, probability AS prediction
+    FROM visits JOIN nodes USING (node_id)
+    WHERE feature IS NULL
+"""
+STOCK_SCORES_WITH_TREE = f"FROM ({_stored(_TREE_PREDICTIONS)}) WHERE date = {RUN_DATE} AND type = '1'"
+
 DAILY_STOCK_SCORES = f"SELECT *, coalesce({IS_SIGNAL}, false) AS is_signal {_after_daily_run(STOCK)}"
 DAILY_TOP_COIN_SCORES = _after_daily_run(TOP_COIN)
 DAILY_PENNY_COIN_SCORES = _after_daily_run(PENNY_COIN)
@@ -84,6 +109,12 @@ SCHEDULED_STOCK_RUNS = f"""
 
 STOCK_SIGNALS = f"FROM prediction_result WHERE type = '1' AND {IS_SIGNAL}"
 
+SIGNALS_FROM_FILLED_INPUTS = f"""
+    SELECT symbol, date, n_filled, prediction
+    FROM ({SCORING_SET}) JOIN ({scores(STOCK, "FROM stock_feature")}) USING (symbol, date)
+    WHERE n_filled > 0 AND {IS_SIGNAL}
+"""
+
 SIGNAL_DIGEST = f"""
     SELECT *, 'Stock signals for ' || display_date || chr(10)
         || if(n_signals = 0, 'No stock reached the signal threshold.', symbol_lines) AS message

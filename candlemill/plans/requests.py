@@ -8,12 +8,12 @@ from candlemill.assets import ASSET_CLASSES, PENNY_COIN, STOCK, TOP_COIN
 from candlemill.functions.dates import to_day
 from candlemill.jobs.daily import FIRING_TIME
 from candlemill.operators import lookback
-from candlemill.operators.feature_joins import missing_labels, of_class, stack
+from candlemill.operators.feature_joins import missing_labels, of_class, stack, watched_symbols
 from candlemill.plans import RUN_DATE
 from candlemill.sources.candles import coin_bars
 from candlemill.sources.landing import Landing
 from candlemill.sources.stock_history import bars_changed_since, stock_bars
-from candlemill.sources.tables import CANDLE_PAYLOADS, STOCK_HISTORY, TRADE_LABELS
+from candlemill.sources.tables import CANDLE_PAYLOADS, STOCK_HISTORY, TRADE_LABELS, WATCH_TARGETS
 
 
 def request_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,14 @@ def stock_request_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookback.stock_gates(labels, stock_bars(landing.read(STOCK_HISTORY)), STOCK.lookback)
 
 
+def skipped_stock_targets(spark: SparkSession, data_dir: str, date: str = RUN_DATE) -> DataFrame:
+    """The watched stocks that a date's run builds no features for, because their history is short or stale."""
+    landing, day = Landing(spark, data_dir), to_day(date)
+    requests = watched_symbols(landing.read(WATCH_TARGETS), STOCK).selectExpr("symbol", f"'{date}' AS date")
+    bars = stock_bars(landing.read(STOCK_HISTORY), (day - dt.timedelta(STOCK.lookback.days), day))
+    return lookback.stock_gates(requests, bars, STOCK.lookback).where("verdict != 'ok'")
+
+
 def coin_request_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every coin label, the bar that it resolves to and the extent of its history."""
     landing = Landing(spark, data_dir)

@@ -1,7 +1,7 @@
 """The results of :mod:`candlemill.plans.requests`, in DuckDB SQL."""
 
 from candlemill.assets import ASSET_CLASSES, AssetClass
-from candlemill.plans.common_sql import day, per_class, real, stacked
+from candlemill.plans.common_sql import RUN_DATE, day, per_class, real, stacked
 from candlemill.plans.landed_sql import COIN_BARS, STOCK_BARS, newest_stock_rows
 
 _LABELS = f"(SELECT *, {day('date')} AS day FROM trade_labels)"
@@ -12,6 +12,17 @@ def unmatched_labels(asset: AssetClass, features: str) -> str:
     return f"FROM trade_labels ANTI JOIN {features} USING (symbol, date) WHERE type = '{asset.code}'"
 
 
+def _stock_gates(requests: str) -> str:
+    return f"""
+        SELECT r.symbol, r.date, count(b.date) AS n_bars, min(b.date) AS first_bar, max(b.date) AS last_bar,
+            CASE WHEN day IS NULL THEN 'bad_date' WHEN n_bars < 100 THEN 'short_history'
+                 WHEN last_bar <> day THEN 'stale' ELSE 'ok' END AS verdict
+        FROM {requests} r LEFT JOIN ({STOCK_BARS}) b ON b.symbol = r.symbol AND b.date BETWEEN day - 200 AND day
+        WHERE type = '1'
+        GROUP BY r.symbol, r.date, day
+    """
+
+
 REQUEST_WINDOWS = f"""
     SELECT symbol, date, type, day AS request_day,
         CASE WHEN type = '1' THEN (day - 200)::VARCHAR END AS start_iso,
@@ -22,13 +33,11 @@ REQUEST_WINDOWS = f"""
     WHERE type IN ('1', '2', '3')
 """
 
-STOCK_REQUEST_GATES = f"""
-    SELECT l.symbol, l.date, count(b.date) AS n_bars, min(b.date) AS first_bar, max(b.date) AS last_bar,
-        CASE WHEN day IS NULL THEN 'bad_date' WHEN n_bars < 100 THEN 'short_history'
-             WHEN last_bar <> day THEN 'stale' ELSE 'ok' END AS verdict
-    FROM {_LABELS} l LEFT JOIN ({STOCK_BARS}) b ON b.symbol = l.symbol AND b.date BETWEEN day - 200 AND day
-    WHERE type = '1'
-    GROUP BY l.symbol, l.date, day
+STOCK_REQUEST_GATES = _stock_gates(_LABELS)
+
+SKIPPED_STOCK_TARGETS = f"""
+    FROM ({_stock_gates(f"(SELECT *, {RUN_DATE} AS date, {day(RUN_DATE)} AS day FROM watch_targets)")})
+    WHERE verdict <> 'ok'
 """
 
 COIN_REQUEST_LOOKBACK = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import market_day
 from candlemill.functions.numbers import all_finite, is_finite
-from candlemill.sources.bars import newest_versions
+from candlemill.sources.bars import BAR_COLUMNS, newest_versions
 from candlemill.sources.tables import BAR_VALUES
 
 _USABLE = all_finite(BAR_VALUES)
@@ -24,10 +24,16 @@ def stock_bars(history: DataFrame, span: tuple[dt.date, dt.date] | None = None)
     return newest_versions(history.where(_USABLE).selectExpr("*", "date(time) AS date"), "time")
 
 
+def bars_of(history: DataFrame, symbols: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The bars of the given symbols from one day through another."""
+    return stock_bars(history, (first, last)).join(symbols, "symbol", "left_semi").selectExpr(*BAR_COLUMNS)
+
+
 def unusable_rows(history: DataFrame) -> DataFrame:
-    """The rows that cannot be bars, with a ``reason`` that names their null or non-finite values."""
+    """The rows that cannot be bars, once each, with a ``reason`` that names their null or non-finite values."""
     broken = ", ".join(f"if({is_finite(name)}, null, '{name}')" for name in BAR_VALUES)
-    return history.where(f"NOT {_USABLE}").selectExpr("*", f"concat('missing ', concat_ws(', ', {broken})) AS reason")
+    rejects = history.where(f"NOT {_USABLE}").distinct()
+    return rejects.selectExpr("*", f"concat('missing ', concat_ws(', ', {broken})) AS reason")
 
 
 def fetches_by_market_day(history: DataFrame) -> DataFrame:

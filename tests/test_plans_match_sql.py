@@ -29,6 +29,8 @@ from tests.compare import assert_same_rows, run_sql
 DEFINITIONS = {
     landed.stock_bars: landed_sql.STOCK_BARS,
     landed.coin_bars: landed_sql.COIN_BARS,
+    landed.stock_quarantine: landed_sql.STOCK_QUARANTINE,
+    landed.candle_quarantine: landed_sql.CANDLE_QUARANTINE,
     landed.candle_payload_audit: landed_sql.CANDLE_PAYLOAD_AUDIT,
     landed.watched_stock_history: landed_sql.WATCHED_STOCK_HISTORY,
     landed.fetch_market_dates: landed_sql.FETCH_MARKET_DATES,
@@ -48,6 +50,7 @@ DEFINITIONS = {
     indicators.adx: indicators_sql.ADX,
     requests.request_windows: requests_sql.REQUEST_WINDOWS,
     requests.stock_request_gates: requests_sql.STOCK_REQUEST_GATES,
+    requests.skipped_stock_targets: requests_sql.SKIPPED_STOCK_TARGETS,
     requests.coin_request_lookback: requests_sql.COIN_REQUEST_LOOKBACK,
     requests.asof_stored_features: requests_sql.ASOF_STORED_FEATURES,
     requests.labels_without_features: requests_sql.LABELS_WITHOUT_FEATURES,
@@ -86,6 +89,7 @@ DEFINITIONS = {
     evaluation.tree_importance: evaluation_sql.TREE_IMPORTANCE,
     predictions.scoring_set: predictions_sql.SCORING_SET,
     predictions.predict_stocks: predictions_sql.STOCK_PREDICTIONS,
+    predictions.predict_stocks_with_tree: predictions_sql.STOCK_SCORES_WITH_TREE,
     predictions.predict_top_coins: predictions_sql.TOP_COIN_PREDICTIONS,
     predictions.predict_penny_coins: predictions_sql.PENNY_COIN_PREDICTIONS,
     predictions.rescore_stock_history: predictions_sql.RESCORED_STOCK_HISTORY,
@@ -93,8 +97,9 @@ DEFINITIONS = {
     predictions.daily_top_coin_run: predictions_sql.DAILY_TOP_COIN_SCORES,
     predictions.daily_penny_coin_run: predictions_sql.DAILY_PENNY_COIN_SCORES,
     predictions.scheduled_stock_runs: predictions_sql.SCHEDULED_STOCK_RUNS,
-    predictions.stock_signals: predictions_sql.STOCK_SIGNALS,
+    predictions.stored_signals: predictions_sql.STOCK_SIGNALS,
     predictions.signal_digest: predictions_sql.SIGNAL_DIGEST,
+    predictions.signals_from_filled_inputs: predictions_sql.SIGNALS_FROM_FILLED_INPUTS,
     streams.stream_stock_bars: streams_sql.STOCK_BARS_WITH_FETCH,
     streams.stream_stock_scoring: streams_sql.STOCK_SCORE_HISTORY,
     streams.stream_penny_coin_features: streams_sql.CURRENT_PENNY_FEATURES,

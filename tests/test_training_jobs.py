@@ -11,7 +11,7 @@ from candlemill.assets import DECISION_TREE, LOGISTIC, PENNY_COIN, STOCK, TOP_CO
 from candlemill.errors import BadArgument, CannotTrain
 from candlemill.jobs import cycle
 from candlemill.jobs.prediction import load_model, predict
-from candlemill.jobs.training import train_model
+from candlemill.jobs.training import promote, train_model
 from candlemill.models.tree_splits import TreeParams
 from candlemill.plans import RUN_DATE, datasets, evaluation, training
 from candlemill.plans.datasets_sql import cleaned_rows
@@ -19,7 +19,7 @@ from candlemill.plans.features_sql import BACKFILLED_STOCK_FEATURES, DAILY_STOCK
 from candlemill.sources.tables import MODEL_RUNS, SIGNAL_DIGESTS
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
-from tests.samples import rows_of
+from tests.samples import logistic_run, rows_of
 
 
 def with_inputs(result, asset, data_dir) -> pd.DataFrame:
@@ -164,6 +164,15 @@ def test_training_checks_its_arguments_and_its_rows(store):
     assert store.live_paths() == []
 
 
+def test_promotion_makes_the_staging_version_current_but_never_an_outdated_one(store, landed):
+    stages = ["Staging", "Production", "Staging"]
+    landed.add(MODEL_RUNS, [logistic_run(STOCK, version, stage) for version, stage in enumerate(stages, start=1)])
+    assert promote(store, STOCK).version == 3
+    with pytest.raises(BadArgument, match="newer version than 1"):
+        promote(store, STOCK)
+    assert rows_of(store.read(MODEL_RUNS), "version", "stage") == [(1, "Staging"), (2, "Production"), (3, "Production")]
+
+
 def test_the_full_cycle_promotes_four_models_and_leaves_the_old_ones(market):
     before = market.read(MODEL_RUNS)
     report = cycle.full_cycle(market, RUN_DATE)
