@@ -1,5 +1,6 @@
 """The three asset classes. Every job is written once and takes its differences from here."""
 
+import datetime as dt
 from dataclasses import dataclass
 
 from candlemill.errors import BadArgument
@@ -54,6 +55,10 @@ class CalendarLookback:
     days: int
     min_bars: int
 
+    def start(self, day: dt.date) -> dt.date:
+        """The first day of the lookback that ends on ``day``."""
+        return day - dt.timedelta(self.days)
+
 
 @dataclass(frozen=True)
 class BarLookback:
@@ -68,7 +73,8 @@ class AssetClass:
 
     name: str
     code: str  # the value of the `type` column
-    history: Table
+    history: Table  # the landed responses
+    bars: Table
     lookback: CalendarLookback | BarLookback
     features: Table
     inputs: tuple[str, ...]
@@ -90,6 +96,7 @@ STOCK = AssetClass(
     name="STOCK",
     code="1",
     history=tables.STOCK_HISTORY,
+    bars=tables.STOCK_BARS,
     lookback=CalendarLookback(days=200, min_bars=100),
     features=tables.STOCK_FEATURE,
     inputs=TREND_INPUTS,
@@ -103,6 +110,7 @@ TOP_COIN = AssetClass(
     name="TOP_COIN",
     code="2",
     history=tables.CANDLE_PAYLOADS,
+    bars=tables.COIN_BARS,
     lookback=BarLookback(bars=150),
     features=tables.TOP_COIN_FEATURE,
     inputs=TREND_INPUTS,
@@ -112,6 +120,7 @@ PENNY_COIN = AssetClass(
     name="PENNY_COIN",
     code="3",
     history=tables.CANDLE_PAYLOADS,
+    bars=tables.COIN_BARS,
     lookback=BarLookback(bars=150),
     features=tables.PENNY_COIN_FEATURE,
     inputs=OSCILLATOR_INPUTS,

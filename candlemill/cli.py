@@ -84,15 +84,14 @@ def parser() -> argparse.ArgumentParser:
         "--dates": dict(default=[today], nargs="+", metavar="YYYYMMDD", help="default: the market's date now"),
         "--first": dict(required=True, metavar="YYYYMMDD"),
         "--last": dict(required=True, metavar="YYYYMMDD"),
+        "--stored-bars": dict(action="store_true", help="read the bar tables instead of the landed responses"),
         "--interval": dict(help='time between micro-batches, such as "5 minutes"'),
         "--files-per-batch": dict(type=int),
     }
 
     def command(name: str, job: Callable, *options: str, has_report: bool = False) -> None:
-        description = inspect.getdoc(job)
-        sub = commands.add_parser(
-            name, help=description.splitlines()[0], description=description, argument_default=argparse.SUPPRESS
-        )
+        summary = inspect.getdoc(job).split(".")[0].replace("``", "")
+        sub = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
         for option in options:
             sub.add_argument(option, **known_options[option])
         sub.set_defaults(job=job, has_report=has_report)
@@ -106,15 +105,15 @@ def parser() -> argparse.ArgumentParser:
     command("merge-labels", labels.merge_labels)
     command("delete-labels", labels.delete_labels)
     command("replay-label-edits", labels.replay_label_edits)
-    command("backfill", features.backfill_classes, "--classes", has_report=True)
-    command("daily-features", features.build_daily_classes, "--classes", "--date", has_report=True)
+    command("backfill", features.backfill_classes, "--classes", "--stored-bars", has_report=True)
+    command("daily-features", features.build_daily_classes, "--classes", "--date", "--stored-bars", has_report=True)
     command("train", training.train_model, "--asset", "--model", "--stage")
     command("promote", training.promote, "--asset", "--model")
     command("predict", prediction.predict, "--asset", "--model", "--stage", "--tag", "--dates")
     command("rescore", prediction.rescore, "--asset", "--model", "--stage", "--tag")
-    command("daily-run", daily.daily_run, "--asset", "--model", "--stage", "--dates", has_report=True)
+    command("daily-run", daily.daily_run, "--asset", "--model", "--stage", "--dates", "--stored-bars", has_report=True)
     command("digest", prediction.read_digests, "--dates", has_report=True)
-    command("catch-up", daily.catch_up_stock_runs, "--first", "--last", has_report=True)
+    command("catch-up", daily.catch_up_stock_runs, "--first", "--last", "--stored-bars", has_report=True)
     command("full-cycle", cycle.full_cycle, "--date", has_report=True)
     command("stream", _run_stream, "name", "--interval", "--files-per-batch")
     return top

@@ -1,4 +1,9 @@
-"""Keep the feature tables filled: for labels that lack a row, and day by day for the watch lists."""
+"""Keep the feature tables filled: for labels that lack a row, and day by day for the watch lists.
+
+By default these jobs make their bars from the landed responses, and so need nothing to have run before them. Where
+a load or a stream keeps the bar tables current, ``stored_bars`` reads those instead, which saves decoding and
+deduplicating the history again.
+"""
 
 import datetime as dt
 from collections.abc import Sequence
@@ -6,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from candlemill.assets import AssetClass, asset_class, asset_classes
+from candlemill.assets import AssetClass, CalendarLookback, asset_class, asset_classes
 from candlemill.errors import MissingInput
 from candlemill.functions.dates import to_day, to_days
 from candlemill.operators.feature_joins import ROW_KEY, missing_labels, of_class, stack, watched_symbols
@@ -19,36 +24,36 @@ from candlemill.sources.store import Store
 from candlemill.sources.tables import STOCK_HISTORY, TRADE_LABELS, WATCH_TARGETS
 
 
-def backfill(store: Store, asset: AssetClass | str) -> DataFrame:
+def backfill(store: Store, asset: AssetClass | str, stored_bars: bool = False) -> DataFrame:
     """Build and upsert feature rows for the labels that have none. Returns the rows built.
 
     A label with an invalid date or too little history yields nothing, and so is tried again by the next run.
     """
     asset = asset_class(asset)
-    built = _rows_for_labels(store, asset)
+    built = _rows_for_labels(store, asset, stored_bars)
     store.upsert(asset.features, built)
     return built
 
 
-def build_daily(store: Store, asset: AssetClass | str, dates: Sequence[str]) -> DataFrame:
+def build_daily(store: Store, asset: AssetClass | str, dates: Sequence[str], stored_bars: bool = False) -> DataFrame:
     """Build and store the features of every watched symbol, active or not, on the given YYYYMMDD dates.
 
     For stocks the new rows replace those dates entirely. For coins they are upserted, possibly under an earlier
     date. Returns the rows built.
     """
     asset = asset_class(asset)
-    built = _rows_for_targets(store, asset, to_days(dates))
+    built = _rows_for_targets(store, asset, to_days(dates), stored_bars)
     _store_daily_rows(store, asset, built, dates)
     return built
 
 
-def backfill_classes(store: Store, classes: str) -> DataFrame:
+def backfill_classes(store: Store, classes: str, stored_bars: bool = False) -> DataFrame:
     """Backfill a comma-separated list of asset classes, and report what that achieved for each.
 
     Their rows are built side by side, then stored in the order given, each class as a change of its own.
     """
     assets = asset_classes(classes)
-    batches = concurrently(store.spark, (partial(_rows_for_labels, store, asset) for asset in assets))
+    batches = concurrently(store.spark, (partial(_rows_for_labels, store, asset, stored_bars) for asset in assets))
     labels, reports = store.read(TRADE_LABELS), []
     for asset, built in zip(assets, batches, strict=True):
         before = store.read(asset.features)
@@ -67,13 +72,14 @@ def backfill_classes(store: Store, classes: str) -> DataFrame:
     return stack(reports)
 
 
-def build_daily_classes(store: Store, classes: str, date: str) -> DataFrame:
+def build_daily_classes(store: Store, classes: str, date: str, stored_bars: bool = False) -> DataFrame:
     """Build one date for a comma-separated list of asset classes, and report how well each watch list is covered.
 
     Their rows are built side by side, then stored in the order given, each class as a change of its own.
     """
     assets, day = asset_classes(classes), to_day(date)
-    batches = concurrently(store.spark, (partial(_rows_for_targets, store, asset, [day]) for asset in assets))
+    builds = (partial(_rows_for_targets, store, asset, [day], stored_bars) for asset in assets)
+    batches = concurrently(store.spark, builds)
     targets, reports = store.read(WATCH_TARGETS), []
     for asset, built in zip(assets, batches, strict=True):
         # Only the run date's rows can go missing, so only they are compared.
@@ -92,29 +98,34 @@ def build_daily_classes(store: Store, classes: str, date: str) -> DataFrame:
     return stack(reports)
 
 
-def read_bars(store: Store, asset: AssetClass, days: Sequence[dt.date] = ()) -> DataFrame:
-    """The asset class's bars, from its landed responses.
+def read_bars(store: Store, asset: AssetClass, days: Sequence[dt.date] = (), stored: bool = False) -> DataFrame:
+    """The asset class's bars, from its landed responses or its ``stored`` bar table.
 
-    Given the days to be built, the stock scan covers just their lookbacks. A coin's lookback has no limit in time.
+    Given the days to be built, a stock scan covers just their lookbacks. A coin's lookback has no limit in time.
     """
+    span = None
+    if days and isinstance(asset.lookback, CalendarLookback):
+        span = (asset.lookback.start(min(days)), max(days))
+    if stored:
+        if not store.holds(asset.bars):
+            raise MissingInput(f"{asset.bars.name} has not been loaded")
+        return store.read(asset.bars, span)
     history = store.read(asset.history)
-    if asset.history is not STOCK_HISTORY:
-        return coin_bars(history)
-    return stock_bars(history, (min(days) - dt.timedelta(asset.lookback.days), max(days)) if days else None)
+    return stock_bars(history, span) if asset.history is STOCK_HISTORY else coin_bars(history)
 
 
-def _rows_for_labels(store: Store, asset: AssetClass) -> DataFrame:
+def _rows_for_labels(store: Store, asset: AssetClass, stored_bars: bool) -> DataFrame:
     requests = label_requests(missing_labels(store.read(TRADE_LABELS), store.read(asset.features), asset))
-    return materialize(requested_snapshots(read_bars(store, asset), requests, asset))
+    return materialize(requested_snapshots(read_bars(store, asset, stored=stored_bars), requests, asset))
 
 
-def _rows_for_targets(store: Store, asset: AssetClass, days: Sequence[dt.date]) -> DataFrame:
+def _rows_for_targets(store: Store, asset: AssetClass, days: Sequence[dt.date], stored_bars: bool) -> DataFrame:
     watched = watched_symbols(store.read(WATCH_TARGETS), asset)
     if watched.isEmpty():
         raise MissingInput(f"the {asset.name} watch list is empty")
     run_days = ", ".join(f"DATE '{day}'" for day in days)
     requests = watched.selectExpr("symbol", f"explode(array({run_days})) AS date")
-    return materialize(requested_snapshots(read_bars(store, asset, days), requests, asset))
+    return materialize(requested_snapshots(read_bars(store, asset, days, stored_bars), requests, asset))
 
 
 def _store_daily_rows(store: Store, asset: AssetClass, built: DataFrame, dates: Sequence[str]) -> None:

@@ -77,7 +77,7 @@ def write_digests(store: Store, asset: AssetClass, dates: Sequence[str]) -> None
 
 
 def read_digests(store: Store, dates: Sequence[str]) -> DataFrame:
-    """The stored messages of the given YYYYMMDD dates, for whatever delivers them."""
+    """Fetch the stored messages of the given YYYYMMDD dates, for whatever delivers them."""
     return read_dates(store, SIGNAL_DIGESTS, dates).selectExpr("date", "n_signals", "message")
 
 

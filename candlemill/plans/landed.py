@@ -1,7 +1,5 @@
 """Queries on landed responses and exported tables."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.assets import STOCK
@@ -51,7 +49,7 @@ def watched_stock_history(spark: SparkSession, data_dir: str, date: str = RUN_DA
     """The bars that one date's stock run reads: those of the watched stocks within its lookback."""
     landing, day = Landing(spark, data_dir), to_day(date)
     watched = watched_symbols(landing.read(tables.WATCH_TARGETS), STOCK)
-    return bars_of(landing.read(tables.STOCK_HISTORY), watched, day - dt.timedelta(STOCK.lookback.days), day)
+    return bars_of(landing.read(tables.STOCK_HISTORY), watched, STOCK.lookback.start(day), day)
 
 
 def fetch_market_dates(spark: SparkSession, data_dir: str) -> DataFrame:

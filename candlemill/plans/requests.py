@@ -32,7 +32,7 @@ def skipped_stock_targets(spark: SparkSession, data_dir: str, date: str = RUN_DA
     """The watched stocks that a date's run builds no features for, because their history is short or stale."""
     landing, day = Landing(spark, data_dir), to_day(date)
     requests = watched_symbols(landing.read(WATCH_TARGETS), STOCK).selectExpr("symbol", f"'{date}' AS date")
-    bars = stock_bars(landing.read(STOCK_HISTORY), (day - dt.timedelta(STOCK.lookback.days), day))
+    bars = stock_bars(landing.read(STOCK_HISTORY), (STOCK.lookback.start(day), day))
     return lookback.stock_gates(requests, bars, STOCK.lookback).where("verdict != 'ok'")
 
 

@@ -75,6 +75,11 @@ class Store:
         finally:
             self._staged = None
 
+    def holds(self, table: Table) -> bool:
+        """Whether the table has been created or written here."""
+        self._refresh()
+        return self._folders(table) is not None
+
     def read(self, table: Table, span: tuple[dt.date, dt.date] | None = None) -> DataFrame:
         """A table's rows; with ``span``, those from its first through its last day, read from their partitions only."""
         self._refresh()

@@ -4,7 +4,7 @@ import pytest
 
 from candlemill.assets import ASSET_CLASSES, DECISION_TREE, STOCK, TOP_COIN
 from candlemill.errors import BadArgument, MissingInput
-from candlemill.jobs import daily, features
+from candlemill.jobs import daily, features, loading
 from candlemill.jobs.prediction import predict, write_digests
 from candlemill.operators.signals import signals
 from candlemill.sources import tables
@@ -114,6 +114,16 @@ def test_a_backfill_stopped_between_classes_is_completed_by_a_rerun(market):
         assert_same_rows(market.read(asset.features), unbroken.read(asset.features))
 
 
+@pytest.mark.parametrize(("asset", "load"), [(STOCK, loading.load_stock_bars), (TOP_COIN, loading.load_coin_bars)])
+def test_stored_bars_give_the_same_rows_as_landed_responses(market, asset, load):
+    with pytest.raises(MissingInput, match="has not been loaded"):
+        features.build_daily(market, asset, [DAY], stored_bars=True)
+    load(market)
+    from_stored = features.build_daily(market, asset, [DAY], stored_bars=True)
+    assert not from_stored.isEmpty()
+    assert_same_rows(from_stored, features.build_daily(market, asset, [DAY]))
+
+
 def test_runs_are_due_on_weekdays():
     assert daily.scheduled_dates("20250815", "20250819") == ["20250815", "20250818", "20250819"]
 
@@ -121,9 +131,9 @@ def test_runs_are_due_on_weekdays():
 def test_catching_up_resumes_where_it_stopped(market, monkeypatch):
     steps, run = [], daily.daily_run
 
-    def run_but_stop_once(store, asset, dates):
+    def run_but_stop_once(store, asset, dates, **options):
         steps.append(dates)
-        summary = run(store, asset, dates)
+        summary = run(store, asset, dates, **options)
         return stop() if len(steps) == 2 else summary
 
     monkeypatch.setattr(daily, "daily_run", run_but_stop_once)
