@@ -57,6 +57,11 @@ def to_day(key: str) -> dt.date:
     raise BadArgument(f"{key!r} is not a date in the form YYYYMMDD")
 
 
+def check_date(key: str) -> None:
+    """Reject a bad YYYYMMDD argument at the start of a job that would only use it late."""
+    to_day(key)
+
+
 def to_days(keys: Sequence[str]) -> list[dt.date]:
     """Read one or more YYYYMMDD job arguments into distinct days in rising order."""
     if not keys or isinstance(keys, str):

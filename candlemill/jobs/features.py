@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame
 
 from candlemill.assets import AssetClass, CalendarLookback, asset_class, asset_classes
 from candlemill.errors import MissingInput
+from candlemill.frames import stack
 from candlemill.functions.dates import to_day, to_days
-from candlemill.operators.feature_joins import ROW_KEY, missing_labels, of_class, stack, watched_symbols
+from candlemill.operators.feature_joins import missing_labels, of_class, watched_symbols
 from candlemill.operators.lookback import label_requests
 from candlemill.operators.snapshots import requested_snapshots
 from candlemill.runtime import concurrently, materialize
 from candlemill.sources.candles import coin_bars
 from candlemill.sources.stock_history import stock_bars
 from candlemill.sources.store import Store
-from candlemill.sources.tables import STOCK_HISTORY, TRADE_LABELS, WATCH_TARGETS
+from candlemill.sources.tables import ROW_KEY, STOCK_HISTORY, TRADE_LABELS, WATCH_TARGETS
 
 
 def backfill(store: Store, asset: AssetClass | str, stored_bars: bool = False) -> DataFrame:

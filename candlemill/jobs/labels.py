@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from candlemill.operators import edits
+from candlemill.operators.replay import replay_edits
 from candlemill.runtime import materialize
 from candlemill.sources.store import Store
 from candlemill.sources.tables import APPLIED_LABEL_EDITS, LABEL_EDITS, REFUSED_LABELS, TRADE_LABELS
@@ -39,7 +40,7 @@ def delete_labels(store: Store) -> None:
 def replay_label_edits(store: Store) -> None:
     """Apply inserts, merges and deletes as if one by one, in the order of their ids."""
     with _pending_edits(store, "true") as pending:
-        changes = edits.replay_edits(pending, store.read_beside(TRADE_LABELS, pending))
+        changes = replay_edits(pending, store.read_beside(TRADE_LABELS, pending))
         store.merge(TRADE_LABELS, materialize(changes), delete_when="label IS NULL")
 
 

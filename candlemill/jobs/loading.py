@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.operators.feature_joins import stack
+from candlemill.frames import stack
 from candlemill.runtime import concurrently, materialize
 from candlemill.sources import candles, stock_history, tables
 from candlemill.sources.store import Store

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from candlemill.assets import LOGISTIC, AssetClass, asset_class
+from candlemill.frames import small_frame
 from candlemill.models import registry
 from candlemill.models.datasets import clean_rows
 from candlemill.models.diagnostics import diagnose_inputs
@@ -23,7 +24,7 @@ from candlemill.models.splits import stratified_split
 from candlemill.models.tree import TreeModel
 from candlemill.models.tree_fitting import tune_tree
 from candlemill.operators.feature_joins import of_class
-from candlemill.runtime import concurrently, materialize, small_frame
+from candlemill.runtime import concurrently, materialize
 from candlemill.sources.store import Store
 from candlemill.sources.tables import INPUT_SCALERS, TRADE_LABELS
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 
 from candlemill.assets import AssetClass
 from candlemill.functions.numbers import all_finite, finite, is_finite, literal
-from candlemill.operators.feature_joins import ROW_KEY, of_class
+from candlemill.operators.feature_joins import of_class
 from candlemill.operators.quantiles import exact_quantiles
 from candlemill.runtime import materialize
+from candlemill.sources.tables import ROW_KEY
 
 # An outlier lies more than this many interquartile ranges outside the quartiles.
 FENCE_WIDTH = 1.5

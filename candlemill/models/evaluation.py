@@ -5,13 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from candlemill.assets import LOGISTIC, AssetClass
+from candlemill.frames import small_frame, stack
 from candlemill.functions.numbers import all_finite
 from candlemill.models import metrics
 from candlemill.models.datasets import labelled_inputs
 from candlemill.models.logistic import score_versions
 from candlemill.models.registry import STAGES, ModelVersion, all_versions
-from candlemill.operators.feature_joins import stack
-from candlemill.runtime import small_frame
 
 Features = Mapping[AssetClass, DataFrame]
 

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from candlemill.errors import BadArgument, MissingInput
+from candlemill.frames import small_frame
 from candlemill.models.logistic import LogisticModel, Term
 from candlemill.models.tree import Node, TreeModel
-from candlemill.runtime import small_frame
 from candlemill.sources.store import Store
 from candlemill.sources.tables import MODEL_RUNS
 
@@ -89,7 +89,7 @@ def register(
             "metrics": list((metrics or {}).items()),
             "report": json.dumps(report or {}),
         }
-        store.append(MODEL_RUNS, small_frame(store.spark, [[row[c] for c in MODEL_RUNS.columns]], MODEL_RUNS.schema))
+        store.append(MODEL_RUNS, small_frame(store.spark, [row], MODEL_RUNS.schema))
         return current_version(store.read(MODEL_RUNS), name, stage)
 
 

@@ -1,19 +1,16 @@
-"""What logs of requested edits do to the label and watch-list tables.
+"""What requested edits of one kind do to the label and watch-list tables.
 
 A log may repeat rows, and may edit one key any number of times. Nothing here brings all edits of a key into one
-task: they are aggregated before the shuffle, salted, or cut into slices by ``edit_id``.
+task: they are aggregated before the shuffle, or salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.operators.feature_joins import ROW_KEY, stack
-from candlemill.runtime import materialize
 from candlemill.sources.constraints import has_null
-from candlemill.sources.tables import TRADE_LABELS, Table
+from candlemill.sources.tables import ROW_KEY, TRADE_LABELS, Table
 
 LABEL_KEY = list(TRADE_LABELS.key)
-_EDIT_COLUMNS = ("edit_id", "op", *LABEL_KEY, "label")
 _SALT = "pmod(xxhash64(edit_id), 1024)"
 
 
@@ -59,108 +56,3 @@ def keys_to_delete(deletes: DataFrame, labels: DataFrame) -> DataFrame:
     """The label keys that deletes name. One without a type names the least type stored for its symbol and date."""
     untyped = lookup_labels(labels, deletes.where("type IS NULL"))
     return deletes.selectExpr(*LABEL_KEY).unionByName(untyped.selectExpr(*LABEL_KEY)).dropna().distinct()
-
-
-def replay_edits(edits: DataFrame, labels: DataFrame) -> DataFrame:
-    """The changes that applying inserts, merges and deletes one by one, in ``edit_id`` order, makes to ``labels``.
-
-    One row per changed key; a null label means that the key is deleted.
-    """
-    effective = (
-        f"op IN ('insert', 'merge') AND NOT {has_null(TRADE_LABELS)} "
-        "OR op = 'delete' AND symbol IS NOT NULL AND date IS NOT NULL"
-    )
-    # A range partitioning cuts a much-edited symbol and date into consecutive slices and leaves the others whole.
-    log = materialize(
-        edits.where(effective)
-        .selectExpr(*_EDIT_COLUMNS)
-        .distinct()
-        .repartitionByRange(*ROW_KEY, "edit_id")
-        .selectExpr("*", "spark_partition_id() AS slice")
-    )
-    typed = stack([log.where("type IS NOT NULL"), *_resolve_untyped_deletes(log, labels)])
-    net = _net_effect(_net_effect(typed, [*LABEL_KEY, "slice"]), LABEL_KEY)
-    return (
-        net.join(labels.selectExpr(*LABEL_KEY, "label AS stored"), LABEL_KEY, "left")
-        .where("if(op = 'insert', stored IS NULL, label IS DISTINCT FROM stored)")
-        .selectExpr(*TRADE_LABELS.columns)
-    )
-
-
-def _net_effect(edits: DataFrame, group: list[str]) -> DataFrame:
-    """Reduce each group of consecutive edits of one key to the single edit that does the same."""
-    last_delete = f"max(if(op = 'delete', edit_id, null)) OVER (PARTITION BY {', '.join(group)}) AS last_delete"
-    return (
-        edits.selectExpr("*", last_delete)
-        .where("last_delete IS NULL OR edit_id >= last_delete")
-        .groupBy(*group)
-        .agg(
-            F.expr("max(edit_id) AS edit_id"),
-            F.expr("bool_or(op = 'delete') AS deleted"),
-            F.expr("max_by(label, edit_id) FILTER (WHERE op = 'merge') AS merged"),
-            F.expr("min_by(label, edit_id) FILTER (WHERE op = 'insert') AS inserted"),
-        )
-        .selectExpr(
-            *group,
-            "edit_id",
-            """CASE WHEN merged IS NULL AND inserted IS NULL THEN 'delete'
-                    WHEN merged IS NULL AND NOT deleted THEN 'insert'
-                    ELSE 'merge' END AS op""",
-            "coalesce(merged, inserted) AS label",
-        )
-    )
-
-
-def _resolve_untyped_deletes(log: DataFrame, labels: DataFrame) -> list[DataFrame]:
-    """Find the type that each delete without one removes; deletes that remove nothing are left out.
-
-    Such a delete takes the least type present at its moment. So each pass settles one type per symbol and date,
-    from the least upwards: a delete takes that type exactly if the event just before it put a label there, and
-    otherwise stays open for the next type. There are as many passes as one symbol and date has types.
-    """
-    contested = log.where("type IS NULL").selectExpr(*ROW_KEY).distinct()
-    stored = labels.join(contested, ROW_KEY, "left_semi").selectExpr(
-        *LABEL_KEY, "'merge' AS op", "0L AS edit_id", "-1 AS slice"
-    )
-    events = materialize(_ranked_by_type(stack([log.drop("label"), stored])))
-    open_deletes = events.where("type IS NULL").drop("rank")
-    resolved = []
-    for rank in range(1, (events.selectExpr("max(rank)").first()[0] or 0) + 1):
-        timeline = events.where(f"rank = {rank}").drop("rank").unionByName(open_deletes)
-        placed = materialize(_with_type_present(timeline).where("type IS NULL"))
-        resolved.append(placed.selectExpr("* EXCEPT (type, present)", "explode(present) AS type"))
-        open_deletes = placed.where("size(present) = 0").drop("present")
-    return resolved
-
-
-def _ranked_by_type(events: DataFrame) -> DataFrame:
-    """The events of each symbol and date that has a delete without a type, with their type's ``rank`` among its own."""
-    contested = (
-        events.groupBy(*ROW_KEY)
-        .agg(
-            F.expr("bool_or(type IS NULL) AS is_contested"),
-            F.expr("sort_array(collect_set(type)) AS types"),
-            F.expr("collect_set(slice) AS slices"),
-        )
-        .where("is_contested")
-        .selectExpr(*ROW_KEY, "types", "explode(slices) AS slice")
-    )
-    joined = events.join(contested, [*ROW_KEY, "slice"])
-    return joined.selectExpr(*events.columns, "array_position(types, type) AS rank")
-
-
-def _with_type_present(timeline: DataFrame) -> DataFrame:
-    """Add ``present``: the type that the event before left in place, as an array of one item or none.
-
-    The first event of a slice learns it from a summary of the slice before.
-    """
-    leaves = "if(op = 'delete', array(), array(type))"
-    carried = (
-        timeline.groupBy(*ROW_KEY, "slice")
-        .agg(F.expr(f"max_by({leaves}, edit_id) AS last"))
-        .selectExpr(*ROW_KEY, "slice", "lag(last) OVER (PARTITION BY symbol, date ORDER BY slice) AS carried")
-    )
-    before = f"lag({leaves}) OVER (PARTITION BY symbol, date, slice ORDER BY edit_id)"
-    return timeline.join(carried, [*ROW_KEY, "slice"]).selectExpr(
-        *timeline.columns, f"coalesce({before}, carried, array()) AS present"
-    )

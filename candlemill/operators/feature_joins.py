@@ -1,15 +1,11 @@
 """Stored feature rows joined with labels and watch lists. Symbols and dates match as exact text."""
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.assets import AssetClass
 from candlemill.functions.numbers import all_finite, finite, is_finite
-
-ROW_KEY = ["symbol", "date"]
+from candlemill.sources.tables import ROW_KEY
 
 
 def of_class(rows: DataFrame, asset: AssetClass) -> DataFrame:
@@ -17,11 +13,6 @@ def of_class(rows: DataFrame, asset: AssetClass) -> DataFrame:
     return rows.where(f"type = '{asset.code}'")
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """Put frames below one another, matching columns by name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
-
-
 def missing_labels(labels: DataFrame, features: DataFrame, asset: AssetClass) -> DataFrame:
     """The asset class's labels that have no feature row yet."""
     return of_class(labels, asset).join(features, ROW_KEY, "left_anti")

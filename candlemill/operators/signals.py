@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.assets import AssetClass
+from candlemill.frames import small_frame
 from candlemill.functions.dates import display_day, parse_day
 from candlemill.functions.numbers import is_finite, literal
 from candlemill.operators.feature_joins import of_class
-from candlemill.runtime import small_frame
 
 SIGNAL_THRESHOLD = 0.94
 

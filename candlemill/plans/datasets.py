@@ -7,16 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.assets import ASSET_CLASSES, STOCK, AssetClass
+from candlemill.frames import small_frame, stack
 from candlemill.functions.numbers import null_non_finite
 from candlemill.jobs.training import load_scaler, store_scaler, training_rows
 from candlemill.models import datasets, splits
 from candlemill.models.datasets import clean_rows, labelled_inputs
 from candlemill.models.scaling import standardize
-from candlemill.operators.feature_joins import ROW_KEY, labelled_features, stack
-from candlemill.runtime import concurrently, materialize, small_frame
+from candlemill.operators.feature_joins import labelled_features
+from candlemill.runtime import concurrently, materialize
 from candlemill.sources.landing import Landing
 from candlemill.sources.store import Store
-from candlemill.sources.tables import TRADE_LABELS
+from candlemill.sources.tables import ROW_KEY, TRADE_LABELS
 
 _FENCED_CLASSES = [asset for asset in ASSET_CLASSES if asset.drops_outliers]
 _FENCES = "feature string, n bigint, q1 double, q3 double, lower_fence double, upper_fence double"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.assets import ASSET_CLASSES, DECISION_TREE, STOCK
+from candlemill.frames import small_frame
 from candlemill.functions.numbers import all_finite
 from candlemill.jobs.prediction import load_model
 from candlemill.jobs.training import training_rows
@@ -10,7 +11,6 @@ from candlemill.models import evaluation, importance, metrics
 from candlemill.models.registry import PRODUCTION
 from candlemill.models.tree import TreeModel
 from candlemill.operators.signals import labelled_predictions, monthly_hit_rates
-from candlemill.runtime import small_frame
 from candlemill.sources.landing import Landing
 from candlemill.sources.store import Store
 from candlemill.sources.tables import MODEL_RUNS, PREDICTION_RESULT, TRADE_LABELS

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.assets import ASSET_CLASSES, PENNY_COIN, STOCK, TOP_COIN, AssetClass
+from candlemill.frames import stack
 from candlemill.functions.numbers import null_non_finite
 from candlemill.jobs import features
-from candlemill.operators.feature_joins import latest_rows, stack
+from candlemill.operators.feature_joins import latest_rows
 from candlemill.operators.snapshots import snapshots
 from candlemill.plans import RUN_DATE
 from candlemill.sources.landing import Landing

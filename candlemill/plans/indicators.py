@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import indicators
-from candlemill.operators.feature_joins import ROW_KEY
 from candlemill.operators.indicators import with_indicators
 from candlemill.operators.smoothing import with_smoothed
 from candlemill.sources.candles import coin_bars
 from candlemill.sources.landing import Landing
 from candlemill.sources.stock_history import stock_bars
-from candlemill.sources.tables import AVERAGES, CANDLE_PAYLOADS, PENNY_AVERAGES, STOCK_HISTORY, TRENDS, VOLUME_RATIOS
+from candlemill.sources.tables import (
+    AVERAGES,
+    CANDLE_PAYLOADS,
+    PENNY_AVERAGES,
+    ROW_KEY,
+    STOCK_HISTORY,
+    TRENDS,
+    VOLUME_RATIOS,
+)
 
 
 def price_volume_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

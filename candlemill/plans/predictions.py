@@ -8,12 +8,12 @@ from candlemill.functions.numbers import null_non_finite
 from candlemill.jobs.daily import catch_up_stock_runs, daily_run
 from candlemill.jobs.prediction import CANDIDATE_TAG, load_model, predict, read_dates, rescore
 from candlemill.models.registry import PRODUCTION, STAGING
-from candlemill.operators.feature_joins import ROW_KEY, of_class, scoring_rows
+from candlemill.operators.feature_joins import of_class, scoring_rows
 from candlemill.operators.signals import SIGNAL_THRESHOLD, digests, is_signal, signals
 from candlemill.plans import RUN_DATE
 from candlemill.sources.landing import Landing
 from candlemill.sources.store import Store
-from candlemill.sources.tables import PREDICTION_RESULT, WATCH_TARGETS
+from candlemill.sources.tables import PREDICTION_RESULT, ROW_KEY, WATCH_TARGETS
 
 
 def scoring_set(spark: SparkSession, data_dir: str) -> DataFrame:

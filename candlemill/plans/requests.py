@@ -5,10 +5,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.assets import ASSET_CLASSES, PENNY_COIN, STOCK, TOP_COIN
+from candlemill.frames import stack
 from candlemill.functions.dates import to_day
 from candlemill.jobs.daily import FIRING_TIME
 from candlemill.operators import lookback
-from candlemill.operators.feature_joins import missing_labels, of_class, stack, watched_symbols
+from candlemill.operators.feature_joins import missing_labels, of_class, watched_symbols
 from candlemill.plans import RUN_DATE
 from candlemill.sources.candles import coin_bars
 from candlemill.sources.landing import Landing

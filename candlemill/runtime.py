@@ -1,22 +1,16 @@
-"""Session-level helpers: shared scratch space, lineage cuts, checked broadcasts and concurrent actions."""
+"""Session-level helpers: shared scratch space, lineage cuts and concurrent actions."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from candlemill.errors import MissingInput
 
-# Frames of keys (some tens of bytes a row) are broadcast up to this many rows and shuffled beyond it.
-BROADCAST_ROWS = 200_000
-
 Result = TypeVar("Result")
 
 
@@ -47,18 +41,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
-    """Mark a narrow frame of ``count`` rows for broadcast if that is safe; otherwise leave it to a shuffle join."""
-    return rows.hint("broadcast") if count <= BROADCAST_ROWS else rows
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A DataFrame of a few local rows, such as fitted coefficients. Reading it starts no Python worker."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit the Spark jobs of a few independent actions side by side, and return their results in order."""
     with ThreadPoolExecutor() as pool:

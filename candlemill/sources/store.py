@@ -20,8 +20,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.errors import BadArgument, ConstraintViolation, MissingInput
+from candlemill.frames import broadcast_if_small, small_frame
 from candlemill.functions.dates import to_key
-from candlemill.runtime import broadcast_if_small, scratch_folder, small_frame
+from candlemill.runtime import scratch_folder
 from candlemill.sources.constraints import check_batch
 from candlemill.sources.folder import Folder
 from candlemill.sources.landing import Landing

@@ -67,6 +67,8 @@ def _feature_table(name: str, features: tuple[str, ...]) -> Table:
     return Table(name, dict(date=STRING, symbol=STRING, **_doubles(features)), ("date", "symbol"), partition_by="date")
 
 
+# What bars, feature rows, labels and predictions are matched on.
+ROW_KEY = ["symbol", "date"]
 BAR_VALUES = ("open", "high", "low", "close", "volume")
 
 # The stored feature columns, in table order.

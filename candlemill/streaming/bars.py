@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candlemill.assets import LOGISTIC, PENNY_COIN, STOCK
 from candlemill.jobs.prediction import load_model, store_scores
 from candlemill.models.registry import PRODUCTION, ModelVersion
-from candlemill.operators.feature_joins import ROW_KEY, watched_symbols
+from candlemill.operators.feature_joins import watched_symbols
 from candlemill.operators.indicators import SERIES
 from candlemill.operators.lookback import asof_join
 from candlemill.operators.snapshots import snapshots
@@ -20,7 +20,7 @@ from candlemill.sources.candles import coin_bars
 from candlemill.sources.landing import spread_bodies
 from candlemill.sources.stock_history import stock_bars
 from candlemill.sources.store import Store
-from candlemill.sources.tables import BAR_VALUES, Table
+from candlemill.sources.tables import BAR_VALUES, ROW_KEY, Table
 from candlemill.streaming.runner import CATCH_UP, Pace, arrivals, start
 
 

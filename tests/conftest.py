@@ -73,6 +73,7 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def as_on_a_cluster(configure) -> None:
-    """Make small inputs take the paths of large ones: many partitions and shuffle joins."""
+    """Make small inputs take the paths of large ones: many partitions, shuffle joins and spillable windows."""
+    configure("spark.sql.windowExec.buffer.in.memory.threshold", "64")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from candlemill.assets import LOGISTIC, AssetClass
-from candlemill.runtime import small_frame
+from candlemill.frames import small_frame
 from candlemill.sources.tables import Table
 
 FIRST_DAY = dt.date(2024, 1, 1)

@@ -7,12 +7,12 @@ import pytest
 
 from candlemill.assets import PENNY_COIN, STOCK, TOP_COIN
 from candlemill.errors import CannotTrain
+from candlemill.frames import small_frame
 from candlemill.models import datasets, splits
 from candlemill.models.scaling import fit_scaler, standardize
 from candlemill.operators.quantiles import cut_points, exact_quantiles
 from candlemill.plans.datasets import iqr_bounds_approx
 from candlemill.plans.datasets_sql import labelled_rows
-from candlemill.runtime import small_frame
 from candlemill.sources.tables import TRADE_LABELS
 from tests.compare import run_sql
 from tests.samples import labelled_frame, noisy_labels, rows_of

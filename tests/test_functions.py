@@ -6,9 +6,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from candlemill.errors import BadArgument
+from candlemill.frames import small_frame
 from candlemill.functions import dates, numbers, pairs
 from candlemill.functions.payloads import parse_whole_json
-from candlemill.runtime import small_frame
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])

@@ -3,10 +3,10 @@ import pyarrow as pa
 import pytest
 
 from candlemill.assets import ASSET_CLASSES, STOCK
+from candlemill.frames import small_frame
 from candlemill.models import evaluation, metrics
 from candlemill.plans.evaluation import roc_auc_approx
 from candlemill.plans.evaluation_sql import EXACT_VERSION_ROC_AREAS
-from candlemill.runtime import small_frame
 from candlemill.sources.tables import MODEL_RUNS, TRADE_LABELS
 from tests import brute_force
 from tests.compare import run_sql

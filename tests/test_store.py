@@ -4,7 +4,8 @@ from functools import partial
 import pytest
 
 from candlemill.errors import BadArgument, ConcurrentWrite, ConstraintViolation, MissingColumns
-from candlemill.runtime import concurrently, small_frame
+from candlemill.frames import small_frame
+from candlemill.runtime import concurrently
 from candlemill.sources.partitions import period_for
 from candlemill.sources.store import Store
 from candlemill.sources.tables import TRADE_LABELS, WATCH_TARGETS
