@@ -95,7 +95,8 @@ def _means(column: str, periods: Sequence[int]) -> tuple[dict[str, str], dict[in
     sums, means = {}, {}
     for period in periods:
         blocks = {ago: min(_BLOCK, period - ago) for ago in range(0, period, _BLOCK)}
-        sums |= {f"{column}_sum{size}": _trailing(f"sum({column})", size) for size in blocks.values()}
+        for size in blocks.values():
+            sums[f"{column}_sum{size}"] = _trailing(f"sum({column})", size) if size > 1 else column
         total = " + ".join(_lag(f"{column}_sum{size}", ago) for ago, size in blocks.items())
         means[period] = _from_bar(period, f"({total}) / {period}")
     return sums, means

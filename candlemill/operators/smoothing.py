@@ -5,13 +5,15 @@ lookback, so a table of such rows takes some 150 steps per row. Spark partitions
 steps through many lookbacks at once, as the columns of a matrix whose rows are consecutive bars.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql import functions as F
 
 WILDER_LENGTH = 14
 MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
@@ -20,15 +22,27 @@ MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
 _MATRIX_CELLS = 1 << 18
 
 
+class _Grid(NamedTuple):
+    """Lookbacks as matrix columns: the position of each cell's bar, and the cells at which the lookbacks end."""
+
+    bars: np.ndarray
+    ends: tuple[np.ndarray, np.ndarray]
+
+
 def _smooth(values: np.ndarray, first: int, length: int, weight: float) -> np.ndarray:
-    """Start at the mean of ``length`` values from row ``first``, then move by ``weight`` towards each later one."""
-    smoothed = np.full(values.shape, np.nan)
-    seeded = first + length
-    if seeded <= len(values):
-        level = smoothed[seeded - 1] = values[first:seeded].cumsum(axis=0)[-1] / length
-        for step in range(seeded, len(values)):
-            level = smoothed[step] = level + (values[step] - level) * weight
-    return smoothed
+    """Start at the mean of ``length`` values from row ``first``, then move by ``weight`` towards each later one.
+
+    Overwrites ``values``, because fresh matrices cost more than the arithmetic. Rows before the start become NaN.
+    """
+    start = first + length - 1
+    if start < len(values):
+        values[start] = sum(values[first : start + 1]) / length
+        for before, row in pairwise(values[start:]):
+            row -= before
+            row *= weight
+            row += before
+    values[:start] = np.nan
+    return values
 
 
 def _wilder(values: np.ndarray, first: int) -> np.ndarray:
@@ -40,68 +54,79 @@ def _exponential(values: np.ndarray, first: int, length: int) -> np.ndarray:
 
 
 def _change(values: np.ndarray) -> np.ndarray:
-    return np.diff(values, axis=0, prepend=values[:1])
+    """Each bar less the one before. It is meaningless at a series' first bar, which no smoothing of it includes."""
+    return np.diff(values, prepend=values[0])
 
 
 def _percent(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    return 100 * np.divide(part, whole, out=np.zeros(whole.shape), where=whole != 0)
+    """A part as a percentage of a whole that is at least as large; 0 if both are 0."""
+    return part / np.maximum(whole, np.finfo(float).smallest_subnormal) * 100
 
 
-def _rsi(close: np.ndarray) -> list[np.ndarray]:
+def _rsi(bars: pa.RecordBatch, grid: _Grid) -> list[np.ndarray]:
     """Relative strength index (Wilder, 1978): smoothed gains as a share of all smoothed movement."""
-    change = _change(close)
-    gains, losses = _wilder(np.maximum(change, 0), 1), _wilder(np.maximum(-change, 0), 1)
+    change = _change(bars["close"].to_numpy())
+    gains, losses = (_wilder(np.maximum(move, 0)[grid.bars], 1)[grid.ends] for move in (change, -change))
     return [_percent(gains, gains + losses)]
 
 
-def _macd(close: np.ndarray) -> list[np.ndarray]:
+def _macd(bars: pa.RecordBatch, grid: _Grid) -> list[np.ndarray]:
     """Moving average convergence/divergence (Appel, 2005): the line, its signal line and their difference."""
-    line = _exponential(close, 0, MACD_FAST) - _exponential(close, 0, MACD_SLOW)
-    signal = _exponential(line, MACD_SLOW - 1, MACD_SIGNAL)
+    close = bars["close"].to_numpy()
+    lines = _exponential(close[grid.bars], 0, MACD_FAST) - _exponential(close[grid.bars], 0, MACD_SLOW)
+    line = lines[grid.ends]
+    signal = _exponential(lines, MACD_SLOW - 1, MACD_SIGNAL)[grid.ends]
     return [line, signal, line - signal]
 
 
-def _adx(high: np.ndarray, low: np.ndarray) -> list[np.ndarray]:
+def _adx(bars: pa.RecordBatch, grid: _Grid) -> list[np.ndarray]:
     """Average directional index (Wilder, 1978). The true range divides both directions, and so cancels out."""
-    up, down = _change(high), -_change(low)
-    plus = _wilder(np.where((up > down) & (up > 0), up, 0), 1)
-    minus = _wilder(np.where((down > up) & (down > 0), down, 0), 1)
-    return [_wilder(_percent(np.abs(plus - minus), plus + minus), WILDER_LENGTH)]
+    up, down = _change(bars["high"].to_numpy()), -_change(bars["low"].to_numpy())
+    plus = _wilder(np.where((up > down) & (up > 0), up, 0)[grid.bars], 1)
+    minus = _wilder(np.where((down > up) & (down > 0), down, 0)[grid.bars], 1)
+    return [_wilder(_percent(np.abs(plus - minus), plus + minus), WILDER_LENGTH)[grid.ends]]
+
+
+class _Indicator(NamedTuple):
+    formula: Callable[[pa.RecordBatch, _Grid], list[np.ndarray]]
+    reads: tuple[str, ...]
+    adds: tuple[str, ...]
 
 
-# indicator -> its formula, the bar columns that it reads and the columns that it adds
-_FORMULAS: dict[str, tuple[Callable[..., list[np.ndarray]], tuple[str, ...], tuple[str, ...]]] = {
-    "rsi": (_rsi, ("close",), ("rsi",)),
-    "macd": (_macd, ("close",), ("macd", "macd_signal", "macd_hist")),
-    "adx": (_adx, ("high", "low"), ("adx",)),
-}
+RSI = _Indicator(_rsi, reads=("close",), adds=("rsi",))
+MACD = _Indicator(_macd, reads=("close",), adds=("macd", "macd_signal", "macd_hist"))
+ADX = _Indicator(_adx, reads=("high", "low"), adds=("adx",))
 
 
-def with_smoothed(bars: DataFrame, indicators: Sequence[str] = tuple(_FORMULAS)) -> DataFrame:
-    """Add the columns of the named indicators to bars that are unique by symbol and date.
+def with_smoothed(bars: DataFrame, *indicators: _Indicator, since: str = "null", wanted: str = "true") -> DataFrame:
+    """Add the indicators' columns to bars that are unique by symbol and date.
 
-    Two optional columns steer the work. ``since`` is the first day of a row's lookback, at which smoothing starts
-    afresh for that row; without it, or where it is null, smoothing starts at the symbol's first bar. Rows whose
-    ``wanted`` is not true only serve as history and are not returned.
+    ``since`` is SQL for the first day of a row's lookback, at which smoothing starts afresh for that row; where it
+    is null, smoothing starts at the symbol's first bar. Rows that do not meet ``wanted`` only serve as history, and
+    are not returned.
     """
-    formulas = [_FORMULAS[name] for name in indicators]
-    added = [name for _, _, outputs in formulas for name in outputs]
-
-    def add_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_series(batches):
-            rows, starts = _lookbacks(batch)
-            values = {name: np.empty(len(rows)) for name in added}
-            for cells, members, places in _matrices(rows, starts):
-                for formula, inputs, outputs in formulas:
-                    results = formula(*(batch[name].to_numpy()[cells] for name in inputs))
-                    for name, result in zip(outputs, results, strict=True):
-                        values[name][members] = result[places]
-            columns = [pa.array(values[name], mask=np.isnan(values[name])) for name in added]
-            yield pa.record_batch([*batch.take(rows).columns, *columns], names=[*batch.schema.names, *added])
-
-    schema = StructType([*bars.schema.fields, *(StructField(name, DoubleType()) for name in added)])
+    reads = dict.fromkeys(name for indicator in indicators for name in indicator.reads)
+    adds = [name for indicator in indicators for name in indicator.adds]
+
+    def smooth(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in _whole_series(map(pa.RecordBatch.from_struct_array, structs)):
+            values = np.full((len(adds), len(batch)), np.nan)
+            for rows, grid in _grids(*_lookbacks(batch)):
+                values[:, rows] = [column for indicator in indicators for column in indicator.formula(batch, grid)]
+            yield pa.StructArray.from_arrays([pa.array(column, mask=np.isnan(column)) for column in values], adds)
+
+    # Only the columns that are read cross into Python. A row's result depends on the rows before it, which is what
+    # "nondeterministic" tells Spark: it then moves no filter below the call and keeps the sort.
+    smoothed = F.arrow_udf(smooth, ", ".join(f"{name} double" for name in adds)).asNondeterministic()
+    inputs = f"struct(symbol, date, date({since}) AS since, ({wanted}) IS TRUE AS wanted, {', '.join(reads)})"
     # Spark drops both the shuffle and the sort when the bars come straight from a per-symbol window.
-    return bars.repartition("symbol").sortWithinPartitions("symbol", "date").mapInArrow(add_columns, schema)
+    return (
+        bars.repartition("symbol")
+        .sortWithinPartitions("symbol", "date")
+        .withColumn("smoothed", smoothed(F.expr(inputs)))
+        .where(wanted)
+        .selectExpr("* EXCEPT (smoothed)", "smoothed.*")
+    )
 
 
 def _series_numbers(batch: pa.RecordBatch) -> np.ndarray:
@@ -132,18 +157,14 @@ def _lookbacks(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     def sort_key(days: pa.Array) -> np.ndarray:
         return (series << 32) + days.cast(pa.int32()).fill_null(np.iinfo(np.int32).min).to_numpy()
 
-    names = batch.schema.names
-    since = batch["since"] if "since" in names else pa.nulls(len(batch), pa.date32())
-    wanted = batch["wanted"] if "wanted" in names else pa.repeat(True, len(batch))
-    rows = np.flatnonzero(wanted.fill_null(False).to_numpy(zero_copy_only=False))
-    return rows, np.searchsorted(sort_key(batch["date"]), sort_key(since)[rows])
+    rows = np.flatnonzero(batch["wanted"].to_numpy(zero_copy_only=False))
+    return rows, np.searchsorted(sort_key(batch["date"]), sort_key(batch["since"])[rows])
 
 
-def _matrices(rows: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, tuple]]:
+def _grids(rows: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, _Grid]]:
     """Lay lookbacks out as matrix columns; rows whose lookbacks start at the same bar share a column.
 
-    Yields the bar position of each cell, which of ``rows`` the matrix answers, and the cells that hold the answers.
-    Columns are taken longest first, so that little of a matrix is padding.
+    Each grid comes with the rows that it answers. Columns are taken longest first, so that there is little padding.
     """
     firsts, column_of = np.unique(starts, return_inverse=True)
     lasts = np.zeros_like(firsts)
@@ -156,5 +177,5 @@ def _matrices(rows: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray
         end = done + max(1, _MATRIX_CELLS // height)
         cells = np.minimum(firsts[done:end] + np.arange(height)[:, None], lasts[done:end])
         members = np.flatnonzero((column_of >= done) & (column_of < end))
-        yield cells, members, (rows[members] - starts[members], column_of[members] - done)
+        yield rows[members], _Grid(cells, (rows[members] - starts[members], column_of[members] - done))
         done = end

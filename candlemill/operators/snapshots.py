@@ -7,7 +7,7 @@ from candlemill.functions.dates import day_key
 from candlemill.operators import indicators
 from candlemill.operators.indicators import SERIES
 from candlemill.operators.lookback import first_of_last_bars, flag_requested
-from candlemill.operators.smoothing import with_smoothed
+from candlemill.operators.smoothing import ADX, MACD, RSI, with_smoothed
 from candlemill.sources.bars import BAR_COLUMNS
 
 
@@ -32,9 +32,7 @@ def snapshots(bars: DataFrame, asset: AssetClass, wanted: str | None = None) ->
         parts.append([_lookback(asset, "true")])
     else:
         bars = _needed_bars(bars, _lookback(asset, wanted))
-    windowed = indicators.with_indicators(bars, *parts)
-    helpers = set(windowed.columns) - {*BAR_COLUMNS, *asset.features.columns, "since", "wanted"}
-    rows = with_smoothed(windowed.drop(*sorted(helpers)))
+    rows = with_smoothed(indicators.with_indicators(bars, *parts), RSI, MACD, ADX, since="since", wanted="wanted")
     return rows.selectExpr(f"{day_key('date')} AS date", *asset.features.columns[1:])
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import indicators
 from candlemill.operators.indicators import with_indicators
-from candlemill.operators.smoothing import with_smoothed
+from candlemill.operators.smoothing import ADX, MACD, RSI, with_smoothed
 from candlemill.sources.candles import coin_bars
 from candlemill.sources.landing import Landing
 from candlemill.sources.stock_history import stock_bars
@@ -54,17 +54,17 @@ def stochastic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's 14-bar relative strength index."""
-    return with_smoothed(_stock_bars(spark, data_dir).selectExpr(*ROW_KEY, "close"), ["rsi"]).drop("close")
+    return with_smoothed(_stock_bars(spark, data_dir), RSI).selectExpr(*ROW_KEY, *RSI.adds)
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's MACD line (12, 26), its 9-bar signal line and their difference."""
-    return with_smoothed(_stock_bars(spark, data_dir).selectExpr(*ROW_KEY, "close"), ["macd"]).drop("close")
+    return with_smoothed(_stock_bars(spark, data_dir), MACD).selectExpr(*ROW_KEY, *MACD.adds)
 
 
 def adx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's 14-bar average directional index."""
-    return with_smoothed(_stock_bars(spark, data_dir).selectExpr(*ROW_KEY, "high", "low"), ["adx"]).drop("high", "low")
+    return with_smoothed(_stock_bars(spark, data_dir), ADX).selectExpr(*ROW_KEY, *ADX.adds)
 
 
 def _stock_bars(spark: SparkSession, data_dir: str) -> DataFrame:

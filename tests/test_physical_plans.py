@@ -29,7 +29,7 @@ def test_all_features_take_one_shuffle_after_bars_were_reduced_by_day(plan_of):
     assert shuffle_keys(plan) == [["symbol", "date"], ["symbol"]]
     assert plan.index("partial_max") < plan.index("Arguments: hashpartitioning")
     after_last_shuffle = steps(plan[plan.rindex("Arguments: hashpartitioning") :])
-    assert [after_last_shuffle.count(step) for step in ("Sort", "Window", "MapInArrow")] == [1, 3, 1]
+    assert [after_last_shuffle.count(step) for step in ("Sort", "Window", "ArrowEvalPython")] == [1, 3, 1]
 
 
 def test_a_daily_run_reads_only_its_days(plan_of):
