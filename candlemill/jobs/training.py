@@ -16,7 +16,7 @@ from candlemill.models import registry
 from candlemill.models.datasets import clean_rows
 from candlemill.models.diagnostics import diagnose_inputs
 from candlemill.models.importance import impurity_importance, permutation_importance
-from candlemill.models.logistic import fit_logistic, tune_logistic
+from candlemill.models.logistic_fitting import fit_logistic, tune_logistic
 from candlemill.models.metrics import classification_metrics, confusion_counts, roc_auc
 from candlemill.models.registry import STAGING, Model, ModelVersion
 from candlemill.models.scaling import Scale, fit_scaler

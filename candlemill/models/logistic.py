@@ -1,32 +1,12 @@
-"""Class-balanced, L2-penalized logistic regression: fitting, cross-validation and scoring.
-
-A fit minimizes ``c`` times the weighted log loss plus half the squared coefficients of the standardized inputs;
-the intercept is free. With so few inputs Newton's method gets there in about six passes over the rows, and the
-fits of every penalty and fold share those passes. MLlib reaches the same optimum, but would scan the rows some
-dozens of times for each of the 31 fits of a search.
-"""
+"""A fitted logistic model, and scoring with it as a plain column expression."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 
-from candlemill.errors import CannotTrain
 from candlemill.functions.numbers import constant, literal
-from candlemill.models.matrix import TallMatrix
-from candlemill.models.scaling import Scale, fit_scaler
-from candlemill.models.splits import FOLDS, balancing_weights, class_sizes_by_fold
-
-# The values of c that a search tries; a smaller one penalizes more.
-PENALTY_GRID = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
-
-_MAX_PASSES = 100
-# Convergence is quadratic, so after a step this short the coefficients are good to about its square.
-_LAST_STEP = 1e-5
-# Curvature in the flattest direction, relative to the steepest, below which there is no unique optimum.
-_SINGULAR = 1e-13
 
 
 class Term(NamedTuple):
@@ -72,147 +52,3 @@ def score_versions(rows: DataFrame, models: dict[int, LogisticModel | None], inp
 def _probability(intercept: str, terms: Sequence[tuple[str, str, str, str]]) -> str:
     weighted = " + ".join(f"{coef} * ({value} - {mean}) / {scale}" for value, mean, scale, coef in terms)
     return f"1 / (1 + exp(-({intercept} + ({weighted}))))"
-
-
-@dataclass(frozen=True)
-class Candidate:
-    """A penalty and the accuracy on each fold of the model fitted to the other folds."""
-
-    c: float
-    fold_accuracies: list[float]
-
-    @property
-    def mean_accuracy(self) -> float:
-        return sum(self.fold_accuracies) / len(self.fold_accuracies)
-
-
-@dataclass(frozen=True)
-class LogisticSearch:
-    """All candidates, the first of those with the best mean accuracy, and its fit to all rows."""
-
-    candidates: list[Candidate]
-    best: Candidate
-    model: LogisticModel
-
-
-def fit_logistic(rows: DataFrame, inputs: Sequence[str], c: float = 1.0) -> LogisticModel:
-    """Fit one model to complete rows labelled 0 or 1."""
-    rows = rows.selectExpr("label", *inputs, "0 AS fold")
-    sizes = class_sizes_by_fold(rows, at_least=1)
-    scaler = fit_scaler(rows, inputs)
-    (optimum,) = minimize(rows, scaler, [Objective(balancing_weights(sizes), 1 / c)])
-    return _model(optimum, scaler)
-
-
-def tune_logistic(rows: DataFrame, inputs: Sequence[str], grid: Sequence[float] = PENALTY_GRID) -> LogisticSearch:
-    """Cross-validate the penalties over the ``fold`` column of ``rows``.
-
-    Inputs are standardized once, over all rows. Each fit balances the classes of the folds that it learns from.
-    """
-    sizes = class_sizes_by_fold(rows, at_least=FOLDS)
-    scaler = fit_scaler(rows, inputs)
-    folds = np.arange(len(sizes))
-    # Leaving out a fold that does not exist fits all rows, so the refit of the winner takes no further pass.
-    weights = [
-        np.outer(folds != left_out, balancing_weights(sizes[folds != left_out].sum(axis=0)))
-        for left_out in range(len(folds) + 1)
-    ]
-    optima = iter(minimize(rows, scaler, [Objective(weight, 1 / c) for c in grid for weight in weights]))
-    candidates, refits = [], {}
-    for c in grid:
-        accuracies = [_found(next(optima)).held_out_hits / int(size) for size in sizes.sum(axis=1)]
-        candidates.append(Candidate(c, accuracies))
-        refits[c] = next(optima)
-    best = max(candidates, key=lambda candidate: candidate.mean_accuracy)
-    return LogisticSearch(candidates, best, _model(refits[best.c], scaler))
-
-
-class Objective(NamedTuple):
-    """Row weights indexed by fold and label, and the penalty on half the squared coefficients."""
-
-    weights: np.ndarray
-    penalty: float
-
-
-class Optimum(NamedTuple):
-    """Coefficients with the intercept first, the curvature there, and the rows of weight 0 predicted rightly."""
-
-    coefs: np.ndarray
-    hessian: np.ndarray
-    held_out_hits: int
-
-
-def minimize(rows: DataFrame, scaler: Sequence[Scale], objectives: Sequence[Objective]) -> list[Optimum | None]:
-    """Run Newton's method on all objectives in the same passes. None where there is no unique finite optimum."""
-    matrix = TallMatrix(rows, ["fold", "label", *(scale.feature for scale in scaler)])
-    searches = [_NewtonSearch(objective, len(scaler) + 1) for objective in objectives]
-    for _ in range(_MAX_PASSES):
-        running = [search for search in searches if search.running]
-        if not running:
-            break
-        for search, *measured in zip(running, *_measure(matrix, scaler, running), strict=True):
-            search.advance(*measured)
-    return [search.optimum for search in searches]
-
-
-class _NewtonSearch:
-    """The state of one minimization between passes."""
-
-    def __init__(self, objective: Objective, size: int):
-        self.weights = objective.weights
-        self.coefs = np.zeros(size)
-        self.running = True
-        self.optimum: Optimum | None = None
-        self._ridge = np.array([0.0] + [objective.penalty] * (size - 1))
-        self._last_coefs, self._last_cost = self.coefs, np.inf
-
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray, held_out_hits: int) -> None:
-        cost = loss + self._ridge @ self.coefs**2 / 2
-        if not cost <= self._last_cost * (1 + 1e-12):
-            self.coefs = (self.coefs + self._last_coefs) / 2
-            return
-        hessian = hessian + np.diag(self._ridge)
-        curvatures = np.linalg.eigvalsh(hessian)
-        if not self._ridge.any() and curvatures[0] <= _SINGULAR * max(curvatures[-1], 1):
-            self.running = False
-            return
-        step = np.linalg.lstsq(hessian, gradient + self._ridge * self.coefs)[0]
-        self._last_coefs, self._last_cost, self.coefs = self.coefs, cost, self.coefs - step
-        if np.abs(step).max() < _LAST_STEP:
-            self.running, self.optimum = False, Optimum(self.coefs, hessian, int(held_out_hits))
-
-
-def _measure(matrix: TallMatrix, scaler: Sequence[Scale], searches: list[_NewtonSearch]) -> list[np.ndarray]:
-    """One pass: each search's log loss, gradient, Hessian and held-out hits at its current coefficients."""
-    means, scales = np.array([scale[1:] for scale in scaler]).T
-    coefs = np.column_stack([search.coefs for search in searches])
-    weights = np.stack([search.weights for search in searches], axis=-1)
-
-    def of_block(block: np.ndarray) -> list[np.ndarray]:
-        fold, label = block[:, :2].astype(int).T
-        x = np.column_stack([np.ones(len(block)), (block[:, 2:] - means) / scales])
-        weight, score, is_positive = weights[fold, label], x @ coefs, label[:, None] == 1
-        # Everything is stated in the chance of the wrong label, which keeps its precision far out in the tails.
-        sign = np.where(is_positive, 1.0, -1.0)
-        loss = np.logaddexp(0, -sign * score)
-        wrong = -np.expm1(-loss)
-        products = (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
-        return [
-            (weight * loss).sum(axis=0),
-            (weight * wrong * -sign).T @ x,
-            ((weight * wrong * (1 - wrong)).T @ products).reshape(-1, x.shape[1], x.shape[1]),
-            ((weight == 0) & ((score > 0) == is_positive)).sum(axis=0),
-        ]
-
-    return matrix.summarize(of_block, lambda left, right: [a + b for a, b in zip(left, right, strict=True)])
-
-
-def _found(optimum: Optimum | None) -> Optimum:
-    if optimum is None:
-        raise CannotTrain(f"a logistic fit did not converge in {_MAX_PASSES} passes")
-    return optimum
-
-
-def _model(optimum: Optimum | None, scaler: Sequence[Scale]) -> LogisticModel:
-    intercept, *coefs = _found(optimum).coefs.tolist()
-    return LogisticModel(intercept, tuple(Term(*scale, coef) for scale, coef in zip(scaler, coefs, strict=True)))

@@ -16,9 +16,11 @@ from candlemill.functions.numbers import constant
 
 SEED = 42
 FOLDS = 5
+# Holding out this fold holds out nothing.
+NO_FOLD = -1
 TEST_SHARE = Fraction(1, 5)
 
-_HASH_RANGE_BITS = 12
+_MIN_HASH_RANGE_BITS = 10
 
 
 def class_weights(rows: DataFrame) -> DataFrame:
@@ -76,14 +78,15 @@ def stratified_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> D
 def _shuffled_places(rows: DataFrame, seed: int) -> tuple[DataFrame, list[int]]:
     """Add ``place``, a row's position from 0 in the shuffled order of its label, and count the labels.
 
-    A window over the label would run on two tasks. Instead each label is cut into thousands of hash ranges, rows
-    are numbered within their range, and the sizes of the ranges before it are added.
+    A window over the label would run on two tasks. Instead each label is cut into more hash ranges than there are
+    shuffle partitions, rows are numbered within their range, and the sizes of the ranges before it are added. The
+    places are the same for any number of ranges.
     """
-    ranges = 1 << _HASH_RANGE_BITS
-    draw = f"xxhash64({seed}, symbol, date)"
-    drawn = rows.selectExpr(
-        "*", f"{draw} AS draw", f"int(label * {ranges} + shiftrightunsigned({draw}, {64 - _HASH_RANGE_BITS})) AS slot"
-    )
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = max(_MIN_HASH_RANGE_BITS, partitions.bit_length() + 1)
+    ranges, draw = 1 << bits, f"xxhash64({seed}, symbol, date)"
+    slot = f"int(label * {ranges} + shiftrightunsigned({draw}, {64 - bits}))"
+    drawn = rows.selectExpr("*", f"{draw} AS draw", f"{slot} AS slot")
     counted = drawn.groupBy("slot").count().toArrow()
     sizes = np.zeros((2, ranges), dtype=np.int64)
     sizes.flat[counted["slot"].to_numpy()] = counted["count"].to_numpy()

@@ -87,18 +87,20 @@ def _adx(bars: pa.RecordBatch, grid: _Grid) -> list[np.ndarray]:
     return [_wilder(_percent(np.abs(plus - minus), plus + minus), WILDER_LENGTH)[grid.ends]]
 
 
-class _Indicator(NamedTuple):
+class Smoothed(NamedTuple):
+    """An indicator: its formula, the bar columns that it reads and the columns that it adds."""
+
     formula: Callable[[pa.RecordBatch, _Grid], list[np.ndarray]]
     reads: tuple[str, ...]
     adds: tuple[str, ...]
 
 
-RSI = _Indicator(_rsi, reads=("close",), adds=("rsi",))
-MACD = _Indicator(_macd, reads=("close",), adds=("macd", "macd_signal", "macd_hist"))
-ADX = _Indicator(_adx, reads=("high", "low"), adds=("adx",))
+RSI = Smoothed(_rsi, reads=("close",), adds=("rsi",))
+MACD = Smoothed(_macd, reads=("close",), adds=("macd", "macd_signal", "macd_hist"))
+ADX = Smoothed(_adx, reads=("high", "low"), adds=("adx",))
 
 
-def with_smoothed(bars: DataFrame, *indicators: _Indicator, since: str = "null", wanted: str = "true") -> DataFrame:
+def with_smoothed(bars: DataFrame, *indicators: Smoothed, since: str = "null", wanted: str = "true") -> DataFrame:
     """Add the indicators' columns to bars that are unique by symbol and date.
 
     ``since`` is SQL for the first day of a row's lookback, at which smoothing starts afresh for that row; where it

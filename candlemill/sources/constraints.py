@@ -1,11 +1,15 @@
 """The primary-key and not-null rules that a batch must meet before it is written."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.errors import ConstraintViolation
 from candlemill.sources.tables import Table
 
+_log = logging.getLogger(__name__)
+
 
 def has_null(table: Table) -> str:
     """True for a row that lacks part of its key or a required value."""
@@ -30,4 +34,5 @@ def check_batch(table: Table, rows: DataFrame, partition: str, allowed: str = "t
     faults = [f"{n} {kind}" for i, kind in enumerate(kinds) if (n := sum(row.faults[i] for row in totals))]
     if faults:
         raise ConstraintViolation(f"refused a batch for {table.name}: {', '.join(faults)}")
+    _log.info("accepted a batch of %d rows for %s", sum(row.n for row in totals), table.name)
     return {row.part: row.n for row in totals}

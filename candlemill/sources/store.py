@@ -11,6 +11,7 @@ changed or removed, so a DataFrame keeps showing the rows that its table held wh
 """
 
 import datetime as dt
+import logging
 import threading
 import uuid
 from collections import defaultdict
@@ -30,6 +31,8 @@ from candlemill.sources.manifests import Manifest, TableFolders, newest_manifest
 from candlemill.sources.partitions import PERIOD_DIGITS, UNPARTITIONED, partition_of, partition_sql, period_for
 from candlemill.sources.tables import CANDLE_PAYLOADS, DATE, RAW_TABLES, STOCK_HISTORY, Table
 
+_log = logging.getLogger(__name__)
+
 
 class Store:
     """One job's handle on the tables below ``root``.
@@ -73,6 +76,7 @@ class Store:
             yield
             if self._staged:
                 self.manifest = publish(self.folder, self.manifest, self._staged)
+                _log.info("published version %d, changing %s", self.manifest.version, ", ".join(self._staged))
         finally:
             self._staged = None
 

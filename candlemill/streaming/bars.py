@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.assets import LOGISTIC, PENNY_COIN, STOCK
+from candlemill.frames import stack
 from candlemill.jobs.prediction import load_model, store_scores
 from candlemill.models.registry import PRODUCTION, ModelVersion
 from candlemill.operators.feature_joins import watched_symbols
@@ -36,7 +37,8 @@ def stream_stock_scores(
 
     A new or revised bar rebuilds exactly the rows whose lookback holds it. This stream takes the place of
     :func:`stream_stock_bars`: it tells what is new by comparing with the bar table, so it must be its only writer.
-    The model is the one that is current when the stream starts.
+    The model is the one that is current when the stream starts, and a stock that is switched on later is scored
+    from its next bar.
     """
     update = partial(_update_stock_scores, load_model(store, STOCK, model, stage))
     return start(store, "stock_scores", arrivals(store, tables.STOCK_HISTORY, pace), update, pace)
@@ -46,7 +48,7 @@ def stream_penny_features(store: Store, pace: Pace = CATCH_UP) -> StreamingQuery
     """Keep ``coin_bars`` current, and in ``current_penny_features`` the newest row of each watched penny coin.
 
     A batch rebuilds the rows of the coins that it brings candles for, and of coins that have no row yet, so one
-    that joins the watch list need not wait for its next candle.
+    that joins the watch list need not wait for its next candle. It removes the rows of coins that have left the list.
     """
     return start(store, "penny_features", arrivals(store, tables.CANDLE_PAYLOADS, pace), _update_penny_features, pace)
 
@@ -72,10 +74,13 @@ def _update_penny_features(store: Store, responses: DataFrame) -> None:
     arrived = materialize(coin_bars(spread_bodies(responses)))
     _merge_bars(store, tables.COIN_BARS, arrived)
     watched = watched_symbols(store.read(tables.WATCH_TARGETS), PENNY_COIN)
-    up_to_date = store.read(tables.CURRENT_PENNY_FEATURES).join(_symbols(arrived), "symbol", "left_anti")
+    current = store.read(tables.CURRENT_PENNY_FEATURES).selectExpr("symbol")
+    up_to_date = current.join(_symbols(arrived), "symbol", "left_anti")
     bars = _of_symbols(store.read(tables.COIN_BARS), watched.join(up_to_date, "symbol", "left_anti"))
     newest = snapshots(bars, PENNY_COIN, f"lead(date) OVER ({SERIES}) IS NULL")
-    store.upsert(tables.CURRENT_PENNY_FEATURES, materialize(newest))
+    no_longer_watched = current.join(watched, "symbol", "left_anti")
+    changes = materialize(stack([newest, no_longer_watched]))
+    store.merge(tables.CURRENT_PENNY_FEATURES, changes, delete_when="date IS NULL")
 
 
 def _merge_bars(store: Store, table: Table, arrived: DataFrame) -> DataFrame:

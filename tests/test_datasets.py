@@ -91,13 +91,15 @@ def test_the_split_keeps_class_shares_exactly(spark, negatives, positives, tests
         assert np.ptp([dealt[label, "train", fold] for fold in range(5)]) <= 1
 
 
-def test_the_split_is_random_but_depends_only_on_the_rows_and_the_seed(spark):
+def test_the_split_is_random_but_depends_only_on_the_rows_and_the_seed(spark, configure):
+    def held_out(frame, seed: int) -> list[tuple]:
+        return rows_of(splits.stratified_split(frame, seed=seed).where("split = 'test'"), "date", "symbol")
+
     rows = labelled_frame(spark, *noisy_labels(3000, 2))
-    first, reordered, reseeded = (
-        rows_of(splits.stratified_split(frame, seed=seed).where("split = 'test'"), "date", "symbol")
-        for frame, seed in [(rows, 42), (rows.repartition(7).sortWithinPartitions("x0"), 42), (rows, 43)]
-    )
-    assert first == reordered != reseeded
+    first = held_out(rows, 42)
+    assert held_out(rows.repartition(7).sortWithinPartitions("x0"), 42) == first != held_out(rows, 43)
+    configure("spark.sql.shuffle.partitions", "3000")
+    assert held_out(rows, 42) == first
     middle = rows_of(rows, "date", "symbol")[1500]
     assert 0.45 < np.mean([row < middle for row in first]) < 0.55
 

@@ -79,12 +79,15 @@ def test_late_and_revised_bars_redo_just_the_scores_they_reach(store, landed, cr
     assert untouched and untouched <= set(store.live_paths())
 
 
-def test_a_coins_current_row_follows_late_candles(store, landed):
-    landed.add(tables.WATCH_TARGETS, [("A", "3", 0), ("B", "3", 1), ("C", "2", 1)])
+def test_a_coins_current_row_follows_late_candles_and_the_watch_list(store, landed):
+    landed.add(tables.WATCH_TARGETS, [("A", "3", 0), ("B", "3", 1), ("C", "2", 1), ("D", "3", 1)])
+    final_list = store.read(tables.WATCH_TARGETS).where("type = '3'")
+    store.replace(tables.WATCH_TARGETS, final_list.replace("D", "C", "symbol"), ["3"])
     a, b, c, d = (random_walk(coin, range(200), seed) for seed, coin in enumerate("ABCD"))
     landed.add(tables.CANDLE_PAYLOADS, [candle_response(bars, n) for n, bars in enumerate([a[120:], b, c, d], start=5)])
     stream_penny_features(store).awaitTermination()
-    landed.add(tables.WATCH_TARGETS, [("D", "3", 1)])
+    assert rows_of(store.read(tables.CURRENT_PENNY_FEATURES), "symbol") == [("A",), ("B",), ("C",)]
+    store.replace(tables.WATCH_TARGETS, final_list, ["3"])
     # The second response is an error page, made up for this test.
     late = [candle_response(random_walk("A", range(130), seed=7), 1), (9, "AUSDT", NOON, "<html>")]
     landed.add(tables.CANDLE_PAYLOADS, late)
