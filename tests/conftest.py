@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from candlemill.sources.landing import Landing
 from candlemill.sources.store import Store
+from tests.odd_market import land_odd_market
 from tests.samples import LandingFolder
 
 
@@ -39,6 +40,14 @@ def tiny_data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """A landing folder that holds the made-up market with odd rows."""
+    folder = LandingFolder(tmp_path_factory.mktemp("odd"))
+    land_odd_market(folder)
+    return folder.path
+
+
 @pytest.fixture
 def landed(tmp_path) -> LandingFolder:
     """An empty landing folder that the test fills."""

@@ -52,9 +52,9 @@ def test_cut_points_make_bins_of_similar_size(spark):
     assert few.tolist() == [0, 1, 2, 3]
 
 
-def test_approximate_quartiles_stay_within_their_rank_error(spark, data_dir):
-    rows = {asset.code: run_sql(labelled_rows(asset), data_dir) for asset in (STOCK, PENNY_COIN)}
-    bounds = iqr_bounds_approx(spark, data_dir).collect()
+def test_approximate_quartiles_stay_within_their_rank_error(spark, odd_dir):
+    rows = {asset.code: run_sql(labelled_rows(asset), odd_dir) for asset in (STOCK, PENNY_COIN)}
+    bounds = iqr_bounds_approx(spark, odd_dir).collect()
     assert len(bounds) == len(STOCK.inputs) + len(PENNY_COIN.inputs)
     for found in bounds:
         values = rows[found.type][found.feature].to_numpy()

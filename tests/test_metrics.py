@@ -57,6 +57,6 @@ def test_a_model_without_labelled_rows_is_still_reported(store, landed):
     assert rows_of(evaluation.version_roc_areas(*inputs).drop("name")) == [(1, 0, 0, None), (2, 0, 0, None)]
 
 
-def test_estimated_areas_of_registered_models_are_close(spark, data_dir):
-    exact = sorted(tuple(row.values()) for row in run_sql(EXACT_VERSION_ROC_AREAS, data_dir).to_pylist())
-    assert rows_of(roc_auc_approx(spark, data_dir)) == [(*row[:-1], pytest.approx(row[-1], abs=0.005)) for row in exact]
+def test_estimated_areas_of_registered_models_are_close(spark, odd_dir):
+    exact = sorted(tuple(row.values()) for row in run_sql(EXACT_VERSION_ROC_AREAS, odd_dir).to_pylist())
+    assert rows_of(roc_auc_approx(spark, odd_dir)) == [(*row[:-1], pytest.approx(row[-1], abs=0.005)) for row in exact]

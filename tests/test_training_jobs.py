@@ -1,4 +1,4 @@
-"""Training end to end on the market tables, checked against models fitted locally to the same rows."""
+"""Training end to end on a made-up market with odd rows, checked against models fitted locally to the same rows."""
 
 import json
 import math
@@ -16,15 +16,19 @@ from candlemill.models.tree_splits import TreeParams
 from candlemill.plans import RUN_DATE, datasets, evaluation, training
 from candlemill.plans.datasets_sql import cleaned_rows
 from candlemill.plans.features_sql import BACKFILLED_STOCK_FEATURES, DAILY_STOCK_FEATURES
+from candlemill.sources.store import Store
 from candlemill.sources.tables import MODEL_RUNS, SIGNAL_DIGESTS
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
+from tests.odd_market import STORED_VERSIONS
 from tests.samples import logistic_run, rows_of
 
+NEW_VERSION = STORED_VERSIONS + 1
 
-def with_inputs(result, asset, data_dir) -> pd.DataFrame:
+
+def with_inputs(result, asset, odd_dir) -> pd.DataFrame:
     """A query's rows beside their model inputs; they must be exactly the cleaned rows."""
-    found, cleaned = result.toPandas(), run_sql(cleaned_rows(asset), data_dir).to_pandas()
+    found, cleaned = result.toPandas(), run_sql(cleaned_rows(asset), odd_dir).to_pandas()
     rows = found.merge(cleaned, on=["symbol", "date", "label"], validate="1:1")
     assert len(rows) == len(found) == len(cleaned)
     return rows
@@ -35,8 +39,8 @@ def matrix(rows: pd.DataFrame, asset=STOCK) -> tuple[np.ndarray, np.ndarray]:
 
 
 @pytest.fixture(scope="module")
-def stock_rows(data_dir) -> tuple[np.ndarray, np.ndarray]:
-    return matrix(run_sql(cleaned_rows(STOCK), data_dir).to_pandas())
+def stock_rows(odd_dir) -> tuple[np.ndarray, np.ndarray]:
+    return matrix(run_sql(cleaned_rows(STOCK), odd_dir).to_pandas())
 
 
 @pytest.mark.parametrize(
@@ -47,21 +51,21 @@ def stock_rows(data_dir) -> tuple[np.ndarray, np.ndarray]:
         (training.train_penny_coin_logistic, PENNY_COIN),
     ],
 )
-def test_the_registered_logistic_model_is_the_optimum_on_its_train_rows(spark, data_dir, query, asset):
-    rows = with_inputs(query(spark, data_dir), asset, data_dir)
+def test_the_registered_logistic_model_is_the_optimum_on_its_train_rows(spark, odd_dir, query, asset):
+    rows = with_inputs(query(spark, odd_dir), asset, odd_dir)
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert len(test) == math.ceil(len(rows) / 5) and abs(test.label.sum() - rows.label.mean() * len(test)) <= 1
     expected = brute_force.logistic_scores(*matrix(train, asset), rows.c[0], matrix(rows, asset)[0])
     np.testing.assert_allclose(rows.probability, expected, atol=1e-8)
     area = brute_force.roc_area(test.label.to_numpy(), test.probability.to_numpy())
     assert area > 0.55 and rows.test_roc_auc.unique() == pytest.approx([area])
-    assert set(rows.model_version) == {13}
+    assert set(rows.model_version) == {NEW_VERSION}
 
 
-def test_the_registered_tree_reports_its_leaves_truthfully(spark, data_dir):
-    scored = training.train_stock_tree(spark, data_dir)
-    assert_same_rows(scored.select("symbol", "date", "label", "split"), datasets.stratified_split(spark, data_dir))
-    rows = with_inputs(scored, STOCK, data_dir)
+def test_the_registered_tree_reports_its_leaves_truthfully(spark, odd_dir):
+    scored = training.train_stock_tree(spark, odd_dir)
+    assert_same_rows(scored.select("symbol", "date", "label", "split"), datasets.stratified_split(spark, odd_dir))
+    rows = with_inputs(scored, STOCK, odd_dir)
     train = rows[rows.split == "train"]
     x, y = matrix(train)
     for _, leaf in train.groupby("leaf_id"):
@@ -72,16 +76,16 @@ def test_the_registered_tree_reports_its_leaves_truthfully(spark, data_dir):
     assert brute_force.mean_gini(y, train.probability.to_numpy()) <= brute_force.mean_gini(y, shallow) + 0.01
 
 
-def test_the_single_logistic_fit_is_the_optimum(spark, data_dir, stock_rows):
+def test_the_single_logistic_fit_is_the_optimum(spark, odd_dir, stock_rows):
     x, y = stock_rows
-    coefs = dict(rows_of(training.fit_logistic(spark, data_dir), "feature", "coef"))
+    coefs = dict(rows_of(training.fit_logistic(spark, odd_dir), "feature", "coef"))
     expected = brute_force.logistic_coefs(brute_force.standardized(x), y, c=1)
     assert [coefs[name] for name in ("const", *STOCK.inputs)] == pytest.approx(expected, abs=1e-8)
 
 
-def test_the_single_tree_is_nearly_as_pure_as_one_that_tries_every_threshold(spark, data_dir, stock_rows):
+def test_the_single_tree_is_nearly_as_pure_as_one_that_tries_every_threshold(spark, odd_dir, stock_rows):
     x, y = stock_rows
-    nodes = {node.node_id: node for node in training.fit_tree(spark, data_dir).collect()}
+    nodes = {node.node_id: node for node in training.fit_tree(spark, odd_dir).collect()}
     leaves = brute_force.leaves_reached(nodes, x, STOCK.inputs)
     assert dict(zip(*np.unique(leaves, return_counts=True), strict=True)) == {
         node_id: node.n_rows for node_id, node in nodes.items() if node.feature is None
@@ -91,18 +95,18 @@ def test_the_single_tree_is_nearly_as_pure_as_one_that_tries_every_threshold(spa
     assert brute_force.mean_gini(y, np.array([nodes[leaf].probability for leaf in leaves])) <= exact + 0.015
 
 
-def test_the_searches_agree_with_local_fits_on_the_same_folds(spark, data_dir):
-    rows = with_inputs(datasets.stratified_folds(spark, data_dir), STOCK, data_dir)
+def test_the_searches_agree_with_local_fits_on_the_same_folds(spark, odd_dir):
+    rows = with_inputs(datasets.stratified_folds(spark, odd_dir), STOCK, odd_dir)
     (x, y), folds = matrix(rows), [rows.fold.to_numpy() == fold for fold in range(5)]
 
-    penalties = training.tune_logistic(spark, data_dir).toPandas()
+    penalties = training.tune_logistic(spark, odd_dir).toPandas()
     z = brute_force.standardized(x)
     for tried in penalties.itertuples():
         for held, accuracy in zip(folds, tried.fold_accuracies, strict=True):
             coefs = brute_force.logistic_coefs(z[~held], y[~held], tried.c)
             assert accuracy == pytest.approx(np.mean((coefs[0] + z[held] @ coefs[1:] > 0) == y[held]))
 
-    trees = training.tune_tree(spark, data_dir).toPandas()
+    trees = training.tune_tree(spark, odd_dir).toPandas()
     assert len(trees.drop_duplicates(list(TreeParams._fields))) == 90
     for *params, accuracy, _ in trees.iloc[[0, -1]].itertuples(index=False):
         scores = [brute_force.greedy_tree(x[~held], y[~held], TreeParams(*params), x[held]) for held in folds]
@@ -112,9 +116,9 @@ def test_the_searches_agree_with_local_fits_on_the_same_folds(spark, data_dir):
         assert search.index[search.is_best].tolist() == [search.mean_accuracy.idxmax()]
 
 
-def test_the_plain_fit_behind_the_p_values_has_no_gradient_left(spark, data_dir, stock_rows):
+def test_the_plain_fit_behind_the_p_values_has_no_gradient_left(spark, odd_dir, stock_rows):
     x, y = stock_rows
-    terms = training.feature_significance(spark, data_dir).toPandas().set_index("feature").loc[["const", *STOCK.inputs]]
+    terms = training.feature_significance(spark, odd_dir).toPandas().set_index("feature").loc[["const", *STOCK.inputs]]
     design = np.column_stack([np.ones(len(y)), x])
     p = 1 / (1 + np.exp(-design @ terms.coef.to_numpy()))
     assert (p - y) @ design == pytest.approx(np.zeros(len(terms)), abs=1e-6)
@@ -122,37 +126,38 @@ def test_the_plain_fit_behind_the_p_values_has_no_gradient_left(spark, data_dir,
     np.testing.assert_allclose(terms.std_error, np.sqrt(np.diag(np.linalg.inv(information))), rtol=1e-5)
 
 
-def test_variance_inflation_equals_regressions_on_the_rows(spark, data_dir):
-    found = {(code, name): vif for code, name, vif, _ in training.variance_inflation(spark, data_dir).collect()}
+def test_variance_inflation_equals_regressions_on_the_rows(spark, odd_dir):
+    found = {(code, name): vif for code, name, vif, _ in training.variance_inflation(spark, odd_dir).collect()}
     for asset in (STOCK, PENNY_COIN):
-        x, _ = matrix(run_sql(cleaned_rows(asset), data_dir).to_pandas(), asset)
+        x, _ = matrix(run_sql(cleaned_rows(asset), odd_dir).to_pandas(), asset)
         assert [found[asset.code, name] for name in asset.inputs] == pytest.approx(brute_force.inflation_factors(x))
     assert {name for (_, name), vif in found.items() if vif is None} == {"macd", "macd_signal", "macd_hist"}
 
 
-def test_permutation_importance_agrees_with_local_shuffles(spark, data_dir, stock_rows):
+def test_permutation_importance_agrees_with_local_shuffles(spark, odd_dir, stock_rows):
     x, y = stock_rows
     sql = "SELECT nodes FROM model_runs WHERE name = 'StockDecisionTree' AND stage = 'Production' ORDER BY version DESC"
-    nodes = {node.node_id: node for node in pd.DataFrame(run_sql(sql, data_dir)["nodes"][0].as_py()).itertuples()}
+    nodes = {node.node_id: node for node in pd.DataFrame(run_sql(sql, odd_dir)["nodes"][0].as_py()).itertuples()}
 
     def accuracy(inputs: np.ndarray) -> float:
         leaves = brute_force.leaves_reached(nodes, inputs, STOCK.inputs)
         return np.mean(np.array([nodes[leaf].probability > 0.5 for leaf in leaves]) == y)
 
     random = np.random.default_rng(0)
-    for name, base, importance in evaluation.permutation_importance(spark, data_dir).collect():
+    for name, base, importance in evaluation.permutation_importance(spark, odd_dir).collect():
         shuffled = [np.where(np.array(STOCK.inputs) == name, random.permutation(x), x) for _ in range(10)]
         assert base == pytest.approx(accuracy(x))
         assert importance == pytest.approx(base - np.mean(list(map(accuracy, shuffled))), abs=1 / math.sqrt(len(y)))
 
 
-def test_retraining_scores_the_day_with_a_model_of_the_enlarged_table(spark, data_dir):
-    scored = training.retrain_and_predict(spark, data_dir).toPandas()
-    rows = scored.merge(run_sql(DAILY_STOCK_FEATURES, data_dir).to_pandas(), validate="1:1")
-    enlarged = run_sql(f"WITH stock_feature AS ({BACKFILLED_STOCK_FEATURES}) {cleaned_rows(STOCK)}", data_dir)
+def test_retraining_scores_the_day_with_a_model_of_the_enlarged_table(spark, odd_dir):
+    scored = training.retrain_and_predict(spark, odd_dir).toPandas()
+    rows = scored.merge(run_sql(DAILY_STOCK_FEATURES, odd_dir).to_pandas(), validate="1:1")
+    enlarged = run_sql(f"WITH stock_feature AS ({BACKFILLED_STOCK_FEATURES}) {cleaned_rows(STOCK)}", odd_dir)
     expected = brute_force.logistic_scores(*matrix(enlarged.to_pandas()), 1, rows[list(STOCK.inputs)].fillna(-1e11))
     np.testing.assert_allclose(rows.prediction, expected, atol=1e-8)
-    assert len(rows) == len(scored) > 0 and set(zip(rows.date, rows.model_version, strict=True)) == {(RUN_DATE, 13)}
+    assert len(rows) == len(scored) > 0
+    assert set(zip(rows.date, rows.model_version, strict=True)) == {(RUN_DATE, NEW_VERSION)}
 
 
 def test_training_checks_its_arguments_and_its_rows(store):
@@ -173,19 +178,20 @@ def test_promotion_makes_the_staging_version_current_but_never_an_outdated_one(s
     assert rows_of(store.read(MODEL_RUNS), "version", "stage") == [(1, "Staging"), (2, "Production"), (3, "Production")]
 
 
-def test_the_full_cycle_promotes_four_models_and_leaves_the_old_ones(market):
+def test_the_full_cycle_promotes_four_models_and_leaves_the_old_ones(spark, odd_dir):
+    market = Store.scratch(spark, odd_dir)
     before = market.read(MODEL_RUNS)
     report = cycle.full_cycle(market, RUN_DATE)
     assert rows_of(report.selectExpr("type", "model_version", "n_scored > 0")) == [
-        ("1", 13, None),
-        ("1", 13, True),
-        ("2", 13, True),
-        ("3", 13, True),
+        ("1", NEW_VERSION, None),
+        ("1", NEW_VERSION, True),
+        ("2", NEW_VERSION, True),
+        ("3", NEW_VERSION, True),
     ]
-    assert_same_rows(market.read(MODEL_RUNS).where("version < 13"), before)
+    assert_same_rows(market.read(MODEL_RUNS).where(f"version < {NEW_VERSION}"), before)
     assert rows_of(market.read(SIGNAL_DIGESTS), "date") == [(RUN_DATE,)]
 
-    added = {row.name: row for row in market.read(MODEL_RUNS).where("version = 13").collect()}
+    added = {row.name: row for row in market.read(MODEL_RUNS).where(f"version = {NEW_VERSION}").collect()}
     assert all(set(row.metrics) == {"accuracy", "precision", "recall", "f1", "roc_auc"} for row in added.values())
     sections = {name: {part for part, rows in json.loads(row.report).items() if rows} for name, row in added.items()}
     basics = {"class_counts", "confusion_matrix"}
