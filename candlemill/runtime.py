@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    root = context.getCheckpointDir()
-    if root is not None:
-        return root
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured and not context.master.startswith("local"):
-        raise MissingInput("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="candlemill-"))
+    configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        # Spark works in a subfolder of its own, and reports it as a full URI.
+        if in_use is None or f"{urlparse(configured).path.rstrip('/')}/" not in in_use:
+            context.setCheckpointDir(configured)
+    elif in_use is None:
+        if not context.master.startswith("local"):
+            raise MissingInput("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="candlemill-"))
     return context.getCheckpointDir()
 
 
