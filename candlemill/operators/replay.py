@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlemill.frames import stack
 from candlemill.operators.edits import LABEL_KEY
-from candlemill.runtime import materialize
+from candlemill.runtime import materialize, materialize_as_table
 from candlemill.sources.constraints import has_null
 from candlemill.sources.tables import ROW_KEY, TRADE_LABELS
 
@@ -81,7 +81,7 @@ def _resolve_untyped_deletes(log: DataFrame, labels: DataFrame) -> list[DataFram
     resolved = []
     for rank in range(1, (events.selectExpr("max(rank)").first()[0] or 0) + 1):
         timeline = events.where(f"rank = {rank}").drop("rank").unionByName(open_deletes)
-        placed = materialize(_with_type_present(timeline).where("type IS NULL"))
+        placed = materialize_as_table(_with_type_present(timeline).where("type IS NULL"))
         resolved.append(placed.selectExpr("* EXCEPT (type, present)", "explode(present) AS type"))
         open_deletes = placed.where("size(present) = 0").drop("present")
     return resolved

@@ -44,6 +44,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but through Parquet files, for results that a loop feeds back into a join.
+
+    A checkpoint keeps Spark's size estimate, which every such join squares, until after some twenty turns planning
+    stalls on the arithmetic. Files are estimated by their real size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit the Spark jobs of a few independent actions side by side, and return their results in order."""
     with ThreadPoolExecutor() as pool:

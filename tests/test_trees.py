@@ -58,6 +58,14 @@ def test_splitting_in_spark_and_in_a_task_give_the_same_tree(spark, as_on_a_clus
     assert in_spark == tree_fitting.fit_tree(rows, input_names(x), params)
 
 
+def test_spark_can_take_a_tree_through_all_thirty_levels(spark):
+    """Alternating labels let every split peel off just one row."""
+    x, y, params = np.arange(40.0)[:, None], np.arange(40) % 2, TreeParams("gini", 30, 1, 2)
+    model = tree_fitting.fit_tree(labelled_frame(spark, x, y), ["x0"], params, subtree_rows=1).model
+    assert len(model.levels) == 31
+    assert probabilities(spark, model, x) == pytest.approx(brute_force.greedy_tree(x, y, params, x))
+
+
 def test_the_search_equals_growing_each_candidate_on_its_own(spark):
     x, y = coarse_rows(400)
     folds = np.arange(len(y), dtype=np.int32) % 5
