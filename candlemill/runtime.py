@@ -1,9 +1,11 @@
 """Session-level helpers: shared scratch space, lineage cuts and concurrent actions."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -14,6 +16,9 @@ from candlemill.errors import MissingInput
 
 Result = TypeVar("Result")
 
+_RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTING = threading.Lock()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate results, as named by ``spark.checkpoint.dir``.
@@ -52,7 +57,8 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.parquet(path)
+    with _shuffle_files_released(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -61,3 +67,17 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the block's queries as they end, not at some later garbage collection."""
+    with _CHANGING_SETTING:
+        was_off = spark.conf.get(_RELEASE_SHUFFLE_FILES) == "false"
+        spark.conf.set(_RELEASE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            with _CHANGING_SETTING:
+                spark.conf.set(_RELEASE_SHUFFLE_FILES, "false")
