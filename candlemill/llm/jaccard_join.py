@@ -11,13 +11,17 @@ also if it repeats another's id or has none, and columns other than ``doc_id`` a
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.errors import BadArgument
+from candlemill.frames import broadcast_if_small
 from candlemill.llm.components import connected_components
 from candlemill.llm.frames import join_null_safe, lookup_table, unwrap, wrap
-from candlemill.llm.prefix_groups import candidate_pairs, group_anchors, grouped_prefixes, prefix_length, verify
+from candlemill.llm.prefix_groups import candidate_pairs, group_anchors, grouped_prefixes, shared_prefix_lengths, verify
+from candlemill.llm.shingle_counts import map_counted
 from candlemill.llm.shingles import shingle_sets
 from candlemill.runtime import materialize_as_table
 
@@ -27,11 +31,10 @@ _PROBED_PREFIXES = 1.75
 
 @dataclass(frozen=True)
 class _Corpus:
-    """``rows`` names each document's set; ``sets`` holds those that may have links, and ``members`` their groups."""
+    """``rows`` names each document's set, and ``members`` holds the sets that may have links, with their groups."""
 
     threshold: Fraction
     rows: DataFrame
-    sets: DataFrame
     members: DataFrame
 
 
@@ -43,14 +46,14 @@ def similarity_components(docs: DataFrame, width: int = 5, threshold: float = 0.
     After that, every candidate pair between different clusters is compared, so no link that matters is missed.
     """
     corpus = _prepare(docs, width, threshold)
-    members, sets, limit = corpus.members, corpus.sets, corpus.threshold
+    members, limit = corpus.members, corpus.threshold
 
     anchors = members.join(lookup_table(group_anchors(members, limit)), "group")
     tries = anchors.select("set_id", F.posexplode(F.array_distinct(F.array("hub", "leader"))).alias("turn", "other_id"))
-    anchored = materialize_as_table(verify(tries.where("set_id != other_id"), sets, limit).drop("similarity"))
+    anchored = materialize_as_table(verify(tries.where("set_id != other_id"), members, limit).drop("similarity"))
     clusters = anchored.groupBy("set_id").agg(F.min_by("other_id", "turn").alias("cluster"))
     clustered = members.join(clusters, "set_id", "left").withColumn("cluster", F.coalesce("cluster", "set_id"))
-    bridges = verify(candidate_pairs(materialize_as_table(clustered), limit), sets, limit)
+    bridges = verify(candidate_pairs(materialize_as_table(clustered.drop("shared")), limit), members, limit)
 
     links = anchored.select("set_id", "other_id").union(bridges.select("set_id", "other_id"))
     return _label_rows(corpus.rows, connected_components(links, "set_id", "other_id").toDF("set_id", "root"))
@@ -67,7 +70,7 @@ def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> tu
     between = candidate_pairs(corpus.members.withColumn("cluster", F.col("group")), corpus.threshold)
     grouped = corpus.members.select("group", "set_id")
     within = grouped.join(grouped.toDF("group", "other_id"), "group").where("set_id < other_id").drop("group")
-    return verify(between.unionByName(within), corpus.sets, corpus.threshold), corpus.rows
+    return verify(between.unionByName(within), corpus.members, corpus.threshold), corpus.rows
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -92,29 +95,30 @@ def _prepare(docs: DataFrame, width: int, threshold: float) -> _Corpus:
     if width < 1 or not 0 < threshold <= 1:
         raise BadArgument("shingles need at least one word, and the threshold must lie above 0 and at most at 1")
     limit = Fraction(threshold).limit_denominator(1_000_000)
-    rows = materialize_as_table(shingle_sets(docs, width, share=0).drop("shingles"))
-    wanted = lookup_table(_linkable_sets(docs, rows, width, limit))
-    texts = join_null_safe(docs.select("doc_id", "text"), wanted, ["doc_id"], "semi")
-    sets = materialize_as_table(shingle_sets(texts, width).drop("doc_id").dropDuplicates(["set_id"]))
-    return _Corpus(limit, rows, sets, materialize_as_table(grouped_prefixes(sets, limit)))
+    share = min(1.0, _PROBED_PREFIXES * (1 - limit))
+    probes = materialize_as_table(shingle_sets(docs, width, share))
+    wanted = materialize_as_table(_linkable_sets(probes, int(share * _totals(probes)[1]), limit))
+    count, total_shingles = _totals(wanted)
+    texts = join_null_safe(docs.select("doc_id", "text"), broadcast_if_small(wanted, count), ["doc_id"], "semi")
+    members = grouped_prefixes(shingle_sets(texts, width).drop("doc_id"), total_shingles, limit)
+    return _Corpus(limit, probes.drop("shingles"), materialize_as_table(members))
 
 
-def _linkable_sets(docs: DataFrame, rows: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """The ``doc_id`` of one document for each set, except for sets whose whole prefix is provably their own.
+def _totals(sets: DataFrame) -> tuple[int, int]:
+    return sets.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+
+
+def _linkable_sets(probes: DataFrame, total_shingles: int, threshold: Fraction) -> DataFrame:
+    """``doc_id`` and ``size`` of one document for each set, except for sets whose whole prefix is provably their own.
 
     Most documents have far more shingles of their own than a prefix holds, and counting just a fixed slice of the
     hash range, over all documents, already proves it. Whatever is not ruled out here is counted in full afterwards.
     """
-    probes = shingle_sets(docs, width, min(1.0, _PROBED_PREFIXES * (1 - threshold)))
-    holders = (
-        probes.select("set_id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last_id"))
-    )
-    own = holders.where("set_id = last_id").groupBy("set_id").agg(F.count("*").alias("own"))
-    distinct = rows.where("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
-    undecided = F.coalesce("own", F.lit(0)) < prefix_length(threshold)
-    return distinct.join(own, "set_id", "left").where(undecided).select("doc_id")
+
+    def undecided(block: pa.Table, counts: np.ndarray) -> pa.Table:
+        return block.select(["doc_id", "size"]).filter(shared_prefix_lengths(block, counts, threshold) > 0)
+
+    return map_counted(probes.where("size > 0"), total_shingles, undecided, "doc_id long, size long")
 
 
 def _label_rows(rows: DataFrame, roots: DataFrame) -> DataFrame:

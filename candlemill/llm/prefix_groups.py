@@ -8,10 +8,14 @@ such shingles are only counted, as ``own``, which lets near copies that differ i
 
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.llm.batches import lists_by_row
 from candlemill.llm.frames import lookup_table
+from candlemill.llm.shingle_counts import hashes_of, map_counted, rows_of
 from candlemill.runtime import materialize_as_table
 
 # Each shared shingle flips one bit in so many 64-bit words. Sets differ in no fewer shingles than their bits do.
@@ -20,35 +24,39 @@ _PARITY_WORDS = 4
 _SLICE_GROUPS = 256
 
 
-def prefix_length(threshold: Fraction) -> Column:
-    """How many shingles make the prefix of a set of ``size``."""
-    return F.expr(f"size * {threshold.denominator - threshold.numerator} div {threshold.denominator} + 1")
+def shared_prefix_lengths(sets: pa.Table, counts: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """How many places of each set's prefix are left after the shingles that occur in no other set."""
+    own = np.bincount(rows_of(sets)[counts == 1], minlength=len(sets))
+    return sets["size"].to_numpy() * (1 - threshold).numerator // (1 - threshold).denominator + 1 - own
 
 
-def grouped_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def grouped_prefixes(sets: DataFrame, total_shingles: int, threshold: Fraction) -> DataFrame:
     """One row for each set with a shared shingle in its prefix, naming its ``group`` and what the filters need.
 
-    ``prefix`` lists the shared shingles of the prefix, which follow the set's ``own`` ones. ``centrality`` is the
-    number of sets that have its rarest shared shingle: in a family of edited copies it is highest for the original.
+    ``shared`` lists the set's shared shingles from rare to common, and ``prefix`` those of them in the prefix.
+    ``centrality`` is the number of sets with the rarest: in a family of edited copies it is highest for the original.
     """
-    entries = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
-    shared = lookup_table(entries.groupBy("shingle").count().where("count > 1"))
-    parities = [
-        F.expr(f"bit_xor(if(pmod(shingle >> 6, {_PARITY_WORDS}) = {word}, shiftleft(1L, int(shingle & 63)), 0))")
-        for word in range(_PARITY_WORDS)
-    ]
-    ordered = (
-        entries.join(shared, "shingle")
-        .groupBy("set_id", "size")
-        .agg(
-            (F.col("size") - F.count("*")).alias("own"),
-            F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("by_rarity"),
-            F.array(*parities).alias("parity"),
-        )
-        .where(F.col("own") < prefix_length(threshold))
+
+    def describe(block: pa.Table, counts: np.ndarray) -> pa.Table:
+        lengths, rows, hashes = shared_prefix_lengths(block, counts, threshold), rows_of(block), hashes_of(block)
+        shared = np.flatnonzero((counts > 1) & (lengths[rows] > 0))
+        shared = shared[np.argsort(rows[shared] << 40 | counts[shared], kind="stable")]
+        rows, hashes, counts = (np.cumsum(lengths > 0) - 1)[rows[shared]], hashes[shared].view(np.int64), counts[shared]
+        members = block.select(["set_id", "size"]).filter(lengths > 0)
+        parity = np.zeros(len(members) * _PARITY_WORDS, np.int64)
+        np.bitwise_xor.at(parity, rows * _PARITY_WORDS + (hashes >> 6) % _PARITY_WORDS, 1 << (hashes & 63))
+        columns = {
+            "shared": lists_by_row(rows, hashes, len(members)),
+            "length": lengths[lengths > 0].astype(np.int32),
+            "centrality": counts[np.diff(rows, prepend=-1) != 0],
+            "parity": lists_by_row(np.arange(len(parity)) // _PARITY_WORDS, parity, len(members)),
+        }
+        return pa.table({"set_id": members["set_id"], "size": members["size"]} | columns)
+
+    schema = "set_id long, size long, shared array<long>, length int, centrality long, parity array<long>"
+    members = map_counted(sets, total_shingles, describe, schema).selectExpr(
+        "* EXCEPT (length)", "size - size(shared) AS own", "slice(shared, 1, length) AS prefix"
     )
-    prefix = F.slice("by_rarity.shingle", 1, (prefix_length(threshold) - F.col("own")).cast("int"))
-    members = ordered.withColumns({"prefix": prefix, "centrality": F.expr("by_rarity[0].count")}).drop("by_rarity")
     return members.withColumn("group", F.xxhash64("size", "own", "prefix"))
 
 
@@ -97,12 +105,11 @@ def candidate_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     return expanded.select("set_id", "other_id")
 
 
-def verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def verify(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``pairs`` whose whole sets reach the threshold, with their ``similarity``."""
-    others = sets.selectExpr("set_id AS other_id", "shingles AS other_shingles")
-    overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-    sizes = F.size("shingles").cast("long") + F.size("other_shingles")
-    joined = pairs.join(sets.select("set_id", "shingles"), "set_id").join(others, "other_id")
+    sets = members.select("set_id", "size", "shared")
+    joined = pairs.join(sets, "set_id").join(sets.toDF("other_id", "other_size", "other_shared"), "other_id")
+    overlap, sizes = F.size(F.array_intersect("shared", "other_shared")).cast("long"), F.expr("size + other_size")
     linked = joined.where(_reaches(overlap, sizes, threshold))
     return linked.select(*pairs.columns, (overlap / (sizes - overlap)).alias("similarity"))
 

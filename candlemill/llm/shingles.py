@@ -9,11 +9,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from candlemill.llm.batches import lists_by_row, sliced
+from candlemill.llm.batches import lists_by_row, raw_bytes, sliced
 from candlemill.llm.frames import whole_text
 
 # The odd number nearest to 2 ** 64 over the golden ratio, which multiplicative hashing uses.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Words of up to this many bytes are hashed all at once, eight bytes at a time; longer ones one by one.
+_SHORT_WORD_BYTES = 32
 
 
 def shingle_sets(docs: DataFrame, width: int, share: float = 1.0) -> DataFrame:
@@ -38,14 +40,28 @@ def shingle_sets(docs: DataFrame, width: int, share: float = 1.0) -> DataFrame:
     return texts.mapInArrow(describe, "doc_id long, set_id long, size long, shingles array<long>")
 
 
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        values ^= values >> 32
+        values *= _MULTIPLIER
+    return values ^ values >> 29
+
+
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of every word, in text order."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = split.flatten().cast(pa.large_binary())
-    real = pc.binary_length(words).to_numpy() > 0
-    encoded = words.dictionary_encode()
-    vocabulary = np.fromiter(map(xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    return pc.list_parent_indices(split).to_numpy()[real], vocabulary[encoded.indices.to_numpy()[real]]
+    data, bounds = raw_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), " " * 8, ""))
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    starts, stops = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T.copy()
+    eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    lengths, unfinished = stops - starts, slice(None)
+    hashes = lengths.view(np.uint64) * _MULTIPLIER
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        excess_bits = np.maximum(8 * (done + 8 - lengths[unfinished]), 0).view(np.uint64)
+        hashes[unfinished] = _scrambled(hashes[unfinished] + (eight_from[starts[unfinished] + done] << excess_bits))
+        unfinished = np.flatnonzero(lengths > done + 8)
+    for word in unfinished:
+        hashes[word] = xxh3_64_intdigest(data[starts[word] : stops[word]].tobytes())
+    return np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(np.searchsorted(starts, bounds))), hashes
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
