@@ -13,9 +13,12 @@ from candlemill.llm.frames import whole_text
 
 # Hex digits kept of each sample. Different samples agree by chance once in 16 ** DIGITS.
 DIGITS = 4
+# The winning key is exponentially distributed, with a mean of one over the number of words. It exceeds this many
+# times its mean once in 10 ** 13 samples, so a key that is known to lie beyond that is not worked out.
+_HOPELESS = 30
 
 
-def fingerprints(docs: DataFrame, text: str = "text", samples: int = 64, seed: int = 0) -> DataFrame:
+def fingerprints(docs: DataFrame, text: str = "text", samples: int = 32, seed: int = 0) -> DataFrame:
     """``doc_id`` and ``fingerprint``, a string of ``samples`` groups of hex digits, for each whole text.
 
     Words are counted within their row and sampled before the shuffle, which carries one short row per document.
@@ -38,7 +41,7 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
 
 def _weighted_terms(docs: DataFrame, text: str) -> DataFrame:
-    """One row per document and distinct word, with the word's hash and count; null for a text without words."""
+    """One row per document and distinct word, with the word's hash and count. A text without words has the term 0."""
     words = F.array_remove(F.split(F.lower(whole_text(text)), r"\s+"), "")
     terms = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
     run_starts = "filter(transform(terms, (term, i) -> i), i -> i = 0 OR terms[i] != terms[i - 1])"
@@ -49,8 +52,9 @@ def _weighted_terms(docs: DataFrame, text: str) -> DataFrame:
         .selectExpr(
             "doc_id",
             "text_hash",
-            "get(terms, start) AS term",
-            "double(coalesce(get(starts, run + 1), size(terms)) - start) AS weight",
+            "coalesce(get(terms, start), 0) AS term",
+            "greatest(double(coalesce(get(starts, run + 1), size(terms)) - start), 1) AS weight",
+            f"coalesce({_HOPELESS}D / greatest(size(terms), 1), 0) AS hopeless",
         )
     )
 
@@ -61,18 +65,19 @@ def _sample_key(sample: int, seed: int) -> str:
     With r and c drawn from Gamma(2, 1) and b uniform, the weight is rounded to t = floor(ln(weight) / r + b), and
     the key is c / exp(r * (t + 1 - b)). It depends on the term and t alone, so it also names the winning pair.
 
-    r * b and r * (1 - b) are independent exponential variables, and are drawn as -ln(below) and -ln(above).
-    Then t is 0 exactly if weight * above < 1, which spares most terms all logarithms but that of c.
+    r * b and r * (1 - b) are independent exponential variables, and are drawn as -ln(below) and -ln(above), while
+    c is -ln(product) of two more uniform numbers. Then t is 0 exactly if weight * above < 1, and the key has a
+    lower bound that takes no logarithm.
     """
-    below, above = _uniforms(2 * sample, seed)
-    first, second = _uniforms(2 * sample + 1, seed)
+    bits, more_bits = (f"xxhash64(term ^ xxhash64({seed}L, {sample}L, {part}L))" for part in (0, 1))
+    above, below = _uniform(bits, 36, 28), _uniform(more_bits, 0, 28)
+    product = f"{_uniform(bits, 0, 18)} * {_uniform(bits, 18, 18)}"
     level = f"floor(ln(weight / {below}) / -ln({below} * {above}))"
-    discount = f"if(weight * {above} < 1, 1D, pow({below} * {above}, {level}))"
-    return f"float(-ln({first} * {second}) * {above} * {discount})"
+    bound = f"(1 - {product}) * {above} * if(weight * {above} < 1, 1D, {below} / weight)"
+    key = f"-ln({product}) * {above} * if(weight * {above} < 1, 1D, pow({below} * {above}, {level}))"
+    return f"if({bound} > hopeless, float('inf'), float({key}))"
 
 
-def _uniforms(stream: int, seed: int) -> tuple[str, str]:
-    """SQL for two independent numbers strictly between 0 and 1 that depend only on the term."""
-    bits = f"xxhash64(xxhash64({seed}L, {stream}L), term)"
-    high, low = f"shiftrightunsigned({bits}, 32)", f"({bits} & {2**32 - 1}L)"
-    return f"(({high} + 0.5D) * {2**-32}D)", f"(({low} + 0.5D) * {2**-32}D)"
+def _uniform(bits: str, start: int, count: int) -> str:
+    """SQL for a number strictly between 0 and 1, made from ``count`` of the ``bits``."""
+    return f"((({bits} >> {start} & {2**count - 1}) + 0.5D) * {2**-count}D)"
