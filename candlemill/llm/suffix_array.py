@@ -14,6 +14,8 @@ from candlemill.llm.frames import count_before, lookup_table
 from candlemill.runtime import materialize_as_table
 
 _SYMBOL_SECTIONS = 4096
+# A class of up to this many tied suffixes is sorted in one task. Larger ones are counted first, and never meet.
+LARGE_CLASS = 1024
 
 
 def sort_suffixes(symbols: DataFrame) -> DataFrame:
@@ -28,12 +30,13 @@ def sort_suffixes(symbols: DataFrame) -> DataFrame:
     """
     live = materialize_as_table(_rank_by_first_symbol(symbols))
     count, longest = live.agg(F.count("*"), F.max("stretch")).first()
-    finished, compared = [], 1
+    finished, compared, has_large = [], 1, True
     while count and compared < longest:
         finished.append(live.where(F.col("stretch") < compared))
-        live = materialize_as_table(_double(live.where(F.col("stretch") >= compared), compared, count))
+        has_large = has_large and not live.where(f"length >= {compared} AND tied > {LARGE_CLASS}").isEmpty()
+        live = materialize_as_table(_double(live.where(F.col("stretch") >= compared), compared, count, has_large))
         compared *= 2
-    return stack([*finished, live]).drop("stretch")
+    return stack([*finished, live]).drop("stretch", "tied")
 
 
 def lcp_array(suffixes: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def lcp_array(suffixes: DataFrame) -> DataFrame:
 def _rank_by_first_symbol(symbols: DataFrame) -> DataFrame:
     repeated = symbols.groupBy("symbol").count().where("count > 1")
     ranks = count_before(repeated, [], F.pmod(F.xxhash64("symbol"), F.lit(_SYMBOL_SECTIONS)), "symbol")
-    ranked = symbols.join(lookup_table(ranks.drop("count")), "symbol")
+    ranked = symbols.join(lookup_table(ranks), "symbol")
     skipped = F.col("position") - F.row_number().over(Window.partitionBy("sequence").orderBy("position"))
     stretch = Window.partitionBy("sequence", "skipped")
     return ranked.withColumn("skipped", skipped).select(
@@ -73,22 +76,36 @@ def _rank_by_first_symbol(symbols: DataFrame) -> DataFrame:
         "position",
         F.col("before").alias("symbol"),
         F.col("before").alias("rank"),
+        F.col("count").alias("tied"),
         (F.max("position").over(stretch) - F.col("position") + 1).alias("length"),
         F.count("*").over(stretch).alias("stretch"),
         F.lit(0).cast("long").alias("bound"),
     )
 
 
-def _double(suffixes: DataFrame, compared: int, total: int) -> DataFrame:
+def _double(suffixes: DataFrame, compared: int, total: int, has_large: bool) -> DataFrame:
     """Order the suffixes that tie on ``compared`` symbols by the rank of the suffix that starts so much later."""
     later = F.lead("rank", compared).over(Window.partitionBy("sequence").orderBy("position"))
     paired = suffixes.withColumn("next_rank", F.when(F.col("length") > compared, later).otherwise(-1))
-    classes = paired.where(F.col("length") >= compared).groupBy("rank", "next_rank").count()
-    section = F.expr(f"next_rank div {max(isqrt(total), 1 << 16)}")
-    moves = count_before(classes, ["rank"], section, "next_rank").where("before > 0")
-    moved = paired.join(moves, ["rank", "next_rank"], "left")
-    rank, bound = F.expr("rank + coalesce(before, 0)"), F.expr(f"if(before IS NULL, bound, {2 * compared})")
-    return moved.withColumns({"rank": rank, "bound": bound}).select(suffixes.columns)
+    is_open, is_small = F.col("length") >= compared, F.col("tied") <= LARGE_CLASS
+
+    on_its_own = F.when(~(is_open & is_small), F.struct("sequence", "position"))
+    in_class = Window.partitionBy("rank", "on_its_own").orderBy("next_rank")
+    move = F.struct((F.rank().over(in_class) - 1).cast("long"), F.count("*").over(in_class.rangeBetween(0, 0)))
+    move = F.when(is_open & is_small, move.cast("struct<before: long, count: long>"))
+    moved = paired.withColumn("on_its_own", on_its_own).withColumn("move", move)
+    if has_large:
+        classes = paired.where(is_open & ~is_small).groupBy("rank", "next_rank").count()
+        large = count_before(classes, ["rank"], F.expr(f"next_rank div {isqrt(total)}"), "next_rank")
+        large = lookup_table(large.select("rank", "next_rank", F.struct("before", "count").alias("large_move")))
+        moved = moved.join(large, ["rank", "next_rank"], "left").withColumn("move", F.coalesce("move", "large_move"))
+
+    changes = {
+        "rank": F.expr("rank + coalesce(move.before, 0)"),
+        "tied": F.coalesce("move.count", "tied"),
+        "bound": F.expr(f"if(move.before > 0, {2 * compared}, bound)"),
+    }
+    return moved.withColumns(changes).select(suffixes.columns)
 
 
 def _compare(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
