@@ -45,8 +45,7 @@ def lists_by_row(rows: np.ndarray, values: np.ndarray, row_count: int) -> pa.Lis
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32), values)
 
 
-def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of two arrays of small non-negative integers, in ascending order."""
-    keys = np.sort(first.astype(np.int64) << 32 | second)
-    keys = keys[np.diff(keys, prepend=-1) != 0]
-    return keys >> 32, keys & 0xFFFFFFFF
+def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of small non-negative integers, in ascending order, and their counts."""
+    keys, counts = np.unique(first.astype(np.int64) << 32 | second, return_counts=True)
+    return keys >> 32, keys & 0xFFFFFFFF, counts

@@ -10,6 +10,9 @@ from dataclasses import dataclass
 import numpy as np
 
 _MAX_STEPS = 200
+# Votes alone cannot tell voters that are right together from voters that are wrong together, so this share of every
+# belief stays with the first guess.
+_ANCHOR = 0.2
 
 
 @dataclass(frozen=True)
@@ -39,11 +42,15 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, trust: np.ndarray) -> LabelModel:
     """Fit to patterns of ``votes`` seen ``counts`` times; ``labels`` is 0 or 1 where known and NaN elsewhere.
 
-    ``trust`` is a guess at each voter's accuracy. It starts the search, and weighs as much as one observed vote.
+    ``trust`` is the first guess at each voter's accuracy. However few the labelled items are, they weigh at least
+    as much as all the others.
     """
-    belief = 1 - np.prod(1 - votes * trust, axis=1)
+    unknown = np.isnan(labels)
+    if not unknown.all():
+        counts = counts * np.where(unknown, 1, max(counts[unknown].sum() / counts[~unknown].sum(), 1))
+    belief = guess = 1 - np.prod(1 - votes * trust, axis=1)
     for _ in range(_MAX_STEPS):
-        positive = np.where(np.isnan(labels), belief, labels)
+        positive = np.where(unknown, _ANCHOR * guess + (1 - _ANCHOR) * belief, labels)
         model = _most_likely(votes, np.stack([1 - positive, positive]) * counts, trust)
         belief, before = model.posterior(votes), belief
         if np.allclose(belief, before, atol=1e-5):

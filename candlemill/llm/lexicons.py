@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.batches import lists_by_row, sliced
-from candlemill.llm.voters import STEM_LENGTHS, Lexicon, Texts, stem_length_of
+from candlemill.llm.voters import ANY, RECURRING, Lexicon, Texts, mark_of
 
+LEARNT_LEXICONS = {"": "learnt words", ANY: "learnt stems", RECURRING: "learnt recurring stems"}
 # Each text's probability of being toxic, given the texts and their labels (NaN where unknown).
 Belief = Callable[[Texts, np.ndarray], np.ndarray]
 
@@ -25,7 +26,8 @@ def term_counts(rows: DataFrame, belief: Belief) -> DataFrame:
             toxic = np.rint(1000 * belief(texts, batch["label"].to_numpy(zero_copy_only=False)))
             for holders, indices, terms in texts.terms():
                 sums = np.bincount(indices, toxic[holders], len(terms)).astype(np.int64)
-                yield pa.record_batch({"term": terms, "texts": np.bincount(indices, None, len(terms)), "toxic": sums})
+                counts = np.bincount(indices, minlength=len(terms))
+                yield pa.record_batch({"term": terms, "texts": counts, "toxic": sums}).filter(counts > 0)
 
     partial = rows.mapInArrow(count, "term string, texts long, toxic long")
     return partial.groupBy("term").agg(F.sum("texts").alias("texts"), (F.sum("toxic") / 1000).alias("toxic"))
@@ -38,15 +40,15 @@ def most_telling(counts: DataFrame, limit: int) -> list[str]:
 
 
 def induce_lexicons(labelled: DataFrame, max_terms: int) -> list[Lexicon]:
-    """Voters learnt from a bounded sample of ``text`` and ``label``: one for words, and one for each stem length.
+    """Voters learnt from a bounded sample of ``text`` and ``label``: one for each kind of term.
 
     Many terms occur in toxic texts alone by chance, or because one such text was copied. So terms are taken one at a
     time, each only if it explains at least two toxic texts that those before it do not.
     """
     counts = term_counts(labelled, lambda texts, labels: labels)
-    # The longest come first, so that of two terms that explain the same texts the more specific one is taken.
+    # Of terms that explain the same texts the first is taken, so the most specific come first.
     candidates = most_telling(counts.where("toxic >= 2 AND toxic >= 0.9 * texts"), max_terms)
-    candidates.sort(key=lambda term: (-(stem_length_of(term) or len(term)), term))
+    candidates.sort(key=lambda term: (len(term) - len(mark_of(term)), mark_of(term) != ANY, term), reverse=True)
     if not candidates:
         return []
 
@@ -58,12 +60,8 @@ def induce_lexicons(labelled: DataFrame, max_terms: int) -> list[Lexicon]:
     found = labelled.where("label = 1").select(matches("text").alias("terms")).toArrow()["terms"].combine_chunks()
     holders, indices = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
     chosen = [candidates[index] for index in _cover(holders, indices)]
-    by_length = {length: tuple(t for t in chosen if stem_length_of(t) == length) for length in (0, *STEM_LENGTHS)}
-    return [
-        Lexicon(f"learnt stems of {length}" if length else "learnt words", 0.9, terms)
-        for length, terms in by_length.items()
-        if terms
-    ]
+    by_kind = {name: tuple(term for term in chosen if mark_of(term) == mark) for mark, name in LEARNT_LEXICONS.items()}
+    return [Lexicon(name, 0.9, terms) for name, terms in by_kind.items() if terms]
 
 
 def _cover(texts: np.ndarray, terms: np.ndarray) -> Iterator[int]:

@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.errors import BadArgument
-from candlemill.llm.batches import distinct_pairs, lists_by_row, sliced, text_slices
+from candlemill.llm.batches import count_pairs, lists_by_row, sliced, text_slices
 from candlemill.llm.frames import bounded_sample, lookup_table, thinned, whole_text
 from candlemill.llm.label_model import LabelModel, fit_label_model, sigmoid
-from candlemill.llm.lexicons import Belief, induce_lexicons, most_telling, term_counts
+from candlemill.llm.lexicons import LEARNT_LEXICONS, Belief, induce_lexicons, most_telling, term_counts
 from candlemill.llm.optimize import minimize
-from candlemill.llm.voters import BUILT_IN_VOTERS, STEM_LENGTHS, Texts, Voter, vote
+from candlemill.llm.voters import BUILT_IN_VOTERS, Texts, Voter, vote
 
 # The counts of vote patterns are gathered on the driver, and there can be two to the power of this many patterns.
 MAX_VOTERS = 20
@@ -46,7 +46,7 @@ class Features:
     def of(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a text's row and the index of a feature that it has."""
         (rows, terms), (voted_rows, rules) = texts.find(self.terms), np.nonzero(vote(self.rules, texts))
-        return distinct_pairs(np.append(rows, voted_rows), np.append(terms, rules + len(self.terms)))
+        return count_pairs(np.append(rows, voted_rows), np.append(terms, rules + len(self.terms)))[:2]
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ def train_toxicity(
     Labels other than 0 and 1, those without an id and those that contradict each other are ignored. A null text is
     empty, every row counts as a document, and no other column is read. Without documents every text scores 0.5.
     """
-    if not 0 < len(voters) <= MAX_VOTERS - len(STEM_LENGTHS) - 1:
+    if not 0 < len(voters) <= MAX_VOTERS - len(LEARNT_LEXICONS):
         raise BadArgument(f"there must be at least one voter, and at most {MAX_VOTERS} with the learnt ones")
     rows = _with_labels(docs, labels, sample_rows)
     learnt = induce_lexicons(rows.where("label IS NOT NULL"), max_terms)

@@ -7,11 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from candlemill.llm.batches import LETTER_BYTES, distinct_pairs, from_bytes, raw_bytes
+from candlemill.llm.batches import LETTER_BYTES, count_pairs, from_bytes, raw_bytes
 
-# A term is a whole word, or a word's first so many letters followed by STEM_MARK.
-STEM_LENGTHS = (4, 5, 6)
-STEM_MARK = "*"
+# A term is a whole word, or a word's first so many letters with one of two marks. A text has "stem*" if any of its
+# words begins so, and "stem+" if at least two different words do and they make up the given share of its words.
+STEM_LENGTHS = (3, 4, 5, 6)
+ANY, RECURRING = "*", "+"
+_RECURRING_SHARE = 0.005
 
 
 class Texts:
@@ -22,7 +24,8 @@ class Texts:
         data, bounds = raw_bytes(pc.replace_substring_regex(texts, r"[^\x00-\x7f\p{L}\p{M}]", " "))
         split = pc.ascii_split_whitespace(from_bytes(LETTER_BYTES[data], bounds).cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        self._rows, self._words = distinct_pairs(pc.list_parent_indices(split).to_numpy(), words.indices.to_numpy())
+        self._rows, self._words, _ = count_pairs(pc.list_parent_indices(split).to_numpy(), words.indices.to_numpy())
+        self._least_recurring = np.maximum(2, _RECURRING_SHARE * np.bincount(self._rows, minlength=len(texts)))
         self._vocabulary = pc.utf8_lower(words.dictionary)
         self._stems: dict[int, pa.Array] = {}
 
@@ -31,36 +34,47 @@ class Texts:
 
     def terms(self) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
         """For each kind of term: the distinct pairs of a text's row and a term's index, and the terms themselves."""
-        for stem_length in (0, *STEM_LENGTHS):
-            encoded = self._spelled(stem_length).dictionary_encode()
-            yield *distinct_pairs(*self._occurrences(encoded.indices)), encoded.dictionary
+        for length in (0, *STEM_LENGTHS):
+            encoded = self._spelled(length).dictionary_encode()
+            rows, indices, spellings = self._occurrences(encoded.indices)
+            yield rows, indices, pc.binary_join_element_wise(encoded.dictionary, ANY if length else "", "")
+            if length:
+                recurs = spellings >= self._least_recurring[rows]
+                yield rows[recurs], indices[recurs], pc.binary_join_element_wise(encoded.dictionary, RECURRING, "")
 
     def find(self, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """A text's row and an index into ``terms``, once for each spelling in the text that matches the term."""
-        wanted = pa.array(terms, pa.string())
-        lengths = sorted({0, *map(stem_length_of, terms)})
-        found = [self._occurrences(pc.index_in(self._spelled(length), wanted)) for length in lengths]
-        rows, indices = map(np.concatenate, zip(*found, strict=True))
+        """A text's row and an index into ``terms``, once for each different word in the text that the term matches."""
+        kinds: dict[tuple[int, str], list[int]] = {(0, ""): []}
+        for index, term in enumerate(terms):
+            kinds.setdefault((len(term) - 1 if mark_of(term) else 0, mark_of(term)), []).append(index)
+        found = []
+        for (length, mark), members in kinds.items():
+            wanted = pa.array([terms[index].removesuffix(mark) for index in members], pa.string())
+            rows, indices, spellings = self._occurrences(pc.index_in(self._spelled(length), wanted))
+            if mark == RECURRING:
+                spellings *= spellings >= self._least_recurring[rows]
+            found.append(np.repeat([rows, np.array(members, int)[indices]], spellings, axis=1))
+        rows, indices = np.hstack(found)
         order = np.argsort(rows, kind="stable")
         return rows[order], indices[order]
 
-    def _spelled(self, stem_length: int) -> pa.Array:
-        """Each word of the vocabulary as a term of one kind, or null if it is too short for that."""
-        if stem_length not in self._stems:
+    def _spelled(self, length: int) -> pa.Array:
+        """Each word of the vocabulary cut to ``length`` letters, or whole for 0; null if it is too short."""
+        if length not in self._stems:
             words = self._vocabulary
-            stems = pc.utf8_replace_slice(words, stem_length, 2**31 - 1, STEM_MARK) if stem_length else words
-            long_enough = pc.greater_equal(pc.utf8_length(words), max(stem_length, 1))
-            self._stems[stem_length] = pc.if_else(long_enough, stems, None)
-        return self._stems[stem_length]
+            long_enough = pc.greater_equal(pc.utf8_length(words), max(length, 1))
+            self._stems[length] = pc.if_else(long_enough, pc.utf8_slice_codeunits(words, 0, length or 2**30), None)
+        return self._stems[length]
 
-    def _occurrences(self, index_of_word: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _occurrences(self, index_of_word: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         indices = index_of_word.fill_null(-1).to_numpy()[self._words]
-        return self._rows[indices >= 0], indices[indices >= 0]
+        matched = np.flatnonzero(indices >= 0)
+        return count_pairs(self._rows[matched], indices[matched])
 
 
-def stem_length_of(term: str) -> int:
-    """The number of letters of a stem, or 0 for a whole word."""
-    return len(term) - 1 if term.endswith(STEM_MARK) else 0
+def mark_of(term: str) -> str:
+    """The mark of a stem, or nothing for a whole word."""
+    return term[-1] if term.endswith((ANY, RECURRING)) else ""
 
 
 @dataclass(frozen=True)
