@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 
 # For each byte: ASCII letters in lower case, a space for the rest of ASCII, and other bytes unchanged.
-LETTER_BYTES = np.array([ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(128)] + [*range(128, 256)], "u1")
+LETTER_BYTES = np.frombuffer(bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower(), np.uint8)
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:

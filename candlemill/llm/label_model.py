@@ -1,38 +1,43 @@
 """A generative model of fallible voters, which turns their votes into a probability (Ratner and others, 2016).
 
-Each voter has its own chance of voting for a positive item and for a negative one. Voters that copy one another must
-not count twice, so given the class they form a tree (Chow and Liu, 1968), in which each depends on the one that it
-is most correlated with. Chances and tree are fitted by expectation-maximisation on counts of vote patterns.
+The probability of a class y and votes v, all 0 or 1, is proportional to
+
+    exp(y * (bias + weights . v) + v . couplings . v).
+
+A voter's weight is its accuracy. The diagonal of the couplings is how readily each voter votes, and the rest is how far
+two voters agree beyond what the class explains, so that one that copies another does not count twice. The model is
+fitted to counts of vote patterns by maximum likelihood, summing over the class where that is unknown.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-_MAX_STEPS = 200
-# Votes alone cannot tell voters that are right together from voters that are wrong together, so this share of every
-# belief stays with the first guess.
-_ANCHOR = 0.2
+from candlemill.llm.optimize import minimize
+
+# The first guess at the chance that an item without any vote is positive.
+_UNVOTED_CHANCE = 0.01
+# Votes alone cannot always tell voters that are right together from voters that are wrong together. So each vote adds
+# this much to a squared penalty on leaving the first guess at its voter's accuracy.
+_ACCURACY_PENALTY = 0.001
+# And this much to a penalty on the size of its couplings, which leaves only the clear ones (Bach and others, 2017).
+_COUPLING_PENALTY = 0.01
+_STEPS = 1000
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``chances[c, v, p]`` is the chance that voter v votes for an item of class c if its parent's vote is p.
-
-    ``parents`` names the voter on which each depends, itself for the root. ``accuracies`` estimates the share of
-    each voter's votes that are right.
-    """
+    """The fitted factors, the share of positive items, and the share of each voter's votes that are right."""
 
+    bias: float
+    weights: np.ndarray
+    couplings: np.ndarray
     prior: float
-    parents: np.ndarray
-    chances: np.ndarray
     accuracies: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of the positive class for each row of votes."""
-        chances = self.chances[:, np.arange(len(self.parents)), votes[:, self.parents].astype(int)]
-        negative, positive = np.log(np.where(votes, chances, 1 - chances)).sum(axis=2)
-        return sigmoid(positive - negative + np.log(self.prior / (1 - self.prior)))
+        return sigmoid(self.bias + votes @ self.weights)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -42,46 +47,52 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, trust: np.ndarray) -> LabelModel:
     """Fit to patterns of ``votes`` seen ``counts`` times; ``labels`` is 0 or 1 where known and NaN elsewhere.
 
-    ``trust`` is the first guess at each voter's accuracy. However few the labelled items are, they weigh at least
-    as much as all the others.
+    ``trust`` is the first guess at how often each voter is right when it votes alone; one that never votes keeps it.
+    However few the labelled items are, they weigh at least as much as all the others.
     """
     unknown = np.isnan(labels)
     if not unknown.all():
         counts = counts * np.where(unknown, 1, max(counts[unknown].sum() / counts[~unknown].sum(), 1))
-    belief = guess = 1 - np.prod(1 - votes * trust, axis=1)
-    for _ in range(_MAX_STEPS):
-        positive = np.where(unknown, _ANCHOR * guess + (1 - _ANCHOR) * belief, labels)
-        model = _most_likely(votes, np.stack([1 - positive, positive]) * counts, trust)
-        belief, before = model.posterior(votes), belief
-        if np.allclose(belief, before, atol=1e-5):
-            break
-    return model
-
-
-def _most_likely(votes: np.ndarray, mass: np.ndarray, trust: np.ndarray) -> LabelModel:
-    """The model for patterns of which ``mass[c]`` items are of class c."""
-    class_mass = mass.sum(axis=1) + 1
-    cast = mass @ votes + np.stack([1 - trust, trust])
-    rates = cast / (class_mass[:, None] + 1)
-    alone = np.stack([1 - rates, rates], axis=2)
-    # together[c, v, w, a, b]: the items of class c on which voter v says a and voter w says b, plus one smoothed item.
-    states = np.stack([~votes, votes], axis=2).astype(float)
-    together = np.einsum("cn,nva,nwb->cvwab", mass, states, states) + np.einsum("cva,cwb->cvwab", alone, alone)
-    if_independent = together.sum(4, keepdims=True) * together.sum(3, keepdims=True)
-    ratios = together * class_mass[:, None, None, None, None] / if_independent
-    parents = _strongest_tree((together * np.log(ratios)).sum(axis=(0, 3, 4)))
-
-    voters = np.arange(len(parents))
-    with_parent = together[:, voters, parents]
-    chances = np.where((parents == voters)[:, None], rates[:, :, None], with_parent[:, :, 1] / with_parent.sum(axis=2))
-    return LabelModel(class_mass[1] / class_mass.sum(), parents, chances, cast[1] / cast.sum(axis=0))
-
-
-def _strongest_tree(strength: np.ndarray) -> np.ndarray:
-    """Each node's parent in a maximum spanning tree rooted at node 0."""
-    parents, joined = np.zeros(len(strength), int), np.arange(len(strength)) == 0
-    while not joined.all():
-        crossing = np.where(joined[:, None] & ~joined, strength, -np.inf)
-        parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], joined[child] = parent, True
-    return parents
+    # The log odds of an item without votes, and then those of each voter's lone vote.
+    odds = np.log((chances := np.append(_UNVOTED_CHANCE, trust)) / (1 - chances))
+    couplings, active = np.zeros((len(trust), len(trust))), votes.any(axis=0)
+    fitted = np.append(True, active)
+    odds[fitted], couplings[np.ix_(active, active)] = _most_likely(votes[:, active], counts, labels, odds[fitted])
+
+    bias, weights = odds[0], odds[1:] - odds[0]
+    positives = counts * np.where(unknown, sigmoid(bias + votes @ weights), labels)
+    accuracies = (positives @ votes + trust) / (counts @ votes + 1)
+    return LabelModel(bias, weights, couplings, positives.sum() / max(counts.sum(), 1), accuracies)
+
+
+def _most_likely(
+    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, guess: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The log odds and the couplings. The normalizing sum runs over every possible pattern, and so is exact."""
+    voters, total, cast = votes.shape[1], counts.sum(), counts @ votes
+    patterns = (np.arange(1 << voters)[:, None] >> np.arange(voters) & 1).astype(float)
+    to_log_odds = np.column_stack([1 - patterns.sum(axis=1), patterns])
+    seen, unlabelled, positive = (
+        np.bincount(votes @ (1 << np.arange(voters)), counts * chosen, len(patterns))
+        for chosen in (1.0, np.isnan(labels), labels == 1)
+    )
+    readiness = np.log(cast / max(total, 1) * sigmoid(-guess[1:]))
+    start = np.append(guess, np.diag(readiness))
+    coupled = _COUPLING_PENALTY * np.minimum.outer(cast, cast) * (1 - np.eye(voters))
+    by_size = np.append(0 * guess, coupled)
+    squared = 0.1 + np.append(_ACCURACY_PENALTY * np.append(total - seen[0], cast), 0 * coupled)
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds = to_log_odds @ point[: voters + 1]
+        agreement = (patterns @ point[voters + 1 :].reshape(voters, voters) * patterns).sum(axis=1)
+        either_class = np.logaddexp(0.0, log_odds)
+        normalizer = np.logaddexp.reduce(agreement + either_class)
+        expected = total * np.exp(agreement + either_class - normalizer)
+        loss = total * normalizer - seen @ agreement - unlabelled @ either_class - positive @ log_odds
+        by_odds = ((expected - unlabelled) * sigmoid(log_odds) - positive) @ to_log_odds
+        gradient = np.append(by_odds, patterns.T * (expected - seen) @ patterns)
+        moved, size = point - start, np.hypot(point, 0.05)
+        return loss + squared @ moved**2 / 2 + by_size @ size, gradient + squared * moved + by_size * point / size
+
+    best = minimize(objective, start, _STEPS)
+    return best[: voters + 1], best[voters + 1 :].reshape(voters, voters)

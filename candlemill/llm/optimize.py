@@ -9,7 +9,7 @@ _REMEMBERED_STEPS = 10
 
 
 def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int) -> np.ndarray:
-    """Descend a smooth convex ``objective``, which returns its value and gradient, for at most ``steps`` steps."""
+    """Descend a smooth ``objective``, which returns its value and gradient, for at most ``steps`` steps."""
     point, (value, gradient) = start, objective(start)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(steps):

@@ -26,7 +26,7 @@ from candlemill.llm.optimize import minimize
 from candlemill.llm.voters import BUILT_IN_VOTERS, Texts, Voter, vote
 
 # The counts of vote patterns are gathered on the driver, and there can be two to the power of this many patterns.
-MAX_VOTERS = 20
+MAX_VOTERS = 18
 _PENALTY = 0.1
 _STEPS = 200
 # A term is a feature if, three standard errors below what was seen, this share of its texts is still toxic.

@@ -51,7 +51,8 @@ def write_warc(
     originals = by_digest.agg(F.min("page_id").alias("original_id"), F.count("*").alias("pages")).where("pages > 1")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = (_page_record(page, date, level) for batch in sliced(batches, "payload") for page in batch.to_pylist())
+        own_pages = (page for batch in sliced(batches, "payload") for page in batch.to_pylist())
+        members = (_page_record(page, date, level) for page in own_pages)
         yield pa.record_batch({"records": [_write_file(folder, members)]})
 
     files, path = _file_system(folder)

@@ -1,5 +1,4 @@
 import re
-from collections import Counter
 from random import Random
 from statistics import fmean
 
@@ -11,18 +10,27 @@ from tests.llm.samples import frame, plan_of, prose
 from tests.samples import rows_of
 
 # The counts of the same terms in two texts: only weights differ, only terms differ, both differ, nothing is shared.
-BAGS = [([1, 9], [9, 1]), ([1] * 60 + [0] * 20, [0] * 20 + [1] * 60), ([200, 3, 1, 1], [120, 1, 0, 40]), ([5, 0], [0, 5])]
+BAGS = [
+    ([1, 9], [9, 1]),
+    ([1] * 60 + [0] * 20, [0] * 20 + [1] * 60),
+    ([200, 3, 1, 1], [120, 1, 0, 40]),
+    ([5, 0], [0, 5]),
+]
+
+
+def text_of(counts: list[int], trial: int) -> str:
+    return "".join(f"t{trial}x{term} " * count for term, count in enumerate(counts))
 
 
 def test_samples_collide_at_the_rate_of_the_generalised_jaccard_similarity(spark):
     rows = [
-        (1000 * kind + trial, *(" ".join(Counter({f"t{trial}x{i}": n for i, n in enumerate(bag)}).elements()) for bag in pair))
+        (1000 * kind + trial, *(text_of(counts, trial) for counts in pair))
         for kind, pair in enumerate(BAGS)
         for trial in range(500)
     ]
     docs = frame(spark, rows, "doc_id long, one string, other string")
-    both = fingerprints(docs, "one", samples=8).join(fingerprints(docs, "other", samples=8).toDF("doc_id", "b"), "doc_id")
-    found = rows_of(both.select("doc_id", likeness("fingerprint", "b")))
+    left, right = (fingerprints(docs, name, samples=8).toDF("doc_id", name) for name in ("one", "other"))
+    found = rows_of(left.join(right, "doc_id").select("doc_id", likeness("one", "other")))
     for kind, (one, other) in enumerate(BAGS):
         expected = sum(map(min, one, other)) / sum(map(max, one, other))
         assert fmean(share for doc_id, share in found if doc_id // 1000 == kind) == pytest.approx(expected, abs=0.025)

@@ -40,7 +40,8 @@ def corpus() -> dict[int, str | None]:
         family = [words(random, length)]
         for _ in range(35):
             edited, place = list(random.choice(family)), random.randrange(length)
-            edited[place : place + random.randint(0, 2)] = random.choices(["the", *words(random, 1)], k=random.randint(0, 2))
+            inserted = random.choices(["the", *words(random, 1)], k=random.randint(0, 2))
+            edited[place : place + random.randint(0, 2)] = inserted
             family.append(edited)
         texts += map(" ".join, family)
     long_text, long_word = prose(random, 30_000), "x" * 40

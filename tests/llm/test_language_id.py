@@ -21,7 +21,8 @@ def text_in(language: str, seed: int, count: int = 30) -> str:
 @pytest.fixture(scope="module")
 def model(spark) -> LanguageModel:
     rows = [(language, text_in(language, seed)) for language in SYLLABLES for seed in range(20)]
-    return train_language_model(frame(spark, [*rows, (None, "x"), ("en", None), ("en", "")], "lang string, text string"))
+    rows += [(None, "x"), ("en", None), ("en", "")]
+    return train_language_model(frame(spark, rows, "lang string, text string"))
 
 
 def test_each_kind_of_evidence_decides_when_the_stronger_ones_are_silent(spark, model):

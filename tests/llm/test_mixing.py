@@ -26,7 +26,8 @@ def source_of(random: Random, name: str | None, total: int) -> list[tuple[str, s
 def test_sources_reach_their_targets_by_tilted_rates(spark, capsys):
     random = Random(0)
     totals = {"B": 1000, "a": 20_000, "b": 16_000, None: 3000}
-    texts = [row for name, total in totals.items() for row in source_of(random, name, total)] + [(None, "a"), (" ", "B")]
+    texts = [row for name, total in totals.items() for row in source_of(random, name, total)]
+    texts += [(None, "a"), (" ", "B")]
     mixed = standard_mix(frame(spark, [(n, *row) for n, row in enumerate(texts)], SCHEMA))
     by_source = defaultdict(list)
     for row in mixed.collect():

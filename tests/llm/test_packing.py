@@ -60,7 +60,8 @@ def test_every_id_is_packed_once_with_little_padding(spark, tokenizer, tokenizer
     assert len({row.sequence_id for row in sequences}) == len(sequences)
     assert sum(row.n_tokens for row in sequences) > 0.97 * 128 * len(sequences)
     for row in sequences:
-        assert [*(p.offset for p in row.pieces), row.n_tokens] == np.cumsum([0, *(p.length for p in row.pieces)]).tolist()
+        ends = [piece.offset + piece.length for piece in row.pieces]
+        assert [*(piece.offset for piece in row.pieces), row.n_tokens] == [0, *ends]
         assert as_ids(row.ids)[row.n_tokens :] == [9] * (128 - row.n_tokens)
 
     found = defaultdict(list)

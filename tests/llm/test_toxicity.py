@@ -48,13 +48,14 @@ def test_voters_match_whole_words_stems_and_patterns():
 def test_the_label_model_finds_accuracies_and_does_not_count_a_copied_voter_twice():
     random = np.random.default_rng(0)
     truth = random.random(100_000) < 0.2
-    votes = random.random((len(truth), 6)) < np.where(truth[:, None], [0.8, 0.7, 0.6, 0.7, 0.8, 0.5], [0.02] * 5 + [0.2])
+    chances = np.where(truth[:, None], [0.8, 0.7, 0.6, 0.7, 0.8, 0.5], [0.02] * 5 + [0.2])
+    votes = random.random(chances.shape) < chances
     votes = np.column_stack([votes, votes[:, 5]])
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     model = fit_label_model(patterns, counts, np.full(len(counts), np.nan), np.array([0.7] * 5 + [0.2] * 2))
     assert model.prior == pytest.approx(0.2, abs=0.02)
     assert model.accuracies == pytest.approx(votes[truth].sum(axis=0) / votes.sum(axis=0), abs=0.03)
-    assert model.parents[6] == 5 or model.parents[5] == 6
+    assert np.argwhere(np.triu(model.couplings, 1) > 1).tolist() == [[5, 6]]
     assert model.posterior(np.array([[False] * 5 + [True] * 2]))[0] < 0.05
 
 
@@ -65,7 +66,7 @@ def test_a_few_labels_teach_a_foreign_lexicon_and_the_classifier_goes_beyond_it(
     labels = frame(spark, [*((row[0], row[2]) for row in rows[:100]), *odd_labels], "doc_id long, toxic int")
     model = train_toxicity(docs, labels)
     learnt = {term for voter in model.voters[len(BUILT_IN_VOTERS) :] for term in voter.terms}
-    assert learnt - set(INSULTS) == {"zorg+"}
+    assert learnt - set(INSULTS) == {"zorg*"}
     long_text = prose(Random(1), 200_000)
     assert flagged(spark, model, ["ba zorgunseen", "quaxunseen de", "a moron", f"{long_text} idiot"]) == [True] * 4
     assert flagged(spark, model, [None, "", "?", "bade kilo", long_text]) == [False] * 5

@@ -41,7 +41,7 @@ def read_in_ranges(data: bytes, size: int) -> list[bytes | None]:
 def test_ranges_give_each_record_once_even_around_an_archive_stored_verbatim(size):
     random = Random(1)
     nested = b"".join(member(random.randbytes(2000)) for _ in range(100))
-    blocks = [b"first", b"\x1f\x8b\x08" * 50, nested, *(random.randbytes(3000) for _ in range(30)), b"", member(b"last")]
+    blocks = [b"first", b"\x1f\x8b\x08" * 50, nested, *map(random.randbytes, [3000] * 30), b"", member(b"last")]
     assert read_in_ranges(b"".join(member(block, level=0) for block in blocks), size) == blocks
 
 
@@ -66,7 +66,8 @@ def test_pages_come_back_exactly(spark, tmp_path):
     records = read_warc(spark, str(folder), split_bytes=10_000).selectExpr("int(headers['warc-page-id']) AS id", "*")
     expected = [(n, "revisit", b"") if n in (5, 9) else (n, "response", (html or "").encode()) for n, _, html in pages]
     assert rows_of(records, "id", "record_type", "payload") == sorted(expected, key=lambda row: row[0] or 0)
-    assert rows_of(records.where("id IN (3, 9)"), "url") == [(None,), ("http://b.example/%0D%0AWARC-Type: revisit",)]
+    urls = dict(rows_of(records, "id", "url"))
+    assert (urls[3], urls[9]) == (None, "http://b.example/%0D%0AWARC-Type: revisit")
     with pytest.raises(BadArgument, match="already exists"):
         write_warc(frame(spark, pages, SCHEMA), str(folder))
 
