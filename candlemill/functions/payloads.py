@@ -7,8 +7,11 @@ def parse_whole_json(body: str, data_type: str) -> str:
     """``body`` decoded as ``data_type``, or null unless all of it is one well-formed JSON value of that shape.
 
     Plain ``from_json`` ignores whatever follows the first value and keeps the readable part of a cut-off one.
-    Here the body is parsed as the first of two array items, so the parser has to get through it to succeed.
+    Here the body is parsed between two keys of an object, and exactly those keys must come out. They are made from
+    the body's own hash, so a body that closes or reopens the object cannot supply them.
     """
-    wrapped = f"""concat('{{"items":[', {body}, ',null]}}')"""
-    parsed = f"from_json({wrapped}, 'items array<{data_type}>, broken string', {_STRICT})"
-    return f"transform(array({parsed}), doc -> if(doc.broken IS NULL AND size(doc.items) = 2, doc.items[0], null))[0]"
+    wrapped = f"""concat('{{"entries":{{"', mark, '":', {body}, ',"', mark, ' end":null}}}}')"""
+    parsed = f"from_json({wrapped}, 'entries map<string, {data_type}>, broken string', {_STRICT})"
+    is_whole = "doc.broken IS NULL AND map_keys(doc.entries) = array(mark, mark || ' end')"
+    checked = f"transform(array({parsed}), doc -> if({is_whole}, doc.entries[mark], null))[0]"
+    return f"transform(array(md5({body})), mark -> {checked})[0]"

@@ -10,8 +10,9 @@ from candlemill.errors import MissingColumns, MissingInput
 from candlemill.jobs.loading import load_coin_bars, load_stock_bars
 from candlemill.sources import tables
 from candlemill.sources.candles import audit_payloads
+from candlemill.sources.instruments import decode_instruments
 from candlemill.sources.stock_history import bars_changed_since, stock_bars
-from tests.samples import NOON, Bar, candle, day, history_rows, rows_of
+from tests.samples import NOON, Bar, candle, day, history_rows, instrument, rows_of
 
 
 def bar(offset: int, close: float, symbol: str = "A") -> Bar:
@@ -50,6 +51,19 @@ def test_absent_responses_fail(store):
         load_coin_bars(store)
 
 
+def test_a_body_cannot_close_or_reopen_the_json_around_it(store, landed):
+    tails = [",{0}]}}", ",null]}} <html>", "}}}} junk", ',"other":{0}', '}},"entries":{{"a":{0}', ""]
+    candles, page = json.dumps([candle(bar(0, 1))]), json.dumps({"symbols": [instrument("A")]})
+    for n, tail in enumerate(tails):
+        landed.add(tables.CANDLE_PAYLOADS, [(n, f"C{n}USDT", NOON, candles + tail.format(candles))])
+        landed.add(tables.INSTRUMENT_PAYLOADS, [(n, NOON, page + tail.format(page))])
+    load_coin_bars(store)
+    assert rows_of(store.read(tables.COIN_BARS), "fetch_id") == [(5,)]
+    assert rows_of(store.read(tables.CANDLE_QUARANTINE), "reason") == [("unreadable_body",)] * 5
+    assert rows_of(audit_payloads(store.read(tables.CANDLE_PAYLOADS)), "status") == [("ok",), *[("unreadable",)] * 5]
+    assert rows_of(decode_instruments(store.read(tables.INSTRUMENT_PAYLOADS)), "fetch_id") == [(5,)]
+
+
 def test_fetching_equal_values_again_is_no_change(store, landed):
     landed.add(tables.STOCK_HISTORY, history_rows([bar(0, 1), bar(1, 1), bar(2, math.inf), bar(3, 1)], 1, NOON))
     late = [bar(0, 1), bar(1, 2), bar(2, 1), bar(3, math.nan), bar(4, 1)]
