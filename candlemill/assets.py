@@ -44,7 +44,10 @@ OSCILLATOR_INPUTS = (
     "mfi",
 )
 
-# What a missing input counts as when stocks are scored. It pushes a logistic score to 0 or 1.
+# Scoring either counts a missing input as MISSING_INPUT, which pushes a logistic score to 0 or 1, or skips its row.
+SENTINEL = "sentinel"
+SKIP = "skip"
+MISSING_RULES = (SENTINEL, SKIP)
 MISSING_INPUT = -1e11
 
 
@@ -65,6 +68,11 @@ class BarLookback:
     """A row is made from the last ``bars`` bars, however few or old, and carries the date of the newest."""
 
     bars: int
+    days = None  # it has no limit in time
+
+    def start(self, day: dt.date) -> dt.date:
+        """The first day on which the lookback that ends on ``day`` could begin."""
+        return dt.date.min
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,7 +90,7 @@ class AssetClass:
     relative_averages: bool = False  # maN is the close over its mean, rather than the mean
     drops_outliers: bool = False
     replaces_whole_day: bool = False  # a daily run also removes the day's rows that it did not build
-    missing_input: float | None = None  # None: rows with a missing input are not scored
+    missing_rule: str = SKIP  # unless a job is told otherwise
     has_digest: bool = False
 
     def model_name(self, kind: str) -> str:
@@ -91,6 +99,12 @@ class AssetClass:
             raise BadArgument(f"{self.name} has no {kind!r} model; choose from {', '.join(self.models)}")
         return self.models[kind]
 
+    def rule_for_missing(self, chosen: str | None) -> str:
+        """The ``chosen`` rule for missing inputs, or else this class's own."""
+        if chosen is not None and chosen not in MISSING_RULES:
+            raise BadArgument(f"unknown rule {chosen!r} for missing inputs; choose from {', '.join(MISSING_RULES)}")
+        return chosen or self.missing_rule
+
 
 STOCK = AssetClass(
     name="STOCK",
@@ -103,7 +117,7 @@ STOCK = AssetClass(
     models={LOGISTIC: "StockLogisticRegression", DECISION_TREE: "StockDecisionTree"},
     drops_outliers=True,
     replaces_whole_day=True,
-    missing_input=MISSING_INPUT,
+    missing_rule=SENTINEL,
     has_digest=True,
 )
 TOP_COIN = AssetClass(

@@ -27,3 +27,7 @@ class MissingInput(CandlemillError):
 
 class CannotTrain(CandlemillError):
     """The rows at hand do not give a usable model."""
+
+
+class NotConverged(CannotTrain):
+    """A fit may well have an optimum, but the search for it broke down or ran out of passes."""

@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from candlemill.assets import AssetClass, CalendarLookback, asset_class, asset_classes
+from candlemill.assets import AssetClass, asset_class, asset_classes
 from candlemill.errors import MissingInput
 from candlemill.frames import stack
 from candlemill.functions.dates import to_day, to_days
@@ -19,8 +19,9 @@ from candlemill.operators.feature_joins import missing_labels, of_class, watched
 from candlemill.operators.lookback import label_requests
 from candlemill.operators.snapshots import requested_snapshots
 from candlemill.runtime import concurrently, materialize
-from candlemill.sources.candles import coin_bars
-from candlemill.sources.stock_history import stock_bars
+from candlemill.sources.candles import coin_bars, coin_bars_in
+from candlemill.sources.scope import Scope
+from candlemill.sources.stock_history import stock_bars, stock_bars_in
 from candlemill.sources.store import Store
 from candlemill.sources.tables import ROW_KEY, STOCK_HISTORY, TRADE_LABELS, WATCH_TARGETS
 
@@ -99,34 +100,46 @@ def build_daily_classes(store: Store, classes: str, date: str, stored_bars: bool
     return stack(reports)
 
 
-def read_bars(store: Store, asset: AssetClass, days: Sequence[dt.date] = (), stored: bool = False) -> DataFrame:
-    """The asset class's bars, from its landed responses or its ``stored`` bar table.
-
-    Given the days to be built, a stock scan covers just their lookbacks. A coin's lookback has no limit in time.
-    """
-    span = None
-    if days and isinstance(asset.lookback, CalendarLookback):
-        span = (asset.lookback.start(min(days)), max(days))
+def read_bars(store: Store, asset: AssetClass, scope: Scope | None = None, stored: bool = False) -> DataFrame:
+    """The asset class's bars in a ``scope``, or all of them, from its landed responses or its ``stored`` bar table."""
     if stored:
         if not store.holds(asset.bars):
             raise MissingInput(f"{asset.bars.name} has not been loaded")
-        return store.read(asset.bars, span)
+        return scope.restrict(store.read(asset.bars, scope.span)) if scope else store.read(asset.bars)
     history = store.read(asset.history)
-    return stock_bars(history, span) if asset.history is STOCK_HISTORY else coin_bars(history)
+    if asset.history is STOCK_HISTORY:
+        return stock_bars_in(history, scope) if scope else stock_bars(history)
+    return coin_bars_in(history, scope) if scope else coin_bars(history)
+
+
+def watch_list_scope(store: Store, asset: AssetClass, days: Sequence[dt.date]) -> Scope:
+    """The watched symbols over the lookbacks of the given days. Fails if none is watched."""
+    watched = watched_symbols(store.read(WATCH_TARGETS), asset)
+    scope = Scope.between(watched, asset.lookback.start(min(days)), max(days))
+    if not scope.count:
+        raise MissingInput(f"the {asset.name} watch list is empty")
+    return scope
+
+
+def label_snapshots(
+    store: Store, asset: AssetClass, labels: DataFrame, stored_bars: bool = False, exact: bool = False
+) -> DataFrame:
+    """The feature rows that ``labels`` resolve to, built from no more history than they need."""
+    requests = materialize(label_requests(labels.selectExpr(*ROW_KEY)))
+    bars = read_bars(store, asset, Scope.around(requests, asset.lookback.days), stored_bars)
+    return requested_snapshots(bars, requests, asset, exact)
 
 
 def _rows_for_labels(store: Store, asset: AssetClass, stored_bars: bool) -> DataFrame:
-    requests = label_requests(missing_labels(store.read(TRADE_LABELS), store.read(asset.features), asset))
-    return materialize(requested_snapshots(read_bars(store, asset, stored=stored_bars), requests, asset))
+    labels = missing_labels(store.read(TRADE_LABELS), store.read(asset.features), asset)
+    return materialize(label_snapshots(store, asset, labels, stored_bars))
 
 
 def _rows_for_targets(store: Store, asset: AssetClass, days: Sequence[dt.date], stored_bars: bool) -> DataFrame:
-    watched = watched_symbols(store.read(WATCH_TARGETS), asset)
-    if watched.isEmpty():
-        raise MissingInput(f"the {asset.name} watch list is empty")
+    scope = watch_list_scope(store, asset, days)
     run_days = ", ".join(f"DATE '{day}'" for day in days)
-    requests = watched.selectExpr("symbol", f"explode(array({run_days})) AS date")
-    return materialize(requested_snapshots(read_bars(store, asset, days, stored_bars), requests, asset))
+    requests = scope.ranges.selectExpr("symbol", f"explode(array({run_days})) AS date")
+    return materialize(requested_snapshots(read_bars(store, asset, scope, stored_bars), requests, asset))
 
 
 def _store_daily_rows(store: Store, asset: AssetClass, built: DataFrame, dates: Sequence[str]) -> None:

@@ -1,14 +1,17 @@
 """Apply the landed log of label edits, either one kind at a time or all of them in order.
 
 Inserts and deletes give another result when applied twice. Their ids therefore go into ``applied_label_edits``
-in the same change that applies them, and later runs pass over those.
+in the same change that applies them, and later runs pass over those. Whichever jobs run in whichever order, an edit
+has no effect on a key to which a later one has been applied.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from candlemill.jobs.edit_order import apply_newer
 from candlemill.operators import edits
 from candlemill.operators.replay import replay_edits
 from candlemill.runtime import materialize
@@ -21,27 +24,27 @@ def append_labels(store: Store) -> int:
     with _pending_edits(store, "op = 'insert'") as inserts:
         checked = materialize(edits.check_inserts(inserts, store.read_beside(TRADE_LABELS, inserts)))
         store.append(REFUSED_LABELS, checked.where("reason IS NOT NULL"))
-        return store.append(TRADE_LABELS, checked.where("reason IS NULL"))
+        return apply_newer(store, TRADE_LABELS, checked.where("reason IS NULL"), store.append)
 
 
 def merge_labels(store: Store) -> int:
     """Update or add labels as their latest correction says. Returns the number of labels set."""
     corrections = edits.latest_edits(store.read(LABEL_EDITS).where("op = 'merge'"), TRADE_LABELS)
-    return store.upsert(TRADE_LABELS, materialize(corrections))
+    return apply_newer(store, TRADE_LABELS, corrections, store.upsert)
 
 
 def delete_labels(store: Store) -> None:
     """Remove withdrawn labels. All deletes of a run are matched against the table as the run found it."""
     with _pending_edits(store, "op = 'delete'") as deletes:
         keys = edits.keys_to_delete(deletes, store.read_beside(TRADE_LABELS, deletes))
-        store.delete(TRADE_LABELS, materialize(keys))
+        apply_newer(store, TRADE_LABELS, keys, store.delete)
 
 
 def replay_label_edits(store: Store) -> None:
     """Apply inserts, merges and deletes as if one by one, in the order of their ids."""
     with _pending_edits(store, "true") as pending:
         changes = replay_edits(pending, store.read_beside(TRADE_LABELS, pending))
-        store.merge(TRADE_LABELS, materialize(changes), delete_when="label IS NULL")
+        apply_newer(store, TRADE_LABELS, changes, partial(store.merge, delete_when="label IS NULL"))
 
 
 @contextmanager

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from candlemill.assets import LOGISTIC, AssetClass, asset_class
 from candlemill.functions.dates import to_days
 from candlemill.models.registry import PRODUCTION, STAGING, ModelVersion, check_stage, current_version
-from candlemill.operators.feature_joins import of_class, scoring_rows
+from candlemill.operators.feature_joins import scoring_rows
 from candlemill.operators.signals import digests
 from candlemill.runtime import materialize
 from candlemill.sources.store import Store
-from candlemill.sources.tables import MODEL_RUNS, PREDICTION_RESULT, SIGNAL_DIGESTS, WATCH_TARGETS, Table
+from candlemill.sources.tables import PREDICTION_RESULT, SIGNAL_DIGESTS, WATCH_TARGETS, Table
 
 # Predictions are stored under a tag of the caller's choosing, so that several models' scores can stand side by side.
 DAILY_TAG = "v1"
@@ -26,14 +26,16 @@ def predict(
     model: str = LOGISTIC,
     stage: str = PRODUCTION,
     tag: str = DAILY_TAG,
+    missing: str | None = None,
 ) -> DataFrame:
     """Score the stored features of the given YYYYMMDD dates with a stage's current model, and upsert the scores.
 
-    Returns the scores made.
+    ``missing`` is 'sentinel' or 'skip', and overrides how the asset class treats missing inputs. A row that is
+    skipped keeps any score that it already has under the tag. Returns the scores made.
     """
     asset = asset_class(asset)
     current = load_model(store, asset, model, stage)
-    return store_scores(store, asset, read_dates(store, asset.features, dates), current, tag)
+    return store_scores(store, asset, read_dates(store, asset.features, dates), current, tag, missing)
 
 
 def rescore(
@@ -50,20 +52,27 @@ def rescore(
 def load_model(store: Store, asset: AssetClass, model: str, stage: str) -> ModelVersion:
     """The current version of the asset class's model of this kind in this stage."""
     name, stage = asset.model_name(model), check_stage(stage)
-    return current_version(store.read(MODEL_RUNS), name, stage)
+    return current_version(store, name, stage)
 
 
-def score_targets(store: Store, asset: AssetClass, features: DataFrame, current: ModelVersion) -> DataFrame:
+def score_targets(
+    store: Store, asset: AssetClass, features: DataFrame, current: ModelVersion, missing: str | None = None
+) -> DataFrame:
     """``symbol``, ``date`` and ``prediction`` for the feature rows of active targets."""
-    scored = current.model.score(scoring_rows(features, store.read(WATCH_TARGETS), asset))
+    scored = current.model.score(scoring_rows(features, store.read(WATCH_TARGETS), asset, missing))
     return scored.selectExpr("symbol", "date", "probability AS prediction")
 
 
 def store_scores(
-    store: Store, asset: AssetClass, features: DataFrame, current: ModelVersion, tag: str = DAILY_TAG
+    store: Store,
+    asset: AssetClass,
+    features: DataFrame,
+    current: ModelVersion,
+    tag: str = DAILY_TAG,
+    missing: str | None = None,
 ) -> DataFrame:
     """Score the feature rows of active targets, upsert the scores under ``tag``, and return them."""
-    scores = score_targets(store, asset, features, current)
+    scores = score_targets(store, asset, features, current, missing)
     scores = materialize(scores.withColumns({"version": F.lit(tag), "type": F.lit(asset.code)}))
     store.upsert(PREDICTION_RESULT, scores)
     return scores
@@ -72,7 +81,7 @@ def store_scores(
 def write_digests(store: Store, asset: AssetClass, dates: Sequence[str]) -> None:
     """Write one digest per date from the stored predictions, also for a date without any."""
     with store.atomic():
-        predictions = of_class(read_dates(store, PREDICTION_RESULT, dates), asset)
+        predictions = read_dates(store, PREDICTION_RESULT, dates, type=asset.code)
         store.upsert(SIGNAL_DIGESTS, materialize(digests(predictions, dates=dates)))
 
 
@@ -81,7 +90,7 @@ def read_digests(store: Store, dates: Sequence[str]) -> DataFrame:
     return read_dates(store, SIGNAL_DIGESTS, dates).selectExpr("date", "n_signals", "message")
 
 
-def read_dates(store: Store, table: Table, dates: Sequence[str]) -> DataFrame:
-    """A table's rows of exactly these YYYYMMDD dates."""
+def read_dates(store: Store, table: Table, dates: Sequence[str], **values: str) -> DataFrame:
+    """A table's rows of exactly these YYYYMMDD dates, and with the given ``values`` in other columns."""
     days = to_days(dates)
-    return store.read(table, (days[0], days[-1])).where(f"date IN ({', '.join(map(repr, dates))})")
+    return store.read(table, (days[0], days[-1]), **values).where(f"date IN ({', '.join(map(repr, dates))})")

@@ -120,7 +120,12 @@ def _describe(rows: DataFrame, train: DataFrame, asset: AssetClass) -> dict:
     """Class counts, and the significance of the inputs where no outliers are left to dominate it."""
     report = {"class_counts": [row.asDict() for row in sorted(rows.groupBy("split", "label").count().collect())]}
     if asset.drops_outliers:
-        tests, inflation = diagnose_inputs(train, asset.inputs)
+        try:
+            tests, inflation = diagnose_inputs(train, asset.inputs)
+        except Exception as error:
+            # The model does not depend on this report, so no failure of it may cost the training run.
+            _log.exception("the significance of the %s inputs could not be tested", asset.name)
+            return report | {"significance_error": str(error)}
         report |= {"significance": _records(tests), "variance_inflation": _records(inflation)}
     return report
 

@@ -73,7 +73,11 @@ def clean_rows(labels: DataFrame, features: DataFrame, asset: AssetClass) -> Dat
     Fences come from all labelled rows, incomplete ones included, and before any split; so held-out rows have had
     a slight say in what is trained on. The result is cheap to read repeatedly.
     """
-    rows = materialize(labelled_inputs(labels, features, asset))
+    return usable_rows(materialize(labelled_inputs(labels, features, asset)), asset)
+
+
+def usable_rows(rows: DataFrame, asset: AssetClass) -> DataFrame:
+    """The complete ``rows`` that lie within the fences of all of them. ``rows`` is read a few times."""
     if not asset.drops_outliers:
         return rows.where(all_finite(asset.inputs))
     return rows.where(" AND ".join([all_finite(asset.inputs), *map(_within, outlier_fences(rows, asset.inputs))]))

@@ -1,5 +1,6 @@
 """Evaluating registered logistic models on all labelled features, many versions in one scan."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,9 @@ from candlemill.functions.numbers import all_finite
 from candlemill.models import metrics
 from candlemill.models.datasets import labelled_inputs
 from candlemill.models.logistic import score_versions
-from candlemill.models.registry import STAGES, ModelVersion, all_versions
+from candlemill.models.registry import STAGES, ModelVersion, logistic_versions
+
+_log = logging.getLogger(__name__)
 
 Features = Mapping[AssetClass, DataFrame]
 
@@ -34,24 +37,27 @@ def version_metrics(runs: DataFrame, labels: DataFrame, features: Features) -> D
 
 
 def version_roc_areas(runs: DataFrame, labels: DataFrame, features: Features) -> DataFrame:
-    """The estimated ROC area of every version."""
+    """The estimated ROC area of every version; null for one that has no scores."""
     versions = _logistic_versions(runs, features)
     areas = metrics.approximate_roc_auc(_score(versions, labels, features), _MODEL_KEY)
-    models = _as_frame(runs, versions).drop("stage")
-    return models.join(areas, _MODEL_KEY, "left").fillna(0, ["n_positive", "n_negative"])
+    measured = _as_frame(runs, versions).join(areas, _MODEL_KEY, "left").fillna(0, ["n_positive", "n_negative"])
+    return measured.selectExpr(*_MODEL_KEY, "n_positive", "n_negative", "if(has_scores, roc_auc, null) AS roc_auc")
 
 
 def _logistic_versions(runs: DataFrame, features: Features) -> list[ModelVersion]:
-    return all_versions(runs, [asset.model_name(LOGISTIC) for asset in features])
+    return logistic_versions(runs, [asset.model_name(LOGISTIC) for asset in features])
 
 
 def _as_frame(runs: DataFrame, versions: Sequence[ModelVersion]) -> DataFrame:
-    rows = [(found.name, found.version, found.stage) for found in versions]
-    return small_frame(runs.sparkSession, rows, "name string, version bigint, stage string")
+    rows = [(found.name, found.version, found.stage, found.model is not None) for found in versions]
+    return small_frame(runs.sparkSession, rows, "name string, version bigint, stage string, has_scores boolean")
 
 
 def _score(versions: Sequence[ModelVersion], labels: DataFrame, features: Features) -> DataFrame:
     """Every version's score for each complete labelled row of its asset class. Outliers stay, as they do in use."""
+    for found in versions:
+        if found.model is None:
+            _log.warning("version %d of %s lacks its weights, and so has no scores", found.version, found.name)
     scored = []
     for asset, stored in features.items():
         name = asset.model_name(LOGISTIC)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from candlemill.functions.numbers import constant, literal
 
+_NUMBERS = "intercept: double, terms: array<array<double>>"
+
 
 class Term(NamedTuple):
     """An input's scaler and its coefficient on the standardized value."""
@@ -36,17 +38,28 @@ def score_versions(rows: DataFrame, models: dict[int, LogisticModel | None], inp
 
     A version without a model gives a null probability.
     """
+    versions = [{"version": version, **(_numbers(model, inputs) if model else {})} for version, model in models.items()]
+    lookup = constant(versions, f"array<struct<version: bigint, {_NUMBERS}>>")
+    scored = rows.selectExpr("*", f"inline({lookup})")
+    return scored.selectExpr(*rows.columns, "version", f"{_looked_up_probability(inputs)} AS probability")
+
+
+def score_by_key(rows: DataFrame, key: str, models: dict[str, LogisticModel], inputs: Sequence[str]) -> DataFrame:
+    """The rows whose ``key`` has a model, each with its own model's ``probability``. One scan and no join."""
+    numbers = {name: [_numbers(model, inputs)] for name, model in models.items()}
+    lookup = constant(numbers, f"map<string, array<struct<{_NUMBERS}>>>")
+    scored = rows.selectExpr("*", f"inline({lookup}[{key}])")
+    return scored.selectExpr(*rows.columns, f"{_looked_up_probability(inputs)} AS probability")
+
+
+def _numbers(model: LogisticModel, inputs: Sequence[str]) -> dict:
+    by_input = {term.feature: term[1:] for term in model.terms}
+    return {"intercept": model.intercept, "terms": [by_input.get(name, (0, 1, 0)) for name in inputs]}
 
-    def numbers(model: LogisticModel) -> dict:
-        by_input = {term.feature: term[1:] for term in model.terms}
-        return {"intercept": model.intercept, "terms": [by_input.get(name, (0, 1, 0)) for name in inputs]}
 
-    versions = [{"version": version, **(numbers(model) if model else {})} for version, model in models.items()]
-    lookup = constant(versions, "array<struct<version: bigint, intercept: double, terms: array<array<double>>>>")
+def _looked_up_probability(inputs: Sequence[str]) -> str:
     terms = [(name, *(f"terms[{i}][{part}]" for part in range(3))) for i, name in enumerate(inputs)]
-    return rows.selectExpr("*", f"inline({lookup})").selectExpr(
-        *rows.columns, "version", f"{_probability('intercept', terms)} AS probability"
-    )
+    return _probability("intercept", terms)
 
 
 def _probability(intercept: str, terms: Sequence[tuple[str, str, str, str]]) -> str:

@@ -1,7 +1,8 @@
 """Versioned models in the ``model_runs`` table.
 
-A row holds a whole model, scaler included, so weights are never paired with another version's scaler. Versions
-count up per name. A stage may hold several, of which the greatest is current.
+A row holds a whole logistic model, scaler included, so weights are never paired with another version's scaler. A
+tree can be of any size, so its nodes lie in ``tree_nodes`` under the row's run id; a row that was landed may list them
+itself. Versions count up per name. A stage may hold several, of which the greatest is current.
 """
 
 import datetime as dt
@@ -18,7 +19,7 @@ from candlemill.frames import small_frame
 from candlemill.models.logistic import LogisticModel, Term
 from candlemill.models.tree import Node, TreeModel
 from candlemill.sources.store import Store
-from candlemill.sources.tables import MODEL_RUNS
+from candlemill.sources.tables import MODEL_RUNS, TREE_NODES
 
 PRODUCTION = "Production"
 STAGING = "Staging"
@@ -44,21 +45,22 @@ def check_stage(stage: str) -> str:
     return stage
 
 
-def current_version(runs: DataFrame, name: str, stage: str) -> ModelVersion:
+def current_version(store: Store, name: str, stage: str) -> ModelVersion:
     """The greatest version of a model in a stage."""
-    row = runs.where((F.col("name") == name) & (F.col("stage") == stage)).orderBy(F.desc("version")).first()
+    runs = store.read(MODEL_RUNS, name=name, stage=stage)
+    row = runs.orderBy(F.desc("version")).first()
     if row is None:
         raise MissingInput(f"no version of {name} is in stage {stage}")
-    current = _decode(row)
-    if current.model is None:
-        raise MissingInput(f"version {current.version} of {name} holds no complete model")
-    return current
+    model = _logistic_model(row) or _tree_model(store, row)
+    if model is None:
+        raise MissingInput(f"version {row.version} of {name} holds no complete model")
+    return ModelVersion(name, row.version, stage, model)
 
 
-def all_versions(runs: DataFrame, names: Sequence[str]) -> list[ModelVersion]:
-    """Every version of the named models, oldest first. Their number grows with training runs, not with the data."""
-    rows = runs.where(F.col("name").isin(list(names))).collect()
-    return sorted(map(_decode, rows), key=lambda found: found.version)
+def logistic_versions(runs: DataFrame, names: Sequence[str]) -> list[ModelVersion]:
+    """Every version of the named logistic models, oldest first. Their number grows only with training runs."""
+    rows = sorted(runs.where(F.col("name").isin(list(names))).collect(), key=lambda row: row.version)
+    return [ModelVersion(row.name, row.version, row.stage, _logistic_model(row)) for row in rows]
 
 
 def register(
@@ -84,30 +86,34 @@ def register(
             "params": json.dumps(params),
             "intercept": None if is_tree else model.intercept,
             "terms": None if is_tree else [term._asdict() for term in model.terms],
-            "nodes": [node._asdict() for node in model.nodes] if is_tree else None,
             "inputs": list(inputs),
             "metrics": list((metrics or {}).items()),
             "report": json.dumps(report or {}),
         }
         store.append(MODEL_RUNS, small_frame(store.spark, [row], MODEL_RUNS.schema))
-        return current_version(store.read(MODEL_RUNS), name, stage)
+        if is_tree:
+            store.append(TREE_NODES, model.nodes.withColumn("run_id", F.lit(row["run_id"])))
+        return current_version(store, name, stage)
 
 
 def promote(store: Store, name: str) -> ModelVersion:
     """Move the current staging version to production. Refuses one that a greater production version would hide."""
     with store.atomic():
         runs = store.read(MODEL_RUNS).where(F.col("name") == name)
-        version = current_version(runs, name, STAGING).version
+        version = current_version(store, name, STAGING).version
         if not runs.where(f"stage = '{PRODUCTION}' AND version > {version}").isEmpty():
             raise BadArgument(f"{name} already has a newer version than {version} in production")
         store.upsert(MODEL_RUNS, runs.where(f"version = {version}").withColumn("stage", F.lit(PRODUCTION)))
-        return current_version(store.read(MODEL_RUNS), name, PRODUCTION)
+        return current_version(store, name, PRODUCTION)
 
 
-def _decode(row: Row) -> ModelVersion:
-    model = None
+def _logistic_model(row: Row) -> LogisticModel | None:
+    if row.terms and row.intercept is not None:
+        return LogisticModel(row.intercept, tuple(Term(*term) for term in row.terms))
+    return None
+
+
+def _tree_model(store: Store, row: Row) -> TreeModel | None:
     if row.nodes:
-        model = TreeModel(tuple(Node(*node) for node in row.nodes))
-    elif row.terms and row.intercept is not None:
-        model = LogisticModel(row.intercept, tuple(Term(*term) for term in row.terms))
-    return ModelVersion(row.name, row.version, row.stage, model)
+        return TreeModel.from_nodes(store.spark, (Node(*node) for node in row.nodes))
+    return TreeModel.from_table(store.read(TREE_NODES, run_id=row.run_id).drop("run_id"))

@@ -1,13 +1,16 @@
-"""A fitted decision tree, and scoring with it inside the JVM."""
+"""A fitted decision tree as a table of nodes, which rows walk down by joining it level by level."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import constant
+from candlemill.frames import BROADCAST_ROWS, small_frame
+
+_NODE_SCHEMA = "node_id int, feature string, threshold double, left_id int, right_id int, probability double, depth int"
 
 
 class Node(NamedTuple):
@@ -21,51 +24,85 @@ class Node(NamedTuple):
     probability: float
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TreeModel:
-    """A binary tree whose root is node 0."""
+    """A binary tree of any size. ``nodes`` has the fields of :class:`Node` and each node's ``depth``.
+
+    Only a summary is held here: the ``root``, and in ``sizes`` the number of nodes of each depth and feature.
+    """
 
-    nodes: tuple[Node, ...]
+    nodes: DataFrame
+    root: Node
+    sizes: Counter[tuple[int, str | None]]
 
-    @cached_property
-    def levels(self) -> list[list[Node]]:
-        """The nodes by depth."""
-        by_id = {node.node_id: node for node in self.nodes}
+    @classmethod
+    def from_table(cls, nodes: DataFrame) -> "TreeModel | None":
+        """The tree in a table that is cheap to read repeatedly, or None if that has no root."""
+        root = F.expr(f"max(if(depth = 0, struct({', '.join(Node._fields)}), null)) AS root")
+        groups = nodes.groupBy("depth", "feature").agg(F.expr("count(1) AS n"), root).collect()
+        sizes = Counter({(group.depth, group.feature): group.n for group in groups})
+        return next((cls(nodes, Node(*group.root), sizes) for group in groups if group.root), None)
+
+    @classmethod
+    def from_nodes(cls, spark: SparkSession, nodes: Iterable[Node]) -> "TreeModel":
+        """The tree below node 0 of a list, as a registry row from elsewhere holds it."""
+        by_id = {node.node_id: node for node in nodes}
         levels = [[by_id[0]]]
         while below := [by_id[i] for node in levels[-1] if node.feature for i in (node.left_id, node.right_id)]:
             levels.append(below)
-        return levels
+        placed = [(node, depth) for depth, level in enumerate(levels) for node in level]
+        table = small_frame(spark, [(*node, depth) for node, depth in placed], _NODE_SCHEMA)
+        return cls(table, by_id[0], Counter((depth, node.feature) for node, depth in placed))
+
+    @property
+    def depth(self) -> int:
+        return max(depth for depth, _ in self.sizes)
 
     @property
     def used_inputs(self) -> list[str]:
-        return sorted({node.feature for node in self.nodes if node.feature})
+        return sorted({feature for _, feature in self.sizes if feature})
+
+    def splits_on(self, name: str) -> int:
+        return sum(count for (_, feature), count in self.sizes.items() if feature == name)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``leaf_id`` that a row reaches and that leaf's ``probability`` of label 1."""
-        reached = rows.selectExpr("*", f"{self.leaf(self.used_inputs)} AS leaf")
-        return reached.selectExpr(*rows.columns, "leaf.id AS leaf_id", "leaf.probability")
-
-    def leaf(self, values: Sequence[str]) -> str:
-        """SQL for the leaf that a row reaches, with its ``id`` and ``probability``, given SQL for the used inputs.
-
-        The tree is one literal array that each row walks down, a lookup per level, so the code stays the same size
-        however many nodes there are. A leaf leads to itself.
-        """
-        nodes = [node for level in self.levels for node in level]
-        slot = {node.node_id: index for index, node in enumerate(nodes)}
-        position = {name: index for index, name in enumerate(self.used_inputs)}
-        entries = [
-            {
-                "id": node.node_id,
-                "probability": node.probability,
-                "input": position.get(node.feature),
-                "cut": node.threshold,
-                "low": slot.get(node.left_id),
-                "high": slot[node.right_id if node.feature else node.node_id],
-            }
-            for node in nodes
-        ]
-        entry = "struct<id: int, probability: double, input: int, cut: double, low: int, high: int>"
-        step = f"{constant(entries, f'array<{entry}>')}[if(x[node.input] <= node.cut, node.low, node.high)]"
-        row_per_level = f"array_repeat(array({', '.join(values)}), {len(self.levels) - 1})"
-        return f"aggregate({row_per_level}, {constant(entries[0], entry)}, (node, x) -> {step})"
+        return self.walk(rows).drop("path")
+
+    def walk(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`score`, and add ``path``, the ids of all nodes that a row visits."""
+        root, kept = self.root, [name for name in rows.columns if name not in ("leaf_id", "probability", "path")]
+        if not root.feature:
+            ends = {"leaf_id": root.node_id, "probability": root.probability, "path": [root.node_id]}
+            return rows.select(*kept, *(F.lit(value).alias(name) for name, value in ends.items()))
+        first_step = F.when(F.col(root.feature) <= root.threshold, root.left_id).otherwise(root.right_id)
+        walking = rows.select(*kept, first_step.alias("at_1"), F.lit(None).cast("double").alias("probability"))
+        value = f"CASE input {' '.join(f'WHEN {i} THEN {name}' for i, name in enumerate(self.used_inputs, 1))} END"
+        for depth, level in enumerate(self._levels(), 1):
+            visited = [f"at_{above}" for above in range(1, depth + 1)]
+            # A row that has reached its leaf stays there.
+            walking = walking.join(level.withColumnRenamed("node_id", visited[-1]), visited[-1], "left").selectExpr(
+                *kept,
+                *visited,
+                f"coalesce(if({value} <= cut, left_id, right_id), at_{depth}) AS at_{depth + 1}",
+                "coalesce(chance, probability) AS probability",
+            )
+        path = f"array_distinct(array({root.node_id}, {', '.join(visited)})) AS path"
+        return walking.selectExpr(*kept, f"{visited[-1]} AS leaf_id", "probability", path)
+
+    def _levels(self) -> list[DataFrame]:
+        """What to join at each depth below the root. As many upper levels as are safe to broadcast share one frame."""
+        inputs = ", ".join(map(repr, self.used_inputs))
+        rules = self.nodes.selectExpr(
+            "depth",
+            "node_id",
+            f"array_position(array({inputs}), feature) AS input",
+            "threshold AS cut",
+            "left_id",
+            "right_id",
+            "probability AS chance",
+        )
+        depths = range(1, self.depth + 1)
+        upper = sum(sum(n for (at, _), n in self.sizes.items() if at <= depth) <= BROADCAST_ROWS for depth in depths)
+        top = rules.where(f"depth <= {upper}").drop("depth").hint("broadcast")
+        return [top if depth <= upper else rules.where(f"depth = {depth}").drop("depth") for depth in depths]

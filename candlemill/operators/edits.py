@@ -15,9 +15,9 @@ _SALT = "pmod(xxhash64(edit_id), 1024)"
 
 
 def latest_edits(edits: DataFrame, table: Table) -> DataFrame:
-    """Per key of ``table``, the row set by its latest edit. Edits with a null field are ignored."""
+    """Per key of ``table``, the row set by its latest edit, with its id. Edits with a null field are ignored."""
     values = (F.expr(f"max_by({name}, edit_id) AS {name}") for name in table.fields if name not in table.key)
-    return edits.where(f"NOT {has_null(table)}").groupBy(*table.key).agg(*values)
+    return edits.where(f"NOT {has_null(table)}").groupBy(*table.key).agg(*values, F.expr("max(edit_id) AS edit_id"))
 
 
 def check_inserts(inserts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -53,6 +53,11 @@ def lookup_labels(labels: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def keys_to_delete(deletes: DataFrame, labels: DataFrame) -> DataFrame:
-    """The label keys that deletes name. One without a type names the least type stored for its symbol and date."""
-    untyped = lookup_labels(labels, deletes.where("type IS NULL"))
-    return deletes.selectExpr(*LABEL_KEY).unionByName(untyped.selectExpr(*LABEL_KEY)).dropna().distinct()
+    """The label keys that deletes name, each with its greatest ``edit_id``.
+
+    A delete without a type names the least type stored for its symbol and date.
+    """
+    latest = F.expr("max(edit_id) AS edit_id")
+    untyped = deletes.where("type IS NULL").groupBy(*ROW_KEY).agg(latest).join(labels, ROW_KEY)
+    resolved = untyped.groupBy(*ROW_KEY).agg(F.expr("min(type) AS type"), latest)
+    return deletes.selectExpr(*resolved.columns).unionByName(resolved).dropna().groupBy(*LABEL_KEY).agg(latest)

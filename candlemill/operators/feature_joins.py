@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.assets import AssetClass
+from candlemill.assets import MISSING_INPUT, SKIP, AssetClass
 from candlemill.functions.numbers import all_finite, finite, is_finite
 from candlemill.sources.tables import ROW_KEY
 
@@ -29,19 +29,24 @@ def watched_symbols(targets: DataFrame, asset: AssetClass, active_only: bool = F
     return (watched.where("status = 1") if active_only else watched).selectExpr("symbol")
 
 
-def scoring_rows(features: DataFrame, targets: DataFrame, asset: AssetClass) -> DataFrame:
-    """The model inputs of active targets, ready to be scored.
+def scoring_rows(features: DataFrame, targets: DataFrame, asset: AssetClass, missing: str | None = None) -> DataFrame:
+    """The model inputs of active targets, ready to be scored under a rule for ``missing`` ones."""
+    active = features.join(watched_symbols(targets, asset, active_only=True), "symbol", "left_semi")
+    return with_missing_rule(active.selectExpr(*ROW_KEY, *asset.inputs), asset, missing)
+
 
-    Where the asset class has a stand-in for missing inputs, it is filled in and ``n_filled`` says how often.
-    Otherwise rows with a missing input are left out.
+def with_missing_rule(rows: DataFrame, asset: AssetClass, missing: str | None = None) -> DataFrame:
+    """Fill missing inputs with the stand-in ('sentinel'), counting them in ``n_filled``, or drop their rows ('skip').
+
+    Without a choice the asset class's own rule applies.
     """
-    active = features.join(watched_symbols(targets, asset, active_only=True), "symbol", "left_semi")
-    if asset.missing_input is None:
-        return active.where(all_finite(asset.inputs)).selectExpr(*ROW_KEY, "0 AS n_filled", *asset.inputs)
-    return active.selectExpr(
-        *ROW_KEY,
+    others = [name for name in rows.columns if name not in asset.inputs]
+    if asset.rule_for_missing(missing) == SKIP:
+        return rows.where(all_finite(asset.inputs)).selectExpr(*others, "0 AS n_filled", *asset.inputs)
+    return rows.selectExpr(
+        *others,
         " + ".join(f"if({is_finite(name)}, 0, 1)" for name in asset.inputs) + " AS n_filled",
-        *(f"{finite(name, asset.missing_input)} AS {name}" for name in asset.inputs),
+        *(f"{finite(name, MISSING_INPUT)} AS {name}" for name in asset.inputs),
     )
 
 

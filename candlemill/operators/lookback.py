@@ -78,13 +78,11 @@ def count_trailing_days(requests: DataFrame, history: DataFrame, days: int, coun
 
 
 def flag_requested(bars: DataFrame, requests: DataFrame, exact: bool) -> DataFrame:
-    """The bars of requested symbols, with ``is_requested`` true on those that a request resolves to.
+    """The bars, with ``is_requested`` true on those that a request resolves to.
 
     A request takes the bar of its own date or, unless ``exact``, the newest one before it.
     """
     requests = requests.selectExpr("symbol", "date")
-    # When the requested symbols are few, Spark moves this join down to the scan, ahead of any decoding.
-    bars = bars.join(requests.selectExpr("symbol").distinct(), "symbol", "left_semi")
     request_follows = f"lead(date) OVER ({_TIMELINE}) = date" if exact else f"lead(is_request) OVER ({_TIMELINE})"
     flagged = _stack(requests, bars).selectExpr("*", f"{request_follows} AS is_requested")
     return flagged.where("NOT is_request").drop("is_request")

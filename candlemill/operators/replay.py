@@ -18,7 +18,7 @@ from candlemill.sources.tables import ROW_KEY, TRADE_LABELS
 def replay_edits(edits: DataFrame, labels: DataFrame) -> DataFrame:
     """The changes that applying inserts, merges and deletes one by one, in ``edit_id`` order, makes to ``labels``.
 
-    One row per changed key; a null label means that the key is deleted.
+    One row per key that an edit decides, with that edit's id; a null label means that the key is deleted.
     """
     effective = (
         f"op IN ('insert', 'merge') AND NOT {has_null(TRADE_LABELS)} "
@@ -35,20 +35,21 @@ def replay_edits(edits: DataFrame, labels: DataFrame) -> DataFrame:
     net = _net_effect(_net_effect(typed, [*LABEL_KEY, "slice"]), LABEL_KEY)
     return (
         net.join(labels.selectExpr(*LABEL_KEY, "label AS stored"), LABEL_KEY, "left")
-        .where("if(op = 'insert', stored IS NULL, label IS DISTINCT FROM stored)")
-        .selectExpr(*TRADE_LABELS.columns)
+        .where("op != 'insert' OR stored IS NULL")
+        .selectExpr(*TRADE_LABELS.columns, "edit_id")
     )
 
 
 def _net_effect(edits: DataFrame, group: list[str]) -> DataFrame:
     """Reduce each group of consecutive edits of one key to the single edit that does the same."""
     last_delete = f"max(if(op = 'delete', edit_id, null)) OVER (PARTITION BY {', '.join(group)}) AS last_delete"
+    deciding = "coalesce(max(if(op = 'merge', edit_id, null)), min(if(op = 'insert', edit_id, null)), max(edit_id))"
     return (
         edits.selectExpr("*", last_delete)
         .where("last_delete IS NULL OR edit_id >= last_delete")
         .groupBy(*group)
         .agg(
-            F.expr("max(edit_id) AS edit_id"),
+            F.expr(f"{deciding} AS edit_id"),
             F.expr("bool_or(op = 'delete') AS deleted"),
             F.expr("max_by(label, edit_id) FILTER (WHERE op = 'merge') AS merged"),
             F.expr("min_by(label, edit_id) FILTER (WHERE op = 'insert') AS inserted"),
@@ -69,7 +70,7 @@ def _resolve_untyped_deletes(log: DataFrame, labels: DataFrame) -> list[DataFram
 
     Such a delete takes the least type present at its moment. So each pass settles one type per symbol and date,
     from the least upwards: a delete takes that type exactly if the event just before it put a label there, and
-    otherwise stays open for the next type. There are as many passes as one symbol and date has types.
+    otherwise stays open for the next type. The passes end when no open delete has a type left to try.
     """
     contested = log.where("type IS NULL").selectExpr(*ROW_KEY).distinct()
     # The stored labels act as merges in a slice of their own, ahead of the log.
@@ -77,13 +78,14 @@ def _resolve_untyped_deletes(log: DataFrame, labels: DataFrame) -> list[DataFram
         *LABEL_KEY, "'merge' AS op", "0L AS edit_id", "-1 AS slice"
     )
     events = materialize(_ranked_by_type(stack([log.drop("label"), stored])))
-    open_deletes = events.where("type IS NULL").drop("rank")
+    open_deletes = events.where("type IS NULL AND n_types > 0").drop("rank")
     resolved = []
-    for rank in range(1, (events.selectExpr("max(rank)").first()[0] or 0) + 1):
+    while not open_deletes.isEmpty():
+        rank = len(resolved) + 1
         timeline = events.where(f"rank = {rank}").drop("rank").unionByName(open_deletes)
         placed = materialize_as_table(_with_type_present(timeline).where("type IS NULL"))
-        resolved.append(placed.selectExpr("* EXCEPT (type, present)", "explode(present) AS type"))
-        open_deletes = placed.where("size(present) = 0").drop("present")
+        resolved.append(placed.selectExpr("* EXCEPT (type, present, n_types)", "explode(present) AS type"))
+        open_deletes = placed.where(f"size(present) = 0 AND n_types > {rank}").drop("present")
     return resolved
 
 
@@ -100,7 +102,7 @@ def _ranked_by_type(events: DataFrame) -> DataFrame:
         .selectExpr(*ROW_KEY, "types", "explode(slices) AS slice")
     )
     joined = events.join(contested, [*ROW_KEY, "slice"])
-    return joined.selectExpr(*events.columns, "array_position(types, type) AS rank")
+    return joined.selectExpr(*events.columns, "array_position(types, type) AS rank", "size(types) AS n_types")
 
 
 def _with_type_present(timeline: DataFrame) -> DataFrame:

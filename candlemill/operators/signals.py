@@ -30,6 +30,15 @@ def signals(
     return chosen if date is None else chosen.where(F.col("date") == date)
 
 
+def signal_changes(before: DataFrame, after: DataFrame, threshold: float = SIGNAL_THRESHOLD) -> DataFrame:
+    """Two states of some scores side by side, with the ``change`` of their signal: raised, withdrawn or none."""
+    earlier = before.selectExpr("symbol", "date", "prediction AS first_prediction", f"{is_signal(threshold)} AS was")
+    now = f"{is_signal(threshold)} IS TRUE"
+    change = f"CASE WHEN ({now}) = (was IS TRUE) THEN 'none' WHEN {now} THEN 'raised' ELSE 'withdrawn' END AS change"
+    both = earlier.join(after, ["symbol", "date"], "full")
+    return both.selectExpr("symbol", "date", "first_prediction", "prediction", change)
+
+
 def digests(predictions: DataFrame, threshold: float = SIGNAL_THRESHOLD, dates: Sequence[str] = ()) -> DataFrame:
     """One message per date of ``predictions`` that lists its signals; ``dates`` get one even without predictions.
 

@@ -18,13 +18,13 @@ STOCK_SNAPSHOTS = _feature_rows(STOCK, f"FROM ({_STOCK_INDICATORS}) WHERE n_bars
 TOP_COIN_SNAPSHOTS = _feature_rows(TOP_COIN, _COIN_INDICATORS)
 PENNY_COIN_SNAPSHOTS = _feature_rows(PENNY_COIN, f"SELECT * REPLACE ({RELATIVE_AVERAGES}) FROM ({_COIN_INDICATORS})")
 
-_SNAPSHOTS = {STOCK: STOCK_SNAPSHOTS, TOP_COIN: TOP_COIN_SNAPSHOTS, PENNY_COIN: PENNY_COIN_SNAPSHOTS}
+SNAPSHOTS = {STOCK: STOCK_SNAPSHOTS, TOP_COIN: TOP_COIN_SNAPSHOTS, PENNY_COIN: PENNY_COIN_SNAPSHOTS}
 
 
 def _built(asset: AssetClass, requests: str) -> str:
     """The snapshots that requests resolve to: of their own date for stocks, of the newest date up to it for coins."""
     return f"""
-        WITH snapshots AS MATERIALIZED ({_SNAPSHOTS[asset]})
+        WITH snapshots AS MATERIALIZED ({SNAPSHOTS[asset]})
         FROM snapshots SEMI JOIN (
             SELECT s.symbol, max(s.date) AS date
             FROM ({requests}) r JOIN snapshots s ON s.symbol = r.symbol

@@ -11,7 +11,8 @@ from candlemill.sources import tables
 from candlemill.sources.bars import BAR_COLUMNS
 from candlemill.sources.candles import audit_payloads, decode_candles, unusable_input
 from candlemill.sources.landing import Landing
-from candlemill.sources.stock_history import bars_of, fetches_by_market_day, unusable_rows
+from candlemill.sources.scope import Scope
+from candlemill.sources.stock_history import fetches_by_market_day, stock_bars_in, unusable_rows
 from candlemill.sources.store import Store
 
 
@@ -49,7 +50,8 @@ def watched_stock_history(spark: SparkSession, data_dir: str, date: str = RUN_DA
     """The bars that one date's stock run reads: those of the watched stocks within its lookback."""
     landing, day = Landing(spark, data_dir), to_day(date)
     watched = watched_symbols(landing.read(tables.WATCH_TARGETS), STOCK)
-    return bars_of(landing.read(tables.STOCK_HISTORY), watched, STOCK.lookback.start(day), day)
+    scope = Scope.between(watched, STOCK.lookback.start(day), day)
+    return stock_bars_in(landing.read(tables.STOCK_HISTORY), scope).selectExpr(*BAR_COLUMNS)
 
 
 def fetch_market_dates(spark: SparkSession, data_dir: str) -> DataFrame:

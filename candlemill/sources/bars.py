@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from candlemill.sources.tables import BAR_VALUES
 
 BAR_COLUMNS = ("symbol", "date", *BAR_VALUES)
+# Tells whether a bar still has the values from which something was built, whichever response it came from.
+BAR_HASH = f"xxhash64({', '.join(BAR_COLUMNS)})"
 
 
 def newest_versions(versions: DataFrame, tie_breaker: str) -> DataFrame:

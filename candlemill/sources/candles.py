@@ -11,6 +11,7 @@ from candlemill.functions.numbers import all_finite, parse_decimal
 from candlemill.functions.pairs import base_symbol, is_quoted, pair_name
 from candlemill.functions.payloads import parse_whole_json
 from candlemill.sources.bars import newest_versions
+from candlemill.sources.scope import Scope
 from candlemill.sources.tables import BAR_VALUES
 
 CANDLE_LENGTH = 12
@@ -59,6 +60,13 @@ def coin_bars(payloads: DataFrame) -> DataFrame:
     return usable_bars(decode_candles(payloads))
 
 
+def coin_bars_in(payloads: DataFrame, scope: Scope) -> DataFrame:
+    """The bars of a scope's coins within its span. Other pairs' responses are not decoded."""
+    first, last = scope.span
+    candles = decode_candles(scope.restrict(payloads, base_symbol("pair"), day=None))
+    return usable_bars(candles.where(f"date BETWEEN DATE '{first}' AND DATE '{last}'"))
+
+
 def unusable_input(candles: DataFrame) -> DataFrame:
     """Of decoded candles, the unreadable bodies and unusable candles, once each."""
     return (

@@ -1,35 +1,49 @@
-"""Which partition of a stored table a row belongs to."""
+"""Which partition of a stored table a row belongs to.
+
+A partition's name has one part for each of the table's ``partition_by`` columns, such as ``202508-1`` for a month
+and a type.
+"""
+
+from collections.abc import Iterable
 
 from candlemill.functions.dates import day_key, parse_day
 from candlemill.sources.tables import DATE, Table
 
 # How many leading digits of YYYYMMDD name a date partition.
 PERIOD_DIGITS = {"year": 4, "month": 6, "day": 8}
+DEFAULT_PERIOD = "month"
 UNPARTITIONED = "all"
+# Malformed values share this part, so that they cannot multiply the folders.
+OTHER = "other"
 
-_GIB = 1 << 30
+_WELL_FORMED = {"type": "[0-9]", "run_id": "[0-9a-f]{32}"}
 
 
-def period_for(history_bytes: int) -> str:
-    """The finest date partitioning that still gives large files for this much price history."""
-    return "year" if history_bytes < 4 * _GIB else "month" if history_bytes < 256 * _GIB else "day"
+def partition_sql(table: Table, period: str) -> str:
+    """SQL for the name of a row's partition."""
 
+    def part(column: str) -> str:
+        if column != "date":
+            return rf"if({column} RLIKE r'\A{_WELL_FORMED[column]}\z', {column}, '{OTHER}')"
+        if table.fields["date"] == DATE:
+            key, is_valid = day_key("date"), "year(date) BETWEEN 1000 AND 9999"
+        else:
+            key, is_valid = "date", f"{parse_day('date')} IS NOT NULL"
+        return f"if({is_valid}, left({key}, {PERIOD_DIGITS[period]}), '{OTHER}')"
 
-def partition_sql(table: Table, period: str) -> str:
-    """SQL for a row's partition. Malformed dates and types share one, so that they cannot multiply the folders."""
-    if table.partition_by is None:
-        return f"'{UNPARTITIONED}'"
-    if table.partition_by == "type":
-        return "if(length(type) = 1 AND type RLIKE '[0-9]', type, 'other')"
-    if table.fields["date"] == DATE:
-        key, is_valid = day_key("date"), "year(date) BETWEEN 1000 AND 9999"
-    else:
-        key, is_valid = "date", f"{parse_day('date')} IS NOT NULL"
-    return f"if({is_valid}, left({key}, {PERIOD_DIGITS[period]}), 'other')"
-
-
-def partition_of(table: Table, period: str, value: str) -> str:
-    """The partition of a valid YYYYMMDD date or a type code."""
-    if table.partition_by is None:
-        return UNPARTITIONED
-    return value[: PERIOD_DIGITS[period]] if table.partition_by == "date" else value
+    return " || '-' || ".join(map(part, table.partition_by)) or f"'{UNPARTITIONED}'"
+
+
+def part_of(column: str, period: str, value: str) -> str:
+    """The part of a name that a valid YYYYMMDD date, a type code or a run id gives."""
+    return value[: PERIOD_DIGITS[period]] if column == "date" else value
+
+
+def parts_of(table: Table, name: str) -> dict[str, str]:
+    """The parts of a partition's name by column. One written before its table gained a column lacks that part."""
+    return dict(zip(table.partition_by, name.split("-"), strict=False))
+
+
+def with_undivided(names: Iterable[str]) -> set[str]:
+    """The names, and those under which their rows lay before the table gained its second column."""
+    return {form for name in names for form in (name, name.partition("-")[0])}

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import market_day
 from candlemill.functions.numbers import all_finite, is_finite
-from candlemill.sources.bars import BAR_COLUMNS, newest_versions
+from candlemill.sources.bars import newest_versions
+from candlemill.sources.scope import Scope
 from candlemill.sources.tables import BAR_VALUES
 
 _USABLE = all_finite(BAR_VALUES)
@@ -24,9 +25,9 @@ def stock_bars(history: DataFrame, span: tuple[dt.date, dt.date] | None = None)
     return newest_versions(history.where(_USABLE).selectExpr("*", "date(time) AS date"), "time")
 
 
-def bars_of(history: DataFrame, symbols: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """The bars of the given symbols from one day through another."""
-    return stock_bars(history, (first, last)).join(symbols, "symbol", "left_semi").selectExpr(*BAR_COLUMNS)
+def stock_bars_in(history: DataFrame, scope: Scope) -> DataFrame:
+    """The bars in a scope. Other symbols and days are dropped before anything is aggregated."""
+    return stock_bars(scope.restrict(history, day="date(time)"), scope.span)
 
 
 def unusable_rows(history: DataFrame) -> DataFrame:

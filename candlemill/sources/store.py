@@ -28,8 +28,17 @@ from candlemill.sources.constraints import check_batch
 from candlemill.sources.folder import Folder
 from candlemill.sources.landing import Landing
 from candlemill.sources.manifests import Manifest, TableFolders, newest_manifest, publish
-from candlemill.sources.partitions import PERIOD_DIGITS, UNPARTITIONED, partition_of, partition_sql, period_for
-from candlemill.sources.tables import CANDLE_PAYLOADS, DATE, RAW_TABLES, STOCK_HISTORY, Table
+from candlemill.sources.partitions import (
+    DEFAULT_PERIOD,
+    OTHER,
+    PERIOD_DIGITS,
+    UNPARTITIONED,
+    part_of,
+    partition_sql,
+    parts_of,
+    with_undivided,
+)
+from candlemill.sources.tables import DATE, RAW_TABLES, Table
 
 _log = logging.getLogger(__name__)
 
@@ -39,7 +48,7 @@ class Store:
 
     A table that has not been written yet reads as its rows in ``landing``, or as empty without any; its first
     change copies those rows in. ``period`` ('year', 'month' or 'day') sets the date partitioning of a new store,
-    and by default suits the size of the landed history.
+    and is a month by default.
 
     Jobs with handles of their own may change different tables at the same time; of two that change the same table,
     the later one fails. Methods that write evaluate ``rows`` more than once, so materialize costly ones first.
@@ -51,14 +60,17 @@ class Store:
         self.spark = spark
         self.landing = landing
         self.folder = Folder(spark, root)
-        self.manifest = newest_manifest(self.folder) or Manifest(period or self._suitable_period())
+        self.manifest = newest_manifest(self.folder) or Manifest(period or DEFAULT_PERIOD)
         self._staged: TableFolders | None = None
         self._table_locks = defaultdict(threading.RLock)
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str) -> "Store":
-        """A new store in the shared checkpoint folder, whose tables start as those in ``data_dir``."""
-        return cls(spark, scratch_folder(spark), Landing(spark, data_dir))
+        """A new store in the shared checkpoint folder, whose tables start as those in ``data_dir``.
+
+        Its tables are written whole and then abandoned, so they get few and large partitions.
+        """
+        return cls(spark, scratch_folder(spark), Landing(spark, data_dir), "year")
 
     def reopen(self) -> "Store":
         """Another handle on the same tables, for a job that runs beside this one."""
@@ -85,13 +97,20 @@ class Store:
         self._refresh()
         return self._folders(table) is not None
 
-    def read(self, table: Table, span: tuple[dt.date, dt.date] | None = None) -> DataFrame:
-        """A table's rows; with ``span``, those from its first through its last day, read from their partitions only."""
+    def read(self, table: Table, span: tuple[dt.date, dt.date] | None = None, **values: str) -> DataFrame:
+        """A table's rows, or those in a ``span`` of days and with given ``values``, from their partitions only."""
         self._refresh()
+        first, last = (part_of("date", self.manifest.period, to_key(day)) for day in span or (dt.date.min, dt.date.max))
+
+        def may_hold(name: str) -> bool:
+            parts = {column: part for column, part in parts_of(table, name).items() if part != OTHER}
+            return first <= parts.get("date", first) <= last and all(parts.get(c, v) == v for c, v in values.items())
+
+        rows = self._scan(table, may_hold)
+        for column, value in values.items():
+            rows = rows.where(rows[column] == value)
         if span is None:
-            return self._scan(table, lambda part: True)
-        first, last = (partition_of(table, self.manifest.period, to_key(day)) for day in span)
-        rows = self._scan(table, lambda part: first <= part <= last)
+            return rows
         bounds = (f"DATE '{day}'" if table.fields["date"] == DATE else f"'{to_key(day)}'" for day in span)
         return rows.where(f"date BETWEEN {' AND '.join(bounds)}")
 
@@ -99,7 +118,7 @@ class Store:
         """Stored rows that include all whose key occurs in ``rows``, read from the matching partitions only."""
         self._refresh()
         parts = self._count_by_partition(table, rows) if self._folders(table) else {}
-        return self._scan(table, parts.__contains__)
+        return self._scan(table, with_undivided(parts).__contains__)
 
     def create(self, table: Table) -> None:
         """Start a table empty, whatever has landed for it. A table that is already stored is left alone."""
@@ -113,7 +132,7 @@ class Store:
         with self._changing(table):
             counts = check_batch(table, rows, self._partition(table))
             if self._folders(table) or self._is_landed(table):
-                stored = self._scan(table, counts.__contains__)
+                stored = self._scan(table, with_undivided(counts).__contains__)
                 if taken := _join_keys(table, stored, rows, counts, "left_semi").count():
                     raise ConstraintViolation(f"refused a batch for {table.name}: {taken} keys are already stored")
             self._rewrite(table, counts, lambda stored: stored.unionByName(rows))
@@ -143,13 +162,13 @@ class Store:
 
     def replace(self, table: Table, rows: DataFrame, values: Sequence[str]) -> int:
         """Make ``rows`` the only rows with these dates or types; an empty batch empties them. Returns their number."""
-        if not table.partition_by or not values or not all(value.isdigit() for value in values):
+        if len(table.partition_by) != 1 or not values or not all(value.isdigit() for value in values):
             raise BadArgument(f"{values!r} are not YYYYMMDD dates or type codes of {table.name}")
-        rows = table.conform(rows)
-        inside = f"{table.partition_by} IN ({', '.join(map(repr, values))})"
+        rows, (column,) = table.conform(rows), table.partition_by
+        inside = f"{column} IN ({', '.join(map(repr, values))})"
         with self._changing(table):
             counts = check_batch(table, rows, self._partition(table), allowed=inside)
-            touched = {partition_of(table, self.manifest.period, value) for value in values} | set(counts)
+            touched = {part_of(column, self.manifest.period, value) for value in values} | set(counts)
             self._rewrite(table, touched, lambda stored: stored.where(f"NOT {inside}").unionByName(rows))
         return sum(counts.values())
 
@@ -173,10 +192,6 @@ class Store:
         with self.atomic(), self._table_locks[table.name]:
             yield
 
-    def _suitable_period(self) -> str:
-        landed = sum(map(self.landing.size, (STOCK_HISTORY, CANDLE_PAYLOADS))) if self.landing else 0
-        return period_for(landed) if landed else "month"
-
     def _folders(self, table: Table) -> dict[str, str] | None:
         """The path of each partition, or None if the table has never been written."""
         return (self._staged or {}).get(table.name, self.manifest.tables.get(table.name))
@@ -202,7 +217,7 @@ class Store:
         return self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def _rewrite(self, table: Table, touched: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        folders = self._folders(table)
+        folders, touched = self._folders(table), with_undivided(touched)
         if touched or folders is None:
             kept = {part: path for part, path in (folders or {}).items() if part not in touched}
             self._staged[table.name] = kept | self._write(table, change(self._scan(table, touched.__contains__)))
@@ -211,13 +226,13 @@ class Store:
         """Write to a new folder and return the path of each partition in it."""
         folder = f"{table.name}/{uuid.uuid4().hex}"
         # Rebalancing merges small dates or types into one task and splits large ones over many.
-        if table.partition_by is None:
+        if not table.partition_by:
             rows.hint("rebalance").write.parquet(self.folder.path(folder))
             return {UNPARTITIONED: folder}
         (
-            rows.hint("rebalance", table.partition_by)
+            rows.hint("rebalance", *table.partition_by)
             .selectExpr("*", f"{self._partition(table)} AS part")
-            .sortWithinPartitions("part", table.partition_by)
+            .sortWithinPartitions("part", *table.partition_by)
             .write.partitionBy("part")
             .parquet(self.folder.path(folder))
         )

@@ -15,7 +15,7 @@ DATE, TIMESTAMP = T.DateType(), T.TimestampNTZType()
 class Table:
     """A table's declaration.
 
-    ``key`` is unique and, like ``required``, never null. ``partition_by`` is ``date``, ``type`` or nothing.
+    ``key`` is unique and, like ``required``, never null. ``partition_by`` names ``date``, ``type`` or ``run_id``.
     ``optional`` columns may be absent from landed files and then read as null.
     """
 
@@ -23,7 +23,7 @@ class Table:
     fields: dict[str, T.DataType]
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
-    partition_by: str | None = None
+    partition_by: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
 
     @property
@@ -64,7 +64,8 @@ def _doubles(names: tuple[str, ...]) -> dict[str, T.DataType]:
 
 
 def _feature_table(name: str, features: tuple[str, ...]) -> Table:
-    return Table(name, dict(date=STRING, symbol=STRING, **_doubles(features)), ("date", "symbol"), partition_by="date")
+    fields = dict(date=STRING, symbol=STRING, **_doubles(features))
+    return Table(name, fields, key=("date", "symbol"), partition_by=("date",))
 
 
 # What bars, feature rows, labels and predictions are matched on.
@@ -101,14 +102,14 @@ TRADE_LABELS = Table(
     dict(symbol=STRING, date=STRING, label=INT, type=STRING),
     key=("symbol", "date", "type"),
     required=("label",),
-    partition_by="date",
+    partition_by=("date",),
 )
 WATCH_TARGETS = Table(
     "watch_targets",
     dict(symbol=STRING, type=STRING, status=INT),
     key=("symbol", "type"),
     required=("status",),
-    partition_by="type",
+    partition_by=("type",),
 )
 STOCK_FEATURE = _feature_table("stock_feature", FULL_FEATURES)
 TOP_COIN_FEATURE = _feature_table("top_coin_feature", FULL_FEATURES)
@@ -118,8 +119,9 @@ PREDICTION_RESULT = Table(
     dict(symbol=STRING, date=STRING, version=STRING, type=STRING, prediction=DOUBLE),
     key=("symbol", "date", "version", "type"),
     required=("prediction",),
-    partition_by="date",
+    partition_by=("date", "type"),
 )
+_NODE_FIELDS = dict(node_id=INT, feature=STRING, threshold=DOUBLE, left_id=INT, right_id=INT, probability=DOUBLE)
 MODEL_RUNS = Table(
     "model_runs",
     dict(
@@ -131,7 +133,7 @@ MODEL_RUNS = Table(
         params=STRING,
         intercept=DOUBLE,
         terms=_records(feature=STRING, mean=DOUBLE, scale=DOUBLE, coef=DOUBLE),
-        nodes=_records(node_id=INT, feature=STRING, threshold=DOUBLE, left_id=INT, right_id=INT, probability=DOUBLE),
+        nodes=_records(**_NODE_FIELDS),
         inputs=T.ArrayType(STRING),
         metrics=T.MapType(STRING, DOUBLE),
         report=STRING,
@@ -148,13 +150,19 @@ STOCK_BARS = Table(
     "stock_bars",
     dict(symbol=STRING, date=DATE, **_doubles(BAR_VALUES), fetch_id=LONG, time=TIMESTAMP),
     key=("symbol", "date"),
-    partition_by="date",
+    partition_by=("date",),
 )
 COIN_BARS = Table(
     "coin_bars",
     dict(symbol=STRING, date=DATE, **_doubles(BAR_VALUES), fetch_id=LONG, position=INT),
     key=("symbol", "date"),
-    partition_by="date",
+    partition_by=("date",),
+)
+SCORED_BARS = Table(
+    "scored_bars", dict(symbol=STRING, date=DATE, bar_hash=LONG), key=("symbol", "date"), partition_by=("date",)
+)
+TREE_NODES = Table(
+    "tree_nodes", dict(run_id=STRING, **_NODE_FIELDS, depth=INT), key=("run_id", "node_id"), partition_by=("run_id",)
 )
 STOCK_QUARANTINE = Table("stock_quarantine", dict(**STOCK_HISTORY.fields, reason=STRING))
 CANDLE_QUARANTINE = Table(
@@ -164,22 +172,34 @@ REFUSED_LABELS = Table(
     "refused_labels", dict(edit_id=LONG, symbol=STRING, date=STRING, type=STRING, reason=STRING), key=("edit_id",)
 )
 APPLIED_LABEL_EDITS = Table("applied_label_edits", dict(edit_id=LONG), key=("edit_id",))
+LAST_EDITS = {
+    table: Table(
+        f"last_edits_of_{table.name}",
+        {name: table.fields[name] for name in table.key} | dict(edit_id=LONG),
+        key=table.key,
+        partition_by=table.partition_by,
+    )
+    for table in (TRADE_LABELS, WATCH_TARGETS)
+}
 SIGNAL_DIGESTS = Table(
     "signal_digests",
     dict(date=STRING, display_date=STRING, n_predictions=LONG, n_signals=LONG, symbol_lines=STRING, message=STRING),
     key=("date",),
-    partition_by="date",
+    partition_by=("date",),
 )
 STOCK_RUNS = Table(
-    "stock_runs", dict(date=STRING, n_features=LONG, n_scored=LONG, mean_prediction=DOUBLE), key=("date",)
+    "stock_runs",
+    dict(date=STRING, n_features=LONG, n_scored=LONG, mean_prediction=DOUBLE, history_hash=LONG),
+    key=("date",),
 )
 INPUT_SCALERS = Table(
     "input_scalers", dict(type=STRING, feature=STRING, mean=DOUBLE, scale=DOUBLE), key=("type", "feature")
 )
 CURRENT_PENNY_FEATURES = Table("current_penny_features", PENNY_COIN_FEATURE.fields, key=("symbol",))
+PENNY_LOOKBACKS = Table("penny_lookbacks", dict(symbol=STRING, first_bar=DATE), key=("symbol",))
 CURRENT_PENNY_LISTING = Table("current_penny_listing", dict(fetched_at=TIMESTAMP, symbol=STRING))
 TOP_COIN_TRAINING = Table(
-    "top_coin_training", dict(label=INT, **TOP_COIN_FEATURE.fields), key=("date", "symbol"), partition_by="date"
+    "top_coin_training", dict(label=INT, **TOP_COIN_FEATURE.fields), key=("date", "symbol"), partition_by=("date",)
 )
 
 RAW_TABLES = (STOCK_HISTORY, CANDLE_PAYLOADS, INSTRUMENT_PAYLOADS, LABEL_EDITS, TARGET_EDITS)

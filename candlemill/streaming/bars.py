@@ -1,27 +1,29 @@
 """Streams that keep bars current, and with them the features and scores that depend on them."""
 
-import datetime as dt
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.assets import LOGISTIC, PENNY_COIN, STOCK
 from candlemill.frames import stack
-from candlemill.jobs.prediction import load_model, store_scores
+from candlemill.jobs.features import read_bars
+from candlemill.jobs.prediction import load_model, store_scores, write_digests
 from candlemill.models.registry import PRODUCTION, ModelVersion
 from candlemill.operators.feature_joins import watched_symbols
 from candlemill.operators.indicators import SERIES
-from candlemill.operators.lookback import asof_join
+from candlemill.operators.lookback import asof_join, first_of_last_bars
 from candlemill.operators.snapshots import snapshots
 from candlemill.runtime import concurrently, materialize
 from candlemill.sources import tables
-from candlemill.sources.bars import BAR_COLUMNS
+from candlemill.sources.bars import BAR_COLUMNS, BAR_HASH
 from candlemill.sources.candles import coin_bars
 from candlemill.sources.landing import spread_bodies
+from candlemill.sources.scope import FIRST_DAY, Scope
 from candlemill.sources.stock_history import stock_bars
 from candlemill.sources.store import Store
-from candlemill.sources.tables import BAR_VALUES, ROW_KEY, Table
+from candlemill.sources.tables import ROW_KEY, Table
 from candlemill.streaming.runner import CATCH_UP, Pace, arrivals, start
 
 
@@ -33,10 +35,10 @@ def stream_stock_bars(store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
 def stream_stock_scores(
     store: Store, pace: Pace = CATCH_UP, model: str = LOGISTIC, stage: str = PRODUCTION
 ) -> StreamingQuery:
-    """Keep ``stock_bars`` current, and with it the features and scores of the active stocks for every day.
+    """Keep ``stock_bars`` current, and with it the active stocks' features, scores and digests for every day.
 
-    A new or revised bar rebuilds exactly the rows whose lookback holds it. This stream takes the place of
-    :func:`stream_stock_bars`: it tells what is new by comparing with the bar table, so it must be its only writer.
+    A new or revised bar rebuilds exactly the rows whose lookback holds it. ``scored_bars`` records the bars that the
+    stream has dealt with, so it does not matter whether another job has put them in the bar table first.
     The model is the one that is current when the stream starts, and a stock that is switched on later is scored
     from its next bar.
     """
@@ -59,47 +61,58 @@ def _update_stock_bars(store: Store, responses: DataFrame) -> DataFrame:
 
 def _update_stock_scores(current: ModelVersion, store: Store, responses: DataFrame) -> None:
     active = watched_symbols(store.read(tables.WATCH_TARGETS), STOCK, active_only=True)
-    changed = _update_stock_bars(store, responses).join(active, "symbol", "left_semi")
-    first, last = changed.selectExpr("min(date)", "max(date)").first()
-    if first is None:
+    present = _update_stock_bars(store, responses)
+    unscored = present.join(store.read_beside(tables.SCORED_BARS, present), present.columns, "left_anti")
+    changed, reach = materialize(unscored.join(active, "symbol", "left_semi")), STOCK.lookback.days
+    scope = Scope.around(changed, reach, reach)
+    if not scope.count:
         return
-    reach = dt.timedelta(STOCK.lookback.days)
-    bars = _of_symbols(store.read(tables.STOCK_BARS, (first - reach, last + reach)), changed)
-    rebuilt = materialize(snapshots(asof_join(bars, changed), STOCK, f"datediff(date, newest.date) <= {reach.days}"))
-    writes = [partial(store.upsert, STOCK.features, rebuilt), partial(store_scores, store, STOCK, rebuilt, current)]
+    bars = asof_join(read_bars(store, STOCK, scope, stored=True).selectExpr(*BAR_COLUMNS), changed.selectExpr(*ROW_KEY))
+    rebuilt = materialize(snapshots(bars, STOCK, f"datediff(date, newest.date) <= {reach}"))
+    writes = [
+        partial(_score_and_digest, store, rebuilt, current),
+        partial(store.upsert, STOCK.features, rebuilt),
+        partial(store.upsert, tables.SCORED_BARS, changed),
+    ]
     concurrently(store.spark, writes)
 
 
+def _score_and_digest(store: Store, features: DataFrame, current: ModelVersion) -> None:
+    scores = store_scores(store, STOCK, features, current)
+    if dates := [row.date for row in scores.selectExpr("date").distinct().collect()]:
+        write_digests(store, STOCK, dates)
+
+
 def _update_penny_features(store: Store, responses: DataFrame) -> None:
-    arrived = materialize(coin_bars(spread_bodies(responses)))
-    _merge_bars(store, tables.COIN_BARS, arrived)
+    """``penny_lookbacks`` holds where each watched coin's lookback begins, so older bars are not read again."""
+    arrived = _merge_bars(store, tables.COIN_BARS, materialize(coin_bars(spread_bodies(responses))))
     watched = watched_symbols(store.read(tables.WATCH_TARGETS), PENNY_COIN)
-    current = store.read(tables.CURRENT_PENNY_FEATURES).selectExpr("symbol")
-    up_to_date = current.join(_symbols(arrived), "symbol", "left_anti")
-    bars = _of_symbols(store.read(tables.COIN_BARS), watched.join(up_to_date, "symbol", "left_anti"))
+    known = store.read(tables.PENNY_LOOKBACKS).selectExpr("*", "true AS is_known")
+    news = arrived.groupBy("symbol").agg(F.expr("min(date) AS first_arrival"))
+    coins = materialize(watched.join(known, "symbol", "left").join(news, "symbol", "left"))
+    outdated = coins.where("is_known IS NULL OR first_arrival IS NOT NULL")
+    scope = Scope.of(outdated, f"if(is_known, least(first_bar, first_arrival), {FIRST_DAY})")
+    bars = read_bars(store, PENNY_COIN, scope, stored=True).selectExpr(*BAR_COLUMNS)
+
     newest = snapshots(bars, PENNY_COIN, f"lead(date) OVER ({SERIES}) IS NULL")
-    no_longer_watched = current.join(watched, "symbol", "left_anti")
+    no_longer_watched = store.read(tables.CURRENT_PENNY_FEATURES).select("symbol").join(watched, "symbol", "left_anti")
     changes = materialize(stack([newest, no_longer_watched]))
     store.merge(tables.CURRENT_PENNY_FEATURES, changes, delete_when="date IS NULL")
 
+    starts = bars.selectExpr("symbol", f"{first_of_last_bars(PENNY_COIN.lookback.bars)} AS start")
+    moved = coins.join(starts.groupBy("symbol").agg(F.expr("max(start) AS start")), "symbol", "left")
+    store.rebuild(tables.PENNY_LOOKBACKS, moved.selectExpr("symbol", "coalesce(start, first_bar) AS first_bar"))
+
 
 def _merge_bars(store: Store, table: Table, arrived: DataFrame) -> DataFrame:
-    """Upsert the arrived bars that are newer than the stored ones. Returns the keys of those whose values changed."""
+    """Upsert the arrived bars that are newer than the stored ones. Returns all arrived keys and their ``bar_hash``."""
     version = f"struct({', '.join(name for name in table.columns if name not in BAR_COLUMNS)})"
-    bar = f"struct({', '.join(BAR_VALUES)})"
-    stored = store.read_beside(table, arrived).selectExpr(*ROW_KEY, f"{version} AS old_version", f"{bar} AS old_bar")
-    newer = materialize(
-        arrived.join(stored, ROW_KEY, "left")
-        .where(f"old_version IS NULL OR {version} > old_version")
-        .selectExpr(*table.columns, f"{bar} IS DISTINCT FROM old_bar AS is_change")
+    stored = store.read_beside(table, arrived).selectExpr(*ROW_KEY, f"{version} old_version", f"{BAR_HASH} old_hash")
+    is_newer = f"old_version IS NULL OR {version} > old_version"
+    compared = materialize(
+        arrived.join(stored, ROW_KEY, "left").selectExpr(
+            *table.columns, f"{is_newer} AS is_newer", f"if({is_newer}, {BAR_HASH}, old_hash) AS bar_hash"
+        )
     )
-    store.upsert(table, newer)
-    return newer.where("is_change").selectExpr(*ROW_KEY)
-
-
-def _symbols(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("symbol").distinct()
-
-
-def _of_symbols(bars: DataFrame, rows: DataFrame) -> DataFrame:
-    return bars.selectExpr(*BAR_COLUMNS).join(_symbols(rows), "symbol", "left_semi")
+    store.upsert(table, compared.where("is_newer"))
+    return compared.selectExpr(*ROW_KEY, "bar_hash")

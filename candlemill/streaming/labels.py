@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.assets import TOP_COIN
-from candlemill.jobs.features import read_bars
+from candlemill.jobs.features import label_snapshots
 from candlemill.operators.feature_joins import labelled_features, missing_labels, of_class
-from candlemill.operators.lookback import label_requests
-from candlemill.operators.snapshots import requested_snapshots
 from candlemill.runtime import materialize
 from candlemill.sources.store import Store
 from candlemill.sources.tables import TOP_COIN_TRAINING, TRADE_LABELS
@@ -18,7 +16,8 @@ def stream_top_coin_training(store: Store, pace: Pace = CATCH_UP) -> StreamingQu
     """Upsert each arriving top-coin label, with its features, into ``top_coin_training``.
 
     A label takes its stored feature row, or else one built from a bar of exactly its date. An older bar does not
-    stand in, since the label would then describe another day than its features.
+    stand in, since the label would then describe another day than its features. A batch decodes only the responses of
+    the coins that it lacks features for.
     """
     labels = of_class(arrivals(store, TRADE_LABELS, pace), TOP_COIN)
     return start(store, "top_coin_training", labels, _add_training_rows, pace)
@@ -26,6 +25,5 @@ def stream_top_coin_training(store: Store, pace: Pace = CATCH_UP) -> StreamingQu
 
 def _add_training_rows(store: Store, labels: DataFrame) -> None:
     stored = store.read_beside(TOP_COIN.features, labels)
-    requests = label_requests(missing_labels(labels, stored, TOP_COIN))
-    built = requested_snapshots(read_bars(store, TOP_COIN), requests, TOP_COIN, exact=True)
+    built = label_snapshots(store, TOP_COIN, missing_labels(labels, stored, TOP_COIN), exact=True)
     store.upsert(TOP_COIN_TRAINING, materialize(labelled_features(labels, stored.unionByName(built), TOP_COIN)))

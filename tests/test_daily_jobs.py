@@ -32,6 +32,8 @@ def stop(*_):
         lambda store: features.build_daily(store, "STOCK", DAY),
         lambda store: predict(store, "TOP_COIN", [DAY], model=DECISION_TREE),
         lambda store: predict(store, "STOCK", [DAY], stage="Archived"),
+        lambda store: predict(store, "STOCK", [DAY], missing="zero"),
+        lambda store: daily.daily_run(store, "STOCK", [DAY], missing=""),
         lambda store: daily.daily_run(store, "stock", [DAY]),
         lambda store: daily.catch_up_stock_runs(store, "20250819", "20250811"),
     ],
@@ -73,6 +75,15 @@ def test_scoring_takes_the_stages_greatest_version_and_keeps_other_tags(store, l
     assert scores == [("A", "v0", 0.1), ("A", "v1", 0.5), ("GAP", "v1", 1.0)]
 
 
+def test_the_rule_for_missing_inputs_can_be_chosen(store, landed):
+    landed.add(STOCK.features, [dict.fromkeys(STOCK.inputs, 1.0) | {"date": DAY, "symbol": "A"}, (DAY, "GAP")])
+    landed.add(tables.CANDLE_PAYLOADS, [candle_response(random_walk("YOUNG", range(5)), 1)])
+    landed.add(tables.WATCH_TARGETS, [("A", "1", 1), ("GAP", "1", 1), ("YOUNG", "2", 1)])
+    landed.add(tables.MODEL_RUNS, [logistic_run(asset, 1, "Production") for asset in (STOCK, TOP_COIN)])
+    assert rows_of(predict(store, STOCK, [DAY], missing="skip"), "symbol") == [("A",)]
+    assert rows_of(daily.daily_run(store, TOP_COIN, [key(4)], missing="sentinel"), "n_scored") == [(1,)]
+
+
 def test_a_damaged_model_is_not_scored_with(store, landed):
     landed.add(tables.MODEL_RUNS, [logistic_run(STOCK, 1, "Production") | {"intercept": None}])
     with pytest.raises(MissingInput, match="no complete model"):

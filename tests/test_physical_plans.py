@@ -4,7 +4,12 @@ import re
 
 import pytest
 
+from candlemill.assets import STOCK, TOP_COIN
+from candlemill.frames import small_frame
+from candlemill.jobs.features import label_snapshots
 from candlemill.plans import edits, evaluation, features, indicators, instruments, landed, predictions, requests
+from candlemill.sources import scope
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -37,6 +42,24 @@ def test_a_daily_run_reads_only_its_days(plan_of):
     assert "GreaterThanOrEqual(time,2025-01-31" in pushed and "LessThanOrEqual(time,2025-08-19" in pushed
 
 
+@pytest.mark.parametrize(("asset", "costly_step"), [(STOCK, "partial_max(struct(fetch_id"), (TOP_COIN, "from_json(")])
+def test_one_label_costs_only_its_own_symbols_history(spark, market, capsys, as_on_a_cluster, asset, costly_step):
+    """Backfills and the label stream both build their rows this way. A plan lists its steps from the scan upwards."""
+    label = small_frame(spark, [("A", "20250819")], "symbol string, date string")
+    label_snapshots(market, asset, label).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.index("Join type: LeftSemi") < plan.index(costly_step)
+    if asset is STOCK:
+        assert "GreaterThanOrEqual(time,2025-01-31" in plan and "LessThanOrEqual(time,2025-08-19" in plan
+
+
+def test_a_scope_too_large_to_broadcast_is_joined_salted(spark, tiny_data_dir, plan_of, monkeypatch):
+    expected = landed.watched_stock_history(spark, tiny_data_dir)
+    monkeypatch.setattr(scope, "BROADCAST_ROWS", 0)
+    assert ["wanted", "salt"] in shuffle_keys(plan_of(landed.watched_stock_history))
+    assert_same_rows(landed.watched_stock_history(spark, tiny_data_dir), expected)
+
+
 def test_the_work_list_reads_only_feature_keys(plan_of):
     assert plan_of(requests.labels_without_features).count("ReadSchema: struct<date:string,symbol:string>") == 3
 

@@ -1,4 +1,5 @@
 import datetime as dt
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -6,9 +7,8 @@ import pytest
 from candlemill.errors import BadArgument, ConcurrentWrite, ConstraintViolation, MissingColumns
 from candlemill.frames import small_frame
 from candlemill.runtime import concurrently
-from candlemill.sources.partitions import period_for
 from candlemill.sources.store import Store
-from candlemill.sources.tables import TRADE_LABELS, WATCH_TARGETS
+from candlemill.sources.tables import PREDICTION_RESULT, TRADE_LABELS, WATCH_TARGETS
 from tests.samples import rows_of
 
 JANUARY = [("A", "20240101", 0, "01"), ("B", "20240101", 1, "1"), ("B", "20240102", 1, "1")]
@@ -121,5 +121,11 @@ def test_threads_of_one_block_do_not_lose_each_others_rows(store, labels):
     assert rows_of(store.read(TRADE_LABELS)) == JANUARY
 
 
-def test_more_history_gets_finer_partitions():
-    assert [period_for(size) for size in (10**6, 10**10, 10**14)] == ["year", "month", "day"]
+def test_predictions_stored_by_date_alone_are_divided_by_type_when_next_written(spark, store):
+    stock, coin = ("A", "20240101", "v1", "1", 0.1), ("A", "20240101", "v1", "2", 0.2)
+    by_date = replace(PREDICTION_RESULT, partition_by=("date",))
+    store.append(by_date, small_frame(spark, [stock, coin], by_date.schema))
+    assert rows_of(store.read(PREDICTION_RESULT, type="2")) == [coin]
+    store.upsert(PREDICTION_RESULT, small_frame(spark, [(*stock[:-1], 0.9)], by_date.schema))
+    assert rows_of(store.read(PREDICTION_RESULT)) == [(*stock[:-1], 0.9), coin]
+    assert ["part=202401-2" in file for file in store.read(PREDICTION_RESULT, type="2").inputFiles()] == [True]

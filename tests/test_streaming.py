@@ -9,6 +9,7 @@ from candlemill.assets import STOCK
 from candlemill.plans import instruments_sql, streams_sql
 from candlemill.sources import store as store_module
 from candlemill.sources import tables
+from candlemill.streaming import bars as bar_streams
 from candlemill.streaming.bars import stream_penny_features, stream_stock_bars, stream_stock_scores
 from candlemill.streaming.digests import stream_signal_digests
 from candlemill.streaming.labels import stream_top_coin_training
@@ -18,6 +19,7 @@ from tests.compare import assert_same_rows, run_sql
 from tests.samples import (
     NOON,
     candle_response,
+    day,
     history_rows,
     instrument,
     instrument_page,
@@ -97,6 +99,23 @@ def test_a_coins_current_row_follows_late_candles_and_the_watch_list(store, land
     assert_same_rows(store.read(tables.CURRENT_PENNY_FEATURES), expected)
 
 
+def test_a_new_candle_reads_no_bars_from_before_its_coins_lookback(store, landed, monkeypatch):
+    landed.add(tables.WATCH_TARGETS, [("A", "3", 1), ("QUIET", "3", 1), ("UNKNOWN", "3", 1)])
+    series, scopes, read_bars = random_walk("A", range(401)), [], bar_streams.read_bars
+    landed.add(tables.CANDLE_PAYLOADS, map(candle_response, [series[:400], random_walk("QUIET", [0])], [1, 2]))
+    landed.add(tables.CANDLE_PAYLOADS, [candle_response(series[400:], 3)])
+
+    def read_and_note(store, asset, scope, stored):
+        scopes.append(scope)
+        return read_bars(store, asset, scope, stored)
+
+    monkeypatch.setattr(bar_streams, "read_bars", read_and_note)
+    stream_penny_features(store, FILE_BY_FILE).awaitTermination()
+    assert (scopes[-1].count, scopes[-1].span[0]) == (1, day(250))
+    expected = run_sql(streams_sql.CURRENT_PENNY_FEATURES, landed.path)
+    assert_same_rows(store.read(tables.CURRENT_PENNY_FEATURES), expected)
+
+
 def test_labels_take_stored_features_first_and_no_older_bar(store, landed, crash):
     landed.add(tables.CANDLE_PAYLOADS, [candle_response(random_walk("A", range(60)), 1)])
     landed.add(tables.TOP_COIN_FEATURE, [(key(10), "A", -1.0)])

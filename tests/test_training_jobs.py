@@ -8,10 +8,11 @@ import pandas as pd
 import pytest
 
 from candlemill.assets import DECISION_TREE, LOGISTIC, PENNY_COIN, STOCK, TOP_COIN
-from candlemill.errors import BadArgument, CannotTrain
+from candlemill.errors import BadArgument, CannotTrain, NotConverged
 from candlemill.jobs import cycle
 from candlemill.jobs.prediction import load_model, predict
 from candlemill.jobs.training import promote, train_model
+from candlemill.models import newton
 from candlemill.models.tree_splits import TreeParams
 from candlemill.plans import RUN_DATE, datasets, evaluation, training
 from candlemill.plans.datasets_sql import cleaned_rows
@@ -169,6 +170,14 @@ def test_training_checks_its_arguments_and_its_rows(store):
     assert store.live_paths() == []
 
 
+def test_a_failing_significance_report_does_not_stop_training(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(newton, "_MAX_PASSES", 1)
+    with pytest.raises(NotConverged):
+        training.feature_significance(spark, odd_dir)
+    added, tuned = train_model(Store.scratch(spark, odd_dir), STOCK, DECISION_TREE)
+    assert added.version == NEW_VERSION and "did not converge" in tuned.report["significance_error"]
+
+
 def test_promotion_makes_the_staging_version_current_but_never_an_outdated_one(store, landed):
     stages = ["Staging", "Production", "Staging"]
     landed.add(MODEL_RUNS, [logistic_run(STOCK, version, stage) for version, stage in enumerate(stages, start=1)])
@@ -203,4 +212,4 @@ def test_the_full_cycle_promotes_four_models_and_leaves_the_old_ones(spark, odd_
     }
     tree = load_model(market, STOCK, DECISION_TREE, "Production").model
     scores = {row.prediction for row in predict(market, STOCK, [RUN_DATE], DECISION_TREE, tag="tree").collect()}
-    assert scores and scores <= {node.probability for node in tree.nodes}
+    assert scores and scores <= {node.probability for node in tree.nodes.collect()}

@@ -3,8 +3,8 @@ from itertools import product
 import numpy as np
 import pytest
 
-from candlemill.errors import BadArgument, CannotTrain
-from candlemill.models import tree_fitting
+from candlemill.errors import BadArgument
+from candlemill.models import registry, tree_fitting, tree_growth
 from candlemill.models.importance import impurity_importance, permutation_importance
 from candlemill.models.tree import Node, TreeModel
 from candlemill.models.tree_splits import TreeParams
@@ -16,9 +16,10 @@ def leaf(node_id: int, probability: float) -> Node:
     return Node(node_id, None, None, None, None, probability)
 
 
-TWO_SPLITS = TreeModel(
-    (leaf(7, 0.9), Node(3, "x1", 0.5, 9, 7, 0.6), leaf(5, 0.1), Node(0, "x0", 0.5, 5, 3, 0.5), leaf(9, 0.5))
-)
+@pytest.fixture
+def two_splits(spark) -> TreeModel:
+    nodes = (leaf(7, 0.9), Node(3, "x1", 0.5, 9, 7, 0.6), leaf(5, 0.1), Node(0, "x0", 0.5, 5, 3, 0.5), leaf(9, 0.5))
+    return TreeModel.from_nodes(spark, nodes)
 
 
 def coarse_rows(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -32,37 +33,39 @@ def probabilities(spark, model: TreeModel, x: np.ndarray) -> list[float]:
     return [probability for _, probability in rows_of(scored, "place", "probability")]
 
 
-def test_a_value_on_the_threshold_goes_left(spark):
+def test_a_value_on_the_threshold_goes_left(spark, two_splits):
     rows = labelled_frame(spark, np.array([[0.5, 1.0], [0.6, 0.5], [0.6, 0.6]]), np.zeros(3))
-    assert rows_of(TWO_SPLITS.score(rows), "symbol", "leaf_id", "probability") == [
+    assert rows_of(two_splits.score(rows), "symbol", "leaf_id", "probability") == [
         ("S0", 5, 0.1),
         ("S1", 9, 0.5),
         ("S2", 7, 0.9),
     ]
-    assert rows_of(TreeModel((leaf(0, 0.3),)).score(rows), "leaf_id", "probability") == [(0, 0.3)] * 3
+    assert rows_of(TreeModel.from_nodes(spark, [leaf(0, 0.3)]).score(rows), "leaf_id", "probability") == [(0, 0.3)] * 3
 
 
 @pytest.mark.parametrize("params", [TreeParams("gini", 4, 4, 2), TreeParams("entropy", 30, 2, 10)], ids=str)
 def test_the_tree_is_the_greedy_one(spark, params):
     x, y = coarse_rows(600)
     fitted = tree_fitting.fit_tree(labelled_frame(spark, x, y), input_names(x), params)
-    assert probabilities(spark, fitted.model, x) == pytest.approx(brute_force.greedy_tree(x, y, params, x))
-    sizes = [fitted.rows_per_node[node.node_id] for node in fitted.model.nodes if not node.feature]
+    assert probabilities(spark, fitted, x) == pytest.approx(brute_force.greedy_tree(x, y, params, x))
+    sizes = [node.n_rows for node in fitted.nodes.collect() if not node.feature]
     assert sum(sizes) == len(y) and min(sizes) >= params.min_leaf
 
 
-def test_splitting_in_spark_and_in_a_task_give_the_same_tree(spark, as_on_a_cluster):
+@pytest.mark.parametrize("splits_to_send", [1000, 3], ids=["routed in tasks", "routed by joins"])
+def test_splitting_in_spark_and_in_a_task_give_the_same_tree(spark, as_on_a_cluster, monkeypatch, splits_to_send):
+    monkeypatch.setattr(tree_growth, "BROADCAST_ROWS", splits_to_send)
     x, y = noisy_labels(1500, 3)
     rows, params = labelled_frame(spark, x, y), TreeParams("gini", 8, 2, 2)
     in_spark = tree_fitting.fit_tree(rows.repartition(5), input_names(x), params, subtree_rows=100)
-    assert in_spark == tree_fitting.fit_tree(rows, input_names(x), params)
+    assert rows_of(in_spark.nodes) == rows_of(tree_fitting.fit_tree(rows, input_names(x), params).nodes)
 
 
 def test_spark_can_take_a_tree_through_all_thirty_levels(spark):
     """Alternating labels let every split peel off just one row."""
     x, y, params = np.arange(40.0)[:, None], np.arange(40) % 2, TreeParams("gini", 30, 1, 2)
-    model = tree_fitting.fit_tree(labelled_frame(spark, x, y), ["x0"], params, subtree_rows=1).model
-    assert len(model.levels) == 31
+    model = tree_fitting.fit_tree(labelled_frame(spark, x, y), ["x0"], params, subtree_rows=1)
+    assert model.depth == 30
     assert probabilities(spark, model, x) == pytest.approx(brute_force.greedy_tree(x, y, params, x))
 
 
@@ -83,32 +86,55 @@ def test_the_search_equals_growing_each_candidate_on_its_own(spark):
 
 def test_rows_that_cannot_be_told_apart_give_a_single_leaf(spark):
     rows = labelled_frame(spark, np.ones((12, 1)), np.arange(12) % 3 == 0)
-    assert tree_fitting.fit_tree(rows, ["x0"], TreeParams("gini", 5, 1, 2)).model.nodes == (leaf(0, 0.5),)
+    fitted = tree_fitting.fit_tree(rows, ["x0"], TreeParams("gini", 5, 1, 2))
+    assert rows_of(fitted.nodes, *Node._fields) == [leaf(0, 0.5)]
 
 
-def test_impossible_and_oversized_trees_are_refused(spark, monkeypatch):
-    rows = labelled_frame(spark, *noisy_labels(100, 2))
+def test_impossible_trees_are_refused(spark):
     with pytest.raises(BadArgument):
-        tree_fitting.fit_tree(rows, ["x0"], TreeParams("variance", 5, 1, 2))
-    monkeypatch.setattr(tree_fitting, "MAX_MODEL_SPLITS", 3)
-    with pytest.raises(CannotTrain, match="too large"):
-        tree_fitting.fit_tree(rows, ["x0"], TreeParams("gini", 5, 1, 2))
-
-
-def test_impurity_importance_credits_the_splits_that_separate(spark):
+        tree_fitting.fit_tree(labelled_frame(spark, *noisy_labels(100, 2)), ["x0"], TreeParams("variance", 5, 1, 2))
+
+
+def test_a_tree_too_large_to_broadcast_is_stored_reloaded_and_scored(spark, store, two_splits):
+    """A search tree with 262,143 splits, which leads a whole number n to a leaf of probability n / 2 ** 18."""
+    nodes = (
+        spark.range(2**19 - 1)
+        .selectExpr("int(id) AS node_id", "length(bin(id + 1)) - 1 AS depth", "id + 1 - shiftleft(1, depth) AS place")
+        .selectExpr(
+            "node_id",
+            "depth",
+            "if(depth < 18, 'x0', null) AS feature",
+            "if(depth < 18, (place + 0.5D) * shiftleft(1, 18 - depth) - 1, null) AS threshold",
+            "if(depth < 18, 2 * node_id + 1, null) AS left_id",
+            "if(depth < 18, 2 * node_id + 2, null) AS right_id",
+            "place / shiftleft(1, depth) AS probability",
+        )
+    )
+    registry.register(store, "tree", "Production", TreeModel.from_table(nodes), ["x0"], {})
+    paths = [path for path in store.live_paths() if "tree_nodes" in path]
+    assert registry.register(store, "tree", "Staging", two_splits, ["x0", "x1"], {}).model.depth == 2
+    assert set(paths) < set(store.live_paths())
+
+    model = registry.current_version(store.reopen(), "tree", "Production").model
+    x = np.array([0.0, 1.0, 131_071.0, 131_072.0, 200_001.0, 2**18 - 1])
+    assert model.splits_on("x0") == 2**18 - 1
+    assert probabilities(spark, model, x[:, None]) == (x / 2**18).tolist()
+
+
+def test_impurity_importance_credits_the_splits_that_separate(spark, two_splits):
     x = np.array(list(product([0.0, 1.0], repeat=3)))
-    found = impurity_importance(TWO_SPLITS, labelled_frame(spark, x, x[:, 0]), input_names(x))
+    found = impurity_importance(two_splits, labelled_frame(spark, x, x[:, 0]), input_names(x))
     assert found == [("x0", 1, 1.0), ("x1", 1, 0.0), ("x2", 0, 0.0)]
-    one_class = impurity_importance(TWO_SPLITS, labelled_frame(spark, x, x[:, 0] * 0), input_names(x))
+    one_class = impurity_importance(two_splits, labelled_frame(spark, x, x[:, 0] * 0), input_names(x))
     assert [row.importance for row in one_class] == [0, 0, 0]
 
 
-def test_permutation_importance_is_near_its_expectation_and_repeatable(spark):
+def test_permutation_importance_is_near_its_expectation_and_repeatable(spark, two_splits):
     x = np.random.default_rng(0).random((9000, 3))
     rows = labelled_frame(spark, x, (x[:, 0] > 0.5) & (x[:, 1] > 0.5))
-    found = permutation_importance(TWO_SPLITS, rows, input_names(x))
+    found = permutation_importance(two_splits, rows, input_names(x))
     assert [row.base_accuracy for row in found] == [1, 1, 1]
     # A shuffled input matters in the half of the rows where the other is high, and there it flips half the time.
     assert [row.importance for row in found] == [pytest.approx(0.25, abs=0.01), pytest.approx(0.25, abs=0.01), 0]
-    assert found == permutation_importance(TWO_SPLITS, rows.repartition(7), input_names(x))
-    assert permutation_importance(TWO_SPLITS, rows.limit(0), input_names(x)) == []
+    assert found == permutation_importance(two_splits, rows.repartition(7), input_names(x))
+    assert permutation_importance(two_splits, rows.limit(0), input_names(x)) == []
