@@ -9,10 +9,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.assets import ASSET_CLASSES, DECISION_TREE, LOGISTIC
+from candlemill.assets import ASSET_CLASSES, DECISION_TREE, LOGISTIC, MISSING_RULES
 from candlemill.errors import CandlemillError
 from candlemill.functions.dates import market_date
-from candlemill.jobs import cycle, daily, features, labels, loading, prediction, targets, training
+from candlemill.jobs import cycle, daily, features, labels, loading, prediction, targets, training, validation
 from candlemill.models.registry import STAGES
 from candlemill.sources.landing import Landing
 from candlemill.sources.partitions import PERIOD_DIGITS
@@ -58,9 +58,19 @@ def _run_stream(store: Store, name: str, interval: str | None = None, files_per_
     _STREAMS[name](store, Pace(interval, files_per_batch)).awaitTermination()
 
 
+def _restate(store: Store, **options) -> DataFrame:
+    """Correct past stock runs for late and revised bars, and list the signals that change."""
+    return daily.restate_stock_runs(store, **options).where("change != 'none'")
+
+
+def _walk_forward(store: Store, asset: str) -> DataFrame:
+    """Test the logistic model on each quarter after training it on the earlier ones alone."""
+    return validation.walk_forward(store, asset).report
+
+
 def _print_report(report: DataFrame) -> None:
-    """Reports have a row per asset class, table, model or run date; each becomes a line of JSON."""
-    for row in report.orderBy(report.columns[:2]).selectExpr("to_json(struct(*))").collect():
+    """Reports have a row per asset class, table, model, period or changed signal; each becomes a line of JSON."""
+    for row in report.orderBy(report.columns[:4]).selectExpr("to_json(struct(*))").collect():
         print(row[0])
 
 
@@ -85,6 +95,9 @@ def parser() -> argparse.ArgumentParser:
         "--first": dict(required=True, metavar="YYYYMMDD"),
         "--last": dict(required=True, metavar="YYYYMMDD"),
         "--stored-bars": dict(action="store_true", help="read the bar tables instead of the landed responses"),
+        "--missing": dict(choices=MISSING_RULES, help="count a missing input as -1e11, or skip its row"),
+        "--threshold": dict(type=float, help="the least prediction that is a signal"),
+        "--horizons": dict(type=int, nargs="+", metavar="BARS"),
         "--interval": dict(help='time between micro-batches, such as "5 minutes"'),
         "--files-per-batch": dict(type=int),
     }
@@ -109,11 +122,17 @@ def parser() -> argparse.ArgumentParser:
     command("daily-features", features.build_daily_classes, "--classes", "--date", "--stored-bars", has_report=True)
     command("train", training.train_model, "--asset", "--model", "--stage")
     command("promote", training.promote, "--asset", "--model")
-    command("predict", prediction.predict, "--asset", "--model", "--stage", "--tag", "--dates")
+    command("predict", prediction.predict, "--asset", "--model", "--stage", "--tag", "--dates", "--missing")
     command("rescore", prediction.rescore, "--asset", "--model", "--stage", "--tag")
-    command("daily-run", daily.daily_run, "--asset", "--model", "--stage", "--dates", "--stored-bars", has_report=True)
+    run_options = ("--asset", "--model", "--stage", "--dates", "--stored-bars", "--missing")
+    command("daily-run", daily.daily_run, *run_options, has_report=True)
     command("digest", prediction.read_digests, "--dates", has_report=True)
     command("catch-up", daily.catch_up_stock_runs, "--first", "--last", "--stored-bars", has_report=True)
+    command("restate", _restate, "--first", "--last", "--stored-bars", has_report=True)
+    command("walk-forward", _walk_forward, "--asset", has_report=True)
+    backtest_options = ("--classes", "--stage", "--threshold", "--horizons", "--stored-bars")
+    command("backtest", validation.backtest, *backtest_options, has_report=True)
+    command("input-drift", validation.input_drift, "--classes", "--stored-bars", has_report=True)
     command("full-cycle", cycle.full_cycle, "--date", has_report=True)
     command("stream", _run_stream, "name", "--interval", "--files-per-batch")
     return top

@@ -23,6 +23,8 @@ from candlemill.plans import (
     requests_sql,
     streams,
     streams_sql,
+    validation,
+    validation_sql,
 )
 from tests.compare import assert_same_rows, run_sql
 
@@ -106,6 +108,7 @@ DEFINITIONS = {
     streams.stream_label_backfill: streams_sql.TOP_COIN_TRAINING,
     streams.stream_penny_targets: instruments_sql.REFRESHED_TARGETS,
     streams.stream_signal_digest: streams_sql.SIGNALS_BY_DATE,
+    validation.backtest_signals: validation_sql.GAINS_AFTER_SIGNALS,
 }
 
 
