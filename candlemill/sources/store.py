@@ -100,11 +100,12 @@ class Store:
     def read(self, table: Table, span: tuple[dt.date, dt.date] | None = None, **values: str) -> DataFrame:
         """A table's rows, or those in a ``span`` of days and with given ``values``, from their partitions only."""
         self._refresh()
-        first, last = (part_of("date", self.manifest.period, to_key(day)) for day in span or (dt.date.min, dt.date.max))
+        ends = [part_of("date", self.manifest.period, to_key(day)) for day in span or ()]
 
         def may_hold(name: str) -> bool:
-            parts = {column: part for column, part in parts_of(table, name).items() if part != OTHER}
-            return first <= parts.get("date", first) <= last and all(parts.get(c, v) == v for c, v in values.items())
+            parts = parts_of(table, name)
+            has_values = all(parts.get(column, OTHER) in (value, OTHER) for column, value in values.items())
+            return has_values and (not ends or ends[0] <= parts.get("date", ends[0]) <= ends[1])
 
         rows = self._scan(table, may_hold)
         for column, value in values.items():
