@@ -48,7 +48,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(others), matches, how).drop(*others.values())
 
 
-def count_before(counts: DataFrame, groups: Sequence[str], section: Column, order: str) -> DataFrame:
+def count_before(counts: DataFrame, groups: Sequence[str], section: Column, order: Column | str) -> DataFrame:
     """Add ``before``: the sum of ``count`` over the group's earlier rows, ordered by ``section`` and then ``order``.
 
     A group never meets in one task. Its sections are summed apart, and only their totals are lined up.
@@ -56,7 +56,7 @@ def count_before(counts: DataFrame, groups: Sequence[str], section: Column, orde
     keys = [*groups, "section"]
     rows = counts.withColumn("section", section)
 
-    def earlier(partition: Sequence[str], by: str) -> Column:
+    def earlier(partition: Sequence[str], by: Column | str) -> Column:
         frame = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("count").over(frame) - F.col("count")
 

@@ -13,7 +13,7 @@ from candlemill.errors import CannotTrain
 from candlemill.llm.batches import LETTER_BYTES, raw_bytes, sliced, text_slices
 from candlemill.llm.frames import whole_text
 
-# The model has a row of counts for each language, and is kept on the driver and sent to the tasks.
+# The model has a row of counts for each language, and is sent whole to every task.
 MAX_LANGUAGES = 512
 # The standard code for an undetermined language.
 UNDETERMINED = "und"

@@ -6,11 +6,11 @@ url, html) and ``embeddings`` (vec_id, embedding), each in ``<name>.parquet``.
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.errors import MissingInput
-from candlemill.llm.frames import lookup_table
+from candlemill.llm.frames import count_before, lookup_table
 from candlemill.llm.jaccard_join import similarity_components
 from candlemill.llm.language_id import identify_languages
 from candlemill.llm.language_model import train_language_model
@@ -43,9 +43,12 @@ def toxicity_score(spark: SparkSession, docs: DataFrame, data_dir: str) -> Colum
 
 def standard_mix(docs: DataFrame) -> DataFrame:
     """Grow the corpus by half, using no document more than twice; sources weigh 5, 2, 1, 5, ... in order of name."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit(list(SOURCE_WEIGHTS))[turn % len(SOURCE_WEIGHTS)]
-    return mix_sources(docs, docs.select("source").distinct().withColumn("weight", weight), volume=1.5, max_repeats=2)
+    by_name = F.asc_nulls_last("source")
+    ranged = docs.select("source").distinct().repartitionByRange(by_name)
+    sources = materialize_as_table(ranged.selectExpr("source", "spark_partition_id() AS range", "1 AS count"))
+    weight = F.lit(list(SOURCE_WEIGHTS))[(F.col("before") % len(SOURCE_WEIGHTS)).cast("int")]
+    weights = count_before(sources, [], F.col("range"), by_name).select("source", weight.alias("weight"))
+    return mix_sources(docs, weights, volume=1.5, max_repeats=2)
 
 
 def standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -87,7 +90,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     originals = records.join(referred, "record_id").selectExpr(
         "record_id AS original_id", "struct(page_id, payload_bytes, payload_digest) AS original"
     )
-    responses = records.where("original_id IS NULL").drop("record_id").withColumnRenamed("original_id", "refers_to")
+    responses = records.where("original_id IS NULL").drop("record_id", "original_id")
     revisits = records.join(lookup_table(originals.distinct()), "original_id").select(
         "page_id", "original.payload_bytes", "original.payload_digest", "record_type", "original.page_id"
     )

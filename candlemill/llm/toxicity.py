@@ -25,7 +25,7 @@ from candlemill.llm.lexicons import LEARNT_LEXICONS, Belief, induce_lexicons, mo
 from candlemill.llm.optimize import minimize
 from candlemill.llm.voters import BUILT_IN_VOTERS, Texts, Voter, vote
 
-# The counts of vote patterns are gathered on the driver, and there can be two to the power of this many patterns.
+# The label model is fitted in one place, over two to the power of this many vote patterns at most.
 MAX_VOTERS = 18
 _PENALTY = 0.1
 _STEPS = 200

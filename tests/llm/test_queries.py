@@ -2,7 +2,9 @@
 
 import zlib
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from candlemill.llm import queries, queries_sql
 from tests.compare import assert_same_rows, run_sql
@@ -26,6 +28,25 @@ def test_toxicity_is_accurate_on_labels_that_it_never_saw(spark, data_dir):
     assert 2 * (held_out.predicted * held_out.toxic).sum() / (held_out.predicted + held_out.toxic).sum() > 0.9
 
 
+def test_every_source_comes_close_to_its_target(spark, data_dir):
+    mix = queries.source_mix(spark, data_dir).toPandas()
+    sources = mix.merge(run_sql("SELECT doc_id, source FROM documents", data_dir).to_pandas()).groupby("source")
+    targets, sizes = sources.target.first(), sources["size"].sum()
+    assert targets.sum() == pytest.approx(1.5 * sizes.sum()) and (mix.taken <= 2 * mix["size"]).all()
+    assert sources.taken.sum().tolist() == pytest.approx(targets.tolist(), rel=0.005)
+    per_weight = targets / np.resize(queries.SOURCE_WEIGHTS, len(targets))
+    assert (np.isclose(per_weight, per_weight.max()) | (targets == 2 * sizes)).all()
+
+
+def test_packed_pieces_are_the_tokenizers_ids(spark, tiny_data_dir, tokenizer_file):
+    tokenizer, docs = Tokenizer.from_file(tokenizer_file), run_sql("FROM documents", tiny_data_dir).to_pylist()
+    ids = {doc["doc_id"]: np.array([*tokenizer.encode(doc["text"]).ids, 0], "<u4") for doc in docs}
+    pieces = queries.packed_pieces(spark, tiny_data_dir).toPandas()
+    for piece in pieces.itertuples():
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : piece.start + piece.length])
+    assert sum(map(len, ids.values())) == pieces.length.sum() > 0.98 * 1024 * pieces.sequence_id.nunique()
+
+
 def test_page_languages_agree_with_the_addresses(spark, data_dir):
     """The sample pages name their language in the path of their address, which the operator does not read."""
     found = queries.page_languages(spark, data_dir).toPandas()
