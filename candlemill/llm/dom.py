@@ -30,6 +30,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -50,8 +51,8 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The nodes of a page in document order, the root first. Any text is accepted; broken markup is mended."""
     builder = _Builder()
-    # To HTML a marked section is just a comment, but the standard parser rejects those that it does not know.
-    builder.feed(html.replace("<![", "<! ["))
+    # The standard parser raises on unknown marked sections, which are just comments, and on endless numbers.
+    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<! [")))
     builder.close()
     builder.end_block()
     for node in reversed(builder.nodes[1:]):

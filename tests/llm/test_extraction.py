@@ -48,6 +48,7 @@ def extractor(spark) -> Extractor:
         ('<div>a<div hidden><p>no</p></div>b<span style="display: none">no</span></div>', ["ab"]),
         ("<table><tr><td>1<td>2<tr><td>3</table>1 < 2", ["1", "2", "3", "1 < 2"]),
         ("<![odd]><p hidden>no<p>yes", ["yes"]),
+        pytest.param(f"a&#{'9' * 5000};b", ["a\ufffdb"], id="endless reference"),
     ],
 )
 def test_markup_becomes_blocks_of_plain_text(html, blocks):
