@@ -9,6 +9,8 @@ smoothed towards its domain's, that towards the prior of its address suffix, and
 host that is seen once still profits from its suffix. A page is left out of the sums that judge it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from candlemill.llm.frames import let, lookup_table, whole_text
 from candlemill.llm.language_model import LanguageModel
 from candlemill.runtime import materialize_as_table
 
+SMOOTHING = 5.0
+DECLARATION_TRUST = 0.9
+
 # What is not a page's own prose: comments, the content of these elements, all other tags and character references.
 _NOT_PROSE = (
     r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|[a-z/!][^<>]*>)|&#?\w{1,32};"
@@ -30,7 +35,7 @@ _LEVELS = ("suffix", "domain", "host")
 
 
 def identify_languages(
-    pages: DataFrame, model: LanguageModel, smoothing: float = 5.0, declaration_trust: float = 0.9
+    pages: DataFrame, model: LanguageModel, smoothing: float = SMOOTHING, declaration_trust: float = DECLARATION_TRUST
 ) -> DataFrame:
     """``page_id``, ``url``, the most probable ``lang`` and its ``confidence`` for every row of ``pages``.
 
@@ -41,20 +46,55 @@ def identify_languages(
     A null page or address gives no evidence; with none at all, the crawl's commonest language wins. Ties go to the
     language that sorts first. Repeated rows all count and are all returned, and further columns are ignored.
     """
+    html, host = whole_text("html"), F.regexp_extract(F.lower("url"), _HOST, 1)
+    clues = pages.select(
+        "page_id",
+        "url",
+        F.nullif(F.lower(F.regexp_extract(html, _DECLARATION, 1)), F.lit("")).alias("declared"),
+        _key(F.regexp_extract(host, r"\.([^.\d][^.]*)$", 1)).alias("suffix"),
+        _key(F.regexp_extract(host, _DOMAIN, 1)).alias("domain"),
+        _key(host).alias("host"),
+        model.log_likelihoods(F.regexp_replace(html, _NOT_PROSE, " ")).alias("likelihoods"),
+    )
+    return _fuse(clues, ["page_id", "url"], _LEVELS, model, smoothing, declaration_trust)
+
+
+def identify_document_languages(docs: DataFrame, model: LanguageModel, smoothing: float = SMOOTHING) -> DataFrame:
+    """The same for plain documents, by ``doc_id``. They declare nothing, and their ``source`` stands for the host."""
+    clues = docs.select(
+        "doc_id",
+        F.lit(None).cast("string").alias("declared"),
+        _key(F.col("source")).alias("host"),
+        model.log_likelihoods(whole_text("text")).alias("likelihoods"),
+    )
+    return _fuse(clues, ["doc_id"], ["host"], model, smoothing, DECLARATION_TRUST)
+
+
+def _fuse(
+    clues: DataFrame,
+    ids: Sequence[str],
+    levels: Sequence[str],
+    model: LanguageModel,
+    smoothing: float,
+    declaration_trust: float,
+) -> DataFrame:
+    """Weigh each row's ``clues``. ``own`` is the posterior from its text alone, or zeros if that says nothing."""
     if smoothing <= 0 or not 0 < declaration_trust < 1:
         raise BadArgument("smoothing must be positive, and the trust must lie strictly between 0 and 1")
     count, languages = len(model.languages), F.lit(list(model.languages))
-    evidence = materialize_as_table(_evidence(pages, model))
+    speaks = F.exists("likelihoods", lambda value: value != 0)
+    own = F.when(speaks, _softmax(F.col("likelihoods"))).otherwise(F.col("likelihoods"))
+    evidence = materialize_as_table(clues.withColumn("own", own))
     sums = F.array(*(F.coalesce(F.sum(F.col("own")[index]), F.lit(0.0)) for index in range(count)))
     crawl = _others(F.lit(evidence.agg(sums).first()[0]))
 
     rows = evidence
-    for key in ("declared", *_LEVELS):
+    for key in ("declared", *levels):
         totals = evidence.dropna(subset=[key]).groupBy(key).agg(sums.alias(f"{key}_sums"))
         rows = rows.join(lookup_table(totals, width=count), key, "left")
 
     prior = _smoothed(crawl, F.lit([1 / count] * count), smoothing)
-    for level in _LEVELS:
+    for level in levels:
         prior = _smoothed(F.coalesce(_others(F.col(f"{level}_sums")), F.lit([0.0] * count)), prior, smoothing)
 
     def declared_likelihood(language: Column, index: Column) -> Column:
@@ -69,8 +109,7 @@ def identify_languages(
         rows.withColumn("crawl", crawl)
         .withColumn("posterior", posterior)
         .select(
-            "page_id",
-            "url",
+            *ids,
             _best(languages, F.col("posterior")).alias("lang"),
             F.array_max("posterior").alias("confidence"),
             F.when(F.array_max("own") > 0, _best(languages, F.col("own"))).alias("text_lang"),
@@ -79,24 +118,8 @@ def identify_languages(
     )
 
 
-def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
-    """What each page says by itself. ``own`` is the posterior from its text alone, or zeros if that says nothing."""
-    html, host = whole_text("html"), F.regexp_extract(F.lower("url"), _HOST, 1)
-
-    def key(name: Column) -> Column:
-        return F.when(name != "", F.xxhash64(name))
-
-    read = pages.select(
-        "page_id",
-        "url",
-        F.nullif(F.lower(F.regexp_extract(html, _DECLARATION, 1)), F.lit("")).alias("declared"),
-        key(F.regexp_extract(host, r"\.([^.\d][^.]*)$", 1)).alias("suffix"),
-        key(F.regexp_extract(host, _DOMAIN, 1)).alias("domain"),
-        key(host).alias("host"),
-        model.log_likelihoods(F.regexp_replace(html, _NOT_PROSE, " ")).alias("likelihoods"),
-    )
-    speaks = F.exists("likelihoods", lambda value: value != 0)
-    return read.withColumn("own", F.when(speaks, _softmax(F.col("likelihoods"))).otherwise(F.col("likelihoods")))
+def _key(name: Column) -> Column:
+    return F.when(name != "", F.xxhash64(name))
 
 
 def _others(sums: Column) -> Column:

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.errors import MissingInput
+from candlemill.frames import stack
 from candlemill.llm.frames import count_before, lookup_table
 from candlemill.llm.jaccard_join import similarity_components
-from candlemill.llm.language_id import identify_languages
+from candlemill.llm.language_id import identify_document_languages, identify_languages
 from candlemill.llm.language_model import train_language_model
 from candlemill.llm.line_dedup import drop_repeated_lines
 from candlemill.llm.mixing import mix_sources
@@ -121,10 +122,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "rate", "copies")
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every page, with a text model learnt from all documents."""
-    model = train_language_model(read_table(spark, data_dir, "documents"))
-    return identify_languages(read_table(spark, data_dir, "pages"), model)
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page and of every document, with a text model learnt from the documents' ``lang``.
+
+    A row has either a ``page_id`` or a ``doc_id``. A document's row serves to find mistakes in its own ``lang``.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    model = train_language_model(docs)
+    pages = identify_languages(read_table(spark, data_dir, "pages"), model)
+    return stack([pages, identify_document_languages(docs, model)]).select("doc_id", *pages.columns)
 
 
 def _held_out() -> Column:

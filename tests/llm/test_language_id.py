@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from candlemill.errors import BadArgument
-from candlemill.llm.language_id import identify_languages
+from candlemill.llm.language_id import identify_document_languages, identify_languages
 from candlemill.llm.language_model import UNDETERMINED, LanguageModel, train_language_model
 from tests.llm.samples import frame, prose
 from tests.samples import rows_of
@@ -50,6 +50,15 @@ def test_each_kind_of_evidence_decides_when_the_stronger_ones_are_silent(spark,
     assert all(0.99 < row[3] <= 1 if row[4] else 1 / 3 < row[3] < 1 for row in found)
 
 
+def test_a_document_without_text_takes_the_language_of_its_source(spark, model):
+    known = [("en", "big")] * 12 + [("fr", "small")] * 6
+    rows = [(text_in(language, 50 + n), source) for n, (language, source) in enumerate(known)]
+    rows += [(None, "small"), ("", None)]
+    docs = frame(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, source string")
+    found = [lang for _, lang in rows_of(identify_document_languages(docs, model), "doc_id", "lang")]
+    assert found == [*(language for language, _ in known), "fr", "en"]
+
+
 def test_no_pages_no_documents_and_bad_arguments(spark, model):
     assert identify_languages(frame(spark, [], PAGES), model).isEmpty()
     assert train_language_model(frame(spark, [], "lang string, text string")).languages == (UNDETERMINED,)

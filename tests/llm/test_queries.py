@@ -47,8 +47,11 @@ def test_packed_pieces_are_the_tokenizers_ids(spark, tiny_data_dir, tokenizer_fi
     assert sum(map(len, ids.values())) == pieces.length.sum() > 0.98 * 1024 * pieces.sequence_id.nunique()
 
 
-def test_page_languages_agree_with_the_addresses(spark, data_dir):
+def test_languages_agree_with_the_addresses_and_the_documents_own(spark, data_dir):
     """The sample pages name their language in the path of their address, which the operator does not read."""
-    found = queries.page_languages(spark, data_dir).toPandas()
-    named = found.url.str.split("/").str[3]
-    assert (found.lang == named).mean() > 0.98 and (found.text_lang == named).mean() > 0.95
+    found = queries.languages(spark, data_dir).toPandas()
+    pages = found[found.page_id.notna()]
+    named = pages.url.str.split("/").str[3]
+    assert (pages.lang == named).mean() > 0.98 and (pages.text_lang == named).mean() > 0.95
+    docs = run_sql("SELECT doc_id, lang AS given FROM documents", data_dir).to_pandas().merge(found, "left")
+    assert (docs.lang == docs.given).mean() > 0.98
