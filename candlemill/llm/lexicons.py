@@ -12,6 +12,9 @@ from candlemill.llm.batches import lists_by_row, sliced
 from candlemill.llm.voters import ANY, RECURRING, Lexicon, Texts, mark_of
 
 LEARNT_LEXICONS = {"": "learnt words", ANY: "learnt stems", RECURRING: "learnt recurring stems"}
+# Chosen terms are sent to every task, and a longer run of letters is no word.
+_LONGEST_TERM = 100
+
 # Each text's probability of being toxic, given the texts and their labels (NaN where unknown).
 Belief = Callable[[Texts, np.ndarray], np.ndarray]
 
@@ -35,7 +38,8 @@ def term_counts(rows: DataFrame, belief: Belief) -> DataFrame:
 
 def most_telling(counts: DataFrame, limit: int) -> list[str]:
     """At most ``limit`` of the counted terms: those that find the most toxic texts most precisely."""
-    best = counts.orderBy(F.desc(F.expr("toxic * toxic / texts")), "term").limit(limit)
+    words = counts.where(F.length("term") <= _LONGEST_TERM)
+    best = words.orderBy(F.desc(F.expr("toxic * toxic / texts")), "term").limit(limit)
     return [row.term for row in best.select("term").collect()]
 
 
