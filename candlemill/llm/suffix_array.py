@@ -87,25 +87,23 @@ def _double(suffixes: DataFrame, compared: int, total: int, has_large: bool) ->
     """Order the suffixes that tie on ``compared`` symbols by the rank of the suffix that starts so much later."""
     later = F.lead("rank", compared).over(Window.partitionBy("sequence").orderBy("position"))
     paired = suffixes.withColumn("next_rank", F.when(F.col("length") > compared, later).otherwise(-1))
-    is_open, is_small = F.col("length") >= compared, F.col("tied") <= LARGE_CLASS
+    is_open = F.col("length") >= compared
+    is_large = is_open & (F.col("tied") > LARGE_CLASS)
 
-    on_its_own = F.when(~(is_open & is_small), F.struct("sequence", "position"))
+    # A suffix that has ended keeps its rank, and does not join the others that have it.
     in_class = Window.partitionBy("rank", "on_its_own").orderBy("next_rank")
-    move = F.struct((F.rank().over(in_class) - 1).cast("long"), F.count("*").over(in_class.rangeBetween(0, 0)))
-    move = F.when(is_open & is_small, move.cast("struct<before: long, count: long>"))
-    moved = paired.withColumn("on_its_own", on_its_own).withColumn("move", move)
+    moved = (
+        paired.where(~is_large)
+        .withColumn("on_its_own", F.when(~is_open, F.struct("sequence", "position")))
+        .withColumns({"before": F.rank().over(in_class) - 1, "count": F.count("*").over(in_class.rangeBetween(0, 0))})
+    )
     if has_large:
-        classes = paired.where(is_open & ~is_small).groupBy("rank", "next_rank").count()
-        large = count_before(classes, ["rank"], F.expr(f"next_rank div {isqrt(total)}"), "next_rank")
-        large = lookup_table(large.select("rank", "next_rank", F.struct("before", "count").alias("large_move")))
-        moved = moved.join(large, ["rank", "next_rank"], "left").withColumn("move", F.coalesce("move", "large_move"))
-
-    changes = {
-        "rank": F.expr("rank + coalesce(move.before, 0)"),
-        "tied": F.coalesce("move.count", "tied"),
-        "bound": F.expr(f"if(move.before > 0, {2 * compared}, bound)"),
-    }
-    return moved.withColumns(changes).select(suffixes.columns)
+        classes = paired.where(is_large).groupBy("rank", "next_rank").count()
+        moves = count_before(classes, ["rank"], F.expr(f"next_rank div {isqrt(total)}"), "next_rank")
+        moved = stack([moved, paired.where(is_large).join(lookup_table(moves), ["rank", "next_rank"])])
+    bound = F.expr(f"if(before > 0, {2 * compared}, bound)")
+    changed = moved.withColumns({"rank": F.expr("rank + before"), "tied": F.col("count"), "bound": bound})
+    return changed.select(suffixes.columns)
 
 
 def _compare(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
