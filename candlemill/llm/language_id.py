@@ -6,7 +6,7 @@ For each language, the posterior is proportional to
 
 The last two are learnt from the pages themselves, by summing what their texts alone suggest. A host's prior is
 smoothed towards its domain's, that towards the prior of its address suffix, and that towards the whole crawl's, so a
-host that is seen once still profits from its suffix. A page is left out of the sums that judge it.
+host that is seen once still profits from its suffix. A page is left out of the sums that are applied to it.
 """
 
 from collections.abc import Sequence

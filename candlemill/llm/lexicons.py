@@ -14,6 +14,8 @@ from candlemill.llm.voters import ANY, RECURRING, Lexicon, Texts, mark_of
 LEARNT_LEXICONS = {"": "learnt words", ANY: "learnt stems", RECURRING: "learnt recurring stems"}
 # Chosen terms are sent to every task, and a longer run of letters is no word.
 _LONGEST_TERM = 100
+# A lexicon would rather miss this many toxic texts than vote for one clean text.
+_FALSE_ALARM_COST = 3
 
 # Each text's probability of being toxic, given the texts and their labels (NaN where unknown).
 Belief = Callable[[Texts, np.ndarray], np.ndarray]
@@ -36,11 +38,11 @@ def term_counts(rows: DataFrame, belief: Belief) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("texts").alias("texts"), (F.sum("toxic") / 1000).alias("toxic"))
 
 
-def most_telling(counts: DataFrame, limit: int) -> list[str]:
-    """At most ``limit`` of the counted terms: those that find the most toxic texts most precisely."""
+def most_telling(counts: DataFrame, limit: int) -> dict[str, float]:
+    """The ``limit`` terms that find the most toxic texts most precisely, each with its number of clean texts."""
     words = counts.where(F.length("term") <= _LONGEST_TERM)
     best = words.orderBy(F.desc(F.expr("toxic * toxic / texts")), "term").limit(limit)
-    return [row.term for row in best.select("term").collect()]
+    return dict(best.selectExpr("term", "texts - toxic").collect())
 
 
 def induce_lexicons(labelled: DataFrame, max_terms: int) -> list[Lexicon]:
@@ -51,8 +53,8 @@ def induce_lexicons(labelled: DataFrame, max_terms: int) -> list[Lexicon]:
     """
     counts = term_counts(labelled, lambda texts, labels: labels)
     # Of terms that explain the same texts the first is taken, so the most specific come first.
-    candidates = most_telling(counts.where("toxic >= 2 AND toxic >= 0.9 * texts"), max_terms)
-    candidates.sort(key=lambda term: (len(term) - len(mark_of(term)), mark_of(term) != ANY, term), reverse=True)
+    false_alarms = most_telling(counts.where("toxic >= 2 AND toxic >= 0.9 * texts"), max_terms)
+    candidates = sorted(false_alarms, key=lambda t: (len(t) - len(mark_of(t)), mark_of(t) != ANY, t), reverse=True)
     if not candidates:
         return []
 
@@ -63,17 +65,19 @@ def induce_lexicons(labelled: DataFrame, max_terms: int) -> list[Lexicon]:
 
     found = labelled.where("label = 1").select(matches("text").alias("terms")).toArrow()["terms"].combine_chunks()
     holders, indices = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
-    chosen = [candidates[index] for index in _cover(holders, indices)]
+    costs = _FALSE_ALARM_COST * np.array([false_alarms[term] for term in candidates])
+    chosen = [candidates[index] for index in _cover(holders, indices, costs)]
     by_kind = {name: tuple(term for term in chosen if mark_of(term) == mark) for mark, name in LEARNT_LEXICONS.items()}
     return [Lexicon(name, 0.9, terms) for name, terms in by_kind.items() if terms]
 
 
-def _cover(texts: np.ndarray, terms: np.ndarray) -> Iterator[int]:
+def _cover(texts: np.ndarray, terms: np.ndarray, costs: np.ndarray) -> Iterator[int]:
     """Greedy set cover. A stem counts for more in a text that has several different words with it."""
     (texts, terms), spellings = np.unique(np.stack([texts, terms]), axis=1, return_counts=True)
     while len(terms):
-        gains = np.bincount(terms, 1 + np.log(spellings)) * (np.bincount(terms) >= 2)
-        if not gains.any():
+        is_supported = np.bincount(terms, minlength=len(costs)) >= 2
+        gains = np.bincount(terms, 1 + np.log(spellings), len(costs)) * is_supported - costs
+        if gains.max() <= 0:
             return
         yield (best := int(gains.round(6).argmax()))
         unexplained = ~np.isin(texts, texts[terms == best])

@@ -29,6 +29,7 @@ from candlemill.llm.voters import BUILT_IN_VOTERS, Texts, Voter, vote
 MAX_VOTERS = 18
 _PENALTY = 0.1
 _STEPS = 200
+_SECOND_SHOWING_WEIGHT = 0.25
 # A term is a feature if, three standard errors below what was seen, this share of its texts is still toxic.
 _LEAST_PRECISION = 0.4
 
@@ -147,20 +148,20 @@ def _examples(rows: DataFrame, features: Features, belief: Belief, limit: int) -
 def _fit_classifier(examples: pa.Table, feature_count: int) -> np.ndarray:
     """The weight of each feature, and then the intercept.
 
-    Every example is shown a second time with just one of its features. Otherwise the terms that the voters know
-    would explain everything, and those that merely go with them would get no weight.
+    Every example is shown a second time, more faintly, with just one of its features. Otherwise the terms that the
+    voters know would explain everything, and those that merely go with them would get no weight.
     """
     lists, targets = examples["features"].combine_chunks(), examples["target"].to_numpy()
     rows, features = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
     sizes = np.bincount(rows, minlength=len(targets))
     picked = (np.cumsum(sizes) - sizes + examples["draw"].to_numpy() % sizes.clip(1))[sizes > 0]
     rows, features = np.append(rows, rows[picked] + len(targets)), np.append(features, features[picked])
-    targets = np.tile(targets, 2)
+    targets, emphasis = np.tile(targets, 2), np.repeat([1, _SECOND_SHOWING_WEIGHT], len(targets))
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         logits = weights[-1] + np.bincount(rows, weights[features], len(targets))
-        errors = sigmoid(logits) - targets
-        loss = (np.logaddexp(0.0, logits) - targets * logits).sum() + _PENALTY / 2 * weights @ weights
+        errors = emphasis * (sigmoid(logits) - targets)
+        loss = emphasis @ (np.logaddexp(0.0, logits) - targets * logits) + _PENALTY / 2 * weights @ weights
         return loss, np.append(np.bincount(features, errors[rows], feature_count), errors.sum()) + _PENALTY * weights
 
     return minimize(objective, np.zeros(feature_count + 1), _STEPS)
