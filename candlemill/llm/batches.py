@@ -6,14 +6,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Working arrays take some tens of bytes for each byte of text, so a task handles this much text at a time.
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # For each byte: ASCII letters in lower case, a space for the rest of ASCII, and other bytes unchanged.
 LETTER_BYTES = np.frombuffer(bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower(), np.uint8)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python in batches of ``SLICE_BYTES``, unless its user has chosen a size.
+
+    By default a batch of texts takes up to 64 MB, of which the JVM and the worker each hold copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut an array into stretches of about ``SLICE_BYTES``. A text is never split."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)

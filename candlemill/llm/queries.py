@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from candlemill.errors import MissingInput
 from candlemill.frames import stack
+from candlemill.llm.batches import use_small_batches
 from candlemill.llm.frames import count_before, lookup_table
 from candlemill.llm.jaccard_join import similarity_components
 from candlemill.llm.language_id import identify_document_languages, identify_languages
@@ -30,7 +31,11 @@ TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table. One of a few megabytes, which Spark would read in a task or two, is dealt to several cores."""
+    """A whole table. One of a few megabytes, which Spark would read in a task or two, is dealt to several cores.
+
+    Every job on the corpus starts here, so this also sets the session up for rows as large as these.
+    """
+    use_small_batches(spark)
     folder, file_name = Folder(spark, data_dir), f"{name}.parquet"
     rows = spark.read.parquet(folder.path(file_name))
     megabytes, cores = folder.size(file_name) >> 20, spark.sparkContext.defaultParallelism
