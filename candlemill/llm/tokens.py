@@ -2,10 +2,12 @@
 
 import os
 import string
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from candlemill.llm.batches import from_bytes, raw_bytes
@@ -14,16 +16,18 @@ ID_TYPE = np.dtype("<u4")
 _WORD_ENDS = " \n.,;:!?"
 # The bytes with which white space outside ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 250_000
 _LONGEST_REMEMBERED = 64
-_WORDS_AT_ONCE = 2048
+# A call of the tokenizer costs more than a word does, so new words are strung together, this many to a text.
+_WORDS_PER_TEXT = 32
+_TEXTS_AT_ONCE = 64
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for each whole text, with no special tokens added and no truncation.
 
     A byte-level tokenizer encodes word by word. For one of those, texts are cut at places that no token can span,
-    and each distinct word goes through the tokenizer just once.
+    and the ids of common words are remembered.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -34,46 +38,75 @@ class Encoder:
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
 
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        self._by_words = (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(t.lstrip or t.rstrip or t.single_word or set(t.content) & set(_WORD_ENDS) for t in added)
-        )
+        vocabulary, added = self._tokenizer.get_vocab(), self._tokenizer.get_added_tokens_decoder()
+        self._by_words = _encodes_by_words(self._tokenizer) and vocabulary.keys() >= set(ByteLevel.alphabet())
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._token_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
         self._is_letter, self._ends_word = _byte_set(string.ascii_letters.encode()), _byte_set(_WORD_ENDS.encode())
-        added_leads = b"".join(token.content.encode()[:1] for token in added)
+        added_leads = b"".join(token.content.encode()[:1] for token in added.values())
         self._starts_word = ~_byte_set(bytes(range(33)) + _WIDE_SPACE_LEADS + added_leads)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids, as little-endian unsigned 32-bit integers."""
+        if not self._by_words:
+            return self._tokenize(texts)
         data, text_bounds = raw_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_words:
-            is_cut[1:-1] = self._is_letter[data[:-1]] & self._ends_word[data[1:]]
-            is_cut[:-2] |= (data[:-1] == ord(" ")) & self._starts_word[data[1:]]
+        is_cut = self._before_spaced_words(data)
+        is_cut[1:-1] |= self._is_letter[data[:-1]] & self._ends_word[data[1:]]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = from_bytes(data, cuts).dictionary_encode()
         ids, word_bounds = raw_bytes(self._look_up(words.dictionary).take(words.indices))
         return from_bytes(ids, word_bounds[np.searchsorted(cuts, text_bounds)]).to_pylist()
 
+    def _before_spaced_words(self, data: np.ndarray) -> np.ndarray:
+        """For each place in ``data`` and for its end, whether a space and then a word begin there."""
+        found = np.zeros(len(data) + 1, bool)
+        found[:-2] = (data[:-1] == ord(" ")) & self._starts_word[data[1:]]
+        return found
+
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, words))
-        unknown = [index for index, found in enumerate(ids) if found is None]
-        for start in range(0, len(unknown), _WORDS_AT_ONCE):
-            indices = unknown[start : start + _WORDS_AT_ONCE]
-            encoded = self._tokenizer.encode_batch_fast([words[i].decode() for i in indices], add_special_tokens=False)
-            for index, encoding in zip(indices, encoded, strict=True):
-                ids[index] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(words[index]) <= _LONGEST_REMEMBERED:
-                    self._known[words[index]] = ids[index]
+        words = distinct.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._known.get, words), object, len(words))
+        is_new = np.equal(ids, None)
+        ids[is_new] = self._encode_words(distinct.filter(is_new)).to_numpy(zero_copy_only=False)
+        # Common words are met early, so the first ones are those worth keeping.
+        short = np.flatnonzero(is_new & (np.diff(raw_bytes(distinct)[1]) <= _LONGEST_REMEMBERED))
+        learnt = short[: _REMEMBERED_WORDS - len(self._known)]
+        self._known.update(zip(words[learnt], ids[learnt], strict=True))
         return pa.array(ids, pa.large_binary())
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Tokenize words in strings, and divide the ids among them by the number of bytes that each id stands for."""
+        data, bounds = raw_bytes(words)
+        may_follow = self._before_spaced_words(data)[bounds] & (np.diff(bounds, append=len(data)) > 1)
+        may_follow[::_WORDS_PER_TEXT] = False
+        ids = np.frombuffer(b"".join(self._tokenize(from_bytes(data, bounds[~may_follow]))), ID_TYPE)
+        ids_before = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
+        return from_bytes(ids, ids_before * ID_TYPE.itemsize)
+
+    def _tokenize(self, texts: pa.Array) -> list[bytes]:
+        return [
+            np.array(encoding.ids, ID_TYPE).tobytes()
+            for some in batched(texts.cast(pa.large_string()).to_pylist(), _TEXTS_AT_ONCE)
+            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+        ]
+
+
+def _encodes_by_words(tokenizer: Tokenizer) -> bool:
+    """Whether this is plain byte-level BPE, with no added token that could span a cut or swallow white space."""
+    model, splitter, added = tokenizer.model, tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(t.lstrip or t.rstrip or t.single_word or set(t.content) & set(_WORD_ENDS) for t in added)
+    )
+
 
 def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Lowercase
 
 from candlemill.errors import BadArgument
 from candlemill.llm.packing import Piece, cut, fill, pack, pieces_of
@@ -31,13 +32,20 @@ def as_ids(packed: bytes) -> list[int]:
     return np.frombuffer(packed, ID_TYPE).tolist()
 
 
-@settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=4))
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), min_size=1, max_size=4))
 def test_encoding_by_words_gives_the_ids_of_the_whole_text(tokenizer, encoder, texts):
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert list(map(as_ids, encoder.encode(pa.array(texts)))) == expected
 
 
+def test_a_tokenizer_of_another_kind_gets_whole_texts(tokenizer_file):
+    other, texts = Tokenizer.from_file(tokenizer_file), ["Two Words. More", ""]
+    other.normalizer = Lowercase()
+    found = Encoder(other.to_str()).encode(pa.array(texts))
+    assert list(map(as_ids, found)) == [other.encode(text).ids for text in texts]
+
+
 def test_a_class_closes_its_sequences_at_a_fixed_count():
     lengths = [60, 26, 40, 33, 34, 30, 50, 9]
     sequences = fill((Piece(0, 0, length, length, b"") for length in lengths), capacity=100)
