@@ -127,5 +127,5 @@ def _label_rows(rows: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = sets.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     components = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("rows").alias("members"))
     labels = rooted.join(lookup_table(components.where("members > 1")), "root").select("set_id", "component_id")
-    labelled = rows.join(labels, "set_id", "left")
+    labelled = rows.join(lookup_table(labels), "set_id", "left")
     return labelled.selectExpr("doc_id", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id")
