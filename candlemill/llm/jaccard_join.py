@@ -20,7 +20,14 @@ from candlemill.errors import BadArgument
 from candlemill.frames import broadcast_if_small
 from candlemill.llm.components import connected_components
 from candlemill.llm.frames import join_null_safe, lookup_table, unwrap, wrap
-from candlemill.llm.prefix_groups import candidate_pairs, group_anchors, grouped_prefixes, shared_prefix_lengths, verify
+from candlemill.llm.prefix_groups import (
+    candidate_pairs,
+    candidates_within_groups,
+    group_anchors,
+    grouped_prefixes,
+    shared_prefix_lengths,
+    verify,
+)
 from candlemill.llm.shingle_counts import map_counted
 from candlemill.llm.shingles import shingle_sets
 from candlemill.runtime import materialize_as_table
@@ -68,8 +75,7 @@ def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> tu
     """
     corpus = _prepare(docs, width, threshold)
     between = candidate_pairs(corpus.members.withColumn("cluster", F.col("group")), corpus.threshold)
-    grouped = corpus.members.select("group", "set_id")
-    within = grouped.join(grouped.toDF("group", "other_id"), "group").where("set_id < other_id").drop("group")
+    within = candidates_within_groups(corpus.members, corpus.threshold)
     return verify(between.unionByName(within), corpus.members, corpus.threshold), corpus.rows
 
 

@@ -20,8 +20,8 @@ from candlemill.runtime import materialize_as_table
 
 # Each shared shingle flips one bit in so many 64-bit words. Sets differ in no fewer shingles than their bits do.
 _PARITY_WORDS = 4
-# The groups that share a prefix shingle are compared in slices of about this many.
-_SLICE_GROUPS = 256
+# The groups that share a prefix shingle, and the sets of one group, are compared in slices of about this many.
+_SLICE_ROWS = 256
 
 
 def shared_prefix_lengths(sets: pa.Table, counts: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -84,16 +84,10 @@ def candidate_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     entries = _contested_entries(members, threshold)
     cell = F.struct("cluster", "group").alias("cell")
     fields = F.struct(cell, "size", "own", "rest", "all_set", "any_set", "in_largest")
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    probing = entries.where("NOT in_largest").select("shingle", every_slice.alias("slice"), fields.alias("a"))
+    probing = entries.where("NOT in_largest").select("shingle", _every_slice(), fields.alias("a"))
     probed = entries.select("shingle", F.pmod(F.xxhash64(cell), "slices").alias("slice"), fields.alias("b"))
 
-    flips = (
-        f"bit_count(a.all_set[{word}] & ~b.any_set[{word}] | b.all_set[{word}] & ~a.any_set[{word}])"
-        for word in range(_PARITY_WORDS)
-    )
-    by_parity = F.expr(f"(a.size - a.own + b.size - b.own - {' - '.join(flips)}) div 2")
-    promising = _reaches(F.least("a.rest", "b.rest", by_parity), F.expr("a.size + b.size"), threshold)
+    promising = _reaches(F.least("a.rest", "b.rest", _most_by_parity()), F.expr("a.size + b.size"), threshold)
     cell_pairs = (
         probing.join(probed, ["shingle", "slice"])
         .where(F.expr("b.in_largest OR a.cell.cluster < b.cell.cluster") & promising)
@@ -105,6 +99,23 @@ def candidate_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     return expanded.select("set_id", "other_id")
 
 
+def candidates_within_groups(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """All pairs (``set_id``, ``other_id``) of one ``group`` that may reach the threshold.
+
+    A large group is spread over many slices, and only the pairs that pass the parity filter become rows.
+    """
+    counts = members.groupBy("group").count().where("count > 1")
+    slices = lookup_table(counts.select("group", F.ceil(F.col("count") / _SLICE_ROWS).alias("slices")))
+    entries = members.join(slices, "group")
+    fields = F.expr("struct(set_id, size, own, parity AS all_set, parity AS any_set)")
+    probing = entries.select("group", _every_slice(), fields.alias("a"))
+    probed = entries.select("group", F.pmod("set_id", "slices").alias("slice"), fields.alias("b"))
+
+    promising = _reaches(_most_by_parity(), F.expr("a.size + b.size"), threshold)
+    pairs = probing.join(probed, ["group", "slice"]).where(F.expr("a.set_id < b.set_id") & promising)
+    return pairs.selectExpr("a.set_id", "b.set_id AS other_id")
+
+
 def verify(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``pairs`` whose whole sets reach the threshold, with their ``similarity``."""
     sets = members.select("set_id", "size", "shared")
@@ -119,6 +130,19 @@ def _reaches(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
     return overlap * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
 
 
+def _every_slice() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+
+
+def _most_by_parity() -> Column:
+    """The largest overlap that the parity bits leave room for between a set of entry ``a`` and one of entry ``b``."""
+    flips = (
+        f"bit_count(a.all_set[{word}] & ~b.any_set[{word}] | b.all_set[{word}] & ~a.any_set[{word}])"
+        for word in range(_PARITY_WORDS)
+    )
+    return F.expr(f"(a.size - a.own + b.size - b.own - {' - '.join(flips)}) div 2")
+
+
 def _index(members: DataFrame, keys: list[str], *summaries: Column) -> DataFrame:
     """One row per group and prefix shingle. ``rest`` counts the shingles from that one on, and bounds any overlap."""
     common = [F.first(name).alias(name) for name in ("size", "own", "prefix")]
@@ -138,7 +162,7 @@ def _contested_entries(members: DataFrame, threshold: Fraction) -> DataFrame:
     by_shingle = by_cluster.groupBy("shingle").agg(
         F.count("*").alias("clusters"),
         F.max(F.struct("groups", "cluster"))["cluster"].alias("largest"),
-        F.ceil(F.sum("groups") / _SLICE_GROUPS).alias("slices"),
+        F.ceil(F.sum("groups") / _SLICE_ROWS).alias("slices"),
         F.min("size").alias("least_size"),
         F.max("rest").alias("most_rest"),
     )

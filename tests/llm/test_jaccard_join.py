@@ -53,7 +53,7 @@ def corpus() -> dict[int, str | None]:
 @pytest.fixture
 def tiny_blocks(monkeypatch) -> None:
     monkeypatch.setattr(shingle_counts, "BLOCK_SHINGLES", 5000)
-    monkeypatch.setattr(prefix_groups, "_SLICE_GROUPS", 4)
+    monkeypatch.setattr(prefix_groups, "_SLICE_ROWS", 4)
 
 
 def test_components_equal_those_of_comparing_all_pairs(spark, corpus, tiny_blocks, as_on_a_cluster):
@@ -77,6 +77,15 @@ def test_pairs_equal_those_of_comparing_all_pairs(spark, corpus, tiny_blocks):
     assert any(similarity == 0.75 for *_, similarity in expected)
 
 
+def test_a_large_group_yields_only_its_promising_pairs_and_each_once(spark, tiny_blocks):
+    # Even and odd sets differ in 128 parity bits, too many for two sets of 100 shingles to be alike.
+    ids = range(-15, 15)
+    rows = [(7, set_id, 100, 0, [-(set_id % 2)] * 2 + [0, 0]) for set_id in ids] + [(8, 99, 100, 0, [0] * 4)]
+    members = small_frame(spark, rows, "group long, set_id long, size long, own long, parity array<long>")
+    found = prefix_groups.candidates_within_groups(members, Fraction(4, 5))
+    assert rows_of(found) == [(a, b) for a, b in combinations(ids, 2) if (a - b) % 2 == 0]
+
+
 def test_one_row_of_each_family_stays_with_all_its_columns(spark):
     text = prose(Random(2), 100)
     rows = [(7, text), (3, f"{text} more"), (3, f"{text} more"), (9, None), (10, None), (None, "alone"), (11, "other")]
