@@ -41,13 +41,20 @@ class Piece(NamedTuple):
 
 
 def pack(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 0, pad_id: int = 0, slack: float = 0.02
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 1024,
+    end_id: int = 0,
+    pad_id: int = 0,
+    slack: float = 0.02,
+    pad_powers_of_two: bool = True,
 ) -> DataFrame:
     """One row for each sequence: its ``ids``, padded to ``capacity``, and the ``pieces`` that fill its ``n_tokens``.
 
     A document is its text's ids and then ``end_id``; ids are little-endian unsigned 32-bit integers. Each id lies in
     exactly one piece. A document is cut until its last piece leaves no more of its class's share of a sequence
-    unused than ``slack`` times the document's length: more slack means fewer cuts and more padding.
+    unused than ``slack`` times the document's length: more slack means fewer cuts and more padding. Without
+    ``pad_powers_of_two``, a sequence whose ``n_tokens`` is a power of two keeps that length.
 
     A null or empty text is just ``end_id``. Every row is packed, also a repeated one or one without an id, and
     further columns are ignored. Sequence ids are unique but not consecutive. Which pieces meet depends on the order
@@ -67,7 +74,8 @@ def pack(
 
     def row(sequence_id: int, pieces: list[Piece]) -> dict:
         *offsets, used = accumulate((piece.length for piece in pieces), initial=0)
-        ids = b"".join(piece.ids for piece in pieces) + padding * (capacity - used)
+        padded = capacity if pad_powers_of_two or used.bit_count() > 1 else used
+        ids = b"".join(piece.ids for piece in pieces) + padding * (padded - used)
         placed = [(p.doc_id, p.start, p.length, p.doc_tokens, offset) for p, offset in zip(pieces, offsets)]
         return {"sequence_id": sequence_id, "n_tokens": used, "ids": ids, "pieces": placed}
 

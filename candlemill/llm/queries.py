@@ -62,7 +62,7 @@ def standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise MissingInput(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER}")
-    pieces = pieces_of(pack(docs, os.path.join(folder, TOKENIZER), capacity=1024))
+    pieces = pieces_of(pack(docs, os.path.join(folder, TOKENIZER), capacity=1024, pad_powers_of_two=False))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 

@@ -81,6 +81,13 @@ def test_every_id_is_packed_once_with_little_padding(spark, tokenizer, tokenizer
     assert "Exchange" not in plan_of(pieces_of(packed), capsys)
 
 
+@pytest.mark.parametrize(("used", "pad_powers_of_two", "stored"), [(4, False, 4), (5, False, 16), (4, True, 16)])
+def test_a_power_of_two_may_go_unpadded(spark, tokenizer_file, used, pad_powers_of_two, stored):
+    docs = frame(spark, [(1, " the" * (used - 1))])
+    (sequence,) = pack(docs, tokenizer_file, capacity=16, pad_powers_of_two=pad_powers_of_two).collect()
+    assert (sequence.n_tokens, len(as_ids(sequence.ids))) == (used, stored)
+
+
 def test_no_rows_and_no_capacity(spark, tokenizer_file):
     assert pack(frame(spark, []), tokenizer_file).isEmpty()
     with pytest.raises(BadArgument):
