@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from candlemill.assets import LOGISTIC, AssetClass, asset_class
 from candlemill.frames import small_frame
 from candlemill.models import registry
-from candlemill.models.datasets import clean_rows
+from candlemill.models.datasets import clean_rows, preview
 from candlemill.models.diagnostics import diagnose_inputs
 from candlemill.models.importance import impurity_importance, permutation_importance
 from candlemill.models.logistic_fitting import fit_logistic, tune_logistic
@@ -117,8 +117,11 @@ def _search_tree(train: DataFrame, asset: AssetClass) -> tuple[Model, dict]:
 
 
 def _describe(rows: DataFrame, train: DataFrame, asset: AssetClass) -> dict:
-    """Class counts, and the significance of the inputs where no outliers are left to dominate it."""
-    report = {"class_counts": [row.asDict() for row in sorted(rows.groupBy("split", "label").count().collect())]}
+    """Class counts, five example rows, and the significance of the inputs where no outliers are left to dominate it."""
+    report = {
+        "class_counts": [row.asDict() for row in sorted(rows.groupBy("split", "label").count().collect())],
+        "input_example": [row.asDict() for row in preview(train).select(*asset.inputs).collect()],
+    }
     if asset.drops_outliers:
         try:
             tests, inflation = diagnose_inputs(train, asset.inputs)

@@ -203,13 +203,15 @@ def test_the_full_cycle_promotes_four_models_and_leaves_the_old_ones(spark, odd_
     added = {row.name: row for row in market.read(MODEL_RUNS).where(f"version = {NEW_VERSION}").collect()}
     assert all(set(row.metrics) == {"accuracy", "precision", "recall", "f1", "roc_auc"} for row in added.values())
     sections = {name: {part for part, rows in json.loads(row.report).items() if rows} for name, row in added.items()}
-    basics = {"class_counts", "confusion_matrix"}
+    basics = {"class_counts", "input_example", "confusion_matrix"}
     assert sections == {
         "StockLogisticRegression": basics | {"significance"},
         "StockDecisionTree": basics | {"significance", "impurity_importance", "permutation_importance"},
         "TopCoinLogisticRegression": basics,
         "PennyCoinLogisticRegression": basics | {"variance_inflation"},
     }
+    example = json.loads(added["PennyCoinLogisticRegression"].report)["input_example"]
+    assert [tuple(row) for row in example] == [PENNY_COIN.inputs] * 5
     tree = load_model(market, STOCK, DECISION_TREE, "Production").model
     scores = {row.prediction for row in predict(market, STOCK, [RUN_DATE], DECISION_TREE, tag="tree").collect()}
     assert scores and scores <= {node.probability for node in tree.nodes.collect()}
