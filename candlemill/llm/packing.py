@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from candlemill.errors import BadArgument
 from candlemill.llm.batches import SLICE_BYTES, sliced
 from candlemill.llm.frames import whole_text
-from candlemill.llm.tokens import ID_TYPE, Encoder
+from candlemill.llm.tokens import ID_TYPE, LazyEncoder
 
 SEQUENCE_SCHEMA = (
     "sequence_id long, n_tokens long, ids binary,"
@@ -62,12 +62,12 @@ def pack(
     """
     if capacity < 1 or slack < 0:
         raise BadArgument("the capacity must be at least 1, and the slack cannot be negative")
-    tokenizer_json = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    tokenizer = docs.sparkSession.sparkContext.broadcast(LazyEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     end, padding = (np.array(token, ID_TYPE).tobytes() for token in (end_id, pad_id))
     schema = to_arrow_schema(StructType.fromDDL(SEQUENCE_SCHEMA))
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = Encoder(tokenizer_json.value)
+        encoder = tokenizer.value.encoder
         for batch in sliced(batches, "text"):
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
                 yield from cut(doc_id, ids + end, capacity, slack)

@@ -2,6 +2,8 @@
 
 import os
 import string
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -94,6 +96,17 @@ class Encoder:
         ]
 
 
+@dataclass
+class LazyEncoder:
+    """A tokenizer file to broadcast. A worker builds its ``encoder`` once, and keeps it as long as the broadcast."""
+
+    tokenizer_json: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.tokenizer_json)
+
+
 def _encodes_by_words(tokenizer: Tokenizer) -> bool:
     """Whether this is plain byte-level BPE, with no added token that could span a cut or swallow white space."""
     model, splitter, added = tokenizer.model, tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
