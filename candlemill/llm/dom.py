@@ -48,12 +48,17 @@ class Node:
     has_title: bool = False
 
 
+def feed(parser: HTMLParser, html: str) -> None:
+    """Run a parser over a whole page."""
+    # The standard parser raises on unknown marked sections, which are just comments, and on endless numbers.
+    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<! [")))
+    parser.close()
+
+
 def parse(html: str) -> list[Node]:
     """The nodes of a page in document order, the root first. Any text is accepted; broken markup is mended."""
     builder = _Builder()
-    # The standard parser raises on unknown marked sections, which are just comments, and on endless numbers.
-    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<! [")))
-    builder.close()
+    feed(builder, html)
     builder.end_block()
     for node in reversed(builder.nodes[1:]):
         parent = builder.nodes[node.parent]
