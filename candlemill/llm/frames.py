@@ -14,6 +14,11 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def seeded_digest(seed: int, id_column: str) -> Column:
+    """The SHA-256 of ``<seed>:<id>`` in hexadecimal: a draw that every run repeats. A null id is written as nothing."""
+    return F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col(id_column).cast("string")), 256)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if ``body`` reads it for each element of an array."""
     return F.transform(F.array(value), body)[0]
