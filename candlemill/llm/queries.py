@@ -1,7 +1,8 @@
 """Each operator applied to the whole of a table in ``data_dir``, with the settings that we use in production.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic), ``pages`` (page_id,
-url, html) and ``embeddings`` (vec_id, embedding), each in ``<name>.parquet``.
+url, html), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding), each in ``<name>.parquet``.
+Those queries that send texts to Python first set the session up for that.
 """
 
 import os
@@ -10,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.errors import MissingInput
-from candlemill.frames import stack
+from candlemill.frames import small_frame, stack
 from candlemill.llm.batches import use_small_batches
+from candlemill.llm.clustering import cluster_vectors
 from candlemill.llm.frames import count_before, lookup_table
 from candlemill.llm.jaccard_join import similarity_components
 from candlemill.llm.language_id import identify_document_languages, identify_languages
@@ -19,27 +21,31 @@ from candlemill.llm.language_model import train_language_model
 from candlemill.llm.line_dedup import drop_repeated_lines
 from candlemill.llm.mixing import mix_sources
 from candlemill.llm.packing import pack, pieces_of
+from candlemill.llm.page_links import declared_links
+from candlemill.llm.resampling import importance_resample
 from candlemill.llm.top_k import quantize, top_k
 from candlemill.llm.toxicity import train_toxicity
+from candlemill.llm.url_filter import judge_urls
+from candlemill.llm.urls import RULE_SCHEMA
 from candlemill.llm.warc import read_warc, write_warc
 from candlemill.runtime import materialize_as_table, scratch_folder
-from candlemill.sources.folder import Folder
 
 TOXIC_FROM = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "byte_bpe_50k.json"
+# Each rule's action, host and path.
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table. One of a few megabytes, which Spark would read in a task or two, is dealt to several cores.
-
-    Every job on the corpus starts here, so this also sets the session up for rows as large as these.
-    """
-    use_small_batches(spark)
-    folder, file_name = Folder(spark, data_dir), f"{name}.parquet"
-    rows = spark.read.parquet(folder.path(file_name))
-    megabytes, cores = folder.size(file_name) >> 20, spark.sparkContext.defaultParallelism
-    return rows.repartition(min(megabytes, cores)) if 1 < megabytes < 2 * cores else rows
+    """A whole table."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def toxicity_score(spark: SparkSession, docs: DataFrame, data_dir: str) -> Column:
@@ -69,6 +75,7 @@ def standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's family of near copies, linked by 3-word shingles at a similarity of 0.9 or more."""
+    use_small_batches(spark)
     return similarity_components(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
 
 
@@ -80,6 +87,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and report each page's record and the payload that it stands for."""
+    use_small_batches(spark)
     folder = scratch_folder(spark)
     write_warc(read_table(spark, data_dir, "pages"), folder)
     records = materialize_as_table(
@@ -105,11 +113,13 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the packed sequences."""
+    use_small_batches(spark)
     return standard_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity. The labels of a quarter of the ids are held out, to measure the model on."""
+    use_small_batches(spark)
     docs = read_table(spark, data_dir, "documents")
     scored = docs.select("doc_id", _held_out().alias("held_out"), toxicity_score(spark, docs, data_dir).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
@@ -117,7 +127,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vector whose id is a multiple of 50, the five others with the highest quantized inner product."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantize("embedding").alias("vector"))
+    vectors = _quantized(spark, data_dir)
     return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
@@ -132,11 +142,42 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row has either a ``page_id`` or a ``doc_id``. A document's row serves to find mistakes in its own ``lang``.
     """
+    use_small_batches(spark)
     docs = read_table(spark, data_dir, "documents")
     model = train_language_model(docs)
     pages = identify_languages(read_table(spark, data_dir, "pages"), model)
     return stack([pages, identify_document_languages(docs, model)]).select("doc_id", *pages.columns)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed: by the longest rule that fits its URL, or else by the rules of its aliases."""
+    use_small_batches(spark)
+    pages, rules = read_table(spark, data_dir, "pages"), small_frame(spark, URL_RULES, RULE_SCHEMA)
+    return judge_urls(pages.select("page_id", "url"), rules, declared_links(pages)).drop("url")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if it is in the quarter drawn by that likeness."""
+    use_small_batches(spark)
+    docs, target = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return importance_resample(docs, target, share=0.25, min_words=20, seed=7)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quantized vector's place among 40 clusters after five rounds, with a digest of its cluster's centroid."""
+    members, clusters, inertia = cluster_vectors(_quantized(spark, data_dir), dimensions=64, k=40, rounds=5, seed=2)
+    facts = clusters.selectExpr(
+        "cluster",
+        "inertia AS cluster_inertia",
+        f"{inertia}L AS inertia",
+        "sha2(array_join(cast(centroid AS array<string>), ','), 256) AS centroid_sha256",
+    )
+    return members.join(facts.hint("broadcast"), "cluster").select(*members.columns, *facts.columns[1:])
+
+
+def _quantized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "embeddings").select("vec_id", quantize("embedding").alias("vector"))
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2

@@ -58,3 +58,58 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
 FROM scores
 QUALIFY rank <= 5
 """
+
+_NEAREST_CENTROIDS = """
+    SELECT vec_id, vector, cluster,
+        list_sum([(pair[1] - pair[2]) * (pair[1] - pair[2]) FOR pair IN list_zip(vector, centroid)])::BIGINT AS distance
+    FROM vectors, centroids_{0}
+    QUALIFY row_number() OVER (PARTITION BY place ORDER BY distance, cluster) = 1
+"""
+
+_CLUSTERING_ROUNDS = "".join(
+    f""", centroids_{done + 1} AS MATERIALIZED (
+    SELECT cluster, coalesce(moved, centroid) AS centroid
+    FROM centroids_{done} LEFT JOIN (
+        SELECT cluster, list(mean ORDER BY axis) AS moved
+        FROM (
+            SELECT cluster, axis, floor(sum(vector[axis]) / count(*))::BIGINT AS mean
+            FROM ({_NEAREST_CENTROIDS.format(done)}), range(1, 65) axes(axis) GROUP BY ALL
+        ) GROUP BY cluster
+    ) USING (cluster)
+)"""
+    for done in range(5)
+)
+
+VECTOR_CLUSTERS = f"""
+WITH vectors AS MATERIALIZED (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector,
+        row_number() OVER (ORDER BY sha256('2:' || vec_id), embedding) AS place
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), centroids_0 AS (
+    SELECT (place - 1)::INT AS cluster, vector AS centroid FROM vectors WHERE place <= 40
+){_CLUSTERING_ROUNDS}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM ({_NEAREST_CENTROIDS.format(5)}) JOIN centroids_5 USING (cluster)
+"""
+
+# This leaves out aliases, so it states the verdicts of pages that declare none.
+VERDICTS_BY_URL_RULES = """
+WITH rules(action, rule_host, rule_path) AS (
+    VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
+        ('block', 'net', '/es/'), ('block', 'net', '/fr/')
+), parsed AS (
+    SELECT page_id,
+        translate(
+            regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+        ) AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(action, 'allow') AS verdict,
+    if(action = 'block', rule, null) AS blocked_by
+FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""

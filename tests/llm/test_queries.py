@@ -13,6 +13,8 @@ DEFINITIONS = {
     queries.jaccard_components: queries_sql.JACCARD_COMPONENTS,
     queries.warc_round_trip: queries_sql.ARCHIVED_PAGES,
     queries.nearest_vectors: queries_sql.NEAREST_VECTORS,
+    queries.url_verdicts: queries_sql.VERDICTS_BY_URL_RULES,
+    queries.vector_clusters: queries_sql.VECTOR_CLUSTERS,
 }
 
 
