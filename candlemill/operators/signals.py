@@ -17,9 +17,9 @@ _HEADING = "Stock signals for "
 _NO_SIGNALS = "No stock reached the signal threshold."
 
 
-def is_signal(threshold: float) -> str:
-    """True for a prediction that reaches the threshold. Spark orders NaN above every number, hence the first test."""
-    return f"({is_finite('prediction')} AND prediction >= {literal(threshold)})"
+def is_signal(threshold: float, score: str = "prediction") -> str:
+    """True for a score that reaches the threshold. Spark orders NaN above every number, hence the first test."""
+    return f"({is_finite(score)} AND {score} >= {literal(threshold)})"
 
 
 def signals(
@@ -30,20 +30,16 @@ def signals(
     return chosen if date is None else chosen.where(F.col("date") == date)
 
 
-def signal_changes(before: DataFrame, after: DataFrame, threshold: float = SIGNAL_THRESHOLD) -> DataFrame:
-    """Two states of some scores side by side, with the ``change`` of their signal: raised, withdrawn or none."""
-    earlier = before.selectExpr("symbol", "date", "prediction AS first_prediction", f"{is_signal(threshold)} AS was")
-    now = f"{is_signal(threshold)} IS TRUE"
-    change = f"CASE WHEN ({now}) = (was IS TRUE) THEN 'none' WHEN {now} THEN 'raised' ELSE 'withdrawn' END AS change"
-    both = earlier.join(after, ["symbol", "date"], "full")
-    return both.selectExpr("symbol", "date", "first_prediction", "prediction", change)
+def signal_change(earlier: str, threshold: float) -> str:
+    """The change of signal from an ``earlier`` score to ``prediction``: 'raised', 'withdrawn' or 'none'."""
+    was, now = (f"({is_signal(threshold, score)} IS TRUE)" for score in (earlier, "prediction"))
+    return f"CASE WHEN {was} = {now} THEN 'none' WHEN {now} THEN 'raised' ELSE 'withdrawn' END"
 
 
 def digests(predictions: DataFrame, threshold: float = SIGNAL_THRESHOLD, dates: Sequence[str] = ()) -> DataFrame:
     """One message per date of ``predictions`` that lists its signals; ``dates`` get one even without predictions.
 
-    Only the symbols that signal are gathered, so a day's group is no larger than its message. ``predictions`` may
-    be a stream.
+    Only the symbols that signal are gathered, so a day's group is no larger than its message.
     """
     if dates:
         empty_days = small_frame(predictions.sparkSession, [(date,) for date in dates], "date string")

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from candlemill.errors import MissingColumns
 
 STRING, INT, LONG, DOUBLE = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
-DATE, TIMESTAMP = T.DateType(), T.TimestampNTZType()
+BOOLEAN, DATE, TIMESTAMP = T.BooleanType(), T.DateType(), T.TimestampNTZType()
 
 
 @dataclass(frozen=True, eq=False)
@@ -158,6 +158,12 @@ COIN_BARS = Table(
     key=("symbol", "date"),
     partition_by=("date",),
 )
+CANDLE_FILES = Table(
+    "candle_files",
+    dict(file=STRING, stamp=STRING, date=DATE, pair=STRING),
+    key=("file", "stamp", "date", "pair"),
+    partition_by=("date",),
+)
 SCORED_BARS = Table(
     "scored_bars", dict(symbol=STRING, date=DATE, bar_hash=LONG), key=("symbol", "date"), partition_by=("date",)
 )
@@ -187,14 +193,32 @@ SIGNAL_DIGESTS = Table(
     key=("date",),
     partition_by=("date",),
 )
+DIGESTED_PARTITIONS = Table("digested_partitions", dict(name=STRING, folder=STRING), key=("name",))
 STOCK_RUNS = Table(
     "stock_runs",
     dict(date=STRING, n_features=LONG, n_scored=LONG, mean_prediction=DOUBLE, history_hash=LONG),
     key=("date",),
 )
+SCORE_REVISIONS = Table(
+    "score_revisions",
+    dict(symbol=STRING, date=STRING, revision=LONG, is_correction=BOOLEAN, prediction=DOUBLE),
+    key=("symbol", "date", "revision"),
+    partition_by=("date",),
+)
 INPUT_SCALERS = Table(
     "input_scalers", dict(type=STRING, feature=STRING, mean=DOUBLE, scale=DOUBLE), key=("type", "feature")
 )
+MODEL_COMPARISONS = Table(
+    "model_comparisons",
+    dict(name=STRING, production_version=LONG, staging_version=LONG, n=LONG)
+    | dict(production_auc=DOUBLE, staging_auc=DOUBLE, std_error=DOUBLE, margin=DOUBLE, promoted=BOOLEAN),
+    key=("name", "production_version", "staging_version"),
+)
+CALIBRATIONS = Table(
+    "calibrations",
+    dict(type=STRING, version=STRING, low=DOUBLE, high=DOUBLE, n=LONG, level=DOUBLE),
+    key=("type", "version", "low"),
+)
 CURRENT_PENNY_FEATURES = Table("current_penny_features", PENNY_COIN_FEATURE.fields, key=("symbol",))
 PENNY_LOOKBACKS = Table("penny_lookbacks", dict(symbol=STRING, first_bar=DATE), key=("symbol",))
 CURRENT_PENNY_LISTING = Table("current_penny_listing", dict(fetched_at=TIMESTAMP, symbol=STRING))

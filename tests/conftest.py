@@ -1,11 +1,15 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
+from candlemill.sources import store as store_module
 from candlemill.sources.landing import Landing
 from candlemill.sources.store import Store
+from candlemill.sources.tables import Table
 from tests.odd_market import land_odd_market
 from tests.samples import LandingFolder
 
@@ -74,6 +78,27 @@ def market(spark, tmp_path, tiny_data_dir) -> Store:
     return Store(spark, str(tmp_path / "market"), Landing(spark, tiny_data_dir))
 
 
+@pytest.fixture
+def stopping(monkeypatch) -> Callable[..., AbstractContextManager]:
+    """A block whose job dies at its next change of the store, just before or just after that is published."""
+    publish = store_module.publish
+
+    @contextmanager
+    def block(after_publishing: bool, at_table: Table | None = None) -> Iterator[None]:
+        def publish_and_die(folder, base, changed):
+            if at_table and at_table.name not in changed:
+                return publish(folder, base, changed)
+            if after_publishing:
+                publish(folder, base, changed)
+            raise ConnectionError("lost")
+
+        with monkeypatch.context() as patched, pytest.raises((ConnectionError, StreamingQueryException), match="lost"):
+            patched.setattr(store_module, "publish", publish_and_die)
+            yield
+
+    return block
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""

@@ -3,11 +3,9 @@
 import math
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from candlemill.assets import STOCK
 from candlemill.plans import instruments_sql, streams_sql
-from candlemill.sources import store as store_module
 from candlemill.sources import tables
 from candlemill.streaming import bars as bar_streams
 from candlemill.streaming.bars import stream_penny_features, stream_stock_bars, stream_stock_scores
@@ -33,18 +31,11 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 
 
 @pytest.fixture
-def crash(store, monkeypatch):
+def crash(store, stopping):
     """Run a stream that dies in its next batch, just before or just after the batch's change is published."""
-    publish = store_module.publish
 
     def run(stream, after_publishing: bool) -> None:
-        def publish_and_die(*arguments):
-            if after_publishing:
-                publish(*arguments)
-            raise ConnectionError("lost")
-
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="lost"):
-            patched.setattr(store_module, "publish", publish_and_die)
+        with stopping(after_publishing):
             stream(store, FILE_BY_FILE).awaitTermination()
 
     return run
