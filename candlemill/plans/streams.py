@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.functions.dates import parse_day
 from candlemill.functions.numbers import null_non_finite
+from candlemill.jobs.digests import sync_digests
 from candlemill.sources import tables
 from candlemill.sources.store import Store
 from candlemill.streaming import bars, digests, labels, targets
@@ -51,3 +53,11 @@ def stream_signal_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark, data_dir)
     digests.stream_signal_digests(store).awaitTermination()
     return store.read(tables.SIGNAL_DIGESTS).drop("display_date", "message")
+
+
+def stream_stock_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The digests of all valid dates, once the bars have been streamed into a store that has features and scores."""
+    store = Store.scratch(spark, data_dir)
+    sync_digests(store)
+    bars.stream_stock_scores(store).awaitTermination()
+    return store.read(tables.SIGNAL_DIGESTS).where(f"{parse_day('date')} IS NOT NULL").drop("display_date", "message")

@@ -1,11 +1,11 @@
 """The results of :mod:`candlemill.plans.streams`, in DuckDB SQL over all rows at once."""
 
 from candlemill.assets import STOCK
-from candlemill.plans.common_sql import IS_SIGNAL, SYMBOL_LINES, shown
+from candlemill.plans.common_sql import IS_SIGNAL, SYMBOL_LINES, day, shown, upserted
 from candlemill.plans.features_sql import PENNY_COIN_SNAPSHOTS, STOCK_SNAPSHOTS, TOP_COIN_SNAPSHOTS
 from candlemill.plans.landed_sql import newest_stock_rows
 from candlemill.plans.predictions_sql import scores
-from candlemill.sources.tables import TOP_COIN_FEATURE
+from candlemill.sources.tables import PREDICTION_RESULT, TOP_COIN_FEATURE
 
 STOCK_BARS_WITH_FETCH = newest_stock_rows()
 
@@ -25,9 +25,19 @@ TOP_COIN_TRAINING = f"""
     WHERE type = '2'
 """
 
-SIGNALS_BY_DATE = f"""
-    SELECT date, count(*) AS n_predictions, count(*) FILTER ({IS_SIGNAL}) AS n_signals, {SYMBOL_LINES} AS symbol_lines
-    FROM prediction_result
-    WHERE type = '1'
-    GROUP BY date
-"""
+
+def _digests(predictions: str) -> str:
+    return f"""
+        SELECT date, count(*) AS n_predictions, count(*) FILTER ({IS_SIGNAL}) AS n_signals,
+            {SYMBOL_LINES} AS symbol_lines
+        FROM ({predictions})
+        WHERE type = '1'
+        GROUP BY date
+    """
+
+
+SIGNALS_BY_DATE = _digests("FROM prediction_result")
+
+DIGESTS_AFTER_SCORING = _digests(
+    f"FROM ({upserted(PREDICTION_RESULT, STOCK_SCORE_HISTORY)}) WHERE {day('date')} IS NOT NULL"
+)

@@ -121,6 +121,16 @@ class Store:
         parts = self._count_by_partition(table, rows) if self._folders(table) else {}
         return self._scan(table, with_undivided(parts).__contains__)
 
+    def partitions(self, table: Table) -> dict[str, str]:
+        """The folder of each stored partition. A partition has changed exactly if its folder has."""
+        self._refresh()
+        return dict(self._folders(table) or {})
+
+    def read_partitions(self, table: Table, wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows of the stored partitions whose names are ``wanted``."""
+        self._refresh()
+        return self._scan(table, wanted)
+
     def create(self, table: Table) -> None:
         """Start a table empty, whatever has landed for it. A table that is already stored is left alone."""
         with self._changing(table):

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.assets import LOGISTIC, PENNY_COIN, STOCK
 from candlemill.frames import stack
+from candlemill.jobs.digests import sync_digests
 from candlemill.jobs.features import read_bars
-from candlemill.jobs.prediction import load_model, store_scores, write_digests
+from candlemill.jobs.prediction import load_model, store_scores
 from candlemill.models.registry import PRODUCTION, ModelVersion
 from candlemill.operators.feature_joins import watched_symbols
 from candlemill.operators.indicators import SERIES
@@ -40,7 +41,7 @@ def stream_stock_scores(
     A new or revised bar rebuilds exactly the rows whose lookback holds it. ``scored_bars`` records the bars that the
     stream has dealt with, so it does not matter whether another job has put them in the bar table first.
     The model is the one that is current when the stream starts, and a stock that is switched on later is scored
-    from its next bar.
+    from its next bar. After each batch all digests agree with the stored predictions, those of other jobs too.
     """
     update = partial(_update_stock_scores, load_model(store, STOCK, model, stage))
     return start(store, "stock_scores", arrivals(store, tables.STOCK_HISTORY, pace), update, pace)
@@ -66,6 +67,7 @@ def _update_stock_scores(current: ModelVersion, store: Store, responses: DataFra
     changed, reach = materialize(unscored.join(active, "symbol", "left_semi")), STOCK.lookback.days
     scope = Scope.around(changed, reach, reach)
     if not scope.count:
+        sync_digests(store)
         return
     bars = asof_join(read_bars(store, STOCK, scope, stored=True).selectExpr(*BAR_COLUMNS), changed.selectExpr(*ROW_KEY))
     rebuilt = materialize(snapshots(bars, STOCK, f"datediff(date, newest.date) <= {reach}"))
@@ -78,9 +80,8 @@ def _update_stock_scores(current: ModelVersion, store: Store, responses: DataFra
 
 
 def _score_and_digest(store: Store, features: DataFrame, current: ModelVersion) -> None:
-    scores = store_scores(store, STOCK, features, current)
-    if dates := [row.date for row in scores.selectExpr("date").distinct().collect()]:
-        write_digests(store, STOCK, dates)
+    store_scores(store, STOCK, features, current)
+    sync_digests(store)
 
 
 def _update_penny_features(store: Store, responses: DataFrame) -> None:

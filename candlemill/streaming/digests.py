@@ -1,26 +1,33 @@
 """A stream that keeps each day's digest of stock signals current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.assets import STOCK
+from candlemill.jobs.digests import sync_digests
 from candlemill.operators.feature_joins import of_class
-from candlemill.operators.signals import SIGNAL_THRESHOLD, digests
+from candlemill.operators.signals import SIGNAL_THRESHOLD
 from candlemill.runtime import materialize
 from candlemill.sources.store import Store
-from candlemill.sources.tables import PREDICTION_RESULT, SIGNAL_DIGESTS
+from candlemill.sources.tables import PREDICTION_RESULT
 from candlemill.streaming.runner import CATCH_UP, Pace, arrivals, start
 
 
 def stream_signal_digests(store: Store, pace: Pace = CATCH_UP, threshold: float = SIGNAL_THRESHOLD) -> StreamingQuery:
-    """Upsert into ``signal_digests`` the digest of every date for which predictions arrive, however old.
+    """Add arriving stock predictions, however old, to the stored ones, and keep ``signal_digests`` in step with all.
 
-    It is the batch aggregate run as a stateful one: Spark keeps one row of state per date, and each micro-batch
-    hands over the dates that it changed. Each prediction is expected to land once.
+    An arrival never replaces a stored score. So the signals of the daily runs stay, even if an older score with the
+    same key lands later or a file is read again.
     """
-    changed_days = digests(of_class(arrivals(store, PREDICTION_RESULT, pace), STOCK), threshold)
-    return start(store, "signal_digests", changed_days, _store_digests, pace, mode="update")
+    predictions = of_class(arrivals(store, PREDICTION_RESULT, pace), STOCK)
+    return start(store, "stock_digests", predictions, partial(_add_and_digest, threshold), pace)
 
 
-def _store_digests(store: Store, days: DataFrame) -> None:
-    store.upsert(SIGNAL_DIGESTS, materialize(days))
+def _add_and_digest(threshold: float, store: Store, arrived: DataFrame) -> None:
+    key = list(PREDICTION_RESULT.key)
+    unknown = arrived.join(store.read_beside(PREDICTION_RESULT, arrived), key, "left_anti")
+    store.upsert(PREDICTION_RESULT, materialize(unknown.groupBy(key).agg(F.max("prediction").alias("prediction"))))
+    sync_digests(store, threshold)

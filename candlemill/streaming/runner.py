@@ -34,12 +34,7 @@ def arrivals(store: Store, table: Table, pace: Pace) -> DataFrame:
 
 
 def start(
-    store: Store,
-    name: str,
-    stream: DataFrame,
-    apply: Callable[[Store, DataFrame], object],
-    pace: Pace,
-    mode: str = "append",
+    store: Store, name: str, stream: DataFrame, apply: Callable[[Store, DataFrame], object], pace: Pace
 ) -> StreamingQuery:
     """Apply each micro-batch as one change. The checkpoint lies in the store, so a restart resumes by itself."""
     own_store = store.reopen()
@@ -50,8 +45,7 @@ def start(
 
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     return (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(apply_atomically)
+        stream.writeStream.foreachBatch(apply_atomically)
         .option("checkpointLocation", store.folder.path(f"_streams/{name}"))
         .trigger(**trigger)
         .start()

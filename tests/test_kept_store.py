@@ -3,12 +3,14 @@
 import pytest
 
 from candlemill.assets import STOCK
-from candlemill.jobs import daily, labels, loading, targets
+from candlemill.frames import small_frame
+from candlemill.jobs import daily, labels, loading, revisions, targets
 from candlemill.plans import streams_sql
 from candlemill.sources import tables
 from candlemill.sources.landing import Landing
 from candlemill.sources.store import Store
 from candlemill.streaming.bars import stream_stock_scores
+from candlemill.streaming.digests import stream_signal_digests
 from tests.compare import assert_same_rows, run_sql
 from tests.samples import history_rows, instrument, instrument_page, key, logistic_run, random_walk, rows_of
 
@@ -56,6 +58,66 @@ def test_runs_are_redone_when_their_bars_come_late_or_are_revised(store, landed,
     assert store.live_paths() == paths
 
 
+@pytest.mark.parametrize("after_publishing", [False, True])
+def test_a_stopped_correction_still_reports_what_it_raised_and_withdrew(
+    store, landed, one_stock, stopping, after_publishing
+):
+    span = key(120), key(121)
+    landed.add(tables.STOCK_HISTORY, history_rows([*BARS[:120], doubled(120)], 1))
+    daily.catch_up_stock_runs(store, *span)
+    landed.add(tables.STOCK_HISTORY, history_rows([BARS[120], doubled(121)], 2))
+    with stopping(after_publishing):
+        daily.restate_stock_runs(store, *span, dates_per_step=1)
+
+    expected = [("A", key(120), 1.0, 0.5, "withdrawn"), ("A", key(121), None, 1.0, "raised")]
+    assert rows_of(daily.restate_stock_runs(store.reopen(), *span)) == expected
+    paths = store.live_paths()
+    assert rows_of(daily.restate_stock_runs(store.reopen(), *span)) == expected and store.live_paths() == paths
+
+
+def test_every_turn_of_a_signal_stays_on_record(store, landed, one_stock):
+    span = key(119), key(120)
+    landed.add(tables.STOCK_HISTORY, history_rows([*BARS[:120], doubled(120)], 1))
+    daily.daily_run(store, STOCK, span)
+    landed.add(tables.STOCK_HISTORY, history_rows([BARS[120]], 2))
+    daily.daily_run(store, STOCK, span)
+    landed.add(tables.STOCK_HISTORY, history_rows([doubled(120)], 3))
+    assert rows_of(daily.restate_stock_runs(store, *span), "first_prediction", "change") == [(0.5, "none"), (1, "none")]
+
+    turns = [(1, False, None, 1.0, "raised"), (2, True, 1.0, 0.5, "withdrawn"), (3, True, 0.5, 1.0, "raised")]
+    assert rows_of(revisions.signal_history(store, *span).drop("symbol", "date")) == turns
+    assert rows_of(revisions.signal_history(store, *span, since=2).drop("symbol", "date")) == turns[2:]
+    assert rows_of(revisions.scores_as_of(store, span, 2)) == [("A", key(119), 1, 0.5), ("A", key(120), 2, 0.5)]
+
+
+def test_the_digest_stream_keeps_the_signals_of_the_daily_run(store, landed, one_stock):
+    landed.add(tables.STOCK_HISTORY, history_rows([*BARS[:120], doubled(120)], 1))
+    landed.add(tables.PREDICTION_RESULT, [("A", key(120), "v1", STOCK.code, 0.2)])
+    daily.daily_run(store, STOCK, [key(120)])
+    landed.add(tables.PREDICTION_RESULT, [("B", key(120), "v0", "1", 0.1), *[("C", key(120), "v0", "1", 0.99)] * 2])
+    stream_signal_digests(store).awaitTermination()
+    assert rows_of(store.read(tables.SIGNAL_DIGESTS), "n_predictions", "symbol_lines") == [(3, "- A\n- C")]
+
+
+def test_after_any_batch_the_digests_follow_the_predictions_of_other_jobs(spark, store, landed, one_stock, stopping):
+    def lines() -> list[tuple]:
+        return rows_of(store.read(tables.SIGNAL_DIGESTS), "date", "symbol_lines")
+
+    landed.add(tables.PREDICTION_RESULT, [("A", key(99), "v1", "1", 0.99), ("OLD", key(0), "v0", "1", 0.95)])
+    landed.add(tables.STOCK_HISTORY, history_rows(BARS[:100], 1))
+    with stopping(after_publishing=True):
+        stream_stock_scores(store).awaitTermination()
+    assert lines() == [(key(0), "- OLD"), (key(99), "")]
+
+    april = store.partitions(tables.SIGNAL_DIGESTS)["202404"]
+    changes = [("OLD", key(0), "v0", "1", None), ("NEW", key(40), "v2", "1", 1.0), ("COIN", key(99), "v1", "2", 1.0)]
+    predictions = tables.PREDICTION_RESULT
+    store.merge(predictions, small_frame(spark, changes, predictions.schema), delete_when="prediction IS NULL")
+    stream_stock_scores(store).awaitTermination()
+    assert lines() == [(key(0), ""), (key(40), "- NEW"), (key(99), "")]
+    assert store.partitions(tables.SIGNAL_DIGESTS)["202404"] == april
+
+
 def test_a_one_day_run_leaves_other_months_and_other_classes_alone(spark, tmp_path, landed, one_stock):
     landed.add(tables.STOCK_HISTORY, history_rows(BARS, 1))
     landed.add(tables.STOCK_FEATURE, [(key(0), "A")])
