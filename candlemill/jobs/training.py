@@ -144,10 +144,9 @@ def _evaluate(model: Model, test: DataFrame) -> tuple[dict[str, float | None], d
 def _explain(model: Model, train: DataFrame, test: DataFrame, asset: AssetClass) -> dict:
     if not isinstance(model, TreeModel):
         return {}
-    return {
-        "impurity_importance": _records(impurity_importance(model, train, asset.inputs)),
-        "permutation_importance": _records(permutation_importance(model, test, asset.inputs)),
-    }
+    measures = [partial(impurity_importance, model, train), partial(permutation_importance, model, test)]
+    impurity, permutation = concurrently(test.sparkSession, (partial(measure, asset.inputs) for measure in measures))
+    return {"impurity_importance": _records(impurity), "permutation_importance": _records(permutation)}
 
 
 def _records(results: list) -> list[dict]:

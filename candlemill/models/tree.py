@@ -1,16 +1,29 @@
-"""A fitted decision tree as a table of nodes, which rows walk down by joining it level by level."""
+"""A fitted decision tree of any size, and scoring with it.
+
+The upper levels, which for most trees are all there is, become one expression that rows pass without a shuffle. Rows
+that have not reached a leaf by then are shuffled once, to meet the subtree that they enter, however deep it is.
+"""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from candlemill.frames import BROADCAST_ROWS, small_frame
+from candlemill.frames import small_frame
+from candlemill.functions.numbers import constant
+from candlemill.models.subtrees import descend, subtrees_from
+from candlemill.runtime import materialize_as_table
+
+# The upper levels hold at most this many nodes. Those are 15 levels or more, so in a tree of depth 30 no subtree below
+# them has more than 2 ** 17 nodes.
+TOP_NODES = 2**15
 
 _NODE_SCHEMA = "node_id int, feature string, threshold double, left_id int, right_id int, probability double, depth int"
+_ENTRY = "struct<id: int, probability: double, is_leaf: boolean, input: int, cut: double, low: int, high: int>"
 
 
 class Node(NamedTuple):
@@ -26,22 +39,24 @@ class Node(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class TreeModel:
-    """A binary tree of any size. ``nodes`` has the fields of :class:`Node` and each node's ``depth``.
+    """A binary tree. ``nodes`` has the fields of :class:`Node` and each node's ``depth``.
 
-    Only a summary is held here: the ``root``, and in ``sizes`` the number of nodes of each depth and feature.
+    Only a part of bounded size is held here: in ``top`` the upper levels, root first, and in ``sizes`` the number of
+    nodes of each depth and feature.
     """
 
     nodes: DataFrame
-    root: Node
+    top: Sequence[Node]
     sizes: Counter[tuple[int, str | None]]
 
     @classmethod
     def from_table(cls, nodes: DataFrame) -> "TreeModel | None":
         """The tree in a table that is cheap to read repeatedly, or None if that has no root."""
-        root = F.expr(f"max(if(depth = 0, struct({', '.join(Node._fields)}), null)) AS root")
-        groups = nodes.groupBy("depth", "feature").agg(F.expr("count(1) AS n"), root).collect()
-        sizes = Counter({(group.depth, group.feature): group.n for group in groups})
-        return next((cls(nodes, Node(*group.root), sizes) for group in groups if group.root), None)
+        sizes = Counter({(depth, name): n for depth, name, n in nodes.groupBy("depth", "feature").count().collect()})
+        if not any(depth == 0 for depth, _ in sizes):
+            return None
+        upper = sorted(nodes.where(f"depth <= {_top_depth(sizes)}").select("depth", *Node._fields).collect())
+        return cls(nodes, [Node(*row[1:]) for row in upper], sizes)
 
     @classmethod
     def from_nodes(cls, spark: SparkSession, nodes: Iterable[Node]) -> "TreeModel":
@@ -52,7 +67,8 @@ class TreeModel:
             levels.append(below)
         placed = [(node, depth) for depth, level in enumerate(levels) for node in level]
         table = small_frame(spark, [(*node, depth) for node, depth in placed], _NODE_SCHEMA)
-        return cls(table, by_id[0], Counter((depth, node.feature) for node, depth in placed))
+        sizes = Counter((depth, node.feature) for node, depth in placed)
+        return cls(table, [node for level in levels[: _top_depth(sizes) + 1] for node in level], sizes)
 
     @property
     def depth(self) -> int:
@@ -67,42 +83,68 @@ class TreeModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``leaf_id`` that a row reaches and that leaf's ``probability`` of label 1."""
-        return self.walk(rows).drop("path")
+        return self._route(rows, with_path=False)
 
     def walk(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`score`, and add ``path``, the ids of all nodes that a row visits."""
-        root, kept = self.root, [name for name in rows.columns if name not in ("leaf_id", "probability", "path")]
-        if not root.feature:
-            ends = {"leaf_id": root.node_id, "probability": root.probability, "path": [root.node_id]}
-            return rows.select(*kept, *(F.lit(value).alias(name) for name, value in ends.items()))
-        first_step = F.when(F.col(root.feature) <= root.threshold, root.left_id).otherwise(root.right_id)
-        walking = rows.select(*kept, first_step.alias("at_1"), F.lit(None).cast("double").alias("probability"))
-        value = f"CASE input {' '.join(f'WHEN {i} THEN {name}' for i, name in enumerate(self.used_inputs, 1))} END"
-        for depth, level in enumerate(self._levels(), 1):
-            visited = [f"at_{above}" for above in range(1, depth + 1)]
-            # A row that has reached its leaf stays there.
-            walking = walking.join(level.withColumnRenamed("node_id", visited[-1]), visited[-1], "left").selectExpr(
-                *kept,
-                *visited,
-                f"coalesce(if({value} <= cut, left_id, right_id), at_{depth}) AS at_{depth + 1}",
-                "coalesce(chance, probability) AS probability",
-            )
-        path = f"array_distinct(array({root.node_id}, {', '.join(visited)})) AS path"
-        return walking.selectExpr(*kept, f"{visited[-1]} AS leaf_id", "probability", path)
-
-    def _levels(self) -> list[DataFrame]:
-        """What to join at each depth below the root. As many upper levels as are safe to broadcast share one frame."""
-        inputs = ", ".join(map(repr, self.used_inputs))
-        rules = self.nodes.selectExpr(
-            "depth",
-            "node_id",
-            f"array_position(array({inputs}), feature) AS input",
-            "threshold AS cut",
-            "left_id",
-            "right_id",
-            "probability AS chance",
+        return self._route(rows, with_path=True)
+
+    def _route(self, rows: DataFrame, with_path: bool) -> DataFrame:
+        kept = [f"`{name}`" for name in rows.columns if name not in ("leaf_id", "probability", "path")]
+        end = "element_at(_visited, -1)"
+        routed = rows.selectExpr(*kept, f"{self._through_top(with_path)} AS _visited").selectExpr(
+            *kept,
+            f"{end}.id AS leaf_id",
+            f"{end}.probability AS probability",
+            *(["_visited.id AS path"] if with_path else []),
+            f"{end}.is_leaf AS _has_arrived",
         )
-        depths = range(1, self.depth + 1)
-        upper = sum(sum(n for (at, _), n in self.sizes.items() if at <= depth) <= BROADCAST_ROWS for depth in depths)
-        top = rules.where(f"depth <= {upper}").drop("depth").hint("broadcast")
-        return [top if depth <= upper else rules.where(f"depth = {depth}").drop("depth") for depth in depths]
+        if len(self.top) == self.sizes.total():
+            return routed.drop("_has_arrived")
+        routed = materialize_as_table(routed)
+        arrived, entering = (routed.where(test).drop("_has_arrived") for test in ("_has_arrived", "NOT _has_arrived"))
+        return arrived.unionByName(descend(entering, self._subtrees, self.used_inputs))
+
+    def _through_top(self, with_path: bool) -> str:
+        """SQL for the nodes of the upper levels that a row visits, or for just the last of them.
+
+        Those levels are one literal array, with a lookup for each, so the code stays the same size for any tree.
+        """
+        root, entries = self._literals
+        values = f"cast(array({', '.join(self.used_inputs)}) AS array<double>)"
+        once_per_level = f"array_repeat({values}, {_top_depth(self.sizes)})"
+
+        def child(node: str) -> str:
+            return f"{entries}[if(x[{node}.input] <= {node}.cut, {node}.low, {node}.high)]"
+
+        if not with_path:
+            return f"array(aggregate({once_per_level}, {root}, (node, x) -> {child('node')}))"
+        longer = f"array_append(visited, {child('element_at(visited, -1)')})"
+        step = f"if(element_at(visited, -1).input IS NULL, visited, {longer})"
+        return f"aggregate({once_per_level}, array({root}), (visited, x) -> {step})"
+
+    @cached_property
+    def _literals(self) -> tuple[str, str]:
+        """The root, and the array of the upper levels. In it, a node without children there leads to itself."""
+        slots, inputs = {node.node_id: slot for slot, node in enumerate(self.top)}, self.used_inputs
+
+        def entry(node: Node) -> dict:
+            own = {"id": node.node_id, "probability": node.probability, "is_leaf": not node.feature}
+            if not node.feature or node.left_id not in slots:
+                return own | {"high": slots[node.node_id]}
+            rule = {"input": inputs.index(node.feature), "cut": node.threshold}
+            return own | rule | {"low": slots[node.left_id], "high": slots[node.right_id]}
+
+        return constant(entry(self.top[0]), _ENTRY), constant(list(map(entry, self.top)), f"array<{_ENTRY}>")
+
+    @cached_property
+    def _subtrees(self) -> DataFrame:
+        return subtrees_from(self.nodes.select(*Node._fields, "depth"), _top_depth(self.sizes), self.depth)
+
+
+def _top_depth(sizes: Counter[tuple[int, str | None]]) -> int:
+    """The depth down to which all levels together have no more than ``TOP_NODES`` nodes."""
+    widths = Counter()
+    for (depth, _), count in sizes.items():
+        widths[depth] += count
+    return sum(total <= TOP_NODES for total in accumulate(widths[depth] for depth in sorted(widths))) - 1

@@ -1,13 +1,15 @@
+import re
 from itertools import product
 
 import numpy as np
 import pytest
 
 from candlemill.errors import BadArgument
-from candlemill.models import registry, tree_fitting, tree_growth
+from candlemill.models import registry, tree, tree_fitting, tree_growth
 from candlemill.models.importance import impurity_importance, permutation_importance
 from candlemill.models.tree import Node, TreeModel
 from candlemill.models.tree_splits import TreeParams
+from candlemill.operators import salting
 from tests import brute_force
 from tests.samples import input_names, labelled_frame, noisy_labels, rows_of
 
@@ -121,6 +123,53 @@ def test_a_tree_too_large_to_broadcast_is_stored_reloaded_and_scored(spark, stor
     assert probabilities(spark, model, x[:, None]) == (x / 2**18).tolist()
 
 
+def random_tree(x: np.ndarray, depth: int) -> list[Node]:
+    """A lopsided tree whose ids follow no rule, and whose first split leaves a third of the rows in one leaf."""
+    random, nodes = np.random.default_rng(depth), []
+    ids = iter((random.permutation(10_000) + 1).tolist())
+
+    def grow(node_id: int, rows: np.ndarray, level: int) -> None:
+        if level == depth or len(rows) < 2:
+            nodes.append(leaf(node_id, random.random()))
+            return
+        column, left, right = int(random.integers(x.shape[1])), next(ids), next(ids)
+        cut = float(np.quantile(rows[:, column], 0.1 if level else 1 / 3, method="lower"))
+        nodes.append(Node(node_id, f"x{column}", cut, left, right, 0.5))
+        grow(left, rows[rows[:, column] <= cut] if level else rows[:1], level + 1)
+        grow(right, rows[rows[:, column] > cut], level + 1)
+
+    grow(0, x, 0)
+    return nodes
+
+
+@pytest.mark.parametrize("depth", [4, 30])
+def test_rows_meet_their_subtree_in_one_shuffle_at_any_depth(spark, monkeypatch, capsys, depth):
+    x = np.random.default_rng(0).random((600, 3))
+    by_id = {node.node_id: node for node in random_tree(x, depth)}
+    x[:5, 0], x[400:] = np.nan, 1.0
+
+    def walked(place: int) -> tuple:
+        path = [0]
+        while (node := by_id[path[-1]]).feature:
+            path.append(node.left_id if x[place, int(node.feature[1:])] <= node.threshold else node.right_id)
+        return place, node.node_id, node.probability, path
+
+    rows = labelled_frame(spark, x, np.zeros(len(x)), place=np.arange(len(x)))
+    expected = list(map(walked, range(len(x))))
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 50)
+    for top_nodes, shuffles in [(tree.TOP_NODES, 0), (9, 2)]:
+        monkeypatch.setattr(tree, "TOP_NODES", top_nodes)
+        model = TreeModel.from_nodes(spark, by_id.values())
+        scored = model.score(rows)
+        scored.explain()
+        plan = capsys.readouterr().out
+        # One shuffle for the unfinished rows and one for the nodes. The finished rows come before both in the union.
+        assert model.depth == depth and len(re.findall(r"Exchange hashpartitioning\(.*_salt", plan)) == shuffles
+        assert "Exchange" not in plan.partition("FlatMapCoGroups")[0]
+        assert rows_of(scored, "place", "leaf_id", "probability") == [row[:3] for row in expected]
+        assert rows_of(model.walk(rows), "place", "leaf_id", "probability", "path") == expected
+
+
 def test_impurity_importance_credits_the_splits_that_separate(spark, two_splits):
     x = np.array(list(product([0.0, 1.0], repeat=3)))
     found = impurity_importance(two_splits, labelled_frame(spark, x, x[:, 0]), input_names(x))
