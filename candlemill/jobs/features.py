@@ -2,7 +2,8 @@
 
 By default these jobs make their bars from the landed responses, and so need nothing to have run before them. Where
 a load or a stream keeps the bar tables current, ``stored_bars`` reads those instead, which saves decoding and
-deduplicating the history again.
+deduplicating the history again. Once the store has an index of the landed candle files, jobs for coins open only the
+files that they need.
 """
 
 import datetime as dt
@@ -19,11 +20,12 @@ from candlemill.operators.feature_joins import missing_labels, of_class, watched
 from candlemill.operators.lookback import label_requests
 from candlemill.operators.snapshots import requested_snapshots
 from candlemill.runtime import concurrently, materialize
+from candlemill.sources.candle_index import responses_for
 from candlemill.sources.candles import coin_bars, coin_bars_in
 from candlemill.sources.scope import Scope
 from candlemill.sources.stock_history import stock_bars, stock_bars_in
 from candlemill.sources.store import Store
-from candlemill.sources.tables import ROW_KEY, STOCK_HISTORY, TRADE_LABELS, WATCH_TARGETS
+from candlemill.sources.tables import CANDLE_FILES, CANDLE_PAYLOADS, ROW_KEY, STOCK_HISTORY, TRADE_LABELS, WATCH_TARGETS
 
 
 def backfill(store: Store, asset: AssetClass | str, stored_bars: bool = False) -> DataFrame:
@@ -106,6 +108,8 @@ def read_bars(store: Store, asset: AssetClass, scope: Scope | None = None, store
         if not store.holds(asset.bars):
             raise MissingInput(f"{asset.bars.name} has not been loaded")
         return scope.restrict(store.read(asset.bars, scope.span)) if scope else store.read(asset.bars)
+    if scope and asset.history is CANDLE_PAYLOADS and store.holds(CANDLE_FILES):
+        return coin_bars_in(responses_for(store, scope), scope)
     history = store.read(asset.history)
     if asset.history is STOCK_HISTORY:
         return stock_bars_in(history, scope) if scope else stock_bars(history)

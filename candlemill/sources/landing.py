@@ -1,10 +1,24 @@
 """The read-only folder in which provider responses, edit logs and exported tables arrive."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.frames import small_frame
+from candlemill.functions.dates import epoch_day
 from candlemill.sources.folder import Folder
 from candlemill.sources.tables import Table
 
+# What tells a landed file from any other, and from an earlier one of the same name. ``date`` is the day it landed.
+_MODIFIED = "unix_millis(_metadata.file_modification_time)"
+FILE_IDENTITY = {
+    "file": "_metadata.file_path",
+    "stamp": f"concat_ws('@', _metadata.file_size, {_MODIFIED})",
+    "date": epoch_day(_MODIFIED),
+}
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 class Landing:
     """Reads ``<root>/<table>.parquet``, be it one file or a folder of files, with the table's declared schema."""
@@ -27,6 +41,21 @@ class Landing:
         rows = self.spark.read.schema(table.schema).parquet(self._folder.path(_file_name(table)))
         return spread_bodies(rows) if "body" in table.fields else rows
 
+    def files(self, table: Table) -> DataFrame:
+        """The ``path`` and the ``FILE_IDENTITY`` of each of a table's files. None of them is opened."""
+        listing = self.spark.read.format("binaryFile").load(self._folder.path(_file_name(table)))
+        return listing.selectExpr("path", *(f"{value} AS {name}" for name, value in FILE_IDENTITY.items()))
+
+    def read_files(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's :meth:`files`. Fails if a declared column is absent."""
+        if not paths:
+            return small_frame(self.spark, [], table.schema)
+        name, literal_paths = _file_name(table), [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
+        # Folders such as pair=... between the table and its files still give their column.
+        options = {} if paths[0].endswith(f"/{name}") else {"basePath": self._folder.path(name)}
+        table.require_columns(self.spark.read.options(**options).parquet(literal_paths[0]).columns)
+        return self.spark.read.options(**options).schema(table.schema).parquet(*literal_paths)
+
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The same rows as a stream that picks up files as they land."""
         name = _file_name(table)

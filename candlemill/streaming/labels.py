@@ -7,6 +7,7 @@ from candlemill.assets import TOP_COIN
 from candlemill.jobs.features import label_snapshots
 from candlemill.operators.feature_joins import labelled_features, missing_labels, of_class
 from candlemill.runtime import materialize
+from candlemill.sources.candle_index import index_candle_files
 from candlemill.sources.store import Store
 from candlemill.sources.tables import TOP_COIN_TRAINING, TRADE_LABELS
 from candlemill.streaming.runner import CATCH_UP, Pace, arrivals, start
@@ -16,14 +17,15 @@ def stream_top_coin_training(store: Store, pace: Pace = CATCH_UP) -> StreamingQu
     """Upsert each arriving top-coin label, with its features, into ``top_coin_training``.
 
     A label takes its stored feature row, or else one built from a bar of exactly its date. An older bar does not
-    stand in, since the label would then describe another day than its features. A batch decodes only the responses of
-    the coins that it lacks features for.
+    stand in, since the label would then describe another day than its features. A batch indexes the candle files that
+    have landed since the last one, and then opens only those of the coins that it lacks features for.
     """
     labels = of_class(arrivals(store, TRADE_LABELS, pace), TOP_COIN)
     return start(store, "top_coin_training", labels, _add_training_rows, pace)
 
 
 def _add_training_rows(store: Store, labels: DataFrame) -> None:
+    index_candle_files(store)
     stored = store.read_beside(TOP_COIN.features, labels)
     built = label_snapshots(store, TOP_COIN, missing_labels(labels, stored, TOP_COIN), exact=True)
     store.upsert(TOP_COIN_TRAINING, materialize(labelled_features(labels, stored.unionByName(built), TOP_COIN)))
