@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from candlemill.frames import stack
 from candlemill.operators.edits import LABEL_KEY
-from candlemill.runtime import materialize, materialize_as_table
+from candlemill.operators.untyped_deletes import resolve_untyped_deletes
+from candlemill.runtime import materialize
 from candlemill.sources.constraints import has_null
 from candlemill.sources.tables import ROW_KEY, TRADE_LABELS
 
@@ -31,7 +32,7 @@ def replay_edits(edits: DataFrame, labels: DataFrame) -> DataFrame:
         .repartitionByRange(*ROW_KEY, "edit_id")
         .selectExpr("*", "spark_partition_id() AS slice")
     )
-    typed = stack([log.where("type IS NOT NULL"), *_resolve_untyped_deletes(log, labels)])
+    typed = stack([log.where("type IS NOT NULL"), *resolve_untyped_deletes(log, labels)])
     net = _net_effect(_net_effect(typed, [*LABEL_KEY, "slice"]), LABEL_KEY)
     return (
         net.join(labels.selectExpr(*LABEL_KEY, "label AS stored"), LABEL_KEY, "left")
@@ -63,60 +64,3 @@ def _net_effect(edits: DataFrame, group: list[str]) -> DataFrame:
             "coalesce(merged, inserted) AS label",
         )
     )
-
-
-def _resolve_untyped_deletes(log: DataFrame, labels: DataFrame) -> list[DataFrame]:
-    """Find the type that each delete without one removes; deletes that remove nothing are left out.
-
-    Such a delete takes the least type present at its moment. So each pass settles one type per symbol and date,
-    from the least upwards: a delete takes that type exactly if the event just before it put a label there, and
-    otherwise stays open for the next type. The passes end when no open delete has a type left to try.
-    """
-    contested = log.where("type IS NULL").selectExpr(*ROW_KEY).distinct()
-    # The stored labels act as merges in a slice of their own, ahead of the log.
-    stored = labels.join(contested, ROW_KEY, "left_semi").selectExpr(
-        *LABEL_KEY, "'merge' AS op", "0L AS edit_id", "-1 AS slice"
-    )
-    events = materialize(_ranked_by_type(stack([log.drop("label"), stored])))
-    open_deletes = events.where("type IS NULL AND n_types > 0").drop("rank")
-    resolved = []
-    while not open_deletes.isEmpty():
-        rank = len(resolved) + 1
-        timeline = events.where(f"rank = {rank}").drop("rank").unionByName(open_deletes)
-        placed = materialize_as_table(_with_type_present(timeline).where("type IS NULL"))
-        resolved.append(placed.selectExpr("* EXCEPT (type, present, n_types)", "explode(present) AS type"))
-        open_deletes = placed.where(f"size(present) = 0 AND n_types > {rank}").drop("present")
-    return resolved
-
-
-def _ranked_by_type(events: DataFrame) -> DataFrame:
-    """The events of each symbol and date that has a delete without a type, with their type's ``rank`` among its own."""
-    contested = (
-        events.groupBy(*ROW_KEY)
-        .agg(
-            F.expr("bool_or(type IS NULL) AS is_contested"),
-            F.expr("sort_array(collect_set(type)) AS types"),
-            F.expr("collect_set(slice) AS slices"),
-        )
-        .where("is_contested")
-        .selectExpr(*ROW_KEY, "types", "explode(slices) AS slice")
-    )
-    joined = events.join(contested, [*ROW_KEY, "slice"])
-    return joined.selectExpr(*events.columns, "array_position(types, type) AS rank", "size(types) AS n_types")
-
-
-def _with_type_present(timeline: DataFrame) -> DataFrame:
-    """Add ``present``: the type that the event before left in place, as an array of one item or none.
-
-    The first event of a slice learns it from a summary of the slice before.
-    """
-    leaves = "if(op = 'delete', array(), array(type))"
-    carried = (
-        timeline.groupBy(*ROW_KEY, "slice")
-        .agg(F.expr(f"max_by({leaves}, edit_id) AS last"))
-        .selectExpr(*ROW_KEY, "slice", "lag(last) OVER (PARTITION BY symbol, date ORDER BY slice) AS carried")
-    )
-    before = f"lag({leaves}) OVER (PARTITION BY symbol, date, slice ORDER BY edit_id)"
-    return timeline.join(carried, [*ROW_KEY, "slice"]).selectExpr(
-        *timeline.columns, f"coalesce({before}, carried, array()) AS present"
-    )
