@@ -143,6 +143,7 @@ PENNY_COIN = AssetClass(
     drops_outliers=True,
 )
 ASSET_CLASSES = (STOCK, TOP_COIN, PENNY_COIN)
+ALL_CLASSES = ",".join(asset.name for asset in ASSET_CLASSES)
 
 
 def asset_class(name: AssetClass | str) -> AssetClass:

@@ -8,7 +8,7 @@ itself. Versions count up per name. A stage may hold several, of which the great
 import datetime as dt
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -36,6 +36,7 @@ class ModelVersion:
     version: int
     stage: str
     model: Model | None
+    created_at: dt.datetime
 
 
 def check_stage(stage: str) -> str:
@@ -54,13 +55,21 @@ def current_version(store: Store, name: str, stage: str) -> ModelVersion:
     model = _logistic_model(row) or _tree_model(store, row)
     if model is None:
         raise MissingInput(f"version {row.version} of {name} holds no complete model")
-    return ModelVersion(name, row.version, stage, model)
+    return _version(row, model)
+
+
+def current_versions(store: Store) -> dict[tuple[str, str], ModelVersion]:
+    """The greatest version of every model in each stage, by name and stage, be it damaged or not."""
+    place = "row_number() OVER (PARTITION BY name, stage ORDER BY version DESC) AS place"
+    runs = store.read(MODEL_RUNS).where(F.col("stage").isin(*STAGES)).selectExpr("*", place).where("place = 1")
+    loaded = ((row, _logistic_model(row) or _tree_model(store, row)) for row in runs.collect())
+    return {(row.name, row.stage): _version(row, model) for row, model in loaded}
 
 
 def logistic_versions(runs: DataFrame, names: Sequence[str]) -> list[ModelVersion]:
     """Every version of the named logistic models, oldest first. Their number grows only with training runs."""
     rows = sorted(runs.where(F.col("name").isin(list(names))).collect(), key=lambda row: row.version)
-    return [ModelVersion(row.name, row.version, row.stage, _logistic_model(row)) for row in rows]
+    return [_version(row, _logistic_model(row)) for row in rows]
 
 
 def register(
@@ -103,10 +112,22 @@ def promote(store: Store, name: str) -> ModelVersion:
         version = current_version(store, name, STAGING).version
         if not runs.where(f"stage = '{PRODUCTION}' AND version > {version}").isEmpty():
             raise BadArgument(f"{name} already has a newer version than {version} in production")
-        store.upsert(MODEL_RUNS, runs.where(f"version = {version}").withColumn("stage", F.lit(PRODUCTION)))
+        move_to_production(store, {name: version})
         return current_version(store, name, PRODUCTION)
 
 
+def move_to_production(store: Store, versions: Mapping[str, int]) -> None:
+    """Set the stage of one version of each named model. All other versions stay as they are."""
+    if versions:
+        chosen = small_frame(store.spark, versions.items(), "name string, version bigint")
+        rows = store.read(MODEL_RUNS).join(chosen, chosen.columns, "left_semi")
+        store.upsert(MODEL_RUNS, rows.withColumn("stage", F.lit(PRODUCTION)))
+
+
+def _version(row: Row, model: Model | None) -> ModelVersion:
+    return ModelVersion(row.name, row.version, row.stage, model, row.created_at)
+
+
 def _logistic_model(row: Row) -> LogisticModel | None:
     if row.terms and row.intercept is not None:
         return LogisticModel(row.intercept, tuple(Term(*term) for term in row.terms))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.assets import ASSET_CLASSES, PENNY_COIN, STOCK, TOP_COIN, AssetClass
+from candlemill.assets import ALL_CLASSES, ASSET_CLASSES, PENNY_COIN, STOCK, TOP_COIN, AssetClass
 from candlemill.frames import stack
 from candlemill.functions.numbers import null_non_finite
 from candlemill.jobs import features
@@ -12,8 +12,6 @@ from candlemill.plans import RUN_DATE
 from candlemill.sources.landing import Landing
 from candlemill.sources.store import Store
 
-ALL_CLASSES = ", ".join(asset.name for asset in ASSET_CLASSES)
-
 
 def stock_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 29 features for every stock and trading day that has at least 100 bars in its last 200 days."""

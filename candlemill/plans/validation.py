@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.assets import STOCK
+from candlemill.assets import ALL_CLASSES, STOCK
 from candlemill.jobs import validation
-from candlemill.plans.features import ALL_CLASSES
 from candlemill.sources.store import Store
 
 
