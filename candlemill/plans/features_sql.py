@@ -38,7 +38,8 @@ def _backfilled_rows(asset: AssetClass) -> str:
     return _built(asset, unmatched_labels(asset, asset.features.name))
 
 
-def _after_backfill(asset: AssetClass) -> str:
+def after_backfill(asset: AssetClass) -> str:
+    """The asset class's feature table after its labels' rows were built."""
     return f"SELECT {shown(asset.features)} FROM ({upserted(asset.features, _backfilled_rows(asset))})"
 
 
@@ -79,9 +80,9 @@ def _daily_report(asset: AssetClass) -> str:
     """
 
 
-BACKFILLED_STOCK_FEATURES = _after_backfill(STOCK)
-BACKFILLED_TOP_COIN_FEATURES = _after_backfill(TOP_COIN)
-BACKFILLED_PENNY_COIN_FEATURES = _after_backfill(PENNY_COIN)
+BACKFILLED_STOCK_FEATURES = after_backfill(STOCK)
+BACKFILLED_TOP_COIN_FEATURES = after_backfill(TOP_COIN)
+BACKFILLED_PENNY_COIN_FEATURES = after_backfill(PENNY_COIN)
 BACKFILL_REPORT = per_class(_backfill_report)
 
 DAILY_STOCK_FEATURES = after_daily_build(STOCK)

@@ -23,6 +23,8 @@ from candlemill.plans import (
     requests_sql,
     streams,
     streams_sql,
+    upkeep,
+    upkeep_sql,
     validation,
     validation_sql,
 )
@@ -108,6 +110,10 @@ DEFINITIONS = {
     streams.stream_label_backfill: streams_sql.TOP_COIN_TRAINING,
     streams.stream_penny_targets: instruments_sql.REFRESHED_TARGETS,
     streams.stream_signal_digest: streams_sql.SIGNALS_BY_DATE,
+    streams.stream_stock_run: streams_sql.DIGESTS_AFTER_SCORING,
+    upkeep.promote_staging_models: upkeep_sql.MODEL_PROMOTIONS,
+    upkeep.calibrate_predictions: upkeep_sql.CALIBRATED_PREDICTIONS,
+    upkeep.missing_bar_ranges: upkeep_sql.MISSING_BAR_RANGES,
     validation.backtest_signals: validation_sql.GAINS_AFTER_SIGNALS,
 }
 
