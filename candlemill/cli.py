@@ -12,8 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.assets import ASSET_CLASSES, DECISION_TREE, LOGISTIC, MISSING_RULES
 from candlemill.errors import CandlemillError
 from candlemill.functions.dates import market_date
-from candlemill.jobs import cycle, daily, features, labels, loading, prediction, targets, training, validation
+from candlemill.jobs import (
+    calibration,
+    coverage,
+    cycle,
+    daily,
+    digests,
+    features,
+    labels,
+    loading,
+    prediction,
+    promotion,
+    revisions,
+    targets,
+    training,
+    validation,
+)
 from candlemill.models.registry import STAGES
+from candlemill.sources.candle_index import index_candle_files
 from candlemill.sources.landing import Landing
 from candlemill.sources.partitions import PERIOD_DIGITS
 from candlemill.sources.store import Store
@@ -69,8 +85,8 @@ def _walk_forward(store: Store, asset: str) -> DataFrame:
 
 
 def _print_report(report: DataFrame) -> None:
-    """Reports have a row per asset class, table, model, period or changed signal; each becomes a line of JSON."""
-    for row in report.orderBy(report.columns[:4]).selectExpr("to_json(struct(*))").collect():
+    """Each row becomes a line of JSON. Some reports grow with the watch lists, so they are fetched part by part."""
+    for row in report.orderBy(report.columns[:4]).selectExpr("to_json(struct(*))").toLocalIterator():
         print(row[0])
 
 
@@ -97,6 +113,8 @@ def parser() -> argparse.ArgumentParser:
         "--stored-bars": dict(action="store_true", help="read the bar tables instead of the landed responses"),
         "--missing": dict(choices=MISSING_RULES, help="count a missing input as -1e11, or skip its row"),
         "--threshold": dict(type=float, help="the least prediction that is a signal"),
+        "--margin": dict(type=float, help="standard errors by which a staging model must be better"),
+        "--since": dict(type=int, metavar="REVISION", help="leave out the changes up to this revision"),
         "--horizons": dict(type=int, nargs="+", metavar="BARS"),
         "--interval": dict(help='time between micro-batches, such as "5 minutes"'),
         "--files-per-batch": dict(type=int),
@@ -112,6 +130,8 @@ def parser() -> argparse.ArgumentParser:
     command("import-tables", loading.import_landed_tables, has_report=True)
     command("load-stock-bars", loading.load_stock_bars)
     command("load-coin-bars", loading.load_coin_bars)
+    command("index-candles", index_candle_files)
+    command("missing-bars", coverage.missing_bar_ranges, "--classes", "--stored-bars", has_report=True)
     command("refresh-penny-targets", targets.refresh_penny_targets)
     command("merge-targets", targets.merge_target_edits)
     command("append-labels", labels.append_labels)
@@ -122,13 +142,19 @@ def parser() -> argparse.ArgumentParser:
     command("daily-features", features.build_daily_classes, "--classes", "--date", "--stored-bars", has_report=True)
     command("train", training.train_model, "--asset", "--model", "--stage")
     command("promote", training.promote, "--asset", "--model")
+    contest_options = ("--classes", "--margin", "--stored-bars")
+    command("promote-if-better", promotion.promote_better_models, *contest_options, has_report=True)
+    command("calibrate", calibration.calibrate, "--threshold", has_report=True)
+    command("calibrated-signals", calibration.calibrated_signals, "--dates", "--threshold", has_report=True)
     command("predict", prediction.predict, "--asset", "--model", "--stage", "--tag", "--dates", "--missing")
     command("rescore", prediction.rescore, "--asset", "--model", "--stage", "--tag")
     run_options = ("--asset", "--model", "--stage", "--dates", "--stored-bars", "--missing")
     command("daily-run", daily.daily_run, *run_options, has_report=True)
     command("digest", prediction.read_digests, "--dates", has_report=True)
+    command("sync-digests", digests.sync_digests)
     command("catch-up", daily.catch_up_stock_runs, "--first", "--last", "--stored-bars", has_report=True)
     command("restate", _restate, "--first", "--last", "--stored-bars", has_report=True)
+    command("signal-history", revisions.signal_history, "--first", "--last", "--since", has_report=True)
     command("walk-forward", _walk_forward, "--asset", has_report=True)
     backtest_options = ("--classes", "--stage", "--threshold", "--horizons", "--stored-bars")
     command("backtest", validation.backtest, *backtest_options, has_report=True)
