@@ -1,6 +1,7 @@
 """Write pages as WARC archives, and read archives of any size in parallel by byte ranges.
 
-Tasks reach the files through PyArrow, so a folder may be on a shared disk, HDFS, S3 or Google Cloud Storage.
+Tasks reach the files through PyArrow, which does not see the session's Hadoop settings. A shared disk works as it is.
+Any other file system must be one that PyArrow supports and finds its settings and credentials for on the executors.
 """
 
 import uuid
@@ -24,7 +25,7 @@ from candlemill.llm.warc_format import Archive, Record, encode_record
 
 RECORD_SCHEMA = (
     "path string, offset long, length long, record_type string, record_id string, url string,"
-    " headers map<string,string>, http_headers string, payload binary"
+    " headers map<string,string>, http_headers string, payload binary, confirmed boolean"
 )
 # The standard's name for a revisit that stands for an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -67,8 +68,9 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 16 << 20) -> Da
     Files are cut into ranges of ``split_bytes``. A task scans its range for the gzip magic number, checks each
     candidate by decoding it, and owns the records that begin in the range, wherever they end. No index is needed.
 
-    ``headers`` has the WARC headers, by lower-case name. Where a file is damaged or cut off there is a row of type
-    'damaged', and reading resumes behind it; sound records within 64 KiB of further damage count as part of it.
+    ``headers`` has the WARC headers, by lower-case name. Where a file is damaged or cut off, a row of type 'damaged'
+    spans those bytes, and every sound record around them is still returned. ``confirmed`` is false for one between two
+    nearby faults that might instead be part of a broken record's payload.
     """
     if split_bytes < 1:
         raise BadArgument("a range needs at least one byte")
@@ -148,6 +150,7 @@ def _row(location: str, record: Record) -> dict:
         "headers": list(record.headers.items()),
         "http_headers": http_headers,
         "payload": payload,
+        "confirmed": record.confirmed,
     }
 
 

@@ -3,12 +3,14 @@
 import gzip
 import zlib
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 
 # The first bytes of a gzip member: its magic number and the deflate method.
 _GZIP_MAGIC = b"\x1f\x8b\x08"
+# What a member without optional fields has before and after its deflate stream.
+_HEADER_BYTES, _TRAILER_BYTES = 10, 8
 _BLANK_LINE = b"\r\n\r\n"
 # Deflate stores at most this many bytes verbatim before it puts in a block header of its own.
 _STORED_BLOCK_BYTES = 65_535
@@ -18,12 +20,16 @@ _BUFFER_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class Record:
-    """The record in the gzip member from ``offset`` up to ``end``. One without headers marks damage at ``offset``."""
+    """The record in the gzip member from ``offset`` up to ``end``. One without headers marks those bytes as damaged.
+
+    A record is not ``confirmed`` if it was found amid damage, where it might be part of a broken record's payload.
+    """
 
     offset: int
     end: int
     headers: dict[str, str] = field(default_factory=dict)
     block: bytes = b""
+    confirmed: bool = True
 
     def split_http(self) -> tuple[str | None, bytes]:
         """The HTTP headers, if the block is an HTTP message, and the payload as it was sent."""
@@ -51,22 +57,57 @@ class Archive:
     def records(self, start: int, stop: int) -> Iterator[Record]:
         """The records that begin from ``start`` up to ``stop``. Ranges that cover a file give each record once.
 
-        Damage is reported where it begins, and reading goes on at the next member that can be trusted. The last few
-        records before damage cannot be trusted from scratch, so whoever arrives at them reads them.
+        A range is entered at its first member that can be trusted from scratch, and read on up to the first such member
+        beyond it. Those that lie shortly before damage cannot be so trusted, and belong to whoever arrives at them.
         """
-        offset = 0 if start == 0 else self._next_trusted(start, stop)
-        while offset is not None and offset < self._size and (offset < stop or not self._is_trusted(offset)):
-            record = self._decode(offset)
-            yield record or Record(offset, offset)
-            offset = record.end if record else self._next_trusted(offset + 1, stop)
-
-    def _next_trusted(self, offset: int, stop: int) -> int | None:
+        offset = 0 if start == 0 else next(filter(self._is_trusted, self._candidates(start, stop)), self._size)
+        confirmed, nears_damage = True, False
+        while offset < self._size:
+            if offset >= stop and not nears_damage:
+                if self._is_trusted(offset):
+                    return
+                nears_damage = True
+            if record := self._decode(offset):
+                yield record if confirmed else replace(record, confirmed=False)
+                offset = record.end
+            else:
+                resumed, confirmed = self._after_damage(offset)
+                yield Record(offset, resumed)
+                offset, nears_damage = resumed, False
+
+    def _candidates(self, offset: int, stop: int) -> Iterator[int]:
+        """The offsets of the gzip magic number, from ``offset`` up to ``stop``."""
         while offset < min(stop, self._size):
             found = self._read(offset, _CHUNK_BYTES + len(_GZIP_MAGIC) - 1).find(_GZIP_MAGIC)
-            if found >= 0 and offset + found < stop and self._is_trusted(offset + found):
-                return offset + found
+            if found >= 0 and offset + found < stop:
+                yield offset + found
             offset += found + 1 if found >= 0 else _CHUNK_BYTES
-        return None
+
+    def _after_damage(self, broken: int) -> tuple[int, bool]:
+        """Where to go on after the ``broken`` member, and whether a record of this file surely begins there.
+
+        If only its checksum or content is wrong, its stream still shows where it ends, and members within its payload
+        are passed over. Otherwise reading goes on at the next sound member. No trusted member is ever passed over.
+        """
+        end = self._stream_end(broken)
+        is_boundary = end is not None and (end == self._size or self._decode(end))
+        if is_boundary and not any(map(self._is_trusted, self._candidates(broken + 1, end))):
+            return end, True
+        resumed = next(filter(self._decode, self._candidates(broken + 1, self._size)), self._size)
+        return resumed, self._is_trusted(resumed)
+
+    def _stream_end(self, offset: int) -> int | None:
+        """The end of the member at ``offset`` by its deflate stream alone, if that can be followed."""
+        inflater, position = zlib.decompressobj(-zlib.MAX_WBITS), offset + _HEADER_BYTES
+        while not inflater.eof and position < self._size:
+            chunk = self._read(position, _CHUNK_BYTES)
+            position += len(chunk)
+            try:
+                inflater.decompress(chunk)
+            except zlib.error:
+                return None
+        end = position - len(inflater.unused_data) + _TRAILER_BYTES
+        return end if inflater.eof and end <= self._size else None
 
     def _is_trusted(self, start: int) -> bool:
         """Whether a record of this file begins at ``start``.

@@ -3,11 +3,13 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from candlemill.errors import BadArgument
 from candlemill.llm import queries, queries_sql
 from candlemill.llm.warc import read_warc, write_warc
-from candlemill.llm.warc_format import Archive, encode_record
+from candlemill.llm.warc_format import Archive, Record, encode_record
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.samples import frame, prose
 from tests.samples import rows_of
@@ -31,10 +33,13 @@ def member(block: bytes, level: int = 6) -> bytes:
     return encode_record({"WARC-Type": "resource"}, block, level)
 
 
-def read_in_ranges(data: bytes, size: int) -> list[bytes | None]:
+def records_in_ranges(data: bytes, size: int) -> list[Record]:
     archive = Archive(pa.BufferReader(data))
-    records = [record for start in range(0, len(data), size) for record in archive.records(start, start + size)]
-    return [record.block if record.headers else None for record in records]
+    return [record for start in range(0, len(data), size) for record in archive.records(start, start + size)]
+
+
+def read_in_ranges(data: bytes, size: int) -> list[bytes | None]:
+    return [record.block if record.headers else None for record in records_in_ranges(data, size)]
 
 
 @pytest.mark.parametrize("size", [997, 16_384, 70_001, 10**7])
@@ -59,6 +64,40 @@ def test_damage_is_reported_once_and_costs_only_its_own_record(size):
     assert read_in_ranges(b"".join(members)[:-9], size) == [*blocks[:30], None, *blocks[31:-1], None]
 
 
+def spoiled(data: bytes, fault: str) -> bytes:
+    """A member that is deliberately corrupted for these tests."""
+    return {"content": data[:100] + bytes(50) + data[150:], "start": bytes(30) + data[30:], "cut": data[:300]}[fault]
+
+
+@pytest.mark.parametrize("size", [97, 5000, 70_001, 10**7])
+@pytest.mark.parametrize("fault", ["content", "start", "cut"])
+def test_all_sound_records_between_nearby_faults_are_returned(size, fault):
+    blocks = [Random(seed).randbytes(2000) for seed in range(100)]
+    members = [spoiled(member(block), fault) if n in (40, 65) else member(block) for n, block in enumerate(blocks)]
+    records = records_in_ranges(b"".join(members), size)
+    assert [record.block for record in records] == [b"" if n in (40, 65) else block for n, block in enumerate(blocks)]
+    assert [record.end - record.offset for record in records] == list(map(len, members))
+    doubted = [n for n, record in enumerate(records) if not record.confirmed]
+    assert doubted == ([] if fault == "content" else list(range(41, 65)))
+
+
+def test_an_archive_within_a_broken_record_is_passed_over_or_flagged():
+    outer = member(b"x" * 200 + member(b"inner") + b"x", level=0)
+    for fault, between in [("content", [(b"", True)]), ("start", [(b"", True), (b"inner", False), (b"", True)])]:
+        records = records_in_ranges(member(b"first") + spoiled(outer, fault) + member(b"last"), 50)
+        assert [(record.block, record.confirmed) for record in records] == [(b"first", True), *between, (b"last", True)]
+
+
+@settings(deadline=None, max_examples=40)
+@given(st.dictionaries(st.integers(0, 29), st.sampled_from(["content", "start", "cut"])), st.integers(3000, 99_999))
+def test_no_damage_makes_the_records_depend_on_the_ranges(faults, size):
+    blocks = [Random(seed).randbytes(9000) for seed in range(30)]
+    data = b"".join(spoiled(data, faults[n]) if n in faults else data for n, data in enumerate(map(member, blocks)))
+    records = records_in_ranges(data, size)
+    assert records == records_in_ranges(data, len(data))
+    assert [record.block for record in records if record.headers] == [blocks[n] for n in range(30) if n not in faults]
+
+
 def test_pages_come_back_exactly(spark, tmp_path):
     folder, pages = tmp_path / "my crawl", [*PAGES, PAGES[1], (None, None, "no id")]
     assert write_warc(frame(spark, pages, SCHEMA), str(folder)) == len(pages)
