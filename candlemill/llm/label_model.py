@@ -5,26 +5,75 @@ The probability of a class y and votes v, all 0 or 1, is proportional to
     exp(y * (bias + weights . v) + v . couplings . v).
 
 A voter's weight is its accuracy. The diagonal of the couplings is how readily each voter votes, and the rest is how far
-two voters agree beyond what the class explains, so that one that copies another does not count twice. The model is
-fitted to counts of vote patterns by maximum likelihood, summing over the class where that is unknown.
+two voters agree beyond what the class explains, so that one that copies another does not count twice.
+
+The model is fitted by pseudo-likelihood (Bach and others, 2017): the probability of each vote given the item's other
+votes, summed over the class, and that of the class given all votes where it is known. This needs no sum over possible
+patterns, so its cost grows with the square of the number of voters.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from candlemill.llm.optimize import minimize
+from candlemill.runtime import materialize_as_table
+
+# Patterns of up to this many votes in all are fetched once. More stay in Spark, and are summed there at every step.
+FETCHED_VOTES = 500_000
 
 # The first guess at the chance that an item without any vote is positive.
 _UNVOTED_CHANCE = 0.01
 # Votes alone cannot always tell voters that are right together from voters that are wrong together. So each vote adds
 # this much to a squared penalty on leaving the first guess at its voter's accuracy.
-_ACCURACY_PENALTY = 0.001
-# And this much to a penalty on the size of its couplings, which leaves only the clear ones (Bach and others, 2017).
-_COUPLING_PENALTY = 0.01
+_ACCURACY_PENALTY = 0.002
+# And this much to a penalty on the size of its couplings, which leaves only the clear ones.
+_COUPLING_PENALTY = 0.02
 _STEPS = 1000
 
 
+class Patterns(NamedTuple):
+    """Rows of ``votes`` seen ``counts`` times. ``labels`` is 0 or 1 where known and NaN elsewhere."""
+
+    votes: np.ndarray
+    counts: np.ndarray
+    labels: np.ndarray
+
+    @classmethod
+    def from_arrow(cls, table: pa.Table, voters: int) -> "Patterns":
+        votes = table["votes"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        return cls(votes.reshape(-1, voters), table["count"].to_numpy(), table["label"].to_numpy())
+
+    def total(self, summary: "Summary") -> np.ndarray:
+        return summary(self)
+
+
+# Numbers that add up over any division of the patterns.
+Summary = Callable[[Patterns], np.ndarray]
+
+
+class PatternTable(NamedTuple):
+    """Patterns that stay in Spark, as rows of ``votes``, ``label`` and ``count``."""
+
+    rows: DataFrame
+    voters: int
+
+    def total(self, summary: Summary) -> np.ndarray:
+        voters = self.voters
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.atleast_1d(sum((summary(Patterns.from_arrow(pa.table(batch), voters)) for batch in batches), 0.0))
+            yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
+
+        sums = self.rows.mapInArrow(add_up, "place long, value double").groupBy("place").sum("value")
+        return sums.toArrow().sort_by("place")[1].to_numpy()
+
+
 @dataclass(frozen=True)
 class LabelModel:
     """The fitted factors, the share of positive items, and the share of each voter's votes that are right."""
@@ -41,58 +90,98 @@ class LabelModel:
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0.0, -logits))
+    return np.exp(-_softplus(-logits))
+
 
+def count_patterns(items: DataFrame, voters: int) -> Patterns | PatternTable:
+    """Count rows of ``votes``, an array of booleans, and ``label``, which may be null."""
+    counted = materialize_as_table(items.groupBy("votes", "label").count())
+    if counted.count() * voters > FETCHED_VOTES:
+        return PatternTable(counted, voters)
+    return Patterns.from_arrow(counted.coalesce(1).sortWithinPartitions("votes", "label").toArrow(), voters)
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, trust: np.ndarray) -> LabelModel:
-    """Fit to patterns of ``votes`` seen ``counts`` times; ``labels`` is 0 or 1 where known and NaN elsewhere.
+
+def fit_label_model(patterns: Patterns | PatternTable, trust: np.ndarray) -> LabelModel:
+    """Fit the model to all ``patterns``.
 
     ``trust`` is the first guess at how often each voter is right when it votes alone; one that never votes keeps it.
     However few the labelled items are, they weigh at least as much as all the others.
     """
-    unknown = np.isnan(labels)
-    if not unknown.all():
-        counts = counts * np.where(unknown, 1, max(counts[unknown].sum() / counts[~unknown].sum(), 1))
+    unlabelled, labelled = patterns.total(lambda some: np.bincount(~np.isnan(some.labels), some.counts, 2))
+    emphasis = max(unlabelled / max(labelled, 1), 1)
+
+    def total(summary: Summary, voters: np.ndarray | slice = np.s_[:]) -> np.ndarray:
+        def weighted(some: Patterns) -> np.ndarray:
+            counts = some.counts * np.where(np.isnan(some.labels), 1.0, emphasis)
+            return summary(Patterns(some.votes[:, voters].astype(float), counts, some.labels))
+
+        return patterns.total(weighted)
+
+    def positives(some: Patterns) -> np.ndarray:
+        belief = np.where(np.isnan(some.labels), sigmoid(bias + some.votes @ weights), some.labels)
+        return some.counts * belief @ np.column_stack([np.ones(len(belief)), some.votes])
+
+    # How many items have any vote, how many have none, and how many have each voter's.
+    tally = total(lambda some: some.counts @ np.column_stack([some.votes.any(1), ~some.votes.any(1), some.votes]))
+    items, active = max(tally[:2].sum(), 1), tally[2:] > 0
     # The log odds of an item without votes, and then those of each voter's lone vote.
     odds = np.log((chances := np.append(_UNVOTED_CHANCE, trust)) / (1 - chances))
-    couplings, active = np.zeros((len(trust), len(trust))), votes.any(axis=0)
-    fitted = np.append(True, active)
-    odds[fitted], couplings[np.ix_(active, active)] = _most_likely(votes[:, active], counts, labels, odds[fitted])
+    couplings, fitted = np.zeros((len(trust), len(trust))), np.append(True, active)
+    best = _most_likely(partial(total, voters=active), odds[fitted], tally[1:][fitted], items)
+    odds[fitted], couplings[np.ix_(active, active)] = best
 
     bias, weights = odds[0], odds[1:] - odds[0]
-    positives = counts * np.where(unknown, sigmoid(bias + votes @ weights), labels)
-    accuracies = (positives @ votes + trust) / (counts @ votes + 1)
-    return LabelModel(bias, weights, couplings, positives.sum() / max(counts.sum(), 1), accuracies)
+    found = total(positives)
+    return LabelModel(bias, weights, couplings, found[0] / items, (found[1:] + trust) / (tally[2:] + 1))
+
+
+def pseudo_likelihood(odds: np.ndarray, couplings: np.ndarray, patterns: Patterns) -> np.ndarray:
+    """Minus the log pseudo-likelihood, followed by its gradient in the log ``odds`` and the symmetric ``couplings``."""
+    votes, counts, labels = patterns
+    weights, readiness = odds[1:] - odds[0], np.diag(couplings)
+    log_odds = odds[0] + votes @ weights
+    # The class's log odds if one voter abstains or votes, while the others do as they did.
+    if_silent = log_odds[:, None] - votes * weights
+    if_voting = if_silent + weights
+    silent_mass, voting_mass = _softplus(if_silent), _softplus(if_voting)
+    logits = readiness + 2 * (votes @ couplings - votes * readiness) + voting_mass - silent_mass
+    either_way, known, labels = _softplus(logits), counts * ~np.isnan(labels), np.nan_to_num(labels)
+    loss = counts @ (either_way - votes * logits).sum(axis=1) + known @ (_softplus(log_odds) - labels * log_odds)
+
+    errors, voting = counts[:, None] * (np.exp(logits - either_way) - votes), np.exp(if_voting - voting_mass)
+    through_class = errors * (voting - np.exp(if_silent - silent_mass))
+    by_log_odds = through_class.sum(axis=1) + known * (sigmoid(log_odds) - labels)
+    by_weights = by_log_odds @ votes + (errors * voting - through_class * votes).sum(axis=0)
+    by_couplings = errors.T @ votes
+    by_couplings = by_couplings + by_couplings.T
+    np.fill_diagonal(by_couplings, errors.sum(axis=0))
+    return np.concatenate([[loss, by_log_odds.sum() - by_weights.sum()], by_weights, by_couplings.ravel()])
 
 
 def _most_likely(
-    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, guess: np.ndarray
+    total: Callable[[Summary], np.ndarray], guess: np.ndarray, support: np.ndarray, items: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The log odds and the couplings. The normalizing sum runs over every possible pattern, and so is exact."""
-    voters, total, cast = votes.shape[1], counts.sum(), counts @ votes
-    patterns = (np.arange(1 << voters)[:, None] >> np.arange(voters) & 1).astype(float)
-    to_log_odds = np.column_stack([1 - patterns.sum(axis=1), patterns])
-    seen, unlabelled, positive = (
-        np.bincount(votes @ (1 << np.arange(voters)), counts * chosen, len(patterns))
-        for chosen in (1.0, np.isnan(labels), labels == 1)
-    )
-    readiness = np.log(cast / max(total, 1) * sigmoid(-guess[1:]))
-    start = np.append(guess, np.diag(readiness))
-    coupled = _COUPLING_PENALTY * np.minimum.outer(cast, cast) * (1 - np.eye(voters))
-    by_size = np.append(0 * guess, coupled)
-    squared = 0.1 + np.append(_ACCURACY_PENALTY * np.append(total - seen[0], cast), 0 * coupled)
-
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds = to_log_odds @ point[: voters + 1]
-        agreement = (patterns @ point[voters + 1 :].reshape(voters, voters) * patterns).sum(axis=1)
-        either_class = np.logaddexp(0.0, log_odds)
-        normalizer = np.logaddexp.reduce(agreement + either_class)
-        expected = total * np.exp(agreement + either_class - normalizer)
-        loss = total * normalizer - seen @ agreement - unlabelled @ either_class - positive @ log_odds
-        by_odds = ((expected - unlabelled) * sigmoid(log_odds) - positive) @ to_log_odds
-        gradient = np.append(by_odds, patterns.T * (expected - seen) @ patterns)
-        moved, size = point - start, np.hypot(point, 0.05)
-        return loss + squared @ moved**2 / 2 + by_size @ size, gradient + squared * moved + by_size * point / size
-
-    best = minimize(objective, start, _STEPS)
-    return best[: voters + 1], best[voters + 1 :].reshape(voters, voters)
+    """The log odds and the couplings. ``support`` counts the items without votes, and then each voter's votes."""
+    voters, cast = len(guess) - 1, support[1:]
+    start = np.append(guess, np.diag(np.log(cast / items * sigmoid(-guess[1:]))))
+    rarer = np.minimum.outer(cast, cast)
+    by_size = np.append(0 * guess, _COUPLING_PENALTY * rarer * (1 - np.eye(voters)))
+    squared = 0.1 + np.append(_ACCURACY_PENALTY * support, 0 * rarer)
+    # In these units the loss curves alike in all directions, however much the voters differ in how often they vote.
+    units = (1 + np.append(support, rarer)) ** -0.5
+
+    def parts(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return point[: voters + 1], point[voters + 1 :].reshape(voters, voters)
+
+    def objective(steps: np.ndarray) -> tuple[float, np.ndarray]:
+        moved = steps * units
+        point = start + moved
+        fit, size = total(partial(pseudo_likelihood, *parts(point))), np.hypot(point, 0.05)
+        gradient = fit[1:] + squared * moved + by_size * point / size
+        return fit[0] + squared @ moved**2 / 2 + by_size @ size, gradient * units
+
+    return parts(start + units * minimize(objective, 0 * start, _STEPS))
+
+
+def _softplus(logits: np.ndarray) -> np.ndarray:
+    return np.maximum(logits, 0) + np.log1p(np.exp(-np.abs(logits)))

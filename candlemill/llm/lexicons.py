@@ -12,8 +12,6 @@ from candlemill.llm.batches import lists_by_row, sliced
 from candlemill.llm.voters import ANY, RECURRING, Lexicon, Texts, mark_of
 
 LEARNT_LEXICONS = {"": "learnt words", ANY: "learnt stems", RECURRING: "learnt recurring stems"}
-# Chosen terms are sent to every task, and a longer run of letters is no word.
-_LONGEST_TERM = 100
 # A lexicon would rather miss this many toxic texts than vote for one clean text.
 _FALSE_ALARM_COST = 3
 
@@ -38,22 +36,16 @@ def term_counts(rows: DataFrame, belief: Belief) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("texts").alias("texts"), (F.sum("toxic") / 1000).alias("toxic"))
 
 
-def most_telling(counts: DataFrame, limit: int) -> dict[str, float]:
-    """The ``limit`` terms that find the most toxic texts most precisely, each with its number of clean texts."""
-    words = counts.where(F.length("term") <= _LONGEST_TERM)
-    best = words.orderBy(F.desc(F.expr("toxic * toxic / texts")), "term").limit(limit)
-    return dict(best.selectExpr("term", "texts - toxic").collect())
-
-
-def induce_lexicons(labelled: DataFrame, max_terms: int) -> list[Lexicon]:
+def induce_lexicons(labelled: DataFrame) -> list[Lexicon]:
     """Voters learnt from a bounded sample of ``text`` and ``label``: one for each kind of term.
 
     Many terms occur in toxic texts alone by chance, or because one such text was copied. So terms are taken one at a
     time, each only if it explains at least two toxic texts that those before it do not.
     """
     counts = term_counts(labelled, lambda texts, labels: labels)
+    precise = counts.where("toxic >= 2 AND toxic >= 0.9 * texts").selectExpr("term", "texts - toxic").toArrow()
+    false_alarms = dict(zip(*precise.to_pydict().values(), strict=True))
     # Of terms that explain the same texts the first is taken, so the most specific come first.
-    false_alarms = most_telling(counts.where("toxic >= 2 AND toxic >= 0.9 * texts"), max_terms)
     candidates = sorted(false_alarms, key=lambda t: (len(t) - len(mark_of(t)), mark_of(t) != ANY, t), reverse=True)
     if not candidates:
         return []

@@ -1,6 +1,7 @@
 """Sets of word shingles, as sorted arrays of 64-bit hashes."""
 
 from collections.abc import Iterator
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +12,8 @@ from xxhash import xxh3_64_intdigest
 
 from candlemill.llm.batches import lists_by_row, raw_bytes, sliced
 from candlemill.llm.frames import whole_text
+from candlemill.operators.salting import join_lookup
+from candlemill.runtime import materialize_as_table
 
 # The odd number nearest to 2 ** 64 over the golden ratio, which multiplicative hashing uses.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -40,6 +43,32 @@ def shingle_sets(docs: DataFrame, width: int, share: float = 1.0) -> DataFrame:
     return texts.mapInArrow(describe, "doc_id long, set_id long, size long, shingles array<long>")
 
 
+def alike_pairs(docs: DataFrame, pairs: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Those of the given pairs of ids, ``one`` and ``other``, whose sets are at least ``threshold`` alike.
+
+    Rows that share an id must share their text. Sizes are compared first, so that few sets are written and shuffled.
+    """
+    share = Fraction(str(threshold))
+
+    def reaches(part: str, whole: str) -> str:
+        return f"{part} > 0 AND {share.denominator}L * {part} >= {share.numerator}L * ({whole})"
+
+    def with_both(rows: DataFrame, facts: DataFrame) -> DataFrame:
+        for side in ("one", "other"):
+            rows = join_lookup(rows, facts.toDF(side, f"of_{side}"), [side])
+        return rows
+
+    sizes = materialize_as_table(shingle_sets(docs, width, share=0).select("doc_id", "size").distinct())
+    fitting = with_both(pairs, sizes).where(reaches("least(of_one, of_other)", "greatest(of_one, of_other)"))
+    fitting = materialize_as_table(fitting.select("one", "other"))
+    wanted = materialize_as_table(fitting.selectExpr("explode(array(one, other)) AS doc_id").distinct())
+    texts = join_lookup(docs.select("doc_id", "text"), wanted, ["doc_id"]).dropDuplicates(["doc_id"])
+    sets = with_both(fitting, materialize_as_table(shingle_sets(texts, width).select("doc_id", "shingles")))
+    # Counted inside a generator, which a filter cannot be pushed through: each pair is then intersected only once.
+    counted = sets.selectExpr("*", "explode(array(size(array_intersect(of_one, of_other)))) AS common")
+    return counted.where(reaches("common", "size(of_one) + size(of_other) - common")).select("one", "other")
+
+
 def _scrambled(values: np.ndarray) -> np.ndarray:
     for _ in range(2):
         values ^= values >> 32
@@ -47,7 +76,7 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 29
 
 
-def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of every word, in text order."""
     data, bounds = raw_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), " " * 8, ""))
     is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
@@ -66,7 +95,7 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of every distinct shingle, ordered by both."""
-    rows, words = _hashed_words(texts)
+    rows, words = hashed_words(texts)
     count = len(words)
     later_rows, later_words = np.pad(rows, (0, width), constant_values=-1), np.pad(words, (0, width))
     hashes = np.zeros(count, np.uint64)

@@ -18,15 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.errors import BadArgument
+from candlemill.frames import small_frame
 from candlemill.llm.batches import count_pairs, lists_by_row, sliced, text_slices
 from candlemill.llm.frames import bounded_sample, lookup_table, thinned, whole_text
-from candlemill.llm.label_model import LabelModel, fit_label_model, sigmoid
-from candlemill.llm.lexicons import LEARNT_LEXICONS, Belief, induce_lexicons, most_telling, term_counts
+from candlemill.llm.label_model import LabelModel, count_patterns, fit_label_model, sigmoid
+from candlemill.llm.lexicons import Belief, induce_lexicons, term_counts
 from candlemill.llm.optimize import minimize
+from candlemill.llm.term_filter import SLOTS, TermFilter
 from candlemill.llm.voters import BUILT_IN_VOTERS, Texts, Voter, vote
 
-# The label model is fitted in one place, over two to the power of this many vote patterns at most.
-MAX_VOTERS = 18
 _PENALTY = 0.1
 _STEPS = 200
 _SECOND_SHOWING_WEIGHT = 0.25
@@ -36,18 +36,18 @@ _LEAST_PRECISION = 0.4
 
 @dataclass(frozen=True)
 class Features:
-    """What the classifier sees of a text: which of the ``terms`` it has, and which of the ``rules`` vote for it."""
+    """What the classifier sees of a text: the slots of the ``terms`` that it has, and the ``rules`` voting for it."""
 
-    terms: tuple[str, ...]
+    terms: TermFilter
     rules: tuple[Voter, ...]
 
     def __len__(self) -> int:
-        return len(self.terms) + len(self.rules)
+        return SLOTS + len(self.rules)
 
     def of(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a text's row and the index of a feature that it has."""
-        (rows, terms), (voted_rows, rules) = texts.find(self.terms), np.nonzero(vote(self.rules, texts))
-        return count_pairs(np.append(rows, voted_rows), np.append(terms, rules + len(self.terms)))[:2]
+        (rows, terms), (voted_rows, rules) = texts.look_up(self.terms.slots), np.nonzero(vote(self.rules, texts))
+        return count_pairs(np.append(rows, voted_rows), np.append(terms, rules + SLOTS))[:2]
 
 
 @dataclass(frozen=True)
@@ -79,20 +79,20 @@ def train_toxicity(
     labels: DataFrame | None = None,
     voters: Sequence[Voter] = BUILT_IN_VOTERS,
     sample_rows: int = 50_000,
-    max_terms: int = 5000,
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` and, if given, from ``labels`` (``doc_id``, ``toxic``) for some of them.
 
-    At most ``sample_rows`` labels are used, and the classifier's weights, for at most ``max_terms`` terms beside the
-    learnt lexicons, are fitted on at most as many documents. Votes and term counts cover all documents.
+    At most ``sample_rows`` labels are used, and the classifier's weights are fitted on at most as many documents.
+    Votes and term counts cover all documents, there may be any number of ``voters``, and every term that qualifies
+    becomes a feature.
 
     Labels other than 0 and 1, those without an id and those that contradict each other are ignored. A null text is
     empty, every row counts as a document, and no other column is read. Without documents every text scores 0.5.
     """
-    if not 0 < len(voters) <= MAX_VOTERS - len(LEARNT_LEXICONS):
-        raise BadArgument(f"there must be at least one voter, and at most {MAX_VOTERS} with the learnt ones")
+    if not voters:
+        raise BadArgument("there must be at least one voter")
     rows = _with_labels(docs, labels, sample_rows)
-    learnt = induce_lexicons(rows.where("label IS NOT NULL"), max_terms)
+    learnt = induce_lexicons(rows.where("label IS NOT NULL"))
     everyone = (*voters, *learnt)
     label_model = _fit_voters(rows, everyone)
 
@@ -101,8 +101,8 @@ def train_toxicity(
 
     chance = F.col("texts") * _LEAST_PRECISION
     precise = term_counts(rows, belief).where(F.col("toxic") >= chance + 3 * F.sqrt(chance * (1 - _LEAST_PRECISION)))
-    terms = {*most_telling(precise, max_terms), *(term for lexicon in learnt for term in lexicon.terms)}
-    features = Features(tuple(sorted(terms)), tuple(voters))
+    taught = small_frame(docs.sparkSession, [(term,) for lexicon in learnt for term in lexicon.terms], "term string")
+    features = Features(TermFilter.of(precise.select("term").union(taught)), tuple(voters))
     weights = _fit_classifier(_examples(rows, features, belief, sample_rows), len(features))
     return ToxicityModel(features, weights[:-1], float(weights[-1]), everyone, label_model)
 
@@ -118,16 +118,13 @@ def _with_labels(docs: DataFrame, labels: DataFrame | None, limit: int) -> DataF
 
 
 def _fit_voters(rows: DataFrame, voters: Sequence[Voter]) -> LabelModel:
-    bits = 1 << np.arange(len(voters))
-
-    def patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
-            yield pa.record_batch({"pattern": vote(voters, Texts(batch["text"])) @ bits, "label": batch["label"]})
+            votes, bounds = vote(voters, Texts(batch["text"])).ravel(), np.arange(len(batch) + 1) * len(voters)
+            yield pa.record_batch({"votes": pa.ListArray.from_arrays(bounds, votes), "label": batch["label"]})
 
-    counted = rows.mapInArrow(patterns, "pattern long, label double").groupBy("pattern", "label").count().toArrow()
-    counted = counted.sort_by([("pattern", "ascending"), ("label", "ascending")])
-    pattern, label, count = (column.to_numpy() for column in counted.columns)
-    return fit_label_model(pattern[:, None] & bits != 0, count, label, np.array([voter.trust for voter in voters]))
+    patterns = count_patterns(rows.mapInArrow(cast, "votes array<boolean>, label double"), len(voters))
+    return fit_label_model(patterns, np.array([voter.trust for voter in voters]))
 
 
 def _examples(rows: DataFrame, features: Features, belief: Belief, limit: int) -> pa.Table:
@@ -152,7 +149,8 @@ def _fit_classifier(examples: pa.Table, feature_count: int) -> np.ndarray:
     voters know would explain everything, and those that merely go with them would get no weight.
     """
     lists, targets = examples["features"].combine_chunks(), examples["target"].to_numpy()
-    rows, features = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    rows = pc.list_parent_indices(lists).to_numpy()
+    seen, features = np.unique(lists.flatten().to_numpy(), return_inverse=True)
     sizes = np.bincount(rows, minlength=len(targets))
     picked = (np.cumsum(sizes) - sizes + examples["draw"].to_numpy() % sizes.clip(1))[sizes > 0]
     rows, features = np.append(rows, rows[picked] + len(targets)), np.append(features, features[picked])
@@ -162,6 +160,8 @@ def _fit_classifier(examples: pa.Table, feature_count: int) -> np.ndarray:
         logits = weights[-1] + np.bincount(rows, weights[features], len(targets))
         errors = emphasis * (sigmoid(logits) - targets)
         loss = emphasis @ (np.logaddexp(0.0, logits) - targets * logits) + _PENALTY / 2 * weights @ weights
-        return loss, np.append(np.bincount(features, errors[rows], feature_count), errors.sum()) + _PENALTY * weights
+        return loss, np.append(np.bincount(features, errors[rows], len(seen)), errors.sum()) + _PENALTY * weights
 
-    return minimize(objective, np.zeros(feature_count + 1), _STEPS)
+    fitted = np.zeros(feature_count + 1)
+    fitted[np.append(seen, -1)] = minimize(objective, np.zeros(len(seen) + 1), _STEPS)
+    return fitted

@@ -1,7 +1,8 @@
 """Cheap, fallible rules that each vote a text toxic or abstain, and the terms of a text that they look at."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,18 @@ class Texts:
         order = np.argsort(rows, kind="stable")
         return rows[order], indices[order]
 
+    def look_up(self, index_of: Callable[[pa.Array], pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a text's row and the index that ``index_of`` gives a term of it. Terms that get null have none."""
+        found = []
+        for length, mark in [(0, ""), *product(STEM_LENGTHS, (ANY, RECURRING))]:
+            encoded = self._spelled(length).dictionary_encode()
+            indices = index_of(pc.binary_join_element_wise(encoded.dictionary, mark, "")).take(encoded.indices)
+            rows, indices, spellings = self._occurrences(indices)
+            counts = spellings >= (self._least_recurring[rows] if mark == RECURRING else 1)
+            found.append([rows[counts], indices[counts]])
+        rows, indices = np.hstack(found)
+        return rows, indices
+
     def _spelled(self, length: int) -> pa.Array:
         """Each word of the vocabulary cut to ``length`` letters, or whole for 0; null if it is too short."""
         if length not in self._stems:

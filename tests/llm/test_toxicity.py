@@ -1,5 +1,10 @@
 """The abusive texts here are made up for the tests, as is the language with the stems "zorg" and "quax"."""
 
+import re
+import zlib
+from collections import Counter
+from functools import partial
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -7,7 +12,11 @@ import pyarrow as pa
 import pytest
 
 from candlemill.errors import BadArgument
-from candlemill.llm.label_model import fit_label_model
+from candlemill.frames import small_frame
+from candlemill.llm import label_model
+from candlemill.llm.label_model import Patterns, PatternTable, count_patterns, fit_label_model, pseudo_likelihood
+from candlemill.llm.queries import toxicity_scores
+from candlemill.llm.term_filter import SLOTS, TermFilter
 from candlemill.llm.toxicity import ToxicityModel, train_toxicity
 from candlemill.llm.voters import BUILT_IN_VOTERS, Lexicon, Texts, vote
 from tests.llm.samples import frame, prose, words
@@ -32,6 +41,11 @@ def flagged(spark, model: ToxicityModel, texts: list[str | None]) -> list[bool]:
     return [score >= 0.3 for score in scores]
 
 
+def unlabelled(votes: np.ndarray) -> Patterns:
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    return Patterns(patterns, counts, np.full(len(counts), np.nan))
+
+
 def test_voters_match_whole_words_stems_and_patterns():
     voters = [*BUILT_IN_VOTERS, Lexicon("foreign", 0.9, ("ébrû*",))]
     cases = {
@@ -51,14 +65,92 @@ def test_the_label_model_finds_accuracies_and_does_not_count_a_copied_voter_twic
     chances = np.where(truth[:, None], [0.8, 0.7, 0.6, 0.7, 0.8, 0.5], [0.02] * 5 + [0.2])
     votes = random.random(chances.shape) < chances
     votes = np.column_stack([votes, votes[:, 5]])
-    patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    model = fit_label_model(patterns, counts, np.full(len(counts), np.nan), np.array([0.7] * 5 + [0.2] * 2))
+    model = fit_label_model(unlabelled(votes), np.array([0.7] * 5 + [0.2] * 2))
     assert model.prior == pytest.approx(0.2, abs=0.02)
     assert model.accuracies == pytest.approx(votes[truth].sum(axis=0) / votes.sum(axis=0), abs=0.03)
     assert np.argwhere(np.triu(model.couplings, 1) > 1).tolist() == [[5, 6]]
     assert model.posterior(np.array([[False] * 5 + [True] * 2]))[0] < 0.05
 
 
+def test_fifty_voters_fit_and_a_copied_one_is_still_discounted():
+    random = np.random.default_rng(1)
+    truth = random.random(10_000) < 0.2
+    chances = np.where(truth[:, None], random.uniform(0.05, 0.2, 49), random.uniform(0.001, 0.01, 49))
+    chances[:, -1] = np.where(truth, 0.6, 0.05)
+    votes = random.random(chances.shape) < chances
+    votes = np.column_stack([votes, votes[:, -1]])
+    model = fit_label_model(unlabelled(votes), np.full(50, 0.5))
+    assert model.accuracies == pytest.approx(votes[truth].sum(axis=0) / votes.sum(axis=0), abs=0.05)
+    assert np.argwhere(np.triu(model.couplings, 1) > 1).tolist() == [[48, 49]]
+    assert model.weights[48:].sum() == pytest.approx(np.log(0.6 / 0.4 * 0.95 / 0.05), rel=0.25)
+    assert np.mean((model.posterior(votes) > 0.5) == truth) > 0.98
+
+
+def test_the_pseudo_likelihood_and_its_gradient_follow_from_the_joint_distribution():
+    random = np.random.default_rng(2)
+    votes = np.array(list(product((0.0, 1.0), repeat=3)))
+    patterns = Patterns(votes, random.integers(1, 9, 8), random.choice([0, 1, np.nan], 8))
+
+    def plain(point: np.ndarray) -> float:
+        odds, couplings = point[:4], point[4:].reshape(3, 3)
+        mass = np.exp([[y * (odds[0] + v @ (odds[1:] - odds[0])) + v @ couplings @ v for y in (0, 1)] for v in votes])
+        either, labels = mass.sum(axis=1), patterns.labels
+        given_others = np.prod([either / (either + either[np.arange(8) ^ bit]) for bit in (1, 2, 4)], axis=0)
+        of_class = np.where(np.isnan(labels), 1, np.where(labels == 1, mass[:, 1], mass[:, 0]) / either)
+        return -patterns.counts @ np.log(given_others * of_class)
+
+    odds, lopsided = random.normal(size=4), random.normal(size=(3, 3))
+    point = np.append(odds, lopsided + lopsided.T)
+    slopes = [(plain(point + step) - plain(point - step)) / 2e-6 for step in 1e-6 * np.eye(13)]
+    assert pseudo_likelihood(odds, lopsided + lopsided.T, patterns) == pytest.approx([plain(point), *slopes], abs=1e-5)
+
+
+def test_patterns_that_stay_in_spark_give_the_same_sums(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    rows = [((random.random(70) < 0.02).tolist(), [None, 0.0, 1.0][n % 3]) for n in range(900)]
+    items = small_frame(spark, rows, "votes array<boolean>, label double")
+    summary = partial(pseudo_likelihood, random.normal(size=71), -np.eye(70))
+    fetched = count_patterns(items, 70)
+    monkeypatch.setattr(label_model, "FETCHED_VOTES", 0)
+    assert isinstance(kept := count_patterns(items, 70), PatternTable) and fetched.counts.sum() == 900
+    assert kept.total(summary) == pytest.approx(fetched.total(summary))
+
+
+def test_a_filter_knows_all_of_its_terms_and_no_others(spark):
+    terms = [f"term{number}*" for number in range(20_000)] + ["é" * 5000]
+    known = TermFilter.of(small_frame(spark, zip(terms), "term string"))
+    assert known.slots(pa.array(terms)).null_count == 0
+    others = pa.array([None, "", *(f"{term}s" for term in terms)])
+    assert known.slots(others).null_count == len(others) and not known.slots(others[:0])
+
+
+def test_scores_equal_a_plain_sum_of_weights(spark):
+    def plain_score(text: str) -> float:
+        own = set(re.findall("[a-z]+", text.lower()))
+        stems = Counter(word[:length] for word in own for length in (3, 4, 5, 6) if len(word) >= length)
+        terms = own | {f"{stem}*" for stem in stems} | {f"{stem}+" for stem, count in stems.items() if count >= 2}
+        slots = set(model.features.terms.slots(pa.array(terms, pa.string())).to_pylist()) - {None}
+        slots |= {SLOTS + index for index, voter in enumerate(voters) if terms & set(voter.terms)}
+        return 1 / (1 + np.exp(-model.intercept - sum(model.weights[slot] for slot in slots)))
+
+    voters = [Lexicon(term, 0.9, (term,)) for term in [*INSULTS, "quax*"]]
+    rows = [row[:2] for row in corpus(300)] + [(300, ""), (301, "Zorga, ZORGB!"), (302, "zorga")]
+    labels = frame(spark, [(doc_id, toxic) for doc_id, _, toxic in corpus(100)], "doc_id long, toxic int")
+    model = train_toxicity(frame(spark, rows), labels, voters)
+    scores = [score for _, score in rows_of(frame(spark, rows).select("doc_id", model.score()))]
+    assert scores == pytest.approx([plain_score(text) for _, text in rows]) and scores[300] < 0.3 < scores[301]
+
+
+def test_held_out_labels_have_no_bearing_on_the_scores(spark, tmp_path):
+    rows, results = corpus(200), []
+    for folder, flips in [(tmp_path / "true", False), (tmp_path / "flipped", True)]:
+        labels = [(n, toxic ^ (flips and zlib.crc32(b"%d" % n) % 4 == 2)) for n, _, toxic in rows]
+        frame(spark, [row[:2] for row in rows]).write.parquet(str(folder / "documents.parquet"))
+        frame(spark, labels, "doc_id long, toxic int").write.parquet(str(folder / "labels.parquet"))
+        results.append(rows_of(toxicity_scores(spark, str(folder))))
+    assert results[0] == results[1]
+
+
 def test_a_few_labels_teach_a_foreign_lexicon_and_the_classifier_goes_beyond_it(spark):
     rows = corpus(600)
     docs = frame(spark, [*(row[:2] for row in rows), rows[0][:2], (None, "no id"), (600, None), (601, "")])
