@@ -1,11 +1,15 @@
 """Exact top-k inner-product search by the threshold algorithm (Fagin, Lotem and Naor, 2001).
 
-Candidates and queries are dealt into blocks by a hash of their ids, and each pair of blocks is searched on its own:
-the candidates are sorted along every dimension, and the lists are read from their best ends until no unread vector
-can beat a query's k-th result. The fewer dimensions carry the scores, the sooner that is; with many equally
-important ones, nearly every vector is read.
+Candidates are cut into blocks from the longest vectors to the shortest. Within a block they are sorted along every
+dimension, and the lists are read from their best ends until no unread vector can beat a query's k-th result.
+
+That threshold holds across blocks. They are searched in stages, the first block alone first, and a query is sent only
+to the blocks whose vectors are long enough to reach its k-th score so far. The more the lengths differ and the fewer
+dimensions carry the scores, the more is spared; of equally long vectors in many dimensions, nearly all are read.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,12 +17,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.errors import BadArgument
+from candlemill.frames import small_frame, stack
+from candlemill.operators.running_totals import running_totals
 from candlemill.runtime import materialize_as_table
 
 _LONG_MAX = 2**63 - 1
 _NO_SCORE = -(2**63)
 # So many queries walk down the lists together.
 _QUERIES_AT_ONCE = 128
+# Each stage of the search ends at this many times as many blocks as the one before.
+_STAGE_GROWTH = 64
+# Norms are doubles, so a query asks for this much less than it needs.
+_ROUNDING_SLACK = 1e-9
 
 
 def quantize(vector: Column | str, scale: int = 256) -> Column:
@@ -40,21 +50,49 @@ def top_k(
     Both frames have ``vec_id`` and ``vector``, an array of integers; further columns are ignored. Ties go to the
     smaller id. Rows whose id or vector is null, or holds a null, take no part. Of rows that share an id, the smallest
     vector counts. A shorter vector is continued with zeros, and a score beyond 64 bits stops at the limit.
+    Without queries or candidates there are no rows.
     """
     if min(k, query_block, candidate_block) < 1:
         raise BadArgument("k and the block sizes must be at least 1")
-    asking, asking_blocks = _in_blocks(queries, query_block)
-    offered, offered_blocks = _in_blocks(candidates, candidate_block)
-    tiles = asking.selectExpr(
-        "vec_id", "vector", "true AS is_query", "block AS across", f"explode(sequence(0L, {offered_blocks - 1})) down"
-    ).union(offered.selectExpr("vec_id", "vector", "false", f"explode(sequence(0L, {asking_blocks - 1}))", "block"))
+    asking, offered = _usable(queries), _in_blocks(_usable(candidates), candidate_block)
+    blocks = math.ceil(offered.count() / candidate_block)
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile.sort_by("vec_id"), k, skip_own_id)
 
-    found = tiles.groupBy("across", "down").applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
+    best, first, stop = small_frame(queries.sparkSession, [], "query_id long, rank int, vec_id long, score long"), 0, 1
+    while first < blocks:
+        thresholds = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS threshold")
+        stage = offered.where(f"block >= {first} AND block < {stop}")
+        tiles = promising_tiles(asking.join(thresholds, "vec_id", "left"), stage, first, query_block)
+        found = tiles.groupBy("across", "block").applyInArrow(search, "query_id long, vec_id long, score long")
+        ranked = stack([best, found]).select("query_id", rank, "vec_id", "score")
+        best, first, stop = materialize_as_table(ranked.where(F.col("rank") <= k)), stop, stop * _STAGE_GROWTH
+    return best
+
+
+def promising_tiles(queries: DataFrame, candidates: DataFrame, first_block: int, query_block: int) -> DataFrame:
+    """The queries and candidates of each tile, named by ``across`` and ``block``, in which a query may still gain.
+
+    No score exceeds the product of its vectors' norms, so a query with a ``threshold`` needs candidates of some least
+    norm. Sorting these needs among the blocks' greatest norms tells each query how many blocks it must visit, from
+    ``first_block`` on, and each block how many queries will come. Nothing else is copied or shuffled.
+    """
+    needed = f"if(threshold > 0, threshold / norm * {1 - _ROUNDING_SLACK}D, 0D)"
+    needs = queries.selectExpr("*", f"struct({needed} AS norm, 0 AS kind, vec_id AS id) AS place", "1 AS queries")
+    longest = candidates.groupBy("block").agg(F.expr("struct(max(norm) AS norm, 1 AS kind, block AS id) AS place"))
+    both = stack([needs, longest.withColumn("blocks", F.lit(1))]).fillna(0, ["queries", "blocks"])
+    lined_up = materialize_as_table(running_totals(both, [], "place", ["queries", "blocks"]))
+
+    visits = f"explode(sequence({first_block}L, {first_block} + blocks_total - blocks_before - 1)) AS block"
+    asking = lined_up.where("queries = 1 AND blocks_before < blocks_total").selectExpr(
+        "vec_id", "vector", "true AS is_query", "threshold", f"queries_before div {query_block} AS across", visits
+    )
+    demand = lined_up.where("blocks = 1 AND queries_before > 0").select("block", "queries_before")
+    copies = f"explode(sequence(0L, (queries_before - 1) div {query_block})) AS across"
+    offered = candidates.join(demand, "block").selectExpr("vec_id", "vector", "false AS is_query", "block", copies)
+    return stack([asking, offered])
 
 
 class SortedLists:
@@ -65,8 +103,13 @@ class SortedLists:
         self.rows = np.argsort(vectors, axis=0)
         self.values = np.take_along_axis(vectors, self.rows, axis=0)
 
-    def search(self, queries: np.ndarray, skipped: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """Each query's best rows and their scores, leaving out its ``skipped`` row; and how many rows were read."""
+    def search(
+        self, queries: np.ndarray, skipped: np.ndarray, k: int, thresholds: np.ndarray | int = _NO_SCORE
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """Each query's best rows and their scores, leaving out its ``skipped`` row; and how many rows were read.
+
+        Rows that score below a query's threshold from other blocks need not be found.
+        """
         count = len(self.vectors)
         rows, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
         seen, active, depth = np.zeros(count, bool), np.arange(len(queries)), 0
@@ -83,16 +126,23 @@ class SortedLists:
 
             bound = np.maximum(weights * self.values[depth - 1], weights * self.values[count - depth]).sum(axis=1)
             # An unread vector that only equals the k-th score could still win on its id.
-            active = active[scores[active, -1] <= _as_longs(bound)]
+            active = active[np.maximum(scores[:, -1], thresholds)[active] <= _as_longs(bound)]
         return rows, scores, int(seen.sum())
 
 
-def _in_blocks(rows: DataFrame, block_size: int) -> tuple[DataFrame, int]:
+def _usable(rows: DataFrame) -> DataFrame:
+    """``vec_id``, ``vector`` and its ``norm``, once for each id."""
     usable = rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     vector = F.min(F.col("vector").cast("array<long>")).alias("vector")
-    distinct = materialize_as_table(usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(vector))
-    blocks = distinct.count() // block_size + 1
-    return distinct.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))), blocks
+    distinct = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(vector)
+    return distinct.selectExpr("*", "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) AS norm")
+
+
+def _in_blocks(vectors: DataFrame, block_size: int) -> DataFrame:
+    """Add ``block``, which counts up from the longest vectors to the shortest."""
+    placed = vectors.selectExpr("*", "struct(-norm AS shortness, vec_id) AS place", "1 AS rows")
+    ranked = running_totals(placed, [], "place", ["rows"])
+    return materialize_as_table(ranked.selectExpr(*vectors.columns, f"rows_before div {block_size} AS block"))
 
 
 def _search_tile(tile: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
@@ -100,11 +150,12 @@ def _search_tile(tile: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     query_ids, queries, candidate_ids = ids[is_query], vectors[is_query], ids[~is_query]
     lists = SortedLists(vectors[~is_query])
     skipped = np.where(skip_own_id & np.isin(query_ids, candidate_ids), np.searchsorted(candidate_ids, query_ids), -1)
+    thresholds = tile["threshold"].fill_null(_NO_SCORE + 1).to_numpy()[is_query]
     rows, scores = np.empty((2, len(queries), k), np.int64)
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         part = slice(start, start + _QUERIES_AT_ONCE)
-        rows[part], scores[part], _ = lists.search(queries[part], skipped[part], k)
-    found = np.nonzero(scores != _NO_SCORE)
+        rows[part], scores[part], _ = lists.search(queries[part], skipped[part], k, thresholds[part])
+    found = np.nonzero(scores >= thresholds[:, None])
     return pa.table({"query_id": query_ids[found[0]], "vec_id": candidate_ids[rows[found]], "score": scores[found]})
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from candlemill.errors import BadArgument
 from candlemill.frames import small_frame
-from candlemill.llm.top_k import SortedLists, quantize, top_k
+from candlemill.llm.top_k import SortedLists, promising_tiles, quantize, top_k
 from tests.llm.samples import frame
 from tests.samples import rows_of
 
@@ -36,6 +36,30 @@ def test_the_threshold_spares_most_rows_when_dimensions_are_few():
     assert scores[0].tolist() == (vectors[rows[0]] @ vectors[0]).tolist() and read < 1000
 
 
+def test_a_threshold_from_other_blocks_ends_the_reading_at_once():
+    vectors = np.random.default_rng(2).integers(-9, 9, (5000, 8)).astype(float)
+    lists, arguments = SortedLists(vectors), (vectors[:1], np.array([-1]), 5)
+    assert lists.search(*arguments, thresholds=np.array([1000]))[2] <= 8 < 1000 < lists.search(*arguments)[2]
+
+
+def test_tiles_of_short_vectors_are_skipped_before_the_shuffle(spark, monkeypatch):
+    random, shuffled = np.random.default_rng(3), []
+    skewed = random.normal(size=(3000, 16)) * random.lognormal(3, 1.5, (3000, 1))
+    vectors = dict(enumerate(skewed.astype(int).tolist()))
+
+    def noted(*arguments):
+        shuffled.append(promising_tiles(*arguments))
+        return shuffled[-1]
+
+    monkeypatch.setattr("candlemill.llm.top_k.promising_tiles", noted)
+    rows = frame(spark, vectors.items(), SCHEMA)
+    found = top_k(rows.where("vec_id % 50 = 0"), rows, query_block=20, candidate_block=40)
+    assert rows_of(found) == brute_force(vectors, range(0, 3000, 50), 5)
+    # Three blocks of queries and 75 of candidates would make 225 tiles.
+    tiles = [stage.select("across", "block").distinct().count() for stage in shuffled]
+    assert tiles[0] == 3 and 0 < tiles[1] < 20 and tiles[2] == 0
+
+
 def test_odd_vectors(spark):
     usable = {1: [2**30 + 1, 1], 2: [2**30 + 3], 3: [], 4: [-1, 5, 7]}
     rows = frame(spark, [*usable.items(), (4, [9]), (2, usable[2]), (5, None), (6, [1, None]), (None, [1])], SCHEMA)
