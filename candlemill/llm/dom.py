@@ -2,16 +2,19 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import groupby, pairwise
 
-TEXT = "#text"
+TEXT, INLINE = "#text", "#inline"
 
 # HTML elements by how they lay out: as blocks, as a mere line break, without content, or not as text at all.
 _BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer"
     " form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table td th tr ul".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BREAKS = frozenset({"br", "hr"})
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
@@ -21,13 +24,15 @@ _UNSEEN = frozenset(
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
 
-# Words in tags, classes, ids and roles that tend to mark a page's furniture, and those that mark its content.
+# Words in tags, classes, ids and roles: those that mark a page's furniture, those that name parts of articles just as
+# often, and those that mark its content.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement alert aside banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies copyright dialog discussion foot footer form login masthead menu modal nav navbar"
-    " navigation newsletter notice pager pagination popup promo recommended related replies reply search share side"
-    " sidebar signup social sponsor sponsored subscribe tags toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement alert aside banner breadcrumb breadcrumbs comment comments complementary"
+    " consent contentinfo cookie cookies copyright dialog foot footer form login masthead menu modal nav navbar"
+    " navigation newsletter notice pager pagination popup promo replies reply share sidebar signup sponsor sponsored"
+    " subscribe toolbar widget".split()
 )
+_VAGUE_WORDS = frozenset("discussion recommended related search side social tags".split())
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -36,7 +41,11 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass
 class Node:
-    """A block element or a run of text. ``parent`` is an index into the page's nodes; the counts cover the subtree."""
+    """A block element, an inline one that may be furniture, or a run of text. The root's text is the page's title.
+
+    ``parent`` is an index into the page's nodes, and the counts cover the subtree. Runs that only such an inline
+    element parts have the same ``line``, and ``gaps`` says whether white space precedes and follows a run.
+    """
 
     tag: str
     parent: int
@@ -46,6 +55,8 @@ class Node:
     link_chars: int = 0
     blocks: int = 0
     has_title: bool = False
+    line: int = 0
+    gaps: tuple[bool, bool] = (False, False)
 
 
 def feed(parser: HTMLParser, html: str) -> None:
@@ -69,6 +80,15 @@ def parse(html: str) -> list[Node]:
     return builder.nodes
 
 
+def lines_of(nodes: Iterable[Node]) -> list[str]:
+    """The lines that the runs of text among the nodes make up."""
+    lines = []
+    for _, (first, *others) in groupby((node for node in nodes if node.tag == TEXT), lambda run: run.line):
+        joints = (" " * (left.gaps[1] or right.gaps[0]) + right.text for left, right in pairwise([first, *others]))
+        lines.append(first.text + "".join(joints))
+    return lines
+
+
 def features(nodes: list[Node]) -> list[list[str]]:
     """What the model sees of each node: markup, length, links, share of the page's prose, and place among siblings."""
     prose = [node.chars - node.link_chars for node in nodes]
@@ -84,18 +104,20 @@ def features(nodes: list[Node]) -> list[list[str]]:
         links = -(-4 * node.link_chars // node.chars) if node.chars else "empty"
         place = "heaviest" if index == heaviest else "before" if index < heaviest else "after"
         title = "holds" if node.has_title else "none" if first_title is None else index > first_title
-        rival = nodes[heaviest]
-        kind = "container" if node.tag in ("div", "section", "td", "tr", "table") else node.tag
+        rival, core = nodes[heaviest], nodes[heaviest_child.get(index, index)]
+        kind = _kind(node)
         described.append(
             [
                 f"tag {node.tag}",
                 f"in {parent.tag} {node.tag}",
                 f"hint {node.hint}",
                 f"hints {parent.hint} {node.hint} {kind}",
+                f"made of {_kind(core)} {node.hint} {links}",
                 f"chars {kind} {node.chars.bit_length() // 2}",
                 f"links {links}",
                 f"links {kind} {links} {min(node.blocks, 3)}",
                 f"share {kind} {4 * prose[index] // (prose[0] + 1)}",
+                f"share {node.hint} {3 * prose[index] // max(prose[0], 1)}",
                 f"title {title} {node.hint}",
                 f"title {title} {parent.has_title} {kind}",
                 f"place {place} {rival.hint} {rival.blocks > 1}",
@@ -105,6 +127,10 @@ def features(nodes: list[Node]) -> list[list[str]]:
     return described
 
 
+def _kind(node: Node) -> str:
+    return "container" if node.tag in ("div", "section", "td", "tr", "table") else node.tag
+
+
 class _Builder(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -113,7 +139,9 @@ class _Builder(HTMLParser):
         self._open: list[tuple[str, int | None]] = [("", 0)]
         self._open_tags: Counter[str] = Counter()
         self._text: list[str] = []
-        self._link_chars = 0
+        self._link_chars = self._line = 0
+        # The words of those nodes' ids that could be taken from a heading, and then say nothing about their role.
+        self._anchors: dict[int, list[str]] = {}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BREAKS and self._open[-1][1] is not None:
@@ -129,10 +157,8 @@ class _Builder(HTMLParser):
         named, holder = dict(attrs), self._open[-1][1]
         if tag in _UNSEEN or "hidden" in named or _HIDING_STYLE.search(named.get("style") or ""):
             holder = None
-        elif holder is not None and tag in _BLOCKS:
-            self.end_block()
-            self.nodes.append(Node(tag, holder, _hint(tag, named)))
-            holder = len(self.nodes) - 1
+        elif holder is not None and (tag in _BLOCKS or named or "-" in tag):
+            holder = self._enter(tag, named, holder)
         self._open.append((tag, holder))
         self._open_tags[tag] += 1
 
@@ -147,28 +173,63 @@ class _Builder(HTMLParser):
         if self._open[-1][1] is not None:
             self._text.append(data)
             self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
+        elif self._open[-1][0] == "title" and len(self._open) == 2:
+            self.nodes[0].text += data
 
     def end_block(self) -> None:
-        if self._text and (text := " ".join("".join(self._text).split())):
+        self._end_run()
+        self._text, self._line = [], self._line + 1
+
+    def _enter(self, tag: str, named: dict[str, str | None], parent: int) -> int:
+        """The node that takes an element's text. An inline element gets its own only if it may be furniture."""
+        id_words, hint = _words(named.get("id")), _hint(tag, *map(named.get, ("class", "id", "role")))
+        if tag in _BLOCKS:
+            self.end_block()
+        elif hint in ("plain", "content") or self._open_tags["pre"] or self._open_tags["code"]:
+            return parent
+        else:
+            self._end_run()
+        is_heading = tag in _HEADINGS or self.nodes[parent].tag in _HEADINGS
+        if hint != "plain" and id_words and (is_heading or not _FURNITURE_WORDS.issuperset(id_words)):
+            self._anchors[len(self.nodes)] = id_words
+        self.nodes.append(Node(tag if tag in _BLOCKS else INLINE, parent, hint))
+        return len(self.nodes) - 1
+
+    def _end_run(self) -> None:
+        raw = "".join(self._text)
+        if text := " ".join(raw.split()):
             holder = next(holder for _, holder in reversed(self._open) if holder is not None)
-            links = min(self._link_chars, len(text))
+            links, gaps = min(self._link_chars, len(text)), (raw[0].isspace(), raw[-1].isspace())
             is_title = self.nodes[holder].tag == "h1" and links < len(text)
-            self.nodes.append(Node(TEXT, holder, "plain", text, len(text), links, 1, is_title))
-        self._text, self._link_chars = [], 0
+            self.nodes.append(Node(TEXT, holder, "plain", text, len(text), links, 1, is_title, self._line, gaps))
+            self._text, self._link_chars = [], 0
+            if self._anchors and any(self._open_tags[tag] for tag in _HEADINGS):
+                self._mark_anchors(_words(text))
+
+    def _mark_anchors(self, heading: list[str]) -> None:
+        for _, holder in self._open[-4:]:
+            if self._anchors.get(holder) == heading:
+                self.nodes[holder].hint = "anchor"
 
     def _pop(self) -> str:
         tag, holder = self._open[-1]
         if tag in _BLOCKS and holder is not None:
             self.end_block()
+        elif holder not in (None, self._open[-2][1]):
+            self._end_run()
         self._open.pop()
         self._open_tags[tag] -= 1
         return tag
 
 
-def _hint(tag: str, attributes: dict[str, str | None]) -> str:
-    words = {tag}
-    for name in attributes.keys() & {"class", "id", "role"}:
-        words.update(word.lower() for word in _NAME_WORD.findall(attributes[name] or ""))
+def _words(names: str | None) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(names)] if names else []
+
+
+def _hint(*names: str | None) -> str:
+    words = set(_words(" ".join(filter(None, names))))
     if words & _FURNITURE_WORDS:
         return "mixed" if words & _CONTENT_WORDS else "furniture"
-    return "content" if words & _CONTENT_WORDS else "plain"
+    if "header" in words:
+        return "content header" if words & _CONTENT_WORDS else "header"
+    return "vague" if words & _VAGUE_WORDS else "content" if words & _CONTENT_WORDS else "plain"

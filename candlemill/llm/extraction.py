@@ -1,12 +1,13 @@
 """Extract the main text of web pages with a tree-structured graphical model.
 
-Every block element and every run of text is a node that either holds main text or does not. Potentials tie each
-node to its parent, so a short line is kept for standing in the article, and a long comment is dropped for standing
-among the comments.
+Every block element, every inline element that may be furniture, and every run of text is a node that either holds main
+text or does not. Potentials tie each node to its parent, so a short line is kept for standing in the article, and a
+long comment is dropped for standing among the comments.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from candlemill.errors import CannotTrain
 from candlemill.llm.batches import text_slices
-from candlemill.llm.dom import TEXT, Node, features, parse
+from candlemill.llm.dom import INLINE, TEXT, Node, features, lines_of, parse
 from candlemill.llm.frames import bounded_sample, whole_text
 from candlemill.llm.tree_model import Forest
 
@@ -80,7 +81,8 @@ def label_by_markup(pages: DataFrame, sample_pages: int = 1000) -> DataFrame:
     """``html`` and ``main_text`` of at most ``sample_pages`` pages, labelled by what their own markup declares.
 
     A page's main text is what stands in its one ``article`` element, or else in its one ``main`` element, without
-    the parts that are marked as furniture. It is null for a page that has no such element.
+    the parts that are plainly marked as furniture. It is null for a page that has no such element, and for one in
+    whose main part some mark leaves room for doubt: guesses would only teach the model the guesser's mistakes.
     """
 
     @F.arrow_udf("string")
@@ -97,19 +99,26 @@ def _declared_text(nodes: list[Node]) -> str | None:
         if len(marked) == 1:
             inside = [False] * len(nodes)
             for index, node in enumerate(nodes[1:], 1):
-                inside[index] = index == marked[0] or (inside[node.parent] and node.hint in ("plain", "content"))
-            return _joined(nodes, inside)
+                inside[index] = index == marked[0] or (inside[node.parent] and node.hint != "furniture")
+            is_doubtful = any(node.hint in ("vague", "mixed") for node in compress(nodes, inside))
+            return None if is_doubtful else _joined(nodes, inside)
     return None
 
 
 def _joined(nodes: list[Node], chosen: np.ndarray | list[bool]) -> str:
-    return "\n".join(node.text for node, keep in zip(nodes, chosen, strict=True) if keep and node.tag == TEXT)
+    return "\n".join(lines_of(compress(nodes, chosen)))
 
 
 def _states(nodes: list[Node], main_text: str) -> list[bool]:
-    """Which nodes hold one of the lines of ``main_text``."""
+    """Which nodes hold one of the lines of ``main_text``. A line may be there with its inline nodes or without."""
     wanted = {" ".join(line.split()) for line in main_text.split("\n")}
-    states = [node.tag == TEXT and node.text in wanted for node in nodes]
+    states, runs = [False] * len(nodes), [index for index, node in enumerate(nodes) if node.tag == TEXT]
+    for _, (*whole,) in groupby(runs, lambda index: nodes[index].line):
+        marked = {index for index in whole if nodes[nodes[index].parent].tag == INLINE}
+        plainly_marked = {index for index in marked if nodes[nodes[index].parent].hint != "vague"}
+        readings = ([index for index in whole if index not in left_out] for left_out in ((), plainly_marked, marked))
+        for index in next((some for some in readings if wanted.intersection(lines_of(nodes[i] for i in some))), ()):
+            states[index] = True
     for index in reversed(range(1, len(nodes))):
         states[nodes[index].parent] |= states[index]
     return states

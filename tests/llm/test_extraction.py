@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from candlemill.errors import CannotTrain
-from candlemill.llm.dom import TEXT, parse
+from candlemill.llm.dom import INLINE, lines_of, parse
 from candlemill.llm.extraction import Extractor, extract_main_text, label_by_markup, train_extractor
 from candlemill.llm.tree_model import Forest
 from tests.llm.samples import frame, prose
@@ -25,7 +25,8 @@ def page(seed: int) -> tuple[str, str]:
     title, paragraphs = text(6), [text(random.choice((1, 80))) for _ in range(random.randint(1, 6))]
     opening, closing = random.choice((("<article>", "</article>"), ('<div class="post">', "</div>")))
     advert = random.choice(("", f'<div class="ad"><p>{text(20)}</p></div>'))
-    body = advert.join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+    within_line = random.choice((" ", f' <span class="ad">{text(4)}</span> '))
+    body = advert.join(f"<p>{paragraph.replace(' ', within_line, 1)}</p>" for paragraph in paragraphs)
     html = (
         f'<ul><li><a href="/">{text(2)}</a><li><a href="/">{text(2)}</a></ul><div id="cookieNotice">{text(30)}</div>'
         f'{opening}<h1>{title}</h1>{body}{closing}<section class="comments"><div><p>{text(200)}</p></div></section>'
@@ -47,12 +48,20 @@ def extractor(spark) -> Extractor:
         ("<p><b>open<p>next</b> on</p></div>after", ["open", "next on", "after"]),
         ('<div>a<div hidden><p>no</p></div>b<span style="display: none">no</span></div>', ["ab"]),
         ("<table><tr><td>1<td>2<tr><td>3</table>1 < 2", ["1", "2", "3", "1 < 2"]),
+        ('<p>a<i class="ad">b</i> <i class="ad">c</i>d <i class="icon-search"></i>e', ["ab cd e"]),
         ("<![odd]><p hidden>no<p>yes", ["yes"]),
         pytest.param(f"a&#{'9' * 5000};b", ["a\ufffdb"], id="endless reference"),
     ],
 )
 def test_markup_becomes_blocks_of_plain_text(html, blocks):
-    assert [node.text for node in parse(html) if node.tag == TEXT] == blocks
+    assert lines_of(parse(html)) == blocks
+
+
+def test_inline_furniture_gets_a_node_and_an_id_taken_from_a_heading_is_no_mark():
+    html = '<section id="share-prices"><h2>Share prices</h2><p>a <ins class="ad">b</ins> <b class="c">d</b></section>'
+    html += '<div id="comments"><h2>Comments</h2><code><span class="comment">e</span></code></div>'
+    marks = [(node.tag, node.hint) for node in parse(html) if node.hint != "plain"]
+    assert marks == [("section", "anchor"), (INLINE, "furniture"), ("div", "furniture")]
 
 
 def test_message_passing_equals_summing_over_all_states():
@@ -84,5 +93,6 @@ def test_odd_pages(spark, extractor):
 
 def test_markup_labels_only_pages_that_declare_one_main_part(spark):
     pages = ["<nav>n</nav><article><p>a<aside>s</aside><p>b</article>", "<main>m</main>", "<p>plain", None]
+    pages.append('<article><p>a<section id="discussion">ours, or the readers?</section></article>')
     labelled = label_by_markup(frame(spark, [(html,) for html in pages], "html string"))
-    assert rows_of(labelled, "main_text") == [(None,), (None,), ("a\nb",), ("m",)]
+    assert rows_of(labelled, "main_text") == [(None,), (None,), (None,), ("a\nb",), ("m",)]
