@@ -9,12 +9,16 @@ smoothed towards its domain's, that towards the prior of its address suffix, and
 host that is seen once still profits from its suffix. A page is left out of the sums that are applied to it.
 """
 
+import re
 from collections.abc import Sequence
+from itertools import compress
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.errors import BadArgument
+from candlemill.llm.dom import lines_of, parse
 from candlemill.llm.frames import let, lookup_table, whole_text
 from candlemill.llm.language_model import LanguageModel
 from candlemill.runtime import materialize_as_table
@@ -22,10 +26,9 @@ from candlemill.runtime import materialize_as_table
 SMOOTHING = 5.0
 DECLARATION_TRUST = 0.9
 
-# What is not a page's own prose: comments, the content of these elements, all other tags and character references.
-_NOT_PROSE = (
-    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|[a-z/!][^<>]*>)|&#?\w{1,32};"
-)
+# Elements that tend to be in the language of the site rather than that of the page.
+_AROUND_THE_PROSE = ("nav", "footer", "aside")
+_LETTER = re.compile(r"[^\W\d_]")
 _DECLARATION = r"(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*[\"']?([a-z]{2,3})(?![a-z])"
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*?)\.?(?:[/?#:\s]|$)"
 # Two labels, or three where a country registers names below a generic label, as in co.uk.
@@ -44,7 +47,8 @@ def identify_languages(
     ``declaration_trust`` the first guess at how often a declaration is right.
 
     A null page or address gives no evidence; with none at all, the crawl's commonest language wins. Ties go to the
-    language that sorts first. Repeated rows all count and are all returned, and further columns are ignored.
+    language that sorts first. Repeated rows all count and are all returned, further columns are ignored, and no pages
+    give no rows.
     """
     html, host = whole_text("html"), F.regexp_extract(F.lower("url"), _HOST, 1)
     clues = pages.select(
@@ -54,7 +58,7 @@ def identify_languages(
         _key(F.regexp_extract(host, r"\.([^.\d][^.]*)$", 1)).alias("suffix"),
         _key(F.regexp_extract(host, _DOMAIN, 1)).alias("domain"),
         _key(host).alias("host"),
-        model.log_likelihoods(F.regexp_replace(html, _NOT_PROSE, " ")).alias("likelihoods"),
+        _prose(html).alias("text"),
     )
     return _fuse(clues, ["page_id", "url"], _LEVELS, model, smoothing, declaration_trust)
 
@@ -65,7 +69,7 @@ def identify_document_languages(docs: DataFrame, model: LanguageModel, smoothing
         "doc_id",
         F.lit(None).cast("string").alias("declared"),
         _key(F.col("source")).alias("host"),
-        model.log_likelihoods(whole_text("text")).alias("likelihoods"),
+        whole_text("text").alias("text"),
     )
     return _fuse(clues, ["doc_id"], ["host"], model, smoothing, DECLARATION_TRUST)
 
@@ -84,7 +88,7 @@ def _fuse(
     count, languages = len(model.languages), F.lit(list(model.languages))
     speaks = F.exists("likelihoods", lambda value: value != 0)
     own = F.when(speaks, _softmax(F.col("likelihoods"))).otherwise(F.col("likelihoods"))
-    evidence = materialize_as_table(clues.withColumn("own", own))
+    evidence = materialize_as_table(model.with_likelihoods(clues).withColumn("own", own))
     sums = F.array(*(F.coalesce(F.sum(F.col("own")[index]), F.lit(0.0)) for index in range(count)))
     crawl = _others(F.lit(evidence.agg(sums).first()[0]))
 
@@ -118,6 +122,24 @@ def _fuse(
     )
 
 
+def page_prose(html: str) -> str:
+    """A page's title and visible text. Its menus, footers and asides count only if it has no letters outside them."""
+    nodes = parse(html)
+    is_own = [True] * len(nodes)
+    for index, node in enumerate(nodes[1:], 1):
+        is_own[index] = is_own[node.parent] and node.tag not in _AROUND_THE_PROSE
+    own = lines_of(compress(nodes, is_own))
+    return "\n".join([nodes[0].text, *(own if any(map(_LETTER.search, own)) else lines_of(nodes))])
+
+
+def _prose(html: Column) -> Column:
+    @F.arrow_udf("string")
+    def prose(pages: pa.Array) -> pa.Array:
+        return pa.array([page_prose(page.as_py()) for page in pages], pa.string())
+
+    return prose(html)
+
+
 def _key(name: Column) -> Column:
     return F.when(name != "", F.xxhash64(name))
 

@@ -1,7 +1,8 @@
-"""A naive Bayes model of languages over hashed trigrams of bytes."""
+"""A naive Bayes model of any number of languages, over hashed trigrams of bytes and held in a table."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +10,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.errors import CannotTrain
+from candlemill.frames import stack
 from candlemill.llm.batches import LETTER_BYTES, raw_bytes, sliced, text_slices
 from candlemill.llm.frames import whole_text
+from candlemill.runtime import materialize_as_table
 
-# The model has a row of counts for each language, and is sent whole to every task.
-MAX_LANGUAGES = 512
+# A task holds the numbers of this many languages at a time, which take a quarter of a megabyte each.
+LANGUAGES_PER_BLOCK = 128
 # The standard code for an undetermined language.
 UNDETERMINED = "und"
 _BUCKETS = 1 << 16
@@ -26,57 +28,87 @@ _BORROWED = 0.01
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language and trigram bucket, the log of its probability there over its mean in all languages."""
+    """The sorted ``languages``, and a table of ``ratios``.
 
-    languages: tuple[str, ...]
-    log_ratios: np.ndarray
+    That has a row for each ``lang`` and trigram ``bucket`` seen together, with the ``ratio`` of the bucket's share in
+    that language to its mean share in all.
+    """
 
-    def log_likelihoods(self, text: Column) -> Column:
-        """An array with each language's evidence from a whole text that is not null; zeros if it has no letters."""
+    languages: tuple[str, ...]
+    ratios: DataFrame
+
+    def with_likelihoods(self, rows: DataFrame) -> DataFrame:
+        """Replace ``text``, which is not null, by ``likelihoods``: each language's log evidence from the whole of it.
+
+        A text without letters gives zeros. Each block of languages takes one pass over the texts.
+        """
+        blocks = list(batched(self.languages, LANGUAGES_PER_BLOCK))
+        if len(blocks) == 1:
+            return rows.withColumn("likelihoods", self._evidence(blocks[0])).drop("text")
+        numbered = materialize_as_table(rows.withColumn("_row", F.monotonically_increasing_id()))
+        parts = stack(
+            materialize_as_table(numbered.select("_row", F.lit(index).alias("block"), self._evidence(block)))
+            for index, block in enumerate(blocks)
+        )
+        in_order = F.expr("flatten(sort_array(collect_list(struct(block, evidence))).evidence) AS likelihoods")
+        return numbered.drop("text").join(parts.groupBy("_row").agg(in_order), "_row").drop("_row")
+
+    def _evidence(self, block: tuple[str, ...]) -> Column:
+        log_ratios = self._log_ratios(block)
 
         def evidence(texts: pa.Array) -> np.ndarray:
             buckets, bounds = _trigrams(texts)
-            sums = [np.add.reduceat(ratios[buckets], bounds[:-1], dtype=np.float64) for ratios in self.log_ratios]
+            sums = [np.add.reduceat(ratios[buckets], bounds[:-1], dtype=np.float64) for ratios in log_ratios]
             # Each byte is in three trigrams, but is evidence only once.
             return np.stack(sums, axis=1).ravel() / 3
 
         @F.arrow_udf("array<double>")
         def likelihoods(texts: pa.Array) -> pa.Array:
             values = np.concatenate([[], *(evidence(texts[rows]) for rows in text_slices(texts))])
-            return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * len(self.languages), values)
+            return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * len(block), values)
+
+        return likelihoods("text").alias("evidence")
 
-        return likelihoods(text)
+    def _log_ratios(self, block: tuple[str, ...]) -> np.ndarray:
+        """A row for each of these languages. A bucket that no language has is no evidence for or against any."""
+        log_ratios = np.zeros((len(block), _BUCKETS + 1), np.float32)
+        log_ratios[:, self.ratios.select("bucket").distinct().toArrow()["bucket"].to_numpy()] = np.log(_BORROWED)
+        own = self.ratios.where(F.col("lang").isin(*block)).toArrow()
+        cells = pc.index_in(own["lang"], pa.array(block)).to_numpy(), own["bucket"].to_numpy()
+        log_ratios[cells] = np.log(_BORROWED + (1 - _BORROWED) * own["ratio"].to_numpy())
+        return log_ratios
 
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
-    """Count the trigrams of every ``text`` by its ``lang``.
+    """Count the trigrams of every ``text`` by its ``lang``. Only the languages' names are collected.
 
     Rows in which either is null are left out. Without any other, the model knows only ``UNDETERMINED``.
     """
-    labelled = docs.dropna(subset=["lang", "text"]).select("lang", whole_text("text").alias("text"))
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise CannotTrain(f"lang holds more than {MAX_LANGUAGES} different values")
-    if not languages:
-        return LanguageModel((UNDETERMINED,), np.zeros((1, _BUCKETS + 1), np.float32))
-    shape = (len(languages), _BUCKETS + 1)
+    held_at_once = LANGUAGES_PER_BLOCK // 2
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shape, np.int64)
+        held: dict[str, np.ndarray] = {}
         for batch in sliced(batches, "text"):
-            for language in pc.unique(batch["lang"]):
+            for language in pc.unique(batch["lang"]).to_pylist():
                 buckets, _ = _trigrams(batch["text"].filter(pc.equal(batch["lang"], language)))
-                totals[languages.index(language.as_py())] += np.bincount(buckets, minlength=shape[1])
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "count": totals.ravel()[cells]})
-
-    summed = labelled.mapInArrow(count, "cell long, count long").groupBy("cell").sum("count").toArrow()
-    counts = np.zeros(shape)
-    counts.ravel()[summed[0].to_numpy()] = summed[1].to_numpy()
-    counts[:, _BUCKETS] = 0
-    shares = counts / counts.sum(axis=1, keepdims=True).clip(1)
-    ratios = np.divide(shares, shares.mean(axis=0), out=np.ones(shape), where=shares.any(axis=0))
-    return LanguageModel(tuple(languages), np.log(_BORROWED + (1 - _BORROWED) * ratios).astype(np.float32))
+                held[language] = held.pop(language, 0) + np.bincount(buckets, minlength=_BUCKETS + 1)
+                if len(held) > held_at_once:
+                    longest_unused = next(iter(held))
+                    yield _count_rows(longest_unused, held.pop(longest_unused))
+        yield from map(_count_rows, held, held.values())
+
+    labelled = docs.dropna(subset=["lang", "text"]).select(*(whole_text(name).alias(name) for name in ("lang", "text")))
+    partial = labelled.mapInArrow(count, "lang string, bucket long, n long")
+    counts = materialize_as_table(partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
+    languages = tuple(sorted(row.lang for row in counts.select("lang").distinct().collect()))
+    shares = counts.where(f"bucket < {_BUCKETS}").selectExpr("*", "n / sum(n) OVER (PARTITION BY lang) AS share")
+    ratio = f"{len(languages)} * share / sum(share) OVER (PARTITION BY bucket) AS ratio"
+    return LanguageModel(languages or (UNDETERMINED,), materialize_as_table(shares.selectExpr("lang", "bucket", ratio)))
+
+
+def _count_rows(language: str, counts: np.ndarray) -> pa.RecordBatch:
+    buckets = np.flatnonzero(counts)
+    return pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "n": counts[buckets]})
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,17 +1,22 @@
 """The three languages here, and all pages and hosts, are made up."""
 
+from collections import Counter
 from random import Random
+from string import ascii_lowercase
 
+import numpy as np
 import pytest
 
 from candlemill.errors import BadArgument
 from candlemill.llm.language_id import identify_document_languages, identify_languages
 from candlemill.llm.language_model import UNDETERMINED, LanguageModel, train_language_model
+from candlemill.llm.queries import read_table
 from tests.llm.samples import frame, prose
 from tests.samples import rows_of
 
 SYLLABLES = {"de": "sch ein ung ber keit ä", "en": "th ing ed ly wh ea", "fr": "eau que é ment oi ç"}
 PAGES = "page_id long, url string, html string"
+DOCUMENTS = "doc_id long, text string, source string"
 
 
 def text_in(language: str, seed: int, count: int = 30) -> str:
@@ -50,11 +55,90 @@ def test_each_kind_of_evidence_decides_when_the_stronger_ones_are_silent(spark,
     assert all(0.99 < row[3] <= 1 if row[4] else 1 / 3 < row[3] < 1 for row in found)
 
 
+def test_no_markup_hides_a_pages_text(spark, model):
+    german = text_in("de", 7)
+    odd = [
+        f"<nav-menu>1</nav-menu><p>{german}",
+        f"<div><nav>{text_in('en', 8, 99)}</div><p>{german}",
+        f"<body><nav><p>{german}</body>",
+        "".join(f"&#{ord(letter)};" for letter in german),
+        f"<title>{german}</title>",
+    ]
+    pages = [(n, "http://a.example.com/", html) for n, html in enumerate(odd + [text_in("en", 9)] * 20)]
+    found = [lang for _, lang in rows_of(identify_languages(frame(spark, pages, PAGES), model), "page_id", "lang")]
+    assert found == ["de"] * len(odd) + ["en"] * 20
+
+
+def plain_log_likelihoods(training: list[tuple[str, str]], texts: list[str]) -> np.ndarray:
+    """Count and look up trigram by trigram, for texts of lower-case letters and spaces."""
+
+    def buckets(text: str) -> list[int]:
+        padded = f"  {text}  ".encode()
+        trigrams = (padded[start : start + 3] for start in range(len(padded) - 2))
+        return [int.from_bytes(trigram) * 0x9E3779B9 % 2**32 >> 16 for trigram in trigrams if trigram.strip()]
+
+    counts = [Counter(buckets(text)) for _, text in sorted(training)]
+    likelihoods = np.zeros((len(texts), len(counts)))
+    for row, text in enumerate(texts):
+        for bucket in buckets(text):
+            shares = np.array([own[bucket] / own.total() for own in counts])
+            likelihoods[row] += np.log(0.01 + 0.99 * shares / shares.mean()) / 3 if shares.any() else 0
+    return likelihoods
+
+
+def test_posteriors_equal_a_plain_calculation(spark):
+    random, training = Random(0), [(language, text_in(language, 1)) for language in SYLLABLES]
+    hosts = [random.choice(["a.x.com", "b.x.com", "c.y.com", "d.z.de"]) for _ in range(30)]
+    declared = [random.choice([*SYLLABLES, "xx", ""]) for _ in hosts]
+    texts = [random.choice(["", "e", "ein", "ed", "ment", "que th"]) for _ in hosts]
+    likelihoods = np.exp(plain_log_likelihoods(training, texts))
+    own = likelihoods / likelihoods.sum(axis=1, keepdims=True) * (likelihoods != 1).any(axis=1, keepdims=True)
+
+    def posterior(page: int) -> np.ndarray:
+        def others(keys: list) -> np.ndarray:
+            return own[[key == keys[page] for key in keys]].sum(axis=0) - own[page]
+
+        prior = np.full(3, 1 / 3)
+        for skipped_labels in (3, 2, 1, 0):
+            prior = others([host.split(".")[skipped_labels:] for host in hosts]) + 5 * prior
+            prior /= prior.sum()
+        guess = np.where(np.array(list(SYLLABLES)) == declared[page], 0.9, 0.1 / 3)
+        by_markup = (others(declared) + 5 * guess) / (own.sum(axis=0) - own[page] + 5) if declared[page] else 1
+        joint = likelihoods[page] * by_markup * prior
+        return joint / joint.sum()
+
+    pages = [(n, f"http://{hosts[n]}/", f'<html lang="{declared[n]}">{texts[n]}') for n in range(30)]
+    model = train_language_model(frame(spark, training, "lang string, text string"))
+    found = rows_of(identify_languages(frame(spark, pages, PAGES), model), "page_id", "lang", "confidence")
+    assert found == [(n, model.languages[posterior(n).argmax()], pytest.approx(posterior(n).max())) for n in range(30)]
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    twins = train_language_model(frame(spark, [("zz", "same"), ("aa", "same")], "lang string, text string"))
+    docs = frame(spark, [(1, "same", None)], DOCUMENTS)
+    assert rows_of(identify_document_languages(docs, twins), "lang", "confidence") == [("aa", 0.5)]
+
+
+def test_hundreds_of_languages_are_scored_block_by_block(spark):
+    random = Random(1)
+    training = [(f"l{n:03d}", "".join(random.choices(ascii_lowercase, k=40))) for n in range(513)]
+    model = train_language_model(frame(spark, training, "lang string, text string"))
+    docs = frame(spark, [(n, training[n][1][5:35], None) for n in (0, 128, 512)], DOCUMENTS)
+    assert rows_of(identify_document_languages(docs, model), "lang") == [("l000",), ("l128",), ("l512",)]
+
+
+def test_documents_that_training_never_saw_get_their_language(spark, data_dir):
+    docs = read_table(spark, data_dir, "documents")
+    held_out = docs.where("doc_id % 4 = 0")
+    found = identify_document_languages(held_out, train_language_model(docs.join(held_out, "text", "left_anti")))
+    assert found.join(held_out, ["doc_id", "lang"]).count() > 0.97 * held_out.count()
+
+
 def test_a_document_without_text_takes_the_language_of_its_source(spark, model):
     known = [("en", "big")] * 12 + [("fr", "small")] * 6
     rows = [(text_in(language, 50 + n), source) for n, (language, source) in enumerate(known)]
     rows += [(None, "small"), ("", None)]
-    docs = frame(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, source string")
+    docs = frame(spark, [(n, *row) for n, row in enumerate(rows)], DOCUMENTS)
     found = [lang for _, lang in rows_of(identify_document_languages(docs, model), "doc_id", "lang")]
     assert found == [*(language for language, _ in known), "fr", "en"]
 
