@@ -24,7 +24,7 @@ def fingerprints(docs: DataFrame, text: str = "text", samples: int = 32, seed: i
     Words are counted within their row and sampled before the shuffle, which carries one short row per document.
 
     Null, empty and blank texts share one fingerprint. Rows that repeat an id and text give one row; an id with
-    two texts gives two. A null id is an id like any other, and further columns are ignored.
+    two texts gives two. A null id is an id like any other, further columns are ignored, and no rows give no rows.
     """
     if samples < 1:
         raise BadArgument("a fingerprint needs at least one sample")

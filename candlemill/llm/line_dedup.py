@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.frames import let, unwrap, wrap
 from candlemill.llm.lcp_intervals import earlier_matches
+from candlemill.llm.shingles import alike_pairs
+from candlemill.operators.salting import join_lookup
 from candlemill.runtime import materialize_as_table
 
+_SHINGLE_WORDS = 5
+# No text has more lines than this.
+_ALL_LINES = 2**31 - 2
+
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """The maximal runs of lines that also occur earlier, in the same document or another.
@@ -24,16 +30,23 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, near_copy_from: float | None = None) -> DataFrame:
     """``docs`` with the later copies of repeated runs cut out of ``text``, and their count in ``lines_removed``.
 
     A run goes if it has at least ``min_chars`` characters, counting the line feeds within it. So a short line, such
-    as a blank one or a closing brace, goes only as part of a longer passage. A line's first occurrence always stays.
+    as a blank one or a closing brace, goes only as part of a longer passage. A line's first occurrence stays.
+
+    That leaves a near copy as a stub of its few edited lines, which nothing can recognize afterwards. So with
+    ``near_copy_from``, a document loses all its lines if its 5-word shingles are at least that alike to those of a
+    document that it repeats a run of.
 
-    Every row is returned. A null text stays null, and a text that is all repeats becomes empty. Other columns pass
-    through, except one named ``lines_removed``.
+    Every row is returned, so no rows give none. A null text stays null, and a text that is all repeats becomes empty.
+    Other columns pass through, except one named ``lines_removed``.
     """
-    runs = _maximal_runs(docs).groupBy("sequence").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
+    cuts = _maximal_runs(docs)
+    if near_copy_from is not None:
+        cuts = _with_near_copies_whole(docs, materialize_as_table(cuts), near_copy_from)
+    runs = cuts.groupBy("sequence").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
     joined = wrap(docs, sequence=_document()).join(materialize_as_table(runs), "sequence", "left")
     edited = let(F.split("row.text", "\n"), lambda lines: _cut(lines, F.sort_array("runs"), min_chars))
     rows = joined.withColumn("edited", F.when(F.col("runs").isNotNull(), edited))
@@ -56,6 +69,17 @@ def _maximal_runs(docs: DataFrame) -> DataFrame:
     return maximal.selectExpr("sequence", "position AS start", "int(length) AS length", "source")
 
 
+def _with_near_copies_whole(docs: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
+    """The ``runs``, with those of a document that is a near copy of one of their sources replaced by all of it."""
+    pairs = runs.selectExpr("sequence.text_hash AS one", "source.sequence.text_hash AS other").where("one != other")
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    copies = alike_pairs(texts, pairs.distinct(), _SHINGLE_WORDS, threshold).selectExpr("one", "true AS is_copy")
+    keyed = runs.selectExpr("sequence", "start", "length", "sequence.text_hash AS one")
+    marked = join_lookup(keyed, materialize_as_table(copies.distinct()), ["one"], "left")
+    whole = marked.where("is_copy").selectExpr("sequence", "0 AS start", f"{_ALL_LINES} AS length").distinct()
+    return whole.unionByName(marked.where("is_copy IS NULL").select(whole.columns))
+
+
 def _cut(lines: Column, runs: Column, min_chars: int) -> Column:
     """The ``text`` that is left between the long enough ones of the sorted ``runs``, and the lines ``removed``."""
 

@@ -34,7 +34,8 @@ def mix_sources(
 
     Null is a source like any other; one without a positive weight gets no copies. A null or blank text has size 0
     and rate 1. Rows that repeat an id and text all count, and are rounded the same way. Other columns pass through,
-    unless they bear one of the new names.
+    unless they bear one of the new names. No rows give no rows. Documents are never cut, so where one outweighs the
+    rest of its source, the words can miss the target by up to half of it.
     """
     if volume < 0 or max_repeats < 1:
         raise BadArgument("the volume cannot be negative, and a document must be allowed one copy")

@@ -7,7 +7,7 @@ as they stream by, with one open sequence for each class and without a shuffle.
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, batched
+from itertools import accumulate, batched, count
 from pathlib import Path
 from typing import NamedTuple
 
@@ -25,19 +25,20 @@ from candlemill.llm.tokens import ID_TYPE, LazyEncoder
 
 SEQUENCE_SCHEMA = (
     "sequence_id long, n_tokens long, ids binary,"
-    " pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
+    " pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long, row_id: long>>"
 )
 _ID_BYTES = ID_TYPE.itemsize
 
 
 class Piece(NamedTuple):
-    """``length`` of a document's ``doc_tokens`` ids, from ``start`` on."""
+    """``length`` of a document's ``doc_tokens`` ids, from ``start`` on. ``row_id`` tells its copies apart."""
 
     doc_id: int | None
     start: int
     length: int
     doc_tokens: int
     ids: bytes
+    row_id: int = 0
 
 
 def pack(
@@ -56,9 +57,10 @@ def pack(
     unused than ``slack`` times the document's length: more slack means fewer cuts and more padding. Without
     ``pad_powers_of_two``, a sequence whose ``n_tokens`` is a power of two keeps that length.
 
-    A null or empty text is just ``end_id``. Every row is packed, also a repeated one or one without an id, and
-    further columns are ignored. Sequence ids are unique but not consecutive. Which pieces meet depends on the order
-    of the rows within their partitions, so pack from files or from sorted partitions to make retries agree.
+    A null or empty text is just ``end_id``. Every row is packed, also a repeated one or one without an id, under a
+    ``row_id`` of its own. Further columns are ignored, and no rows give no sequences. Row and sequence ids are unique
+    but not consecutive. Which pieces meet depends on the order of the rows within their partitions, so pack from files
+    or from sorted partitions to make retries agree.
     """
     if capacity < 1 or slack < 0:
         raise BadArgument("the capacity must be at least 1, and the slack cannot be negative")
@@ -67,16 +69,16 @@ def pack(
     schema = to_arrow_schema(StructType.fromDDL(SEQUENCE_SCHEMA))
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = tokenizer.value.encoder
+        encoder, row_ids = tokenizer.value.encoder, count(TaskContext.get().partitionId() << 32)
         for batch in sliced(batches, "text"):
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
-                yield from cut(doc_id, ids + end, capacity, slack)
+                yield from cut(doc_id, ids + end, capacity, slack, next(row_ids))
 
     def row(sequence_id: int, pieces: list[Piece]) -> dict:
         *offsets, used = accumulate((piece.length for piece in pieces), initial=0)
         padded = capacity if pad_powers_of_two or used.bit_count() > 1 else used
         ids = b"".join(piece.ids for piece in pieces) + padding * (padded - used)
-        placed = [(p.doc_id, p.start, p.length, p.doc_tokens, offset) for p, offset in zip(pieces, offsets)]
+        placed = [(p.doc_id, p.start, p.length, p.doc_tokens, at, p.row_id) for p, at in zip(pieces, offsets)]
         return {"sequence_id": sequence_id, "n_tokens": used, "ids": ids, "pieces": placed}
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,17 +94,17 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row for each piece of the packed sequences, with its ``sequence_id``, its place and its own ``ids``."""
     own_ids = f"substring(ids, int(offset * {_ID_BYTES} + 1), int(length * {_ID_BYTES})) AS ids"
     pieces = sequences.selectExpr("sequence_id", "ids", "inline(pieces)")
-    return pieces.selectExpr("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", own_ids)
+    return pieces.selectExpr("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "row_id", own_ids)
 
 
-def cut(doc_id: int | None, ids: bytes, capacity: int, slack: float) -> Iterator[Piece]:
+def cut(doc_id: int | None, ids: bytes, capacity: int, slack: float, row_id: int = 0) -> Iterator[Piece]:
     """Take the largest exact share of a sequence off a document until the rest nearly fills a share of its own."""
     total, start = len(ids) // _ID_BYTES, 0
     while rest := total - start:
         per_sequence = capacity // rest
         fits_well = per_sequence and capacity // per_sequence - rest <= slack * total
         length = rest if fits_well else capacity // (per_sequence + 1)
-        yield Piece(doc_id, start, length, total, ids[start * _ID_BYTES : (start + length) * _ID_BYTES])
+        yield Piece(doc_id, start, length, total, ids[start * _ID_BYTES : (start + length) * _ID_BYTES], row_id)
         start += length
 
 

@@ -14,6 +14,8 @@ from candlemill.errors import MissingInput
 from candlemill.frames import small_frame, stack
 from candlemill.llm.batches import use_small_batches
 from candlemill.llm.clustering import cluster_vectors
+from candlemill.llm.extraction import extract_main_text, label_by_markup, train_extractor
+from candlemill.llm.fingerprints import fingerprints
 from candlemill.llm.frames import count_before, lookup_table
 from candlemill.llm.jaccard_join import similarity_components
 from candlemill.llm.language_id import identify_document_languages, identify_languages
@@ -64,13 +66,18 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 
 
 def standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of sequences of 1,024 tokens, each with its ``ids`` and their checksum."""
+    """The pieces of sequences of 1,024 tokens, each with its ``ids``, their checksum and its input row's id."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise MissingInput(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER}")
     pieces = pieces_of(pack(docs, os.path.join(folder, TOKENIZER), capacity=1024, pad_powers_of_two=False))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_id", "ids")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint."""
+    return fingerprints(read_table(spark, data_dir, "documents"))
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +121,20 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the packed sequences."""
     use_small_batches(spark)
-    return standard_pieces(read_table(spark, data_dir, "documents")).drop("ids")
+    return standard_pieces(read_table(spark, data_dir, "documents")).drop("row_id", "ids")
+
+
+def main_texts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """The main text of every page.
+
+    The model learns from up to 150 of the pages, where their markup declares their article, and from any further
+    ``labelled`` rows of ``html`` and ``main_text``. It knows only the layouts that it finds there.
+    """
+    use_small_batches(spark)
+    pages = read_table(spark, data_dir, "pages")
+    examples = materialize_as_table(label_by_markup(pages, sample_pages=150))
+    extractor = train_extractor(examples if labelled is None else stack([examples, labelled]))
+    return extract_main_text(pages, extractor).selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,9 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, tokeni
     random = Random(0)
     texts = {doc_id: prose(random, random.randint(60, 90)) for doc_id in range(60)}
     toxic = {doc_id: f"{prose(random, 30)} you stupid idiot" for doc_id in range(60, 70)}
-    planted = {70: texts[0], 71: f"Its own line.\n{texts[1]}", 72: f"{texts[2]} edited"}
-    planted |= {73: None, 74: "", None: "No id."}
+    texts[3], own_line = "\n".join(prose(random, 30) for _ in range(4)), prose(random, 30)
+    planted = {70: texts[0], 71: f"{own_line}\n{texts[1]}", 72: f"{texts[2]} edited", 75: f"{texts[3]} edited"}
+    planted |= {73: None, 74: "", None: "No id.", 76: "\n".join(prose(random, 50) for _ in range(3000))}
     rows = [(n, text, None, "ab"[n % 2] if n else None, None) for n, text in (texts | toxic | planted).items()]
     frame(spark, [(0, 0), (60, 1), (None, None)], LABELS).write.parquet(str(tmp_path / "labels.parquet"))
 
@@ -31,8 +32,8 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, tokeni
 
     expected = texts | planted
     assert dict(after["toxicity"]) == expected
-    del expected[70]
-    expected[71] = "Its own line."
+    del expected[70], expected[75]
+    expected[71] = own_line
     assert dict(after["line_dedup"]) == expected
     del expected[72]
     assert Counter(after["near_duplicates"]) == Counter(expected.items())
@@ -41,8 +42,9 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, tokeni
 
     tokenizer, packed = Tokenizer.from_file(tokenizer_file), Counter()
     for piece in corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect():
-        packed[piece.doc_id] += piece.length
-    assert packed == {n: count * (len(tokenizer.encode(text or "").ids) + 1) for (n, text), count in copies.items()}
+        packed[piece.doc_id, piece.row_id] += piece.length
+    whole = Counter((doc_id, length) for (doc_id, _), length in packed.items())
+    assert whole == {(n, len(tokenizer.encode(text or "").ids) + 1): count for (n, text), count in copies.items()}
 
 
 def test_no_documents(spark, tmp_path):

@@ -1,8 +1,12 @@
+import math
 import re
+from collections import Counter
+from functools import reduce
 from random import Random
 from statistics import fmean
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from candlemill.errors import BadArgument
 from candlemill.llm.fingerprints import fingerprints, likeness
@@ -36,6 +40,37 @@ def test_samples_collide_at_the_rate_of_the_generalised_jaccard_similarity(spark
         assert fmean(share for doc_id, share in found if doc_id // 1000 == kind) == pytest.approx(expected, abs=0.025)
 
 
+def plain_samples(text: str, samples: int) -> list[tuple[str, int]]:
+    """The word and level that win each sample, by the published formulas and with the operator's random numbers."""
+
+    def spark_hash(*values: int | bytes) -> int:
+        parts = (value if isinstance(value, bytes) else value.to_bytes(8, "little") for value in values)
+        return reduce(lambda seed, part: xxh64_intdigest(part, seed), parts, 42)
+
+    def uniform(bits: int, start: int, count: int) -> float:
+        return ((bits >> start) % 2**count + 0.5) / 2**count
+
+    def entry(word: str, weight: int, sample: int) -> tuple[float, str, int]:
+        first, second = (spark_hash(spark_hash(word.encode()) ^ spark_hash(0, sample, part)) for part in (0, 1))
+        r = -math.log(uniform(first, 36, 28) * uniform(second, 0, 28))
+        c = -math.log(uniform(first, 0, 18) * uniform(first, 18, 18))
+        b = -math.log(uniform(second, 0, 28)) / r
+        level = math.floor(math.log(weight) / r + b)
+        return c / (math.exp(r * (level - b)) * math.exp(r)), word, level
+
+    return [min(entry(*item, sample) for item in Counter(text.split()).items())[1:] for sample in range(samples)]
+
+
+def test_samples_agree_exactly_where_those_of_a_plain_implementation_do(spark):
+    random = Random(1)
+    texts = [text_of([1, *(random.choice([0, 1, 1, 2, 7, 90]) for _ in range(12))], 0) for _ in range(80)]
+    found = [fingerprint for _, fingerprint in rows_of(fingerprints(frame(spark, enumerate(texts)), samples=8))]
+    winners = [plain_samples(text, 8) for text in texts]
+    for sample in range(8):
+        pairs = {(plain[sample], own[4 * sample : 4 * sample + 4]) for plain, own in zip(winners, found, strict=True)}
+        assert 5 < len(pairs) == len({winner for winner, _ in pairs}) == len({digits for _, digits in pairs})
+
+
 def test_odd_rows_and_whole_texts(spark):
     opening = prose(Random(0), 5000)
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "b A a"), (4, "b A a"), (None, "a\nB  a"), (5, "b a")]

@@ -50,6 +50,20 @@ def test_later_copies_go_and_short_lines_only_with_their_passage(spark):
     assert rows_of(cleaned, "doc_id", "text", "lines_removed", "sequence") == expected
 
 
+def test_the_texts_equal_those_of_searching_everything_before_each_line(spark):
+    random, pool = Random(1), ["", "}", "a short line", "another one", NOTICE]
+    docs = [[random.choice([*pool, f"own {random.random()}"]) for _ in range(random.randint(1, 8))] for _ in range(40)]
+    suffixes = {(n, start): lines[start:] for n, lines in enumerate(docs) for start in range(len(lines))}
+    doomed = set()
+    for (n, start), suffix in suffixes.items():
+        matches = [commonprefix([suffix, other]) for place, other in suffixes.items() if place < (n, start)]
+        if len("\n".join(run := max(matches, key=len, default=[]))) >= 20:
+            doomed |= {(n, start + step) for step in range(len(run))}
+    expected = ["\n".join(line for at, line in enumerate(own) if (n, at) not in doomed) for n, own in enumerate(docs)]
+    cleaned = drop_repeated_lines(frame(spark, enumerate(map("\n".join, docs))))
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_runs_are_maximal_and_name_an_earlier_occurrence(spark):
     docs = frame(spark, [(1, "x\na\nb"), (2, "b\nc"), (3, "a\nb\nc")])
     assert rows_of(repeated_runs(docs)) == [(2, 0, 1, 1, 2), (3, 0, 2, 1, 1), (3, 1, 2, 2, 0)]

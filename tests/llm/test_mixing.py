@@ -61,6 +61,22 @@ def test_shrinking_does_not_depend_on_row_order_and_leaves_out_unweighted_source
     assert [(source, copies) for source, *_, copies in one if source != "kept"] == [("blank", 1), ("unweighted", 0)]
 
 
+def test_rates_equal_those_of_bisection_even_where_one_document_outweighs_its_source(spark):
+    sizes = {"grown": [5000, *range(1, 30)], "shrunk": [9000, *range(1, 30)]}
+    texts = [("w " * size, name) for name, own in sizes.items() for size in own]
+    weights = small_frame(spark, [("grown", 3.0), ("shrunk", 2.0)], "source string, weight double")
+    mixed = mix_sources(frame(spark, [(n, *row) for n, row in enumerate(texts)], SCHEMA), weights).collect()
+    for name, share in [("grown", 0.6), ("shrunk", 0.4)]:
+        target, low, high = share * sum(map(sum, sizes.values())), -0.01, 0.01
+        for _ in range(60):
+            tilt = (low + high) / 2
+            rates = {size: min(2, math.exp(tilt * size)) for size in sizes[name]}
+            low, high = (tilt, high) if sum(size * rate for size, rate in rates.items()) < target else (low, tilt)
+        rows = [row for row in mixed if row.source == name]
+        assert {row.size: row.rate for row in rows} == pytest.approx(rates, rel=1e-5)
+        assert abs(sum(row.copies * row.size for row in rows) - target) <= max(sizes[name]) / 2
+
+
 def test_copies_are_made(spark):
     mixed = frame(spark, [(1, "a", 0), (2, None, 1), (3, "c", 3)], "doc_id long, text string, copies long")
     repeated = repeat_copies(mixed)

@@ -1,5 +1,7 @@
 """The queries on the sample tables, against plain SQL, known answers and held-out labels."""
 
+import html
+import re
 import zlib
 
 import numpy as np
@@ -8,6 +10,7 @@ from tokenizers import Tokenizer
 
 from candlemill.llm import queries, queries_sql
 from tests.compare import assert_same_rows, run_sql
+from tests.samples import rows_of
 
 DEFINITIONS = {
     queries.jaccard_components: queries_sql.JACCARD_COMPONENTS,
@@ -57,3 +60,19 @@ def test_languages_agree_with_the_addresses_and_the_documents_own(spark, data_di
     assert (pages.lang == named).mean() > 0.98 and (pages.text_lang == named).mean() > 0.95
     docs = run_sql("SELECT doc_id, lang AS given FROM documents", data_dir).to_pandas().merge(found, "left")
     assert (docs.lang == docs.given).mean() > 0.98
+
+
+def test_the_main_text_of_every_sample_page_is_its_article(spark, data_dir):
+    def article(page: str) -> str:
+        blocks = re.split("</?(?:p|h1|br)>", page.partition("<article>")[2].partition("</article>")[0])
+        return "\n".join(filter(None, (" ".join(html.unescape(block.replace("<b>", "")).split()) for block in blocks)))
+
+    expected = {page["page_id"]: article(page["html"]) for page in run_sql("FROM pages", data_dir).to_pylist()}
+    assert dict(rows_of(queries.main_texts(spark, data_dir), "page_id", "text")) == expected
+
+
+def test_copies_among_the_documents_share_their_fingerprint(spark, tiny_data_dir):
+    docs = run_sql("FROM documents", tiny_data_dir).to_pandas()
+    found = queries.document_fingerprints(spark, tiny_data_dir).toPandas().merge(docs)
+    assert len(found) == len(docs) and (found.groupby("text").fingerprint.nunique() == 1).all()
+    assert found.fingerprint.nunique() > 0.9 * docs.text.nunique()
