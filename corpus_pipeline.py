@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and all but the last return the
-columns of ``documents``.
+columns of ``documents``. Every stage reads whole texts, ignores further columns, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from candlemill.llm.queries import TOXIC_FROM, read_table, standard_mix, standar
 from candlemill.runtime import materialize_as_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+NEAR_COPY_FROM = 0.8
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,8 +26,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out later copies of runs of lines, and drop the documents of which that leaves only white space."""
-    cleaned = drop_repeated_lines(docs.select(*COLUMNS))
+    """Cut out later copies of runs of lines, and drop the documents of which that leaves only white space.
+
+    A near copy of the document that it repeats goes whole, since the next stage could not recognize its stub. Null and
+    empty texts stay as they are, and rows that repeat an id and text all stay or all go.
+    """
+    use_small_batches(spark)
+    cleaned = drop_repeated_lines(docs.select(*COLUMNS), near_copy_from=NEAR_COPY_FROM)
     kept = cleaned.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
@@ -34,16 +40,22 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each family of documents whose 5-word shingles are at least 0.8 alike; blank ones all stay."""
     use_small_batches(spark)
-    return drop_near_duplicates(docs.select(*COLUMNS), width=5, threshold=0.8)
+    return drop_near_duplicates(docs.select(*COLUMNS), width=5, threshold=NEAR_COPY_FROM)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents to give the sources their weights. Copies keep their ``doc_id``."""
+    """Drop or repeat documents to give the sources their weights. Copies keep their ``doc_id``.
+
+    A null or empty text stays once, null is a source like any other, and repeated rows each count and fare alike.
+    """
     return repeat_copies(standard_mix(docs.select(*COLUMNS)).select(*COLUMNS, "copies")).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row, a null text as an empty one, and return the pieces with their token ids."""
+    """Tokenize and pack every row, a null text as an empty one, and return the pieces with their token ids.
+
+    The pieces of one copy of a document share a ``row_id``.
+    """
     use_small_batches(spark)
     return standard_pieces(docs)
 
