@@ -91,7 +91,7 @@ def lines_of(nodes: Iterable[Node]) -> list[str]:
 
 def features(nodes: list[Node]) -> list[list[str]]:
     """What the model sees of each node: markup, length, links, share of the page's prose, and place among siblings."""
-    prose = [node.chars - node.link_chars for node in nodes]
+    prose = _prose(nodes)
     heaviest_child: dict[int, int] = {}
     for index, node in enumerate(nodes):
         if prose[index] > prose[heaviest_child.setdefault(node.parent, index)]:
@@ -105,7 +105,7 @@ def features(nodes: list[Node]) -> list[list[str]]:
         place = "heaviest" if index == heaviest else "before" if index < heaviest else "after"
         title = "holds" if node.has_title else "none" if first_title is None else index > first_title
         rival, core = nodes[heaviest], nodes[heaviest_child.get(index, index)]
-        kind = _kind(node)
+        kind, share = _kind(node), min(4 * prose[index] // max(prose[0], 1), 4)
         described.append(
             [
                 f"tag {node.tag}",
@@ -116,8 +116,8 @@ def features(nodes: list[Node]) -> list[list[str]]:
                 f"chars {kind} {node.chars.bit_length() // 2}",
                 f"links {links}",
                 f"links {kind} {links} {min(node.blocks, 3)}",
-                f"share {kind} {4 * prose[index] // (prose[0] + 1)}",
-                f"share {node.hint} {3 * prose[index] // max(prose[0], 1)}",
+                f"share {kind} {share}",
+                f"share {node.hint} {share}",
                 f"title {title} {node.hint}",
                 f"title {title} {parent.has_title} {kind}",
                 f"place {place} {rival.hint} {rival.blocks > 1}",
@@ -127,6 +127,14 @@ def features(nodes: list[Node]) -> list[list[str]]:
     return described
 
 
+def _prose(nodes: list[Node]) -> list[int]:
+    """For each node, the characters below it that are not in links. Those in furniture count little above it."""
+    counts = [node.chars - node.link_chars if node.tag == TEXT else 0 for node in nodes]
+    for index, node in reversed(list(enumerate(nodes))[1:]):
+        counts[node.parent] += counts[index] // (8 if node.hint == "furniture" and not node.has_title else 1)
+    return counts
+
+
 def _kind(node: Node) -> str:
     return "container" if node.tag in ("div", "section", "td", "tr", "table") else node.tag
 

@@ -53,7 +53,7 @@ def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
     return pages.withColumn("text", main_text(whole_text("html")))
 
 
-def train_extractor(labelled: DataFrame, sample_pages: int = 1000, penalty: float = 0.3, steps: int = 80) -> Extractor:
+def train_extractor(labelled: DataFrame, sample_pages: int = 1000, penalty: float = 1.0, steps: int = 80) -> Extractor:
     """Fit the model on at most ``sample_pages`` rows of ``html`` and ``main_text``, its wanted blocks line by line.
 
     Rows in which either is null are left out; without any other, training fails.
@@ -132,7 +132,8 @@ def _describe(trees: list[list[Node]]) -> pa.RecordBatch:
 
 def _forest(pages: pa.RecordBatch, known_features: pa.Array) -> Forest:
     sizes, parents = pc.list_value_length(pages["parents"]).to_numpy(), pages["parents"].flatten().to_numpy()
-    parents = np.where(parents < 0, -1, parents + np.repeat(np.cumsum(sizes) - sizes, sizes))
+    # The root's children start trees of their own, so that no single choice can reject a whole page.
+    parents = np.where(parents <= 0, -1, parents + np.repeat(np.cumsum(sizes) - sizes, sizes))
     by_node = pages["features"].flatten()
     indices = pc.index_in(by_node.flatten(), known_features).fill_null(-1).to_numpy().astype(np.int64)
     return Forest(parents, pc.list_parent_indices(by_node).to_numpy()[indices >= 0], indices[indices >= 0])

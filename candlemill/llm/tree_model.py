@@ -45,16 +45,21 @@ class Forest:
         return self.sum_product(self.log_potentials(weights))[0][:, :, 1].sum(axis=1)
 
     def fit(self, states: np.ndarray, feature_count: int, penalty: float, steps: int) -> np.ndarray:
-        """The weights under which ``states`` are most likely, with an L2 ``penalty``."""
+        """The weights under which ``states`` are most likely, with an L2 ``penalty``.
+
+        Each potential must also explain its two states on its own (Sutton and McCallum, 2005). Otherwise the strong
+        evidence of long articles would settle every training page, and what tells a short one would never be learnt.
+        """
         observed = np.zeros((len(states), 2, 2))
         observed[np.arange(len(states)), np.append(states, 1)[self.parents], states] = 1.0
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
             log_potentials = self.log_potentials(weights)
             expected, log_partition = self.sum_product(log_potentials)
-            surplus = (expected - observed).reshape(-1, 4).T.copy()
+            alone = np.logaddexp.reduce(log_potentials.reshape(-1, 4), axis=1)
+            surplus = (expected + np.exp(log_potentials - alone[:, None, None]) - 2 * observed).reshape(-1, 4).T.copy()
             gradient = np.stack([np.bincount(self.features, cell[self.nodes], feature_count) for cell in surplus], 1)
-            loss = log_partition - np.vdot(observed, log_potentials) + penalty / 2 * np.vdot(weights, weights)
-            return loss, gradient.reshape(weights.shape) + penalty * weights
+            loss = log_partition + alone.sum() - 2 * np.vdot(observed, log_potentials)
+            return loss + penalty / 2 * np.vdot(weights, weights), gradient.reshape(weights.shape) + penalty * weights
 
         return minimize(objective, np.zeros((feature_count, 2, 2)), steps)
