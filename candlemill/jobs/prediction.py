@@ -1,18 +1,19 @@
 """Score the active targets from stored features, and write the digest of their signals."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.assets import LOGISTIC, AssetClass, asset_class
+from candlemill.assets import LOGISTIC, STOCK, AssetClass, asset_class
 from candlemill.functions.dates import to_days
 from candlemill.models.registry import PRODUCTION, STAGING, ModelVersion, check_stage, current_version
 from candlemill.operators.feature_joins import scoring_rows
 from candlemill.operators.signals import digests
-from candlemill.runtime import materialize
+from candlemill.runtime import concurrently, materialize
 from candlemill.sources.store import Store
-from candlemill.sources.tables import PREDICTION_RESULT, SIGNAL_DIGESTS, WATCH_TARGETS, Table
+from candlemill.sources.tables import PREDICTION_RESULT, ROW_KEY, SCORE_REVISIONS, SIGNAL_DIGESTS, WATCH_TARGETS, Table
 
 # Predictions are stored under a tag of the caller's choosing, so that several models' scores can stand side by side.
 DAILY_TAG = "v1"
@@ -70,11 +71,20 @@ def store_scores(
     current: ModelVersion,
     tag: str = DAILY_TAG,
     missing: str | None = None,
+    corrected: Collection[str] = (),
 ) -> DataFrame:
-    """Score the feature rows of active targets, upsert the scores under ``tag``, and return them."""
+    """Score the feature rows of active targets, upsert the scores under ``tag``, and return them.
+
+    Stock scores under the daily tag are logged in ``score_revisions`` in the same change. One counts as a correction
+    if it replaces a logged score, or if its date is among the ``corrected`` ones.
+    """
     scores = score_targets(store, asset, features, current, missing)
     scores = materialize(scores.withColumns({"version": F.lit(tag), "type": F.lit(asset.code)}))
-    store.upsert(PREDICTION_RESULT, scores)
+    writes = [partial(store.upsert, PREDICTION_RESULT, scores)]
+    if asset is STOCK and tag == DAILY_TAG:
+        writes.append(partial(_log_revisions, store, scores, corrected))
+    with store.atomic():
+        concurrently(store.spark, writes)
     return scores
 
 
@@ -94,3 +104,15 @@ def read_dates(store: Store, table: Table, dates: Sequence[str], **values: str)
     """A table's rows of exactly these YYYYMMDD dates, and with the given ``values`` in other columns."""
     days = to_days(dates)
     return store.read(table, (days[0], days[-1]), **values).where(f"date IN ({', '.join(map(repr, dates))})")
+
+
+def _log_revisions(store: Store, scores: DataFrame, corrected: Collection[str]) -> None:
+    """Log the scores that differ from the last ones logged, under the number of the change that is under way."""
+    marks = {"revision": F.lit(store.manifest.version + 1), "is_correction": F.col("date").isin(sorted(corrected))}
+    news = scores.withColumns(marks)
+    if store.holds(SCORE_REVISIONS):
+        logged = store.read_beside(SCORE_REVISIONS, scores).groupBy(*ROW_KEY)
+        compared = news.join(logged.agg(F.expr("max_by(prediction, revision) AS previous")), ROW_KEY, "left")
+        changed = compared.where("prediction IS DISTINCT FROM previous")
+        news = materialize(changed.withColumn("is_correction", F.expr("is_correction OR previous IS NOT NULL")))
+    store.upsert(SCORE_REVISIONS, news)

@@ -75,12 +75,12 @@ def test_a_stopped_correction_still_reports_what_it_raised_and_withdrew(
     assert rows_of(daily.restate_stock_runs(store.reopen(), *span)) == expected and store.live_paths() == paths
 
 
-def test_every_turn_of_a_signal_stays_on_record(store, landed, one_stock):
+def test_every_turn_of_a_signal_stays_on_record_whichever_job_made_it(store, landed, one_stock):
     span = key(119), key(120)
     landed.add(tables.STOCK_HISTORY, history_rows([*BARS[:120], doubled(120)], 1))
     daily.daily_run(store, STOCK, span)
     landed.add(tables.STOCK_HISTORY, history_rows([BARS[120]], 2))
-    daily.daily_run(store, STOCK, span)
+    stream_stock_scores(store).awaitTermination()
     landed.add(tables.STOCK_HISTORY, history_rows([doubled(120)], 3))
     assert rows_of(daily.restate_stock_runs(store, *span), "first_prediction", "change") == [(0.5, "none"), (1, "none")]
 
