@@ -1,4 +1,4 @@
-"""The links by which a page says that it is really another one: canonical links and refresh redirects."""
+"""The links by which a page says that it is really another one: canonical links and redirects."""
 
 import re
 from html.parser import HTMLParser
@@ -13,6 +13,8 @@ from candlemill.llm.frames import whole_text
 
 # The value of a refresh: a delay, and then the address, which may be named and quoted.
 _REFRESH = re.compile(r"""\s*+[0-9.]++[\s;,]++(?:url\s*+=\s*+)?+(?:'([^']*)|"([^"]*)|(.*))""", re.I | re.S)
+_REDIRECT_STATUS = r"\AHTTP/\S+ +30[12378]\b"
+_LOCATION = r"(?i)\nlocation:([^\r\n]*)"
 
 
 def declared_links(pages: DataFrame) -> DataFrame:
@@ -32,13 +34,24 @@ def declared_links(pages: DataFrame) -> DataFrame:
     return texts.select("url", F.explode(targets("url", "html")).alias("target"))
 
 
+def http_redirects(records: DataFrame) -> DataFrame:
+    """``url`` and ``target`` of every archived response whose ``http_headers`` redirect to a web address."""
+
+    @F.arrow_udf("array<string>")
+    def targets(urls: pa.Array, locations: pa.Array) -> pa.Array:
+        found = [_web_addresses(url.as_py(), [place.as_py()]) for url, place in zip(urls, locations, strict=True)]
+        return pa.array(found, pa.list_(pa.string()))
+
+    moved = records.where(F.col("url").isNotNull() & F.col("http_headers").rlike(_REDIRECT_STATUS))
+    location = F.regexp_extract("http_headers", _LOCATION, 1)
+    return moved.select("url", F.explode(targets("url", location)).alias("target"))
+
+
 def link_targets(url: str, html: str) -> list[str]:
     """The distinct web addresses that one page declares itself an alias of."""
     finder = _LinkFinder()
     feed(finder, html)
-    base = _resolved(url, finder.base or "") or url
-    targets = {_resolved(base, reference) for reference in finder.references if reference.strip()}
-    return sorted(target for target in targets if target.lower().startswith(("http://", "https://")))
+    return _web_addresses(_resolved(url, finder.base or "") or url, finder.references)
 
 
 class _LinkFinder(HTMLParser):
@@ -60,6 +73,11 @@ class _LinkFinder(HTMLParser):
             self.references.append(refresh[refresh.lastindex] if refresh else "")
 
 
+def _web_addresses(base: str, references: list[str]) -> list[str]:
+    targets = {_resolved(base, reference) for reference in references if reference.strip()}
+    return sorted(target for target in targets if target.lower().startswith(("http://", "https://")))
+
+
 def _resolved(base: str, reference: str) -> str:
     try:
         return urljoin(base, reference.strip())

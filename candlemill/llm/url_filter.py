@@ -55,18 +55,21 @@ def _decisions(urls: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame
     """``url``, ``rule`` and ``blocked_by`` of each distinct URL that has a rule or a blocked alias."""
     links = materialize_as_table(links.select(*(whole_text(end).alias(end) for end in ("url", "target"))).distinct())
     mentioned = urls.union(links.select(F.explode(F.array("url", "target")))).withColumn("plain", plain_url("url"))
-    spellings = mentioned.select(_node(F.col("plain")).alias("node"), F.explode(F.array("url", "plain")).alias("url"))
-    known = materialize_as_table(spellings.where("url IS NOT NULL").distinct())
+    both = F.stack(F.lit(2), "url", F.lit(True), "plain", F.lit(False)).alias("url", "is_mentioned")
+    spellings = mentioned.select(_node(F.col("plain")).alias("node"), both).where("url IS NOT NULL")
+    known = materialize_as_table(spellings.groupBy("node", "url").agg(F.max("is_mentioned").alias("is_mentioned")))
 
     edges = materialize_as_table(links.select(*(_node(plain_url(end)).alias(end) for end in ("url", "target"))))
     grouped = join_lookup(known, connected_components(edges.dropna(), "url", "target"), ["node"], "left")
-    grouped = grouped.selectExpr("url", "coalesce(root, node) AS alias_group")
+    grouped = grouped.selectExpr("url", "is_mentioned", "coalesce(root, node) AS alias_group")
     ruled = materialize_as_table(grouped.join(longest_rules(known, rules).hint("merge"), "url", "left"))
 
     blocks = ruled.where(F.col("action") == BLOCK).groupBy("alias_group").agg(F.min("rule").alias("inherited"))
-    reached = join_lookup(ruled.where("rule IS NULL"), materialize_as_table(blocks), ["alias_group"])
-    own = ruled.where("rule IS NOT NULL").selectExpr("url", "rule", f"if(action = '{BLOCK}', rule, null) AS blocked_by")
-    return materialize_as_table(own.union(reached.select("url", "rule", "inherited")))
+    own, others = (ruled.where(f"is_mentioned AND rule IS {test}") for test in ("NOT NULL", "NULL"))
+    reached = join_lookup(others, materialize_as_table(blocks), ["alias_group"]).select("url", "rule", "inherited")
+    return materialize_as_table(
+        own.selectExpr("url", "rule", f"if(action = '{BLOCK}', rule, null) AS blocked_by").union(reached)
+    )
 
 
 def _node(plain: Column) -> Column:

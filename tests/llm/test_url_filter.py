@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from candlemill.errors import BadArgument
-from candlemill.llm.page_links import link_targets
+from candlemill.llm.page_links import http_redirects, link_targets
 from candlemill.llm.url_filter import drop_blocked_pages, judge_urls
 from candlemill.llm.urls import RULE_SCHEMA, host_of, longest_rules, path_of, plain_url
 from candlemill.operators import salting
@@ -67,6 +67,13 @@ def test_links_that_a_page_declares(html, targets):
     assert link_targets("http://a.example/b/page", html) == targets
 
 
+def test_redirects_in_archived_responses(spark):
+    heads = ["HTTP/1.1 301 Moved\r\nContent-Location: /no\r\nlocation: ../c", "HTTP/2 308\r\nLocation://b.example"]
+    heads += ["HTTP/1.1 201 Created\r\nLocation: /new", "HTTP/1.1 302 Found", "", None]
+    records = frame(spark, [("http://a.example/b/", head) for head in heads], "url string, http_headers string")
+    assert rows_of(http_redirects(records), "target") == [("http://a.example/c",), ("http://b.example",)]
+
+
 def test_the_longest_rule_wins_and_then_allow(spark):
     rules = [("block", "A.example", None), ("allow", "example", "/long/"), ("block", "b.example", "/lon")]
     rules += [("allow", "c.example", "/"), ("block", "c.example", "/"), ("block", None, "/"), ("block", "", "")]
@@ -123,6 +130,12 @@ def test_pages_are_dropped_for_their_own_links_and_for_redirects(spark):
     assert rows_of(left) == rows_of(frame(spark, kept, "url string, html string"))
 
 
+def test_a_url_that_is_the_plain_spelling_of_another_is_returned_once(spark):
+    urls = frame(spark, [("http://a.example../",), ("https://a.example./",)], "url string")
+    judged = judge_urls(urls, frame(spark, [("block", "example.", "/")], RULE_SCHEMA), frame(spark, [], LINKS))
+    assert rows_of(judged, "rule", "verdict") == [(None, "block"), ("example./", "block")]
+
+
 def test_without_rules_or_rows(spark):
     rows, nothing = frame(spark, [("http://a.example/b", "old")], "url string, verdict string"), frame(spark, [], LINKS)
     judged = judge_urls(rows, frame(spark, [], RULE_SCHEMA), nothing)
