@@ -19,31 +19,27 @@ from candlemill.runtime import materialize_as_table
 
 # A position on the curve has about this many bits, shared among the dimensions.
 _KEY_BITS = 512
-_BLOCK_FIELDS = ("ids", "components", "low", "high")
+_BLOCK_SCHEMA = "ids array<long>, low array<long>, high array<long>, components binary"
 
 
 def zone_map(vectors: DataFrame, dimensions: int, block_rows: int) -> DataFrame:
-    """Write ``vec_id`` and ``vector`` in curve order, as rows of ``ids``, ``components``, ``low`` and ``high``.
+    """Write ``vec_id`` and ``vector`` in curve order, as rows of ``ids``, ``low``, ``high`` and ``components``.
 
     The curve is cut into ranges by position and id, so even copies of one vector are spread over many tasks.
+    Components are packed as bytes, since Spark reads thousands of blocks at once and an array takes ten times the room.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             matrix, starts = _matrix(batch["vector"], dimensions), np.arange(0, len(batch), block_rows)
-            bounds, corners = np.append(starts, len(batch)), np.arange(len(starts) + 1) * dimensions
-            lists = [
-                (bounds, batch["vec_id"]),
-                (bounds * dimensions, matrix.ravel()),
-                (corners, np.minimum.reduceat(matrix, starts).ravel()),
-                (corners, np.maximum.reduceat(matrix, starts).ravel()),
-            ]
-            yield pa.record_batch([pa.ListArray.from_arrays(*parts) for parts in lists], names=_BLOCK_FIELDS)
+            ids = pa.ListArray.from_arrays(np.append(starts, len(batch)), batch["vec_id"])
+            box = (pa.array(list(end.reduceat(matrix, starts))) for end in (np.minimum, np.maximum))
+            components = pa.array(map(_narrowest_bytes, np.split(matrix, starts[1:])), pa.binary())
+            yield pa.record_batch([ids, *box, components], names=["ids", "low", "high", "components"])
 
     placed = vectors.withColumn("position", _curve_position(vectors, dimensions))
     ordered = placed.repartitionByRange("position", "vec_id").sortWithinPartitions("position", "vec_id")
-    schema = ", ".join(f"{name} array<long>" for name in _BLOCK_FIELDS)
-    return materialize_as_table(ordered.select("vec_id", "vector").mapInArrow(pack, schema))
+    return materialize_as_table(ordered.select("vec_id", "vector").mapInArrow(pack, _BLOCK_SCHEMA))
 
 
 @dataclass(frozen=True)
@@ -88,8 +84,15 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """The rows of a zone map, within a task."""
     for batch in batches:
         for row in range(len(batch)):
-            ids, components, low, high = (batch[name][row].values for name in _BLOCK_FIELDS)
-            yield Block(ids, components.to_numpy().reshape(len(ids), -1), low.to_numpy(), high.to_numpy())
+            ids, low, high = (batch[name][row].values for name in ("ids", "low", "high"))
+            packed = batch["components"][row].as_buffer()
+            components = np.frombuffer(packed, f"<i{packed.size // len(ids) // len(low)}").astype(np.int64)
+            yield Block(ids, components.reshape(len(ids), -1), low.to_numpy(), high.to_numpy())
+
+
+def _narrowest_bytes(values: np.ndarray) -> bytes:
+    width = np.min_scalar_type(min(values.min(), ~values.max(), -1)).itemsize
+    return values.astype(f"<i{width}").tobytes()
 
 
 def _curve_position(vectors: DataFrame, dimensions: int) -> Column:
