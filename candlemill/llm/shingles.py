@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from candlemill.llm.batches import lists_by_row, raw_bytes, sliced
+from candlemill.llm.batches import from_bytes, lists_by_row, raw_bytes, sliced
 from candlemill.llm.frames import whole_text
 from candlemill.operators.salting import join_lookup
 from candlemill.runtime import materialize_as_table
@@ -46,21 +47,27 @@ def shingle_sets(docs: DataFrame, width: int, share: float = 1.0) -> DataFrame:
 def alike_pairs(docs: DataFrame, pairs: DataFrame, width: int, threshold: float) -> DataFrame:
     """Those of the given pairs of ids, ``one`` and ``other``, whose sets are at least ``threshold`` alike.
 
-    Rows that share an id must share their text. Sizes are compared first, so that few sets are written and shuffled.
+    Rows that share an id must share their text. Sketches of a bit or two for each shingle rule out most pairs that
+    cannot be so alike, and never one that is. Only the sets of the others are written and shuffled.
     """
     share = Fraction(str(threshold))
 
     def reaches(part: str, whole: str) -> str:
-        return f"{part} > 0 AND {share.denominator}L * {part} >= {share.numerator}L * ({whole})"
+        return f"{part} > 0 AND {share.denominator}L * ({part}) >= {share.numerator}L * ({whole})"
 
     def with_both(rows: DataFrame, facts: DataFrame) -> DataFrame:
         for side in ("one", "other"):
             rows = join_lookup(rows, facts.toDF(side, f"of_{side}"), [side])
         return rows
 
-    sizes = materialize_as_table(shingle_sets(docs, width, share=0).select("doc_id", "size").distinct())
-    fitting = with_both(pairs, sizes).where(reaches("least(of_one, of_other)", "greatest(of_one, of_other)"))
-    fitting = materialize_as_table(fitting.select("one", "other"))
+    @F.arrow_udf("long")
+    def differing(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(map(_least_difference, ones.to_pylist(), others.to_pylist()), pa.int64())
+
+    sketched = with_both(pairs, materialize_as_table(_sketches(docs, width).distinct()))
+    gap = F.greatest(F.expr("abs(of_one.size - of_other.size)"), differing("of_one.parity", "of_other.parity"))
+    bounded = sketched.select("one", "other", F.expr("of_one.size + of_other.size AS sizes"), gap.alias("gap"))
+    fitting = materialize_as_table(bounded.where(reaches("sizes - gap", "sizes + gap")).select("one", "other"))
     wanted = materialize_as_table(fitting.selectExpr("explode(array(one, other)) AS doc_id").distinct())
     texts = join_lookup(docs.select("doc_id", "text"), wanted, ["doc_id"]).dropDuplicates(["doc_id"])
     sets = with_both(fitting, materialize_as_table(shingle_sets(texts, width).select("doc_id", "shingles")))
@@ -69,6 +76,30 @@ def alike_pairs(docs: DataFrame, pairs: DataFrame, width: int, threshold: float)
     return counted.where(reaches("common", "size(of_one) + size(of_other) - common")).select("one", "other")
 
 
+def _sketches(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id`` and ``sketch``: a set's ``size``, and the ``parity`` of its count in each of 2 ** n buckets."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            rows, hashes = _distinct_shingles(batch["text"], width)
+            sizes = np.bincount(rows, minlength=len(batch))
+            buckets = 1 << np.ceil(np.log2(np.maximum(sizes, 64))).astype(np.int64)
+            bounds = np.append(0, np.cumsum(buckets))
+            counts = np.bincount(bounds[rows] + hashes.view(np.int64) % buckets[rows], minlength=bounds[-1])
+            parity = from_bytes(np.packbits(counts & 1), bounds // 8).cast(pa.binary())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "size": sizes, "parity": parity})
+
+    texts = docs.select(docs["doc_id"].cast("long"), whole_text("text").alias("text"))
+    described = texts.mapInArrow(describe, "doc_id long, size long, parity binary")
+    return described.select("doc_id", F.struct("size", "parity").alias("sketch"))
+
+
+def _least_difference(one: bytes, other: bytes) -> int:
+    """How many shingles at least lie in just one of two sets: one for each bucket whose parities differ."""
+    folded = np.frombuffer(one + other, np.uint8).reshape(-1, min(len(one), len(other)))
+    return int(np.bitwise_count(np.bitwise_xor.reduce(folded)).sum())
+
+
 def _scrambled(values: np.ndarray) -> np.ndarray:
     for _ in range(2):
         values ^= values >> 32

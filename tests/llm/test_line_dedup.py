@@ -1,3 +1,4 @@
+from itertools import combinations
 from os.path import commonprefix
 from random import Random
 
@@ -5,7 +6,8 @@ from candlemill.frames import small_frame
 from candlemill.llm import suffix_array
 from candlemill.llm.lcp_intervals import earlier_matches
 from candlemill.llm.line_dedup import drop_repeated_lines, repeated_runs
-from tests.llm.samples import frame
+from candlemill.llm.shingles import alike_pairs
+from tests.llm.samples import frame, words
 from tests.samples import rows_of
 
 NOTICE = "A notice of 20 chars"
@@ -64,6 +66,17 @@ def test_the_texts_equal_those_of_searching_everything_before_each_line(spark):
     assert rows_of(cleaned, "doc_id", "text") == list(enumerate(expected))
 
 
+def test_the_pairs_that_count_as_near_copies_are_those_of_comparing_whole_sets(spark):
+    random = Random(2)
+    original = words(random, 150)
+    edits = [[word if random.random() > 0.01 else "x" for word in original[: 105 + n]] for n in range(40)]
+    sets = [{tuple(own[start : start + 5]) for start in range(len(own) - 4)} for own in edits]
+    expected = [(m, n) for (m, a), (n, b) in combinations(enumerate(sets), 2) if 5 * len(a & b) >= 4 * len(a | b)]
+    docs = frame(spark, [*enumerate([*map(" ".join, edits), None, ""])] * 2)
+    found = alike_pairs(docs, small_frame(spark, combinations(range(42), 2), "one long, other long"), 5, 0.8)
+    assert rows_of(found) == expected and 100 < len(expected) < 700
+
+
 def test_runs_are_maximal_and_name_an_earlier_occurrence(spark):
     docs = frame(spark, [(1, "x\na\nb"), (2, "b\nc"), (3, "a\nb\nc")])
     assert rows_of(repeated_runs(docs)) == [(2, 0, 1, 1, 2), (3, 0, 2, 1, 1), (3, 1, 2, 2, 0)]
