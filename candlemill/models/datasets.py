@@ -6,14 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from candlemill.assets import AssetClass
-from candlemill.functions.numbers import all_finite, finite, is_finite, literal
+from candlemill.functions.numbers import all_finite, is_finite, literal
 from candlemill.operators.feature_joins import of_class
-from candlemill.operators.quantiles import exact_quantiles
+from candlemill.operators.quantiles import Quantiles, exact_quantiles, quantiles_within
 from candlemill.runtime import materialize
 from candlemill.sources.tables import ROW_KEY
 
 # An outlier lies more than this many interquartile ranges outside the quartiles.
 FENCE_WIDTH = 1.5
+_QUARTILES = (0.25, 0.75)
 
 
 @dataclass(frozen=True)
@@ -36,28 +37,14 @@ def labelled_inputs(labels: DataFrame, features: DataFrame, asset: AssetClass) -
 
 def outlier_fences(rows: DataFrame, inputs: Sequence[str], width: float = FENCE_WIDTH) -> list[Fences]:
     """Exact fences of each input on its own. ``rows`` is read a few times."""
-    return [
-        Fences(name, n, q1, q3, q1 - width * (q3 - q1), q3 + width * (q3 - q1)) if n else Fences(name, 0)
-        for name, (n, (q1, q3)) in exact_quantiles(rows, inputs, (0.25, 0.75)).items()
-    ]
+    return _fences(exact_quantiles(rows, inputs, _QUARTILES), width)
 
 
 def approximate_fences(
     rows: DataFrame, inputs: Sequence[str], width: float = FENCE_WIDTH, rank_error: float = 0.00025
-) -> DataFrame:
-    """The columns of :class:`Fences` in a single pass, from quartiles off by at most ``rank_error * n`` places."""
-    accuracy, margin = int(1 / rank_error), f"{literal(width)} * (q3 - q1)"
-    summaries = ", ".join(
-        f"struct('{name}' AS feature, count({name}) AS n, "
-        f"percentile_approx({name}, array(0.25D, 0.75D), {accuracy}) AS quartiles)"
-        for name in inputs
-    )
-    return (
-        rows.selectExpr(*(f"{finite(name)} AS {name}" for name in inputs))
-        .selectExpr(f"inline(array({summaries}))")
-        .selectExpr("feature", "n", "quartiles[0] AS q1", "quartiles[1] AS q3")
-        .selectExpr("*", f"q1 - {margin} AS lower_fence", f"q3 + {margin} AS upper_fence")
-    )
+) -> list[Fences]:
+    """Fences from quartiles off by at most ``rank_error * n`` places. More rows take no more passes."""
+    return _fences(quantiles_within(rows, inputs, _QUARTILES, rank_error), width)
 
 
 def outliers(rows: DataFrame, fences: Sequence[Fences]) -> DataFrame:
@@ -93,5 +80,12 @@ def preview(rows: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
+def _fences(quartiles: dict[str, Quantiles], width: float) -> list[Fences]:
+    return [
+        Fences(name, n, q1, q3, q1 - width * (q3 - q1), q3 + width * (q3 - q1)) if n else Fences(name, 0)
+        for name, (n, (q1, q3)) in quartiles.items()
+    ]
+
+
 def _within(fence: Fences) -> str:
     return f"({fence.feature} >= {literal(fence.lower_fence)} AND {fence.feature} <= {literal(fence.upper_fence)})"

@@ -13,10 +13,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.errors import BadArgument
 from candlemill.functions.numbers import constant, is_finite, log_bucket
 
 _FIRST_PASS_BUCKETS_PER_OCTAVE = 128
 _CUT_POINT_BUCKETS_PER_OCTAVE = 2048
+_FAN_OUT = 4096
 
 
 class Quantiles(NamedTuple):
@@ -37,13 +39,26 @@ class _Bucket(NamedTuple):
 
 
 def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], fan_out: int = 4096
+    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], fan_out: int = _FAN_OUT
 ) -> dict[str, Quantiles]:
     """Quantiles interpolated linearly between the sorted values around position ``p * (n - 1)``.
 
     Every pass after the first divides the open buckets ``fan_out`` ways, so a trillion rows take about four.
     ``rows`` is read once per pass.
     """
+    return quantiles_within(rows, columns, probabilities, 0.0, fan_out)
+
+
+def quantiles_within(
+    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float, fan_out: int = _FAN_OUT
+) -> dict[str, Quantiles]:
+    """Quantiles that lie at most ``rank_error * n`` places below the exact ones, and never above them.
+
+    A bucket is not divided further once it holds no more values than that. So the number of passes, commonly two,
+    depends on the shape of the data and not on its size.
+    """
+    if not 0 <= rank_error < 1:
+        raise BadArgument("the rank error must be at least 0 and below 1")
     values = _long_form(rows, columns)
     first = _histograms(values, "column", log_bucket("value", _FIRST_PASS_BUCKETS_PER_OCTAVE))
     sizes = {column: int(histogram["n"].sum()) for column, histogram in first.items()}
@@ -53,7 +68,11 @@ def exact_quantiles(
         for p in probabilities
         for rank in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))
     }
-    while open_buckets := sorted({bucket for bucket in found.values() if bucket.low < bucket.high}):
+
+    def is_open(bucket: _Bucket) -> bool:
+        return bucket.low < bucket.high and bucket.n > rank_error * sizes[bucket.column]
+
+    while open_buckets := sorted(set(filter(is_open, found.values()))):
         inside = _divide(values, len(columns), open_buckets, fan_out)
         for (column, rank), bucket in found.items():
             if bucket in inside:

@@ -32,21 +32,12 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and outlier fences of every stock and penny-coin model input."""
-
-    def fences(labels: DataFrame, features: DataFrame, asset: AssetClass) -> DataFrame:
-        rows = materialize(labelled_inputs(labels, features, asset).selectExpr(*asset.inputs))
-        return small_frame(spark, map(astuple, datasets.outlier_fences(rows, asset.inputs)), _FENCES)
-
-    return per_asset_class(spark, data_dir, _FENCED_CLASSES, fences)
+    return per_asset_class(spark, data_dir, _FENCED_CLASSES, partial(_fence_rows, datasets.outlier_fences))
 
 
 def iqr_bounds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same from a single pass, with quartiles that are off by at most 0.025% of the rows."""
-
-    def fences(labels: DataFrame, features: DataFrame, asset: AssetClass) -> DataFrame:
-        return datasets.approximate_fences(labelled_inputs(labels, features, asset), asset.inputs)
-
-    return per_asset_class(spark, data_dir, _FENCED_CLASSES, fences)
+    """The same from fewer passes, with quartiles that are off by at most 0.025% of the rows."""
+    return per_asset_class(spark, data_dir, _FENCED_CLASSES, partial(_fence_rows, datasets.approximate_fences))
 
 
 def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +101,8 @@ def per_asset_class(
         return build(labels, landing.read(asset.features), asset).selectExpr(f"'{asset.code}' AS type", "*")
 
     return stack(concurrently(spark, (partial(typed, asset) for asset in assets)))
+
+
+def _fence_rows(find_fences: Callable, labels: DataFrame, features: DataFrame, asset: AssetClass) -> DataFrame:
+    rows = materialize(labelled_inputs(labels, features, asset).selectExpr(*asset.inputs))
+    return small_frame(rows.sparkSession, map(astuple, find_fences(rows, asset.inputs)), _FENCES)

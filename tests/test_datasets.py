@@ -6,11 +6,11 @@ import pyarrow as pa
 import pytest
 
 from candlemill.assets import PENNY_COIN, STOCK, TOP_COIN
-from candlemill.errors import CannotTrain
+from candlemill.errors import BadArgument, CannotTrain
 from candlemill.frames import small_frame
 from candlemill.models import datasets, splits
 from candlemill.models.scaling import fit_scaler, standardize
-from candlemill.operators.quantiles import cut_points, exact_quantiles
+from candlemill.operators.quantiles import cut_points, exact_quantiles, quantiles_within
 from candlemill.plans.datasets import iqr_bounds_approx
 from candlemill.plans.datasets_sql import labelled_rows
 from candlemill.sources.tables import TRADE_LABELS
@@ -45,6 +45,20 @@ def test_exact_quantiles_equal_those_of_a_full_sort(spark, fan_out):
         np.testing.assert_allclose(quantiles, np.quantile(values, probabilities), rtol=1e-15, err_msg=name)
 
 
+def test_rough_quantiles_keep_their_rank_error_on_awkward_values(spark):
+    columns, probabilities, error = awkward_columns(), np.array([0.25, 0.75]), 0.02
+    rows = spark.createDataFrame(pa.table(columns))
+    found = quantiles_within(rows, rows.columns, probabilities.tolist(), error, fan_out=16)
+    for name, (n, quantiles) in found.items():
+        values = columns[name][np.isfinite(columns[name])]
+        assert n == len(values)
+        assert all(np.quantile(values, probabilities - error, method="lower") <= quantiles), name
+        assert all(np.quantile(values, probabilities, method="higher") >= quantiles), name
+    assert any(np.quantile(columns["crowded"], probabilities) > found["crowded"].values)
+    with pytest.raises(BadArgument):
+        quantiles_within(rows, rows.columns, [0.5], rank_error=1)
+
+
 def test_cut_points_make_bins_of_similar_size(spark):
     columns = awkward_columns()
     vast, few = cut_points(spark.createDataFrame(pa.table(columns)), ["vast", "few_values"], bins=10)
