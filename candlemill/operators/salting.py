@@ -21,16 +21,25 @@ def salted(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[Dat
     ``BROADCAST_ROWS`` of the rows. The rows are numbered once and written, so a retried task deals them the same way.
     """
     numbered = materialize_as_table(rows.withColumn(SALT, F.monotonically_increasing_id()))
-    key_hash, salts = F.xxhash64(*keys), F.coalesce("_salts", F.lit(1))
-    sizes = numbered.groupBy(key_hash.alias("_common")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-    common = materialize_as_table(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(BROADCAST_ROWS))
+    common = _common_keys(numbered, keys)
+    return _with_salt(numbered, keys, common, F.xxhash64(SALT)), _with_salt(others, keys, common)
 
-    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.join(common.hint("broadcast"), key_hash == F.col("_common"), "left")
-        return marked.withColumn(SALT, salt).drop("_common", "_salts")
 
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    return with_salt(numbered, F.pmod(F.xxhash64(SALT), salts)), with_salt(others, every_salt)
+def join_ends(pairs: DataFrame, ends: dict[str, str], nodes: DataFrame, key: str) -> DataFrame:
+    """The distinct ``pairs`` with the row of ``nodes`` at either end, although one node may be in most of them.
+
+    ``ends`` maps the two columns that hold a node's ``key`` to the names of the structs that get its other columns.
+    A common node is repeated under several salts, and its partner decides which of them a pair meets. A pair with an
+    unknown end is left out.
+    """
+    joined, (one, other) = materialize_as_table(pairs), ends
+    common = _common_keys(joined.select(F.explode(F.array(one, other)).alias(key)), [key])
+    rows = nodes.select(key, F.struct(*nodes.drop(key).columns))
+    copies = _with_salt(rows, [key], common)
+    for end, partner in ((one, other), (other, one)):
+        dealt = _with_salt(joined, [end], common, F.xxhash64(partner))
+        joined = dealt.join(copies.toDF(end, ends[end], SALT), [end, SALT]).drop(SALT)
+    return joined.select(*pairs.columns, *ends.values())
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,3 +53,17 @@ def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         return rows.join(table.hint("broadcast"), list(keys), how)
     rows, table = salted(rows, table, keys)
     return rows.join(table.hint("merge"), [*keys, SALT], how).drop(SALT)
+
+
+def _common_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hashes of the keys that need more than one salt, with how many they need; few enough to broadcast."""
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_common")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    return materialize_as_table(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(BROADCAST_ROWS))
+
+
+def _with_salt(rows: DataFrame, keys: Sequence[str], common: DataFrame, draw: Column | None = None) -> DataFrame:
+    """Each row under the one of its key's salts that ``draw`` picks or, without a draw, under all of them."""
+    salts = F.coalesce("_salts", F.lit(1))
+    salt = F.explode(F.sequence(F.lit(0), salts - 1)) if draw is None else F.pmod(draw, salts)
+    marked = rows.join(common.hint("broadcast"), F.xxhash64(*keys) == F.col("_common"), "left")
+    return marked.withColumn(SALT, salt).drop("_common", "_salts")

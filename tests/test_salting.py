@@ -1,7 +1,7 @@
 import pytest
 
 from candlemill.operators import salting
-from candlemill.operators.salting import SALT, join_lookup, salted
+from candlemill.operators.salting import SALT, join_ends, join_lookup, salted
 from tests.samples import rows_of
 
 
@@ -28,3 +28,15 @@ def test_a_large_table_is_joined_by_salt_to_the_same_rows(spark, skewed, monkeyp
         joined.explain()
         assert (SALT in capsys.readouterr().out) == is_salted
         assert rows_of(joined) == expected
+
+
+def test_the_pairs_of_a_hub_meet_it_in_many_tasks(spark, monkeypatch, configure, as_on_a_cluster):
+    configure("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 10)
+    spokes = spark.range(1, 601).selectExpr("id AS one", "0L AS other")
+    nodes = spark.range(600).selectExpr("id", "-id AS value")
+    joined = join_ends(spokes.union(spokes.select("other", "one")), {"one": "a", "other": "b"}, nodes, "id")
+    rows = joined.selectExpr("one", "other", "a.value", "b.value", "spark_partition_id()").collect()
+    assert sorted(row[:4] for row in rows) == sorted(p for n in range(1, 600) for p in [(n, 0, -n, 0), (0, n, 0, -n)])
+    tasks = [row[4] for row in rows if row.other == 0]
+    assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
