@@ -6,6 +6,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,8 @@ GENERAL_OPTIONS = {"landing", "store", "period", "command", "job", "has_report"}
 _STREAMS = {
     "stock-bars": bar_streams.stream_stock_bars,
     "stock-scores": bar_streams.stream_stock_scores,
+    "top-coin-scores": partial(bar_streams.stream_coin_scores, asset="TOP_COIN"),
+    "penny-coin-scores": partial(bar_streams.stream_coin_scores, asset="PENNY_COIN"),
     "penny-features": bar_streams.stream_penny_features,
     "top-coin-training": stream_top_coin_training,
     "penny-targets": stream_penny_targets,

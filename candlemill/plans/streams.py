@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.assets import PENNY_COIN, TOP_COIN
 from candlemill.functions.dates import parse_day
 from candlemill.functions.numbers import null_non_finite
 from candlemill.jobs.digests import sync_digests
@@ -27,6 +28,17 @@ def stream_stock_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(tables.PREDICTION_RESULT)
 
 
+def stream_coin_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production models' score for every active coin and day, starting without features or predictions."""
+    store = Store.scratch(spark, data_dir)
+    with store.atomic():
+        for table in (TOP_COIN.features, PENNY_COIN.features, tables.PREDICTION_RESULT):
+            store.create(table)
+    for asset in (TOP_COIN, PENNY_COIN):
+        bars.stream_coin_scores(store, asset=asset).awaitTermination()
+    return store.read(tables.PREDICTION_RESULT)
+
+
 def stream_penny_coin_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest feature row of each watched penny coin."""
     store = Store.scratch(spark, data_dir)

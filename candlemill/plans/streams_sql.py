@@ -1,6 +1,6 @@
 """The results of :mod:`candlemill.plans.streams`, in DuckDB SQL over all rows at once."""
 
-from candlemill.assets import STOCK
+from candlemill.assets import PENNY_COIN, STOCK, TOP_COIN
 from candlemill.plans.common_sql import IS_SIGNAL, SYMBOL_LINES, day, shown, upserted
 from candlemill.plans.features_sql import PENNY_COIN_SNAPSHOTS, STOCK_SNAPSHOTS, TOP_COIN_SNAPSHOTS
 from candlemill.plans.landed_sql import newest_stock_rows
@@ -11,6 +11,8 @@ STOCK_BARS_WITH_FETCH = newest_stock_rows()
 
 STOCK_SCORE_HISTORY = scores(STOCK, STOCK_SNAPSHOTS)
 
+COIN_SCORE_HISTORY = f"{scores(TOP_COIN, TOP_COIN_SNAPSHOTS)} UNION ALL {scores(PENNY_COIN, PENNY_COIN_SNAPSHOTS)}"
+
 CURRENT_PENNY_FEATURES = f"""
     FROM ({PENNY_COIN_SNAPSHOTS})
     WHERE symbol IN (SELECT symbol FROM watch_targets WHERE type = '3')

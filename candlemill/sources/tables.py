@@ -167,6 +167,14 @@ CANDLE_FILES = Table(
 SCORED_BARS = Table(
     "scored_bars", dict(symbol=STRING, date=DATE, bar_hash=LONG), key=("symbol", "date"), partition_by=("date",)
 )
+SCORED_CANDLES = {
+    table: Table(f"scored_bars_of_{table.name}", SCORED_BARS.fields, key=SCORED_BARS.key, partition_by=("date",))
+    for table in (TOP_COIN_FEATURE, PENNY_COIN_FEATURE)
+}
+SCORED_SPANS = {
+    table: Table(f"scored_spans_of_{table.name}", dict(symbol=STRING, first_bar=DATE, recent=DATE), key=("symbol",))
+    for table in (TOP_COIN_FEATURE, PENNY_COIN_FEATURE)
+}
 TREE_NODES = Table(
     "tree_nodes", dict(run_id=STRING, **_NODE_FIELDS, depth=INT), key=("run_id", "node_id"), partition_by=("run_id",)
 )

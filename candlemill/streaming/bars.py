@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.assets import LOGISTIC, PENNY_COIN, STOCK
+from candlemill.assets import LOGISTIC, PENNY_COIN, STOCK, AssetClass, asset_class
+from candlemill.errors import BadArgument
 from candlemill.frames import stack
 from candlemill.jobs.digests import sync_digests
 from candlemill.jobs.features import read_bars
-from candlemill.jobs.prediction import load_model, store_scores
+from candlemill.jobs.prediction import DAILY_TAG, load_model, store_scores
 from candlemill.models.registry import PRODUCTION, ModelVersion
 from candlemill.operators.feature_joins import watched_symbols
 from candlemill.operators.indicators import SERIES
@@ -47,6 +48,23 @@ def stream_stock_scores(
     return start(store, "stock_scores", arrivals(store, tables.STOCK_HISTORY, pace), update, pace)
 
 
+def stream_coin_scores(
+    store: Store, pace: Pace = CATCH_UP, *, asset: AssetClass | str, stage: str = PRODUCTION
+) -> StreamingQuery:
+    """Keep ``coin_bars`` current, and with it the features and daily scores of a class's active coins for every day.
+
+    A coin's lookback counts bars, so a new or revised candle rebuilds its own row and those of the next 149 bars,
+    however many days lie between them. A rebuilt row that lacks a model input loses any daily score that it had.
+    The model is the one that is current when the stream starts, and a coin that is switched on later is scored
+    from its next candle.
+    """
+    asset = asset_class(asset)
+    if asset.history is not tables.CANDLE_PAYLOADS:
+        raise BadArgument(f"{asset.name} is not a class of coins")
+    update = partial(_update_coin_scores, asset, load_model(store, asset, LOGISTIC, stage))
+    return start(store, f"{asset.name.lower()}_scores", arrivals(store, asset.history, pace), update, pace)
+
+
 def stream_penny_features(store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``coin_bars`` current, and in ``current_penny_features`` the newest row of each watched penny coin.
 
@@ -60,11 +78,19 @@ def _update_stock_bars(store: Store, responses: DataFrame) -> DataFrame:
     return _merge_bars(store, tables.STOCK_BARS, materialize(stock_bars(responses)))
 
 
+def _update_coin_bars(store: Store, responses: DataFrame) -> DataFrame:
+    return _merge_bars(store, tables.COIN_BARS, materialize(coin_bars(spread_bodies(responses))))
+
+
+def _unscored(store: Store, scored: Table, present: DataFrame, active: DataFrame) -> DataFrame:
+    """Those ``present`` bars of the ``active`` symbols that the table of ``scored`` bars lacks, or has otherwise."""
+    unscored = present.join(store.read_beside(scored, present), present.columns, "left_anti")
+    return materialize(unscored.join(active, "symbol", "left_semi"))
+
+
 def _update_stock_scores(current: ModelVersion, store: Store, responses: DataFrame) -> None:
-    active = watched_symbols(store.read(tables.WATCH_TARGETS), STOCK, active_only=True)
-    present = _update_stock_bars(store, responses)
-    unscored = present.join(store.read_beside(tables.SCORED_BARS, present), present.columns, "left_anti")
-    changed, reach = materialize(unscored.join(active, "symbol", "left_semi")), STOCK.lookback.days
+    active, reach = watched_symbols(store.read(tables.WATCH_TARGETS), STOCK, active_only=True), STOCK.lookback.days
+    changed = _unscored(store, tables.SCORED_BARS, _update_stock_bars(store, responses), active)
     scope = Scope.around(changed, reach, reach)
     if not scope.count:
         sync_digests(store)
@@ -84,9 +110,45 @@ def _score_and_digest(store: Store, features: DataFrame, current: ModelVersion)
     sync_digests(store)
 
 
+def _update_coin_scores(asset: AssetClass, current: ModelVersion, store: Store, responses: DataFrame) -> None:
+    """A coin's span is its last two lookbacks. While only the ``recent`` one changes, no older bar is read."""
+    scored, spans = tables.SCORED_CANDLES[asset.features], tables.SCORED_SPANS[asset.features]
+    active = watched_symbols(store.read(tables.WATCH_TARGETS), asset, active_only=True)
+    changed = _unscored(store, scored, _update_coin_bars(store, responses), active)
+    news = changed.groupBy("symbol").agg(F.expr("min(date) AS first_change"))
+    coins = materialize(active.join(store.read(spans), "symbol", "left").join(news, "symbol", "left"))
+    # A coin that is switched off loses its span, because older candles may arrive unnoticed in the meantime.
+    kept = coins.where("first_change IS NULL AND recent IS NOT NULL").select(spans.columns)
+    scope = Scope.of(coins.where("first_change IS NOT NULL"), f"if(first_change >= recent, first_bar, {FIRST_DAY})")
+    if not scope.count:
+        store.rebuild(spans, kept)
+        return
+    bars = read_bars(store, asset, scope, stored=True).selectExpr(*BAR_COLUMNS)
+    recent, first_bar = (first_of_last_bars(lookbacks * asset.lookback.bars) for lookbacks in (1, 2))
+    rebuilt = materialize(snapshots(asof_join(bars, changed.selectExpr(*ROW_KEY)), asset, f"newest.date >= {recent}"))
+    starts = bars.selectExpr("symbol", f"{first_bar} AS first_bar", f"{recent} AS recent")
+    moved = starts.groupBy("symbol").agg(F.expr("max(first_bar) AS first_bar"), F.expr("max(recent) AS recent"))
+    writes = [
+        partial(_replace_scores, store, asset, rebuilt, current),
+        partial(store.upsert, asset.features, rebuilt),
+        partial(store.upsert, scored, changed),
+        lambda: store.rebuild(spans, materialize(stack([kept, moved]))),
+    ]
+    concurrently(store.spark, writes)
+
+
+def _replace_scores(store: Store, asset: AssetClass, features: DataFrame, current: ModelVersion) -> None:
+    scores = store_scores(store, asset, features, current)
+    keys = features.selectExpr(*ROW_KEY, f"'{DAILY_TAG}' AS version", f"'{asset.code}' AS type")
+    skipped = keys.join(scores, ROW_KEY, "left_anti")
+    stale = materialize(store.read_beside(tables.PREDICTION_RESULT, skipped).join(skipped, keys.columns, "left_semi"))
+    if not stale.isEmpty():
+        store.delete(tables.PREDICTION_RESULT, stale)
+
+
 def _update_penny_features(store: Store, responses: DataFrame) -> None:
     """``penny_lookbacks`` holds where each watched coin's lookback begins, so older bars are not read again."""
-    arrived = _merge_bars(store, tables.COIN_BARS, materialize(coin_bars(spread_bodies(responses))))
+    arrived = _update_coin_bars(store, responses)
     watched = watched_symbols(store.read(tables.WATCH_TARGETS), PENNY_COIN)
     known = store.read(tables.PENNY_LOOKBACKS).selectExpr("*", "true AS is_known")
     news = arrived.groupBy("symbol").agg(F.expr("min(date) AS first_arrival"))

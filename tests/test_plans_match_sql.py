@@ -106,6 +106,7 @@ DEFINITIONS = {
     predictions.signals_from_filled_inputs: predictions_sql.SIGNALS_FROM_FILLED_INPUTS,
     streams.stream_stock_bars: streams_sql.STOCK_BARS_WITH_FETCH,
     streams.stream_stock_scoring: streams_sql.STOCK_SCORE_HISTORY,
+    streams.stream_coin_scoring: streams_sql.COIN_SCORE_HISTORY,
     streams.stream_penny_coin_features: streams_sql.CURRENT_PENNY_FEATURES,
     streams.stream_label_backfill: streams_sql.TOP_COIN_TRAINING,
     streams.stream_penny_targets: instruments_sql.REFRESHED_TARGETS,

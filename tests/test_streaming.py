@@ -1,14 +1,16 @@
 """However rows are cut into batches, ordered, or interrupted, each stream ends at the result of its batch SQL."""
 
 import math
+from functools import partial
 
 import pytest
 
-from candlemill.assets import STOCK
-from candlemill.plans import instruments_sql, streams_sql
+from candlemill.assets import PENNY_COIN, STOCK, TOP_COIN
+from candlemill.errors import BadArgument
+from candlemill.plans import features_sql, instruments_sql, streams_sql
 from candlemill.sources import tables
 from candlemill.streaming import bars as bar_streams
-from candlemill.streaming.bars import stream_penny_features, stream_stock_bars, stream_stock_scores
+from candlemill.streaming.bars import stream_coin_scores, stream_penny_features, stream_stock_bars, stream_stock_scores
 from candlemill.streaming.digests import stream_signal_digests
 from candlemill.streaming.labels import stream_top_coin_training
 from candlemill.streaming.runner import Pace
@@ -41,6 +43,19 @@ def crash(store, stopping):
     return run
 
 
+@pytest.fixture
+def scopes(monkeypatch) -> list:
+    """The scopes in which the streams have read bars so far."""
+    noted, read_bars = [], bar_streams.read_bars
+
+    def read_and_note(store, asset, scope, stored):
+        noted.append(scope)
+        return read_bars(store, asset, scope, stored)
+
+    monkeypatch.setattr(bar_streams, "read_bars", read_and_note)
+    return noted
+
+
 def test_an_older_response_never_overwrites_a_newer_one(store, landed, crash):
     landed.add(tables.STOCK_HISTORY, history_rows(random_walk("A", range(20, 50), seed=5), fetch_id=5))
     crash(stream_stock_bars, after_publishing=True)
@@ -72,6 +87,49 @@ def test_late_and_revised_bars_redo_just_the_scores_they_reach(store, landed, cr
     assert untouched and untouched <= set(store.live_paths())
 
 
+@pytest.fixture
+def top_coin_scores(landed):
+    """The scoring stream of the top coins, with a production model for each class of coins."""
+    landed.add(tables.MODEL_RUNS, [logistic_run(asset, 1, "Production", coef=0.1) for asset in (TOP_COIN, PENNY_COIN)])
+    return partial(stream_coin_scores, asset=TOP_COIN)
+
+
+def test_a_changed_candle_reaches_its_next_bars_across_a_gap(store, landed, crash, scopes, top_coin_scores):
+    landed.add(tables.WATCH_TARGETS, [("A", "2", 1), ("OFF", "2", 0)])
+    series = random_walk("A", [*range(60), *range(400, 740)])
+    responses = [series[:50] + series[51:-1], random_walk("OFF", range(70))]
+    landed.add(tables.CANDLE_PAYLOADS, map(candle_response, responses, [1, 2]))
+    revisions = [series[249]._replace(close=1e4, high=1e4), series[390]._replace(open=0.0), series[-1]]
+    landed.add(tables.CANDLE_PAYLOADS, [candle_response(series[:9] + revisions, 3)])
+    top_coin_scores(store, FILE_BY_FILE).awaitTermination()
+    assert (scopes[-1].count, scopes[-1].span[0]) == (1, day(439))
+    assert store.read(tables.PREDICTION_RESULT).where(f"date = '{key(730)}'").isEmpty()
+
+    landed.add(tables.CANDLE_PAYLOADS, [candle_response([series[50]], 4)])
+    crash(top_coin_scores, after_publishing=True)
+    top_coin_scores(store).awaitTermination()
+    assert_same_rows(store.read(tables.PREDICTION_RESULT), run_sql(streams_sql.COIN_SCORE_HISTORY, landed.path))
+    features = run_sql(f"FROM ({features_sql.TOP_COIN_SNAPSHOTS}) WHERE symbol = 'A'", landed.path)
+    assert_same_rows(store.read(TOP_COIN.features), features)
+
+
+def test_a_coin_that_is_switched_on_again_sees_the_candles_that_it_missed(store, landed, top_coin_scores):
+    landed.add(tables.WATCH_TARGETS, [("A", "2", 1)])
+    series, watched = random_walk("A", range(70)), store.read(tables.WATCH_TARGETS)
+    for fetch_id, (status, bars) in enumerate([(1, series[60:69]), (0, series[:60]), (1, series[69:])]):
+        store.replace(tables.WATCH_TARGETS, watched.selectExpr("symbol", "type", f"{status} AS status"), ["2"])
+        landed.add(tables.CANDLE_PAYLOADS, [candle_response(bars, fetch_id)])
+        top_coin_scores(store).awaitTermination()
+    expected = run_sql(f"FROM ({streams_sql.COIN_SCORE_HISTORY}) WHERE date = '{key(69)}'", landed.path)
+    assert len(expected) == 1
+    assert_same_rows(store.read(tables.PREDICTION_RESULT), expected)
+
+
+def test_stocks_are_not_scored_from_candles(store):
+    with pytest.raises(BadArgument, match="not a class of coins"):
+        stream_coin_scores(store, asset="STOCK")
+
+
 def test_a_coins_current_row_follows_late_candles_and_the_watch_list(store, landed):
     landed.add(tables.WATCH_TARGETS, [("A", "3", 0), ("B", "3", 1), ("C", "2", 1), ("D", "3", 1)])
     final_list = store.read(tables.WATCH_TARGETS).where("type = '3'")
@@ -90,17 +148,11 @@ def test_a_coins_current_row_follows_late_candles_and_the_watch_list(store, land
     assert_same_rows(store.read(tables.CURRENT_PENNY_FEATURES), expected)
 
 
-def test_a_new_candle_reads_no_bars_from_before_its_coins_lookback(store, landed, monkeypatch):
+def test_a_new_candle_reads_no_bars_from_before_its_coins_lookback(store, landed, scopes):
     landed.add(tables.WATCH_TARGETS, [("A", "3", 1), ("QUIET", "3", 1), ("UNKNOWN", "3", 1)])
-    series, scopes, read_bars = random_walk("A", range(401)), [], bar_streams.read_bars
+    series = random_walk("A", range(401))
     landed.add(tables.CANDLE_PAYLOADS, map(candle_response, [series[:400], random_walk("QUIET", [0])], [1, 2]))
     landed.add(tables.CANDLE_PAYLOADS, [candle_response(series[400:], 3)])
-
-    def read_and_note(store, asset, scope, stored):
-        scopes.append(scope)
-        return read_bars(store, asset, scope, stored)
-
-    monkeypatch.setattr(bar_streams, "read_bars", read_and_note)
     stream_penny_features(store, FILE_BY_FILE).awaitTermination()
     assert (scopes[-1].count, scopes[-1].span[0]) == (1, day(250))
     expected = run_sql(streams_sql.CURRENT_PENNY_FEATURES, landed.path)
