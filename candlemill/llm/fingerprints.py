@@ -5,6 +5,8 @@ probability equal to the generalised Jaccard similarity of the bags: the sum of
 the larger ones.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,10 @@ DIGITS = 4
 _HOPELESS = 30
 
 
-def fingerprints(docs: DataFrame, text: str = "text", samples: int = 32, seed: int = 0) -> DataFrame:
-    """``doc_id`` and ``fingerprint``, a string of ``samples`` groups of hex digits, for each whole text.
+def fingerprints(
+    docs: DataFrame, text: str = "text", samples: int = 32, seed: int = 0, ids: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """The ``ids`` columns and ``fingerprint``, a string of ``samples`` groups of hex digits, for each whole text.
 
     Words are counted within their row and sampled before the shuffle, which carries one short row per document.
 
@@ -29,9 +33,10 @@ def fingerprints(docs: DataFrame, text: str = "text", samples: int = 32, seed: i
     if samples < 1:
         raise BadArgument("a fingerprint needs at least one sample")
     lowest = [F.min(F.expr(_sample_key(sample, seed))) for sample in range(samples)]
-    sampled = _weighted_terms(docs, text).groupBy("doc_id", "text_hash").agg(F.array(*lowest).alias("keys"))
+    carried = {f"id_{place}": name for place, name in enumerate(ids)}
+    sampled = _weighted_terms(docs, text, carried).groupBy(*carried, "text_hash").agg(F.array(*lowest).alias("keys"))
     digits = F.transform("keys", lambda key: F.lpad(F.hex(F.pmod(F.xxhash64(key), F.lit(16**DIGITS))), DIGITS, "0"))
-    return sampled.select("doc_id", F.lower(F.array_join(digits, "")).alias("fingerprint"))
+    return sampled.select(*carried, F.lower(F.array_join(digits, ""))).toDF(*ids, "fingerprint")
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
@@ -40,17 +45,18 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.size(F.array_remove(F.zip_with(left, right, lambda a, b: a == b), False)) * DIGITS / F.length(first)
 
 
-def _weighted_terms(docs: DataFrame, text: str) -> DataFrame:
+def _weighted_terms(docs: DataFrame, text: str, carried: dict[str, str]) -> DataFrame:
     """One row per document and distinct word, with the word's hash and count. A text without words has the term 0."""
     words = F.array_remove(F.split(F.lower(whole_text(text)), r"\s+"), "")
     terms = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
     run_starts = "filter(transform(terms, (term, i) -> i), i -> i = 0 OR terms[i] != terms[i - 1])"
+    ids = (F.col(name).alias(alias) for alias, name in carried.items())
     return (
-        docs.select("doc_id", F.xxhash64(text).alias("text_hash"), terms.alias("terms"))
+        docs.select(*ids, F.xxhash64(text).alias("text_hash"), terms.alias("terms"))
         .withColumn("starts", F.expr(run_starts))
         .select("*", F.posexplode_outer("starts").alias("run", "start"))
         .selectExpr(
-            "doc_id",
+            *carried,
             "text_hash",
             "coalesce(get(terms, start), 0) AS term",
             "greatest(double(coalesce(get(starts, run + 1), size(terms)) - start), 1) AS weight",

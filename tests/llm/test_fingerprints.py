@@ -88,3 +88,12 @@ def test_no_rows_no_python_and_no_samples(spark, capsys):
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow", plan)
     with pytest.raises(BadArgument):
         fingerprints(frame(spark, []), samples=0)
+
+
+def test_texts_may_be_named_by_several_columns_of_any_name(spark):
+    rows = [(1, "old", "a b b"), (1, None, "c d"), (2, "old", "b a b"), (2, "old", "b a b")]
+    docs = frame(spark, rows, "terms long, keys string, text string")
+    found = fingerprints(docs, samples=8, ids=["terms", "keys"])
+    prints = {(row.terms, row["keys"]): row.fingerprint for row in found.collect()}
+    assert (found.columns, found.count()) == (["terms", "keys", "fingerprint"], 3)
+    assert prints[1, "old"] == prints[2, "old"] != prints[1, None]
