@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from candlemill.llm.batches import lists_by_row
 from candlemill.llm.frames import lookup_table
 from candlemill.llm.shingle_counts import hashes_of, map_counted, rows_of
+from candlemill.operators.salting import join_ends
 from candlemill.runtime import materialize_as_table
 
 # Each shared shingle flips one bit in so many 64-bit words. Sets differ in no fewer shingles than their bits do.
@@ -117,10 +118,13 @@ def candidates_within_groups(members: DataFrame, threshold: Fraction) -> DataFra
 
 
 def verify(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``pairs`` whose whole sets reach the threshold, with their ``similarity``."""
+    """The ``pairs`` whose whole sets reach the threshold, with their ``similarity``.
+
+    One set, such as the hub of a large family, may be in most of the pairs, so both sides are met by id and salt.
+    """
     sets = members.select("set_id", "size", "shared")
-    joined = pairs.join(sets, "set_id").join(sets.toDF("other_id", "other_size", "other_shared"), "other_id")
-    overlap, sizes = F.size(F.array_intersect("shared", "other_shared")).cast("long"), F.expr("size + other_size")
+    joined = join_ends(pairs, {"set_id": "a", "other_id": "b"}, sets, "set_id")
+    overlap, sizes = F.size(F.array_intersect("a.shared", "b.shared")).cast("long"), F.expr("a.size + b.size")
     linked = joined.where(_reaches(overlap, sizes, threshold))
     return linked.select(*pairs.columns, (overlap / (sizes - overlap)).alias("similarity"))
 

@@ -10,6 +10,7 @@ from candlemill.frames import small_frame
 from candlemill.llm import prefix_groups, shingle_counts
 from candlemill.llm.components import connected_components
 from candlemill.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
+from candlemill.operators import salting
 from tests.llm.samples import frame, prose, words
 from tests.samples import rows_of
 
@@ -54,6 +55,7 @@ def corpus() -> dict[int, str | None]:
 def tiny_blocks(monkeypatch) -> None:
     monkeypatch.setattr(shingle_counts, "BLOCK_SHINGLES", 5000)
     monkeypatch.setattr(prefix_groups, "_SLICE_ROWS", 4)
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 3)
 
 
 def test_components_equal_those_of_comparing_all_pairs(spark, corpus, tiny_blocks, as_on_a_cluster):
