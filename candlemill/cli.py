@@ -19,7 +19,9 @@ from candlemill.jobs import (
     cycle,
     daily,
     digests,
+    explanation,
     features,
+    label_history,
     labels,
     loading,
     prediction,
@@ -36,7 +38,7 @@ from candlemill.sources.partitions import PERIOD_DIGITS
 from candlemill.sources.store import Store
 from candlemill.streaming import bars as bar_streams
 from candlemill.streaming.digests import stream_signal_digests
-from candlemill.streaming.labels import stream_top_coin_training
+from candlemill.streaming.labels import stream_label_edits, stream_top_coin_training
 from candlemill.streaming.runner import Pace
 from candlemill.streaming.targets import stream_penny_targets
 
@@ -49,6 +51,7 @@ _STREAMS = {
     "penny-coin-scores": partial(bar_streams.stream_coin_scores, asset="PENNY_COIN"),
     "penny-features": bar_streams.stream_penny_features,
     "top-coin-training": stream_top_coin_training,
+    "label-edits": stream_label_edits,
     "penny-targets": stream_penny_targets,
     "signal-digests": stream_signal_digests,
 }
@@ -141,6 +144,7 @@ def parser() -> argparse.ArgumentParser:
     command("merge-labels", labels.merge_labels)
     command("delete-labels", labels.delete_labels)
     command("replay-label-edits", labels.replay_label_edits)
+    command("labels-as-of", label_history.labels_as_of, "--date", has_report=True)
     command("backfill", features.backfill_classes, "--classes", "--stored-bars", has_report=True)
     command("daily-features", features.build_daily_classes, "--classes", "--date", "--stored-bars", has_report=True)
     command("train", training.train_model, "--asset", "--model", "--stage")
@@ -154,6 +158,8 @@ def parser() -> argparse.ArgumentParser:
     run_options = ("--asset", "--model", "--stage", "--dates", "--stored-bars", "--missing")
     command("daily-run", daily.daily_run, *run_options, has_report=True)
     command("digest", prediction.read_digests, "--dates", has_report=True)
+    signal_options = ("--asset", "--model", "--stage", "--dates", "--threshold", "--missing")
+    command("explain-signals", explanation.explain_signals, *signal_options, has_report=True)
     command("sync-digests", digests.sync_digests)
     command("catch-up", daily.catch_up_stock_runs, "--first", "--last", "--stored-bars", has_report=True)
     command("restate", _restate, "--first", "--last", "--stored-bars", has_report=True)

@@ -3,20 +3,30 @@
 Inserts and deletes give another result when applied twice. Their ids therefore go into ``applied_label_edits``
 in the same change that applies them, and later runs pass over those. Whichever jobs run in whichever order, an edit
 has no effect on a key to which a later one has been applied.
+
+Once a store keeps a log of its label edits (:mod:`candlemill.jobs.label_history`), these jobs refuse to bypass it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from candlemill.errors import BadArgument
 from candlemill.jobs.edit_order import apply_newer
 from candlemill.operators import edits
 from candlemill.operators.replay import replay_edits
-from candlemill.runtime import materialize
+from candlemill.runtime import Result, materialize
 from candlemill.sources.store import Store
-from candlemill.sources.tables import APPLIED_LABEL_EDITS, LABEL_EDITS, REFUSED_LABELS, TRADE_LABELS
+from candlemill.sources.tables import (
+    APPLIED_LABEL_EDITS,
+    LABEL_EDIT_LOG,
+    LABEL_EDITS,
+    REFUSED_LABELS,
+    TRADE_LABELS,
+    Table,
+)
 
 
 def append_labels(store: Store) -> int:
@@ -24,27 +34,33 @@ def append_labels(store: Store) -> int:
     with _pending_edits(store, "op = 'insert'") as inserts:
         checked = materialize(edits.check_inserts(inserts, store.read_beside(TRADE_LABELS, inserts)))
         store.append(REFUSED_LABELS, checked.where("reason IS NOT NULL"))
-        return apply_newer(store, TRADE_LABELS, checked.where("reason IS NULL"), store.append)
+        return _apply(store, checked.where("reason IS NULL"), store.append)
 
 
 def merge_labels(store: Store) -> int:
     """Update or add labels as their latest correction says. Returns the number of labels set."""
     corrections = edits.latest_edits(store.read(LABEL_EDITS).where("op = 'merge'"), TRADE_LABELS)
-    return apply_newer(store, TRADE_LABELS, corrections, store.upsert)
+    return _apply(store, corrections, store.upsert)
 
 
 def delete_labels(store: Store) -> None:
     """Remove withdrawn labels. All deletes of a run are matched against the table as the run found it."""
     with _pending_edits(store, "op = 'delete'") as deletes:
         keys = edits.keys_to_delete(deletes, store.read_beside(TRADE_LABELS, deletes))
-        apply_newer(store, TRADE_LABELS, keys, store.delete)
+        _apply(store, keys, store.delete)
 
 
 def replay_label_edits(store: Store) -> None:
     """Apply inserts, merges and deletes as if one by one, in the order of their ids."""
     with _pending_edits(store, "true") as pending:
         changes = replay_edits(pending, store.read_beside(TRADE_LABELS, pending))
-        apply_newer(store, TRADE_LABELS, changes, partial(store.merge, delete_when="label IS NULL"))
+        _apply(store, changes, partial(store.merge, delete_when="label IS NULL"))
+
+
+def _apply(store: Store, changes: DataFrame, write: Callable[[Table, DataFrame], Result]) -> Result:
+    if store.holds(LABEL_EDIT_LOG):
+        raise BadArgument("this store logs its label edits; apply them with the label edit stream")
+    return apply_newer(store, TRADE_LABELS, changes, write)
 
 
 @contextmanager

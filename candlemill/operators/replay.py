@@ -15,18 +15,20 @@ from candlemill.runtime import materialize
 from candlemill.sources.constraints import has_null
 from candlemill.sources.tables import ROW_KEY, TRADE_LABELS
 
+# True for an edit of a known kind that has all the fields which that kind needs.
+IS_EFFECTIVE = (
+    f"op IN ('insert', 'merge') AND NOT {has_null(TRADE_LABELS)} "
+    "OR op = 'delete' AND symbol IS NOT NULL AND date IS NOT NULL"
+)
+
 
 def replay_edits(edits: DataFrame, labels: DataFrame) -> DataFrame:
     """The changes that applying inserts, merges and deletes one by one, in ``edit_id`` order, makes to ``labels``.
 
     One row per key that an edit decides, with that edit's id; a null label means that the key is deleted.
     """
-    effective = (
-        f"op IN ('insert', 'merge') AND NOT {has_null(TRADE_LABELS)} "
-        "OR op = 'delete' AND symbol IS NOT NULL AND date IS NOT NULL"
-    )
     log = materialize(
-        edits.where(effective)
+        edits.where(IS_EFFECTIVE)
         .selectExpr("edit_id", "op", *TRADE_LABELS.columns)
         .distinct()
         .repartitionByRange(*ROW_KEY, "edit_id")

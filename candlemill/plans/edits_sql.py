@@ -1,5 +1,7 @@
 """The results of :mod:`candlemill.plans.edits`, in DuckDB SQL."""
 
+from candlemill.plans.common_sql import RUN_DATE, day
+
 _COMPLETE = "(symbol IS NOT NULL AND date IS NOT NULL AND type IS NOT NULL AND label IS NOT NULL)"
 
 _CHECKED_INSERTS = f"""
@@ -73,3 +75,7 @@ REPLAYED_LABELS = f"""
     final AS (SELECT symbol, date, unnest(arg_max(held, step)) AS item FROM state GROUP BY symbol, date)
     SELECT symbol, date, item.label AS label, item.type AS type FROM final
 """
+
+LABELS_ON_RUN_DATE = f"""
+    WITH label_edits AS (FROM main.label_edits WHERE edited_at::DATE <= {day(RUN_DATE)}) FROM ({REPLAYED_LABELS})
+"""

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.assets import ASSET_CLASSES, DECISION_TREE, STOCK
-from candlemill.frames import small_frame
+from candlemill.frames import small_frame, stack
 from candlemill.functions.numbers import all_finite
+from candlemill.jobs import explanation
 from candlemill.jobs.prediction import load_model
 from candlemill.jobs.training import training_rows
 from candlemill.models import evaluation, importance, metrics
@@ -66,6 +67,13 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, losses, "feature string, base_accuracy double, importance double")
 
 
+def explain_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each input contributes to every signal that a production model finds in the stored features."""
+    store = Store.scratch(spark, data_dir)
+    models = ((asset, kind) for asset in ASSET_CLASSES for kind in asset.models)
+    return stack(explanation.explain_signals(store, asset, model=kind) for asset, kind in models)
+
+
 def _models_and_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, evaluation.Features]:
     landing = Landing(spark, data_dir)
     features = {asset: landing.read(asset.features) for asset in ASSET_CLASSES}

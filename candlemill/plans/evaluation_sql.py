@@ -1,9 +1,9 @@
 """The results of :mod:`candlemill.plans.evaluation` that involve no chance or estimate, in DuckDB SQL."""
 
-from candlemill.assets import ASSET_CLASSES, LOGISTIC, STOCK
+from candlemill.assets import ASSET_CLASSES, DECISION_TREE, LOGISTIC, STOCK, AssetClass
 from candlemill.plans.common_sql import IS_SIGNAL, complete, day, stacked
 from candlemill.plans.datasets_sql import cleaned_rows, labelled_rows
-from candlemill.plans.predictions_sql import logistic_score, with_tree_visits
+from candlemill.plans.predictions_sql import current_model, logistic_score, scoring_rows, with_tree_visits
 
 _LOGISTIC_RUNS = f"(FROM model_runs WHERE name IN {tuple(asset.models[LOGISTIC] for asset in ASSET_CLASSES)})"
 
@@ -97,3 +97,46 @@ TREE_IMPORTANCE = f"""
     FROM (SELECT unnest({list(STOCK.inputs)}) AS feature) LEFT JOIN gains USING (feature)
     GROUP BY feature
 """
+
+
+def _by_input(asset: AssetClass) -> str:
+    return f"unnest({list(asset.inputs)}) AS feature, unnest([{', '.join(asset.inputs)}]) AS value"
+
+
+_LOGISTIC_CONTRIBUTIONS = stacked(
+    f"""
+    SELECT * EXCLUDE (terms, t), t.coef * (value - t.mean) / t.scale AS contribution
+    FROM (
+        SELECT symbol, date, name, version, terms, intercept AS baseline, {logistic_score(asset)} AS prediction,
+            {_by_input(asset)}
+        FROM ({scoring_rows(asset, f"FROM {asset.features.name}")}),
+            ({current_model(asset.models[LOGISTIC], "Production")})
+    ), unnest(terms) own(t)
+    WHERE t.feature = feature
+    """
+    for asset in ASSET_CLASSES
+)
+
+_TREE_CONTRIBUTIONS = f"""
+    {with_tree_visits(scoring_rows(STOCK, "FROM stock_feature"))},
+    changes AS (
+        SELECT symbol, date, parent.feature, sum(child.probability - parent.probability) AS change
+        FROM visits JOIN nodes child USING (node_id)
+        JOIN nodes parent ON child.node_id IN (parent.left_id, parent.right_id)
+        GROUP BY ALL
+    )
+    SELECT ends.*, coalesce(change, 0) AS contribution, (SELECT probability FROM nodes WHERE node_id = 0) AS baseline,
+        name, version
+    FROM (
+        SELECT symbol, date, probability AS prediction, {_by_input(STOCK)}
+        FROM visits JOIN nodes USING (node_id) WHERE nodes.feature IS NULL
+    ) ends LEFT JOIN changes USING (symbol, date, feature), ({current_model(STOCK.models[DECISION_TREE], "Production")})
+"""
+
+SIGNAL_CONTRIBUTIONS = f"""
+    SELECT symbol, date,
+        row_number() OVER (PARTITION BY name, symbol, date ORDER BY contribution DESC, feature)::INT AS rank,
+        feature, nullif(value, -1e11) AS value, contribution, baseline, prediction, name, version
+    FROM ({stacked([_LOGISTIC_CONTRIBUTIONS, _TREE_CONTRIBUTIONS])})
+    WHERE {IS_SIGNAL}
+"""

@@ -35,7 +35,7 @@ def with_tree_visits(rows: str) -> str:
     """
 
 
-def _scoring_rows(asset: AssetClass, features: str) -> str:
+def scoring_rows(asset: AssetClass, features: str) -> str:
     active = f"symbol IN (SELECT symbol FROM watch_targets WHERE type = '{asset.code}' AND status = 1)"
     if asset is not STOCK:
         return f"FROM ({features}) WHERE {active} AND {complete(asset.inputs)}"
@@ -50,7 +50,7 @@ def scores(asset: AssetClass, features: str, stage: str = "Production", tag: str
     """The prediction rows that a stage's logistic model makes of the active targets' features."""
     return f"""
         SELECT symbol, date, '{tag}' AS version, '{asset.code}' AS type, {logistic_score(asset)} AS prediction
-        FROM ({_scoring_rows(asset, features)}), ({current_model(asset.models[LOGISTIC], stage)})
+        FROM ({scoring_rows(asset, features)}), ({current_model(asset.models[LOGISTIC], stage)})
     """
 
 
@@ -67,7 +67,7 @@ def _after_daily_run(asset: AssetClass) -> str:
     return f"FROM ({predictions}) WHERE date = {RUN_DATE} AND type = '{asset.code}'"
 
 
-SCORING_SET = _scoring_rows(STOCK, "FROM stock_feature")
+SCORING_SET = scoring_rows(STOCK, "FROM stock_feature")
 
 STOCK_PREDICTIONS = _after_scoring(STOCK, "stock_feature")
 TOP_COIN_PREDICTIONS = _after_scoring(TOP_COIN, "top_coin_feature")
@@ -75,7 +75,7 @@ PENNY_COIN_PREDICTIONS = _after_scoring(PENNY_COIN, "penny_coin_feature")
 RESCORED_STOCK_HISTORY = _stored(scores(STOCK, "FROM stock_feature", "Staging", "v2"))
 
 _TREE_PREDICTIONS = f"""
-    {with_tree_visits(_scoring_rows(STOCK, f"FROM stock_feature WHERE date = {RUN_DATE}"))}
+    {with_tree_visits(scoring_rows(STOCK, f"FROM stock_feature WHERE date = {RUN_DATE}"))}
     SELECT symbol, date, 'tree' AS version, '1' AS type, probability AS prediction
     FROM visits JOIN nodes USING (node_id)
     WHERE feature IS NULL

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.assets import PENNY_COIN, TOP_COIN
 from candlemill.functions.dates import parse_day
 from candlemill.functions.numbers import null_non_finite
+from candlemill.jobs import label_history
 from candlemill.jobs.digests import sync_digests
+from candlemill.plans import RUN_DATE
 from candlemill.sources import tables
 from candlemill.sources.store import Store
 from candlemill.streaming import bars, digests, labels, targets
@@ -53,6 +55,20 @@ def stream_label_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_non_finite(store.read(tables.TOP_COIN_TRAINING))
 
 
+def stream_label_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels after all their edits have been streamed into the log."""
+    store = Store.scratch(spark, data_dir)
+    labels.stream_label_edits(store).awaitTermination()
+    return store.read(tables.TRADE_LABELS)
+
+
+def labels_as_of(spark: SparkSession, data_dir: str, date: str = RUN_DATE) -> DataFrame:
+    """The labels as they stood at the end of a day, recovered from a store into which all edits have been streamed."""
+    store = Store.scratch(spark, data_dir)
+    labels.stream_label_edits(store).awaitTermination()
+    return label_history.labels_as_of(store, date)
+
+
 def stream_penny_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All watch lists, the penny-coin one following the newest readable snapshot."""
     store = Store.scratch(spark, data_dir)

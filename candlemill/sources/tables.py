@@ -186,6 +186,8 @@ REFUSED_LABELS = Table(
     "refused_labels", dict(edit_id=LONG, symbol=STRING, date=STRING, type=STRING, reason=STRING), key=("edit_id",)
 )
 APPLIED_LABEL_EDITS = Table("applied_label_edits", dict(edit_id=LONG), key=("edit_id",))
+LABEL_EDIT_LOG = Table("label_edit_log", LABEL_EDITS.fields, key=("symbol", "date", "edit_id"), partition_by=("date",))
+UNEDITED_LABELS = Table("unedited_labels", TRADE_LABELS.fields, key=TRADE_LABELS.key, partition_by=("date",))
 LAST_EDITS = {
     table: Table(
         f"last_edits_of_{table.name}",

@@ -1,15 +1,16 @@
-"""A stream that grows the top-coin training table as labels arrive."""
+"""Streams that grow the top-coin training table as labels arrive, and keep the labels in step with their edits."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.assets import TOP_COIN
 from candlemill.jobs.features import label_snapshots
+from candlemill.jobs.label_history import log_label_edits
 from candlemill.operators.feature_joins import labelled_features, missing_labels, of_class
 from candlemill.runtime import materialize
 from candlemill.sources.candle_index import index_candle_files
 from candlemill.sources.store import Store
-from candlemill.sources.tables import TOP_COIN_TRAINING, TRADE_LABELS
+from candlemill.sources.tables import LABEL_EDITS, TOP_COIN_TRAINING, TRADE_LABELS
 from candlemill.streaming.runner import CATCH_UP, Pace, arrivals, start
 
 
@@ -24,6 +25,11 @@ def stream_top_coin_training(store: Store, pace: Pace = CATCH_UP) -> StreamingQu
     return start(store, "top_coin_training", labels, _add_training_rows, pace)
 
 
+def stream_label_edits(store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Apply inserts, merges and deletes as they arrive, each at its place in the order of ids, however late it is."""
+    return start(store, "label_edits", arrivals(store, LABEL_EDITS, pace), log_label_edits, pace)
+
+
 def _add_training_rows(store: Store, labels: DataFrame) -> None:
     index_candle_files(store)
     stored = store.read_beside(TOP_COIN.features, labels)

@@ -91,6 +91,7 @@ DEFINITIONS = {
     evaluation.signal_hit_rate: evaluation_sql.SIGNAL_HIT_RATES,
     evaluation.score_with_tree: evaluation_sql.TREE_SCORES,
     evaluation.tree_importance: evaluation_sql.TREE_IMPORTANCE,
+    evaluation.explain_signals: evaluation_sql.SIGNAL_CONTRIBUTIONS,
     predictions.scoring_set: predictions_sql.SCORING_SET,
     predictions.predict_stocks: predictions_sql.STOCK_PREDICTIONS,
     predictions.predict_stocks_with_tree: predictions_sql.STOCK_SCORES_WITH_TREE,
@@ -109,6 +110,8 @@ DEFINITIONS = {
     streams.stream_coin_scoring: streams_sql.COIN_SCORE_HISTORY,
     streams.stream_penny_coin_features: streams_sql.CURRENT_PENNY_FEATURES,
     streams.stream_label_backfill: streams_sql.TOP_COIN_TRAINING,
+    streams.stream_label_edits: edits_sql.REPLAYED_LABELS,
+    streams.labels_as_of: edits_sql.LABELS_ON_RUN_DATE,
     streams.stream_penny_targets: instruments_sql.REFRESHED_TARGETS,
     streams.stream_signal_digest: streams_sql.SIGNALS_BY_DATE,
     streams.stream_stock_run: streams_sql.DIGESTS_AFTER_SCORING,
