@@ -13,8 +13,11 @@ from candlemill.llm.frames import whole_text
 
 # The value of a refresh: a delay, and then the address, which may be named and quoted.
 _REFRESH = re.compile(r"""\s*+[0-9.]++[\s;,]++(?:url\s*+=\s*+)?+(?:'([^']*)|"([^"]*)|(.*))""", re.I | re.S)
-_REDIRECT_STATUS = r"\AHTTP/\S+ +30[12378]\b"
-_LOCATION = r"(?i)\nlocation:([^\r\n]*)"
+_REDIRECT_STATUS = re.compile(r"HTTP/\S+ +30[12378]\b")
+_LINKING_HEADER = r"(?i)\n(location|refresh|link):([^\r\n]*)"
+# A Link header lists addresses, each followed by its parameters, whose values may be quoted (RFC 8288).
+_LINK_VALUE = re.compile(r'<([^<>]*+)>((?:"[^"]*+"|[^",])*+)')
+_LINK_PARAMETER = re.compile(r';\s*+([^\s;=]++)\s*+=\s*+("[^"]*+"|[^\s;]*+)')
 
 
 def declared_links(pages: DataFrame) -> DataFrame:
@@ -35,16 +38,31 @@ def declared_links(pages: DataFrame) -> DataFrame:
 
 
 def http_redirects(records: DataFrame) -> DataFrame:
-    """``url`` and ``target`` of every archived response whose ``http_headers`` redirect to a web address."""
+    """``url`` and ``target`` of every web address that an archived response's ``http_headers`` send it on to.
+
+    That is the location of a redirect, a refresh, or a canonical link: the only kind that a PDF or an image can have.
+    """
 
     @F.arrow_udf("array<string>")
-    def targets(urls: pa.Array, locations: pa.Array) -> pa.Array:
-        found = [_web_addresses(url.as_py(), [place.as_py()]) for url, place in zip(urls, locations, strict=True)]
+    def targets(urls: pa.Array, heads: pa.Array) -> pa.Array:
+        found = [header_targets(url.as_py(), head.as_py()) for url, head in zip(urls, heads, strict=True)]
         return pa.array(found, pa.list_(pa.string()))
 
-    moved = records.where(F.col("url").isNotNull() & F.col("http_headers").rlike(_REDIRECT_STATUS))
-    location = F.regexp_extract("http_headers", _LOCATION, 1)
-    return moved.select("url", F.explode(targets("url", location)).alias("target"))
+    moved = records.where(F.col("url").isNotNull() & F.col("http_headers").rlike(_LINKING_HEADER))
+    return moved.select("url", F.explode(targets(whole_text("url"), whole_text("http_headers"))).alias("target"))
+
+
+def header_targets(url: str, head: str) -> list[str]:
+    """The distinct web addresses that one response's status line and headers declare it an alias of."""
+    references = []
+    for name, value in re.findall(_LINKING_HEADER, head):
+        if name.lower() == "location" and _REDIRECT_STATUS.match(head):
+            references.append(value)
+        elif name.lower() == "refresh":
+            references.append(_refresh_target(value))
+        elif name.lower() == "link":
+            references += [address for address, parameters in _LINK_VALUE.findall(value) if _is_canonical(parameters)]
+    return _web_addresses(url, references)
 
 
 def link_targets(url: str, html: str) -> list[str]:
@@ -69,8 +87,17 @@ class _LinkFinder(HTMLParser):
         elif tag == "link" and "canonical" in named.get("rel", "").lower().split():
             self.references.append(named.get("href", ""))
         elif tag == "meta" and named.get("http-equiv", "").lower() == "refresh":
-            refresh = _REFRESH.match(named.get("content", ""))
-            self.references.append(refresh[refresh.lastindex] if refresh else "")
+            self.references.append(_refresh_target(named.get("content", "")))
+
+
+def _refresh_target(value: str) -> str:
+    refresh = _REFRESH.match(value)
+    return refresh[refresh.lastindex] if refresh else ""
+
+
+def _is_canonical(parameters: str) -> bool:
+    relations = next((value for name, value in _LINK_PARAMETER.findall(parameters.lower()) if name == "rel"), "")
+    return "canonical" in relations.strip('"').split()
 
 
 def _web_addresses(base: str, references: list[str]) -> list[str]:

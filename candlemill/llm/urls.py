@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.errors import BadArgument
-from candlemill.llm.frames import whole_text
+from candlemill.llm.frames import let, whole_text
 from candlemill.operators.salting import join_lookup
 from candlemill.runtime import materialize_as_table
 
@@ -18,6 +18,9 @@ _TRACKING_PARAMETER = r"\A(utm_[a-z]+|fbclid|gclid|msclkid)(=|\z)"
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # What may surround a host without changing it: credentials, a closing dot, and a default port.
 _AROUND_HOST = r"(?s)\A.*@|\.?(:(80|443)?)?\z"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+# The characters that mean the same with and without an escape (RFC 3986).
+_UNRESERVED = "[A-Za-z0-9._~-]"
 
 
 def host_of(url: str) -> Column:
@@ -33,10 +36,11 @@ def path_of(url: str) -> Column:
 def plain_url(url: str) -> Column:
     """One spelling for all URLs that differ only in scheme, credentials, default port, tracking or fragment.
 
-    It is null for a URL without a host.
+    Needless escapes and the segments ``.`` and ``..`` are resolved too, so that ``/%65n/`` and ``/a/../en/`` cannot
+    slip past a rule for ``/en/``. It is null for a URL without a host.
     """
-    host, path = F.regexp_replace(host_of(url), _AROUND_HOST, ""), path_of(url)
-    parameters = F.split(F.regexp_extract(whole_text(url), _PARTS, 3), "&")
+    host, path = F.regexp_replace(host_of(url), _AROUND_HOST, ""), let(let(path_of(url), _unescaped), _without_dots)
+    parameters = F.split(let(F.regexp_extract(whole_text(url), _PARTS, 3), _unescaped), "&")
     query = F.array_join(F.filter(parameters, lambda pair: (pair != "") & ~pair.rlike(_TRACKING_PARAMETER)), "&")
     address = F.concat(F.lit("https://"), host, F.when(path == "", "/").otherwise(path))
     return F.when(host != "", F.concat_ws("?", address, F.nullif(query, F.lit(""))))
@@ -75,5 +79,30 @@ def _distinct_rules(rules: DataFrame) -> tuple[DataFrame, int]:
     return distinct.drop("is_known"), most_labels or 1
 
 
+def _unescaped(text: Column) -> Column:
+    """Unreserved characters in place of their escapes, and all other escapes in upper case. None is decoded twice."""
+
+    def respell(piece: Column) -> Column:
+        character = F.char(F.conv(piece.substr(2, 2), 16, 10).cast("int"))
+        spelling = F.when(character.rlike(_UNRESERVED), character).otherwise(F.upper(piece.substr(1, 3)))
+        return F.when(piece.rlike(rf"\A{_ESCAPE}"), F.overlay(piece, spelling, 1, 3)).otherwise(piece)
+
+    pieces = F.transform(F.split(text, f"(?={_ESCAPE})"), respell)
+    return F.when(text.contains("%"), F.array_join(pieces, "")).otherwise(text)
+
+
+def _without_dots(path: Column) -> Column:
+    """The path that ``.`` and ``..`` segments lead to. Read from its end, each ``..`` cancels one further segment."""
+
+    def prepend(later: Column, segment: Column) -> Column:
+        owed = later["owed"] + F.when(segment == "..", 1).when(segment == ".", 0).otherwise(-1)
+        rest = F.when(owed < 0, F.concat(F.lit("/"), segment, later["rest"])).otherwise(later["rest"])
+        return F.struct(F.greatest(owed, F.lit(0)).alias("owed"), rest.alias("rest"))
+
+    segments = F.split(F.substr(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit(2)), "/")
+    resolved = F.aggregate(F.reverse(segments), F.expr("struct(0 AS owed, '' AS rest)"), prepend)["rest"]
+    return F.when(path.rlike(r"/\.\.?(/|\z)"), resolved).otherwise(path)
+
+
 def _lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)

@@ -1,11 +1,13 @@
 """All addresses and pages here are made up."""
 
+from itertools import product
 from random import Random
+from urllib.parse import urljoin
 
 import pytest
 
 from candlemill.errors import BadArgument
-from candlemill.llm.page_links import http_redirects, link_targets
+from candlemill.llm.page_links import header_targets, http_redirects, link_targets
 from candlemill.llm.url_filter import drop_blocked_pages, judge_urls
 from candlemill.llm.urls import RULE_SCHEMA, host_of, longest_rules, path_of, plain_url
 from candlemill.operators import salting
@@ -51,6 +53,40 @@ def test_the_parts_and_the_plain_spelling_of_odd_urls(spark):
     assert rows_of(urls.select("url", host_of("url"), path_of("url"), plain_url("url"))) == cases
 
 
+def test_dot_segments_and_escapes_are_resolved(spark):
+    paths = ["/" + "/".join(parts) for n in range(1, 6) for parts in product(["a", ".b", ".", ".."], repeat=n)]
+    expected = {path: urljoin("https://a.example", path).removeprefix("https://a.example") for path in paths} | {
+        "/%65%6E/%2f%c3%a9%7e?%71=%3d&%75tm_id=1": "/en/%2F%C3%A9~?q=%3D",
+        "/%2565/%/%zz/%00/%6": "/%2565/%/%zz/%00/%6",
+        "/a/%2e%2E/b//../c": "/b/c",
+        "/a" * 20_000 + "/.." * 19_999: "/a/",
+    }
+    urls = frame(spark, [(f"http://a.example{path}",) for path in expected], "url string")
+    found = dict(rows_of(urls.select("url", plain_url("url"))))
+    assert found == {f"http://a.example{path}": f"https://a.example{plain}" for path, plain in expected.items()}
+
+
+def test_no_other_spelling_of_a_blocked_path_gets_through(spark):
+    verdicts = {"/%78": "block", "/y/../x/1": "block", "/y/%2E%2e/x": "block", "/y%2F..%2Fx": "allow", "/X": "allow"}
+    urls = frame(spark, [(f"http://mixed.example{path}",) for path in verdicts], "url string")
+    judged = judge_urls(urls, frame(spark, RULES, RULE_SCHEMA), frame(spark, [], LINKS))
+    assert dict(rows_of(judged, "path", "verdict")) == verdicts
+
+
+@pytest.mark.parametrize(
+    ("header", "paths"),
+    [
+        ('Link: </s>; rel=preload, </a,b>; title="x, y"; REL="Canonical alternate"', ["/a,b"]),
+        ('link: </no>; title="; rel=canonical"; rel=next\r\nLink: <yes>;rel=canonical', ["/b/yes"]),
+        ("Refresh: 0; url=/next\r\nX-Link: </no>; rel=canonical\r\nLocation: /no", ["/next"]),
+        ('Refresh: 30\r\nLink: <; rel="canonical', []),
+    ],
+)
+def test_links_that_headers_declare(header, paths):
+    found = header_targets("http://a.example/b/page", f"HTTP/1.1 200 OK\r\n{header}")
+    assert found == [f"http://a.example{path}" for path in paths]
+
+
 @pytest.mark.parametrize(
     ("html", "targets"),
     [
