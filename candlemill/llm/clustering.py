@@ -48,16 +48,26 @@ def cluster_vectors(
     """
     if min(dimensions, k, block_rows) < 1 or rounds < 0:
         raise BadArgument("dimensions, k and block_rows must be at least 1, and rounds at least 0")
-    complete = vectors.where(f"size(vector) = {dimensions} AND forall(vector, x -> x IS NOT NULL)")
-    kept = materialize_as_table(complete.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")))
+    kept = _complete(vectors, dimensions)
     first = kept.orderBy(seeded_digest(seed, "vec_id"), "vector").limit(k).collect()
     centroids = np.array([row.vector for row in first], np.int64).reshape(-1, dimensions)
-    blocks = zone_map(kept, dimensions, block_rows)
-    for _ in range(rounds):
-        centroids, previous = _moved(blocks, centroids), centroids
-        if np.array_equal(centroids, previous):
-            break
-    return _summed_up(materialize_as_table(assign(blocks, centroids)), centroids)
+    return _iterated(zone_map(kept, dimensions, block_rows), centroids, rounds)
+
+
+def continue_clustering(vectors: DataFrame, clusters: DataFrame, rounds: int = 0, block_rows: int = 256) -> Clustering:
+    """Like :func:`cluster_vectors`, but start from the ``clusters`` of an earlier result, which keep their numbers.
+
+    Without ``rounds`` this sorts new vectors into the known clusters. With some, on the same vectors, it gives exactly
+    what that many more rounds would have given at once. Without vectors every cluster is empty and stays where it is.
+    """
+    if block_rows < 1 or rounds < 0:
+        raise BadArgument("block_rows must be at least 1, and rounds at least 0")
+    known = clusters.select("cluster", "centroid").toArrow().sort_by("cluster").to_pydict()
+    lengths = {len(centroid) if centroid and None not in centroid else 0 for centroid in known["centroid"]}
+    if known["cluster"] != list(range(len(known["cluster"]))) or len(lengths) != 1 or 0 in lengths:
+        raise BadArgument("the clusters must be numbered 0, 1, ... and have complete centroids of one length")
+    centroids, (dimensions,) = np.array(known["centroid"], np.int64), lengths
+    return _iterated(zone_map(_complete(vectors, dimensions), dimensions, block_rows), centroids, rounds)
 
 
 def assign(blocks: DataFrame, centroids: np.ndarray) -> DataFrame:
@@ -72,6 +82,19 @@ def assign(blocks: DataFrame, centroids: np.ndarray) -> DataFrame:
     return blocks.mapInArrow(compare, "vec_id long, cluster int, distance long")
 
 
+def _complete(vectors: DataFrame, dimensions: int) -> DataFrame:
+    complete = vectors.where(f"size(vector) = {dimensions} AND forall(vector, x -> x IS NOT NULL)")
+    return materialize_as_table(complete.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")))
+
+
+def _iterated(blocks: DataFrame, centroids: np.ndarray, rounds: int) -> Clustering:
+    for _ in range(rounds):
+        centroids, previous = _moved(blocks, centroids), centroids
+        if np.array_equal(centroids, previous):
+            break
+    return _summed_up(materialize_as_table(assign(blocks, centroids)), centroids)
+
+
 def _moved(blocks: DataFrame, centroids: np.ndarray) -> np.ndarray:
     """The centroids after one round."""
 
