@@ -113,3 +113,48 @@ SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(action, 'al
 FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
+
+# CRC-32 is worked out byte by byte, from a table that its reversed polynomial 0xEDB88320 (3988292384) generates.
+RESAMPLED_DOCUMENTS = r"""
+WITH split AS MATERIALIZED (
+    SELECT doc_id, is_target, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (SELECT doc_id, false AS is_target, text FROM documents UNION ALL SELECT NULL, true, text FROM benchmark)
+), features AS MATERIALIZED (
+    SELECT doc_id, is_target, hex(encode(unnest(
+        words || [pair[1] || ' ' || pair[2] FOR pair IN list_zip(words, words[2:], true)]
+    ))) AS digits
+    FROM split
+), crc_table AS MATERIALIZED (
+    SELECT list(list_reduce(range(8), lambda crc, step: xor(crc >> 1, (crc & 1) * 3988292384), n) ORDER BY n) AS steps
+    FROM range(256) bytes(n)
+), buckets AS MATERIALIZED (
+    SELECT digits, xor(4294967295, list_reduce(
+        [('0x' || pair)::BIGINT FOR pair IN regexp_extract_all(digits, '..')],
+        lambda crc, byte: xor(crc >> 8, steps[(xor(crc, byte) & 255) + 1]), 4294967295
+    )) % 10000 AS bucket
+    FROM (SELECT DISTINCT digits FROM features), crc_table
+), gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM (
+        SELECT bucket, count(*) FILTER (NOT is_target)::DOUBLE AS s, count(*) FILTER (is_target)::DOUBLE AS t
+        FROM features JOIN buckets USING (digits) GROUP BY bucket
+    )
+), weights AS (
+    SELECT doc_id, count(*) AS n, floor(sum(gain) / n)::BIGINT AS mean_gain
+    FROM features JOIN buckets USING (digits) JOIN gains USING (bucket) WHERE NOT is_target GROUP BY doc_id
+), scored AS (
+    SELECT doc_id, len(words) >= 20 AS is_eligible, coalesce(n, 0) AS n_features, coalesce(mean_gain, 0) AS weight,
+        ('0x' || left(sha256('7:' || doc_id), 8))::BIGINT AS draw,
+        weight + floor(-1000 * ln(-ln((draw::DOUBLE + 0.5) / 4294967296)))::BIGINT AS score
+    FROM split LEFT JOIN weights USING (doc_id) WHERE NOT is_target
+)
+SELECT doc_id, n_features, weight, score, CASE WHEN is_eligible AND place <= 25 * peers // 100 THEN place END AS rank
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY is_eligible) AS peers,
+        row_number() OVER (PARTITION BY is_eligible ORDER BY score DESC, doc_id) AS place
+    FROM scored
+)
+"""

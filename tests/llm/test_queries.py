@@ -17,6 +17,7 @@ DEFINITIONS = {
     queries.warc_round_trip: queries_sql.ARCHIVED_PAGES,
     queries.nearest_vectors: queries_sql.NEAREST_VECTORS,
     queries.url_verdicts: queries_sql.VERDICTS_BY_URL_RULES,
+    queries.resampled_documents: queries_sql.RESAMPLED_DOCUMENTS,
     queries.vector_clusters: queries_sql.VECTOR_CLUSTERS,
 }
 
