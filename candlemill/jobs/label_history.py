@@ -26,17 +26,18 @@ from candlemill.sources.tables import (
 )
 
 
-def log_label_edits(store: Store, edits: DataFrame) -> None:
+def log_label_edits(store: Store, edits: DataFrame) -> DataFrame:
     """Add ``edits`` to the log, and redo the labels of the symbols and dates that they name.
 
     Only those dates' partitions are read. What the jobs in :mod:`candlemill.jobs.labels` did before the log began is
-    settled: their edits are not applied again, and no earlier edit overrules them.
+    settled: their edits are not applied again, and no earlier edit overrules them. Returns the labels redone, null for
+    those that are gone.
     """
     with store.atomic():
         arrived = LABEL_EDIT_LOG.conform(edits.where(IS_EFFECTIVE)).distinct()
         arrived = materialize(arrived.join(store.read(APPLIED_LABEL_EDITS), "edit_id", "left_anti"))
         if arrived.isEmpty():
-            return
+            return TRADE_LABELS.conform(arrived)
         pairs = materialize_as_table(arrived.select(ROW_KEY).distinct())
 
         def named(table: Table) -> DataFrame:
@@ -46,8 +47,9 @@ def log_label_edits(store: Store, edits: DataFrame) -> None:
         store.upsert(UNEDITED_LABELS, materialize(named(TRADE_LABELS).join(logged_before, ROW_KEY, "left_anti")))
         store.upsert(LABEL_EDIT_LOG, arrived)
         settled = store.read_beside(LAST_EDITS[TRADE_LABELS], pairs)
-        redone = _replayed(named(LABEL_EDIT_LOG), named(UNEDITED_LABELS), settled)
-        store.merge(TRADE_LABELS, materialize(redone), delete_when="label IS NULL")
+        redone = materialize(_replayed(named(LABEL_EDIT_LOG), named(UNEDITED_LABELS), settled))
+        store.merge(TRADE_LABELS, redone, delete_when="label IS NULL")
+    return redone
 
 
 def labels_as_of(store: Store, date: str) -> DataFrame:

@@ -10,7 +10,7 @@ from candlemill.operators.feature_joins import labelled_features, missing_labels
 from candlemill.runtime import materialize
 from candlemill.sources.candle_index import index_candle_files
 from candlemill.sources.store import Store
-from candlemill.sources.tables import LABEL_EDITS, TOP_COIN_TRAINING, TRADE_LABELS
+from candlemill.sources.tables import LABEL_EDIT_LOG, LABEL_EDITS, ROW_KEY, TOP_COIN_TRAINING, TRADE_LABELS
 from candlemill.streaming.runner import CATCH_UP, Pace, arrivals, start
 
 
@@ -20,14 +20,36 @@ def stream_top_coin_training(store: Store, pace: Pace = CATCH_UP) -> StreamingQu
     A label takes its stored feature row, or else one built from a bar of exactly its date. An older bar does not
     stand in, since the label would then describe another day than its features. A batch indexes the candle files that
     have landed since the last one, and then opens only those of the coins that it lacks features for.
+
+    Where :func:`stream_label_edits` has edited a symbol and date, the edited label counts instead of the arriving one.
     """
     labels = of_class(arrivals(store, TRADE_LABELS, pace), TOP_COIN)
-    return start(store, "top_coin_training", labels, _add_training_rows, pace)
+    return start(store, "top_coin_training", labels, _add_arrivals, pace)
 
 
 def stream_label_edits(store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Apply inserts, merges and deletes as they arrive, each at its place in the order of ids, however late it is."""
-    return start(store, "label_edits", arrivals(store, LABEL_EDITS, pace), log_label_edits, pace)
+    """Apply inserts, merges and deletes as they arrive, each at its place in the order of ids, however late it is.
+
+    If the store has ``top_coin_training``, its rows are added, relabelled and removed in the same change.
+    """
+    return start(store, "label_edits", arrivals(store, LABEL_EDITS, pace), _apply_edits, pace)
+
+
+def _apply_edits(store: Store, edits: DataFrame) -> None:
+    redone = of_class(log_label_edits(store, edits), TOP_COIN)
+    if store.holds(TOP_COIN_TRAINING):
+        store.delete(TOP_COIN_TRAINING, redone.where("label IS NULL"))
+        _add_training_rows(store, redone.where("label IS NOT NULL"))
+
+
+def _add_arrivals(store: Store, labels: DataFrame) -> None:
+    if store.holds(LABEL_EDIT_LOG):
+        labels = labels.join(store.read_beside(LABEL_EDIT_LOG, labels).select(ROW_KEY).distinct(), ROW_KEY, "left_anti")
+        if not store.holds(TOP_COIN_TRAINING):
+            edited = store.read(TRADE_LABELS).join(store.read(LABEL_EDIT_LOG).select(ROW_KEY).distinct(), ROW_KEY)
+            labels = labels.unionByName(of_class(edited, TOP_COIN))
+        labels = materialize(labels)
+    _add_training_rows(store, labels)
 
 
 def _add_training_rows(store: Store, labels: DataFrame) -> None:
