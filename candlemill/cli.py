@@ -164,6 +164,7 @@ def parser() -> argparse.ArgumentParser:
     command("catch-up", daily.catch_up_stock_runs, "--first", "--last", "--stored-bars", has_report=True)
     command("restate", _restate, "--first", "--last", "--stored-bars", has_report=True)
     command("signal-history", revisions.signal_history, "--first", "--last", "--since", has_report=True)
+    command("explain-corrections", explanation.explain_corrections, "--first", "--last", "--since", has_report=True)
     command("walk-forward", _walk_forward, "--asset", has_report=True)
     backtest_options = ("--classes", "--stage", "--threshold", "--horizons", "--stored-bars")
     command("backtest", validation.backtest, *backtest_options, has_report=True)

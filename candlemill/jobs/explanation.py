@@ -1,19 +1,29 @@
-"""Tell the readers of a signal which inputs brought it about."""
+"""Tell the readers of a signal which inputs brought it about, and why a correction raised or withdrew it."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from candlemill.assets import LOGISTIC, MISSING_INPUT, AssetClass, asset_class
+from candlemill.assets import LOGISTIC, MISSING_INPUT, STOCK, AssetClass, asset_class
+from candlemill.frames import small_frame, stack
 from candlemill.functions.numbers import literal
 from candlemill.jobs.prediction import load_model, read_dates
+from candlemill.jobs.revisions import signal_turns
 from candlemill.models.attribution import attribute
-from candlemill.models.registry import PRODUCTION
+from candlemill.models.registry import PRODUCTION, Model, numbered_version
 from candlemill.operators.feature_joins import scoring_rows
 from candlemill.operators.signals import SIGNAL_THRESHOLD, is_signal
+from candlemill.runtime import materialize
 from candlemill.sources.store import Store
 from candlemill.sources.tables import ROW_KEY, WATCH_TARGETS
 
+_STAND_IN = literal(MISSING_INPUT)
+_CORRECTION_SCHEMA = (
+    "revision bigint, symbol string, date string, change string, previous double, prediction double, cause string,"
+    " feature string, previous_value double, value double, shift double"
+)
+
 
 def explain_signals(
     store: Store,
@@ -46,7 +56,7 @@ def explain_signals(
             *ROW_KEY,
             "place + 1 AS rank",
             "part.feature",
-            f"nullif(part.value, {literal(MISSING_INPUT)}) AS value",
+            f"nullif(part.value, {_STAND_IN}) AS value",
             "-part.against AS contribution",
             "baseline",
             "probability AS prediction",
@@ -54,3 +64,49 @@ def explain_signals(
             f"{current.version}L AS version",
         )
     )
+
+
+def explain_corrections(
+    store: Store, first: str, last: str, since: int = 0, threshold: float = SIGNAL_THRESHOLD
+) -> DataFrame:
+    """Say why each correction after revision ``since`` raised or withdrew a stock signal for a date of the span.
+
+    The ``cause`` is 'first_score' if the stock had no score on that date before, as when its bar came late. It is
+    'model' if the correcting model would have turned the signal on the old inputs too, and otherwise 'inputs'. It is
+    null if the earlier score was logged without its inputs.
+
+    Of the inputs that changed, if any did, ``feature`` is the one whose contribution under the correcting model moved
+    furthest in the signal's direction, and ``shift`` is that move.
+    """
+    turns = materialize(signal_turns(store, first, last, since, threshold).where("is_correction"))
+    comparable, others = turns.where("previous_inputs IS NOT NULL"), turns.where("previous_inputs IS NULL")
+    parts = [others.selectExpr("*", "if(previous IS NULL, 'first_score', null) AS cause")]
+    for name, version in comparable.select("model_name", "model_version").distinct().collect():
+        own = comparable.where((F.col("model_name") == name) & (F.col("model_version") == version))
+        parts.append(_with_causes(numbered_version(store, name, version).model, own, threshold))
+    report = small_frame(store.spark, [], _CORRECTION_SCHEMA)
+    return stack([report, *parts]).select(report.columns)
+
+
+def _with_causes(model: Model, turns: DataFrame, threshold: float) -> DataFrame:
+    """Each turn is scored on its old inputs and then on its new ones, within its own row."""
+
+    def scored(rows: DataFrame, values: str) -> DataFrame:
+        spread = (f"{values}[{place}] AS {name}" for place, name in enumerate(STOCK.inputs))
+        return attribute(model, rows.selectExpr("*", *spread), STOCK.inputs)
+
+    cause = f"if({is_signal(threshold, 'probability')} = {is_signal(threshold)}, 'model', 'inputs') AS cause"
+    before = scored(turns, "previous_inputs").selectExpr(*turns.columns, cause, "contributions AS earlier")
+    shifts = "transform(contributions, (now, i) -> if(inputs[i] != previous_inputs[i], now - earlier[i], null))"
+    return (
+        scored(before, "inputs")
+        .selectExpr(*before.columns, f"{shifts} AS shifts")
+        .selectExpr("*", "if(change = 'raised', array_max(shifts), array_min(shifts)) AS shift")
+        .selectExpr("*", "int(array_position(shifts, shift)) - 1 AS place")
+        .selectExpr(
+            "*",
+            f"get(array({', '.join(map(repr, STOCK.inputs))}), place) AS feature",
+            f"nullif(get(previous_inputs, place), {_STAND_IN}) AS previous_value",
+            f"nullif(get(inputs, place), {_STAND_IN}) AS value",
+        )
+    )

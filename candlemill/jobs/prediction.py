@@ -59,9 +59,9 @@ def load_model(store: Store, asset: AssetClass, model: str, stage: str) -> Model
 def score_targets(
     store: Store, asset: AssetClass, features: DataFrame, current: ModelVersion, missing: str | None = None
 ) -> DataFrame:
-    """``symbol``, ``date`` and ``prediction`` for the feature rows of active targets."""
+    """``symbol``, ``date``, ``prediction`` and the ``inputs`` as scored, for the feature rows of active targets."""
     scored = current.model.score(scoring_rows(features, store.read(WATCH_TARGETS), asset, missing))
-    return scored.selectExpr("symbol", "date", "probability AS prediction")
+    return scored.selectExpr(*ROW_KEY, "probability AS prediction", f"array({', '.join(asset.inputs)}) AS inputs")
 
 
 def store_scores(
@@ -75,17 +75,20 @@ def store_scores(
 ) -> DataFrame:
     """Score the feature rows of active targets, upsert the scores under ``tag``, and return them.
 
-    Stock scores under the daily tag are logged in ``score_revisions`` in the same change. One counts as a correction
-    if it replaces a logged score, or if its date is among the ``corrected`` ones.
+    Stock scores under the daily tag are logged in ``score_revisions`` in the same change, with their model and inputs.
+    One counts as a correction if it replaces a logged score, or if its date is among the ``corrected`` ones.
     """
+    is_logged = asset is STOCK and tag == DAILY_TAG
     scores = score_targets(store, asset, features, current, missing)
-    scores = materialize(scores.withColumns({"version": F.lit(tag), "type": F.lit(asset.code)}))
+    scores = scores.withColumns({"version": F.lit(tag), "type": F.lit(asset.code)})
+    scores = materialize(scores if is_logged else scores.drop("inputs"))
     writes = [partial(store.upsert, PREDICTION_RESULT, scores)]
-    if asset is STOCK and tag == DAILY_TAG:
-        writes.append(partial(_log_revisions, store, scores, corrected))
+    if is_logged:
+        model = {"model_name": F.lit(current.name), "model_version": F.lit(current.version)}
+        writes.append(partial(_log_revisions, store, scores.withColumns(model), corrected))
     with store.atomic():
         concurrently(store.spark, writes)
-    return scores
+    return scores.drop("inputs")
 
 
 def write_digests(store: Store, asset: AssetClass, dates: Sequence[str]) -> None:

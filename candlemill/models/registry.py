@@ -52,10 +52,15 @@ def current_version(store: Store, name: str, stage: str) -> ModelVersion:
     row = runs.orderBy(F.desc("version")).first()
     if row is None:
         raise MissingInput(f"no version of {name} is in stage {stage}")
-    model = _logistic_model(row) or _tree_model(store, row)
-    if model is None:
-        raise MissingInput(f"version {row.version} of {name} holds no complete model")
-    return _version(row, model)
+    return _complete_version(store, row)
+
+
+def numbered_version(store: Store, name: str, version: int) -> ModelVersion:
+    """One version of a model, whatever stage it is in now."""
+    row = store.read(MODEL_RUNS, name=name).where(F.col("version") == version).first()
+    if row is None:
+        raise MissingInput(f"{name} has no version {version}")
+    return _complete_version(store, row)
 
 
 def current_versions(store: Store) -> dict[tuple[str, str], ModelVersion]:
@@ -128,6 +133,13 @@ def _version(row: Row, model: Model | None) -> ModelVersion:
     return ModelVersion(row.name, row.version, row.stage, model, row.created_at)
 
 
+def _complete_version(store: Store, row: Row) -> ModelVersion:
+    model = _logistic_model(row) or _tree_model(store, row)
+    if model is None:
+        raise MissingInput(f"version {row.version} of {row.name} holds no complete model")
+    return _version(row, model)
+
+
 def _logistic_model(row: Row) -> LogisticModel | None:
     if row.terms and row.intercept is not None:
         return LogisticModel(row.intercept, tuple(Term(*term) for term in row.terms))

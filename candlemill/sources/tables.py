@@ -211,7 +211,8 @@ STOCK_RUNS = Table(
 )
 SCORE_REVISIONS = Table(
     "score_revisions",
-    dict(symbol=STRING, date=STRING, revision=LONG, is_correction=BOOLEAN, prediction=DOUBLE),
+    dict(symbol=STRING, date=STRING, revision=LONG, is_correction=BOOLEAN, prediction=DOUBLE)
+    | dict(model_name=STRING, model_version=LONG, inputs=T.ArrayType(DOUBLE)),
     key=("symbol", "date", "revision"),
     partition_by=("date",),
 )

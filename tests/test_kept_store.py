@@ -5,6 +5,8 @@ import pytest
 from candlemill.assets import STOCK
 from candlemill.frames import small_frame
 from candlemill.jobs import daily, labels, loading, revisions, targets
+from candlemill.jobs.explanation import explain_corrections
+from candlemill.jobs.prediction import predict
 from candlemill.plans import streams_sql
 from candlemill.sources import tables
 from candlemill.sources.landing import Landing
@@ -90,6 +92,25 @@ def test_every_turn_of_a_signal_stays_on_record_whichever_job_made_it(store, lan
     assert rows_of(revisions.scores_as_of(store, span, 2)) == [("A", key(119), 1, 0.5), ("A", key(120), 2, 0.5)]
 
 
+def test_a_correction_is_traced_to_a_late_bar_a_revised_input_or_a_new_model(store, landed, one_stock):
+    span = key(119), key(121)
+    assert explain_corrections(store, *span).isEmpty()
+    landed.add(tables.STOCK_HISTORY, history_rows([*BARS[:120], doubled(120)], 1))
+    daily.catch_up_stock_runs(store, *span)
+    landed.add(tables.STOCK_HISTORY, history_rows([BARS[120], doubled(121)], 2))
+    daily.restate_stock_runs(store, *span)
+    landed.add(tables.MODEL_RUNS, [logistic_run(STOCK, 2, "Production", intercept=50.0)])
+    predict(store, STOCK, [key(119)])
+
+    causes = [
+        (2, key(120), "withdrawn", 1.0, 0.5, "inputs", "price_change_ratio", 1.0, 0.0, -50.0),
+        (2, key(121), "raised", None, 1.0, "first_score", None, None, None, None),
+        (3, key(119), "raised", 0.5, 1.0, "model", None, None, None, None),
+    ]
+    assert rows_of(explain_corrections(store, *span).drop("symbol")) == causes
+    assert rows_of(explain_corrections(store, *span, since=2).drop("symbol")) == causes[2:]
+
+
 def test_the_digest_stream_keeps_the_signals_of_the_daily_run(store, landed, one_stock):
     landed.add(tables.STOCK_HISTORY, history_rows([*BARS[:120], doubled(120)], 1))
     landed.add(tables.PREDICTION_RESULT, [("A", key(120), "v1", STOCK.code, 0.2)])
