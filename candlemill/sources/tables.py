@@ -215,6 +215,7 @@ SCORE_REVISIONS = Table(
     | dict(model_name=STRING, model_version=LONG, inputs=T.ArrayType(DOUBLE)),
     key=("symbol", "date", "revision"),
     partition_by=("date",),
+    optional=("model_name", "model_version", "inputs"),
 )
 INPUT_SCALERS = Table(
     "input_scalers", dict(type=STRING, feature=STRING, mean=DOUBLE, scale=DOUBLE), key=("type", "feature")

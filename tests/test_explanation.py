@@ -3,15 +3,15 @@
 import numpy as np
 import pytest
 
-from candlemill.assets import STOCK
-from candlemill.jobs.explanation import explain_signals
+from candlemill.assets import DECISION_TREE, STOCK
+from candlemill.jobs.explanation import explain_corrections, explain_signals
 from candlemill.models import tree
 from candlemill.models.attribution import attribute
 from candlemill.models.logistic import LogisticModel, Term
 from candlemill.models.tree import Node, TreeModel
 from candlemill.operators import salting
-from candlemill.sources.tables import MODEL_RUNS, WATCH_TARGETS
-from tests.samples import input_names, key, labelled_frame, logistic_run, rows_of
+from candlemill.sources.tables import MODEL_RUNS, SCORE_REVISIONS, WATCH_TARGETS
+from tests.samples import NOON, input_names, key, labelled_frame, logistic_run, rows_of
 
 X = np.random.default_rng(0).normal(size=(120, 3))
 
@@ -68,3 +68,19 @@ def test_a_signal_names_the_input_that_caused_it_be_it_a_missing_one(store, land
     ]
     assert rows_of(explain_signals(store, STOCK, [key(0)], missing="skip").where("rank = 1"), "symbol") == [("LOW",)]
     assert explain_signals(store, STOCK, [key(1)]).isEmpty()
+
+
+def test_a_trees_correction_blames_only_an_input_that_changed(store, landed):
+    """The new ``macd`` sends the row to a split on ``adx``, which makes most of the difference but is as it was."""
+    nodes = [Node(0, "macd", 0.0, 1, 2, 0.5), Node(2, "adx", 0.0, 3, 4, 0.625)]
+    nodes += [Node(leaf, None, None, None, None, share) for leaf, share in [(1, 0.375), (3, 0.0), (4, 1.0)]]
+    name, raised = STOCK.models[DECISION_TREE], [1.0] * len(STOCK.inputs)
+    quiet = [-1.0 if feature == "macd" else 1.0 for feature in STOCK.inputs]
+    landed.add(MODEL_RUNS, [("run", name, 3, "Archived", NOON, None, None, None, [node._asdict() for node in nodes])])
+    landed.add(SCORE_REVISIONS, [("BARE", key(0), 1, False, 0.375)], without=SCORE_REVISIONS.optional)
+    landed.add(SCORE_REVISIONS, [("A", key(0), 1, False, 0.375, name, 3, quiet)])
+    landed.add(SCORE_REVISIONS, [(symbol, key(0), 2, True, 1.0, name, 3, raised) for symbol in ("A", "BARE")])
+    assert rows_of(explain_corrections(store, key(0), key(0)), "symbol", "cause", "feature", "value", "shift") == [
+        ("A", "inputs", "macd", 1.0, 0.25),
+        ("BARE", None, None, None, None),
+    ]
