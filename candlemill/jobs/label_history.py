@@ -9,6 +9,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
+from candlemill.errors import BadArgument
 from candlemill.functions.dates import to_day
 from candlemill.operators.edits import LABEL_KEY
 from candlemill.operators.replay import IS_EFFECTIVE, replay_edits
@@ -65,6 +66,12 @@ def labels_as_of(store: Store, date: str) -> DataFrame:
     return redone.where("label IS NOT NULL").unionByName(never_edited)
 
 
+def require_no_edit_log(store: Store) -> None:
+    """Stop a job that would change labels behind the log's back, since the next replay could undo its work."""
+    if store.holds(LABEL_EDIT_LOG):
+        raise BadArgument("this store logs its label edits; change its labels through the label edit stream")
+
+
 def _replayed(log: DataFrame, unedited: DataFrame, settled: DataFrame) -> DataFrame:
     """Every key that has an unedited label or that the log decides, with its label now, or null if it has none.
 

@@ -13,20 +13,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from candlemill.errors import BadArgument
 from candlemill.jobs.edit_order import apply_newer
+from candlemill.jobs.label_history import require_no_edit_log
 from candlemill.operators import edits
 from candlemill.operators.replay import replay_edits
 from candlemill.runtime import Result, materialize
 from candlemill.sources.store import Store
-from candlemill.sources.tables import (
-    APPLIED_LABEL_EDITS,
-    LABEL_EDIT_LOG,
-    LABEL_EDITS,
-    REFUSED_LABELS,
-    TRADE_LABELS,
-    Table,
-)
+from candlemill.sources.tables import APPLIED_LABEL_EDITS, LABEL_EDITS, REFUSED_LABELS, TRADE_LABELS, Table
 
 
 def append_labels(store: Store) -> int:
@@ -58,8 +51,7 @@ def replay_label_edits(store: Store) -> None:
 
 
 def _apply(store: Store, changes: DataFrame, write: Callable[[Table, DataFrame], Result]) -> Result:
-    if store.holds(LABEL_EDIT_LOG):
-        raise BadArgument("this store logs its label edits; apply them with the label edit stream")
+    require_no_edit_log(store)
     return apply_newer(store, TRADE_LABELS, changes, write)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.frames import stack
+from candlemill.jobs.label_history import require_no_edit_log
 from candlemill.runtime import concurrently, materialize
 from candlemill.sources import candles, stock_history, tables
 from candlemill.sources.store import Store
@@ -34,6 +35,8 @@ def import_tables(store: Store, sources: Mapping[Table, DataFrame]) -> DataFrame
     scan before the import with one after it.
     """
     with store.atomic():
+        if tables.TRADE_LABELS in sources:
+            require_no_edit_log(store)
         for table in sources:
             store.create(table)
         before = {table: store.read(table) for table in sources}
