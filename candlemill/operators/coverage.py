@@ -18,23 +18,32 @@ def missing_ranges(bars: DataFrame, targets: DataFrame, labels: DataFrame) -> Da
     unless it has none at all. A run has its ``first_day``, ``last_day``, ``n_days``, the ``n_labels`` dated on those
     days, and a ``kind``: 'gap' if a bar follows it, 'stale' if none does, and 'no_bars'.
 
-    Bars and labels are sorted into one timeline for each target, which the calendar bounds, and are never paired.
+    No step shuffles or sorts single bars. Unbroken stretches of them are sorted with the labels into one timeline for
+    each target, which the calendar bounds, and the two are never paired.
     """
-    bars = materialize_as_table(bars.select("symbol", "date"))
+    bars = _ranked_in_blocks(bars)
     days = bars.select("date").distinct().selectExpr("date", "bigint(row_number() OVER (ORDER BY date)) AS day")
     days = materialize_as_table(days)
     n_days = days.count()
     days, watched = broadcast_if_small(days, n_days), targets.select(_TARGET)
 
     dated = labels.join(watched, _TARGET, "left_semi").selectExpr(*_TARGET, f"{parse_day('date')} AS date")
-    events = stack([bars.join(watched, "symbol").withColumn("is_bar", F.lit(True)), dated]).join(days, "date")
-    timeline = stack([events, watched.selectExpr("*", f"{_NO_BAR_YET}L AS day", "true AS is_bar")])
+    # Along an unbroken stretch, a bar's rank keeps pace with the number of its market day.
+    stretches = (
+        bars.join(days, "date")
+        .groupBy("symbol", "block", F.expr("day - rank"))
+        .agg(F.expr("min(day) AS day"), F.expr("max(day) AS through"))
+        .join(watched.hint("merge"), "symbol")
+        .select(*_TARGET, "day", "through")
+    )
+    origins = watched.selectExpr("*", f"{_NO_BAR_YET}L AS day", f"{_NO_BAR_YET}L AS through")
+    timeline = stack([stretches, origins, dated.join(days, "date").drop("date")])
     along = "PARTITION BY type, symbol ORDER BY"
     runs = (
-        timeline.selectExpr("*", f"max(if(is_bar, day, null)) OVER ({along} day) AS last_bar")
+        timeline.selectExpr("*", f"max(through) OVER ({along} day) AS last_bar")
         .groupBy(*_TARGET, "last_bar")
-        .agg(F.expr("count_if(day > last_bar) AS n_labels"))
-        .selectExpr("*", f"lead(last_bar) OVER ({along} last_bar) AS next_bar")
+        .agg(F.expr("min(day) AS first_bar"), F.expr("count_if(day > last_bar) AS n_labels"))
+        .selectExpr("*", f"lead(first_bar) OVER ({along} last_bar) AS next_bar")
         .selectExpr("*", "last_bar + 1 AS first", f"coalesce(next_bar - 1, {n_days}) AS last")
         .where(f"first <= last AND (last_bar != {_NO_BAR_YET} OR next_bar IS NULL)")
     )
@@ -44,3 +53,22 @@ def missing_ranges(bars: DataFrame, targets: DataFrame, labels: DataFrame) -> Da
         .join(days.toDF("last_day", "last"), "last")
         .selectExpr(*_TARGET, "first_day", "last_day", "last - first + 1 AS n_days", f"{kind} AS kind", "n_labels")
     )
+
+
+def _ranked_in_blocks(bars: DataFrame) -> DataFrame:
+    """Each bar's symbol and date, its ``block`` of 64 calendar days, and its ``rank`` among the symbol's bars there.
+
+    A block is shuffled and kept as one number with a bit for each day, so the result is cheap to read repeatedly.
+    """
+    blocks = bars.groupBy("symbol", F.expr("shiftright(unix_date(date), 6) AS block"))
+    packed = materialize_as_table(blocks.agg(F.expr("bit_or(shiftleft(1L, unix_date(date) & 63)) AS bits")))
+    return (
+        packed.selectExpr("*", "explode(sequence(0, 63)) AS place")
+        .where("bit_get(bits, place) IS DISTINCT FROM 0")
+        .selectExpr(
+            "symbol",
+            "block",
+            "date_from_unix_date(64 * block + place) AS date",
+            "bit_count(shiftleft(bits, 63 - place)) AS rank",
+        )
+    )

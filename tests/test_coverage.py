@@ -1,6 +1,9 @@
 import math
 
+from candlemill.frames import small_frame
 from candlemill.jobs.coverage import missing_bar_ranges
+from candlemill.operators import coverage
+from candlemill.runtime import materialize_as_table
 from candlemill.sources import tables
 from tests.samples import candle_response, day, history_rows, key, random_walk, rows_of
 
@@ -27,3 +30,27 @@ def test_a_market_without_bars_has_no_days_to_miss(store, landed):
     landed.add(tables.STOCK_HISTORY, [])
     landed.add(tables.WATCH_TARGETS, [("A", "1", 1)])
     assert missing_bar_ranges(store, "STOCK").isEmpty()
+
+
+def test_long_histories_are_kept_as_blocks_of_days_and_gaps_cross_them(spark, monkeypatch):
+    kept = []
+
+    def keep_and_note(rows):
+        kept.append(materialize_as_table(rows))
+        return kept[-1]
+
+    monkeypatch.setattr(coverage, "materialize_as_table", keep_and_note)
+    market = [*range(-20_070, -20_000), *range(300)]
+    missing = {"FULL": [], "HALTED": range(20, 170), "THIN": range(1, 299, 2), "OLD": range(-20_005, 3)}
+    bars = [(symbol, day(n)) for symbol, days in missing.items() for n in market if n not in days]
+    ranges = coverage.missing_ranges(
+        small_frame(spark, bars, "symbol string, date date"),
+        small_frame(spark, [(symbol, "1", 1) for symbol in missing], tables.WATCH_TARGETS.schema),
+        small_frame(spark, [("HALTED", key(n), 1, "1") for n in (19, 20, 169, 170, 171)], tables.TRADE_LABELS.schema),
+    )
+    assert rows_of(ranges) == [
+        ("1", "HALTED", day(20), day(169), 150, "gap", 2),
+        ("1", "OLD", day(-20_005), day(2), 8, "gap", 0),
+        *(("1", "THIN", day(n), day(n), 1, "gap", 0) for n in missing["THIN"]),
+    ]
+    assert max(rows.count() for rows in kept) == len(market)
