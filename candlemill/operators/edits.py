@@ -29,11 +29,13 @@ def check_inserts(inserts: DataFrame, labels: DataFrame) -> DataFrame:
     inserts = inserts.selectExpr("edit_id", *TRADE_LABELS.columns).distinct()
     incomplete = inserts.where(has_null(TRADE_LABELS)).selectExpr("*", "'null_field' AS reason")
     complete = inserts.where(f"NOT {has_null(TRADE_LABELS)}").selectExpr("*", f"{_SALT} AS salt")
+    # Labels take two bytes each in Parquet, so by their files' size Spark would broadcast millions of them.
+    stored = labels.selectExpr(*LABEL_KEY, "true AS is_stored").hint("merge")
     # What is known about a key goes back to its edits once per salt that they use, so a rare key is not copied.
     keys = (
         complete.groupBy(*LABEL_KEY)
         .agg(F.expr("min(edit_id) AS first_edit"), F.expr("collect_set(salt) AS salts"))
-        .join(labels.selectExpr(*LABEL_KEY, "true AS is_stored"), LABEL_KEY, "left")
+        .join(stored, LABEL_KEY, "left")
         .selectExpr(*LABEL_KEY, "first_edit", "is_stored", "explode(salts) AS salt")
     )
     reason = "CASE WHEN is_stored THEN 'key_stored' WHEN edit_id > first_edit THEN 'key_repeated' END AS reason"
