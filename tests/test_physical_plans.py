@@ -75,6 +75,11 @@ def test_refusal_reasons_return_to_their_edits_salted(plan_of):
     assert ["symbol", "date", "type", "salt"] in shuffle_keys(plan_of(edits.label_key_violations))
 
 
+def test_reporting_violations_never_broadcasts_the_stored_labels(spark, tiny_data_dir, capsys):
+    edits.label_key_violations(spark, tiny_data_dir).explain()
+    assert re.findall(r"(\w+Join) .*LeftOuter", capsys.readouterr().out) == ["SortMergeJoin"]
+
+
 @pytest.mark.parametrize("query", [requests.stock_request_gates, requests.asof_stored_features])
 def test_looking_back_pairs_no_request_with_bars(plan_of, query):
     assert not [step for step in steps(plan_of(query)) if "Join" in step]
