@@ -42,6 +42,11 @@ from candlemill.sources.tables import DATE, RAW_TABLES, Table
 
 _log = logging.getLogger(__name__)
 
+# A batch is written by the tasks that hold it, without a shuffle, if its files then average at least this many rows.
+MIN_FILE_ROWS = 10_000
+# Most stored bytes are doubles, which Snappy hardly shrinks.
+_COMPRESSION = "zstd"
+
 
 class Store:
     """One job's handle on the tables below ``root``.
@@ -154,7 +159,10 @@ class Store:
         rows = table.conform(rows)
         with self._changing(table):
             counts = check_batch(table, rows, self._partition(table))
-            self._rewrite(table, counts, lambda stored: _join_keys(table, stored, rows, counts).unionByName(rows))
+            if _fills_files(rows, counts):
+                self._rewrite(table, counts, lambda stored: _join_keys(table, stored, rows, counts), in_place=rows)
+            else:
+                self._rewrite(table, counts, lambda stored: _join_keys(table, stored, rows, counts).unionByName(rows))
         return sum(counts.values())
 
     def delete(self, table: Table, keys: DataFrame) -> None:
@@ -227,29 +235,44 @@ class Store:
             return small_frame(self.spark, [], table.schema)
         return self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _rewrite(self, table: Table, touched: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+    def _rewrite(
+        self,
+        table: Table,
+        touched: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        in_place: DataFrame | None = None,
+    ) -> None:
         folders, touched = self._folders(table), with_undivided(touched)
         if touched or folders is None:
             kept = {part: path for part, path in (folders or {}).items() if part not in touched}
-            self._staged[table.name] = kept | self._write(table, change(self._scan(table, touched.__contains__)))
+            rows = change(self._scan(table, touched.__contains__))
+            self._staged[table.name] = kept | self._write(table, rows, in_place)
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        """Write to a new folder and return the path of each partition in it."""
+    def _write(self, table: Table, rows: DataFrame, in_place: DataFrame | None = None) -> dict[str, str]:
+        """Write to a new folder and return the path of each partition in it. Rows ``in_place`` are not shuffled."""
         folder = f"{table.name}/{uuid.uuid4().hex}"
         # Rebalancing merges small dates or types into one task and splits large ones over many.
+        rows = rows.hint("rebalance", *table.partition_by)
+        if in_place is not None:
+            rows = rows.unionByName(in_place)
         if not table.partition_by:
-            rows.hint("rebalance").write.parquet(self.folder.path(folder))
+            rows.write.parquet(self.folder.path(folder), compression=_COMPRESSION)
             return {UNPARTITIONED: folder}
         (
-            rows.hint("rebalance", *table.partition_by)
-            .selectExpr("*", f"{self._partition(table)} AS part")
+            rows.selectExpr("*", f"{self._partition(table)} AS part")
             .sortWithinPartitions("part", *table.partition_by)
             .write.partitionBy("part")
-            .parquet(self.folder.path(folder))
+            .parquet(self.folder.path(folder), compression=_COMPRESSION)
         )
         return {name.removeprefix("part="): f"{folder}/{name}" for name in self.folder.names(f"{folder}/part=*")}
 
 
+def _fills_files(batch: DataFrame, counts: dict[str, int]) -> bool:
+    """Whether a counted batch gives files of a fair size even if each of its tasks writes to every partition."""
+    files_per_partition = sum(counts.values()) // (MIN_FILE_ROWS * max(len(counts), 1))
+    return files_per_partition > 0 and batch.rdd.getNumPartitions() <= files_per_partition
+
+
 def _join_keys(
     table: Table, stored: DataFrame, batch: DataFrame, counts: dict[str, int], how: str = "left_anti"
 ) -> DataFrame:

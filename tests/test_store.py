@@ -56,6 +56,17 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(filled, labels):
     assert rows_of(earlier) == JANUARY + LATER
 
 
+@pytest.mark.parametrize(("n_rows", "n_files"), [(30_000, 3), (12_000, 1)], ids=["written in place", "merged first"])
+def test_an_upsert_shuffles_its_batch_only_to_avoid_small_files(spark, filled, labels, n_rows, n_files):
+    filled.append(TRADE_LABELS, labels(("7", "20240201", 0, "1")))
+    batch = spark.range(0, n_rows, 1, 3).selectExpr("id AS symbol", "'20240201' AS date", "5 AS label", "'1' AS type")
+    assert filled.upsert(TRADE_LABELS, batch) == n_rows
+    stored = filled.read(TRADE_LABELS)
+    assert rows_of(stored.where("label != 5")) == JANUARY + LATER
+    files = stored.where("label = 5").groupBy("_metadata.file_path").count()
+    assert rows_of(files, "count") == [(n_rows // n_files,)] * n_files
+
+
 def test_narrow_reads_open_only_their_partitions(filled, labels):
     second = filled.read(TRADE_LABELS, (dt.date(2024, 1, 2), dt.date(2024, 1, 9)))
     assert rows_of(second) == JANUARY[2:]
