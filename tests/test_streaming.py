@@ -8,6 +8,7 @@ import pytest
 from candlemill.assets import PENNY_COIN, STOCK, TOP_COIN
 from candlemill.errors import BadArgument
 from candlemill.plans import features_sql, instruments_sql, streams_sql
+from candlemill.sources import store as store_module
 from candlemill.sources import tables
 from candlemill.streaming import bars as bar_streams
 from candlemill.streaming.bars import stream_coin_scores, stream_penny_features, stream_stock_bars, stream_stock_scores
@@ -87,6 +88,26 @@ def test_late_and_revised_bars_redo_just_the_scores_they_reach(store, landed, cr
     assert untouched and untouched <= set(store.live_paths())
 
 
+def test_large_batches_of_bars_features_and_scores_are_written_where_they_lie(store, landed, monkeypatch):
+    unshuffled, write = set(), store_module.Store._write
+
+    def write_and_note(self, table, rows, in_place=None):
+        if in_place is not None:
+            unshuffled.add(table)
+        return write(self, table, rows, in_place)
+
+    monkeypatch.setattr(store_module, "MIN_FILE_ROWS", 1)
+    monkeypatch.setattr(store_module.Store, "_write", write_and_note)
+    landed.add(tables.WATCH_TARGETS, [("A", "1", 1)])
+    landed.add(tables.MODEL_RUNS, [logistic_run(STOCK, 1, "Production", coef=1.0)])
+    landed.add(tables.STOCK_HISTORY, history_rows(random_walk("A", range(160), seed=1), 1))
+    landed.add(tables.STOCK_HISTORY, history_rows(random_walk("A", range(130, 200), seed=2), 2))
+    stream_stock_scores(store, FILE_BY_FILE).awaitTermination()
+    assert unshuffled >= {tables.STOCK_BARS, STOCK.features, tables.PREDICTION_RESULT, tables.SCORE_REVISIONS}
+    assert_same_rows(store.read(tables.PREDICTION_RESULT), run_sql(streams_sql.STOCK_SCORE_HISTORY, landed.path))
+    assert_same_rows(store.read(STOCK.features), run_sql(features_sql.STOCK_SNAPSHOTS, landed.path))
+
+
 @pytest.fixture
 def top_coin_scores(landed):
     """The scoring stream of the top coins, with a production model for each class of coins."""
