@@ -5,10 +5,10 @@ import numpy as np
 import pytest
 
 from candlemill.errors import BadArgument
-from candlemill.models import registry, tree, tree_fitting, tree_growth
+from candlemill.models import registry, tree, tree_fitting, tree_growth, tree_splits
 from candlemill.models.importance import impurity_importance, permutation_importance
 from candlemill.models.tree import Node, TreeModel
-from candlemill.models.tree_splits import TreeParams
+from candlemill.models.tree_splits import TreeParams, TreeSpec
 from candlemill.operators import salting
 from tests import brute_force
 from tests.samples import input_names, labelled_frame, noisy_labels, rows_of
@@ -86,6 +86,39 @@ def test_the_search_equals_growing_each_candidate_on_its_own(spark):
     assert probabilities(spark, search.model, x) == pytest.approx(brute_force.greedy_tree(x, y, search.best, x))
 
 
+def test_trees_share_their_rows_for_as_long_as_they_agree():
+    specs = [TreeSpec(TreeParams("gini", 30, min_leaf, 2), fold, 2, 2) for fold in (0, 1) for min_leaf in (1, 2)]
+    rules = {(number, 0): (0, cut, True, False) for number, cut in enumerate([1, 1, 1, 2])}
+    groups = tree_growth._route(np.arange(4)[:, None], specs, rules, root_is_small=False)
+    assert sorted((*group, rows.tolist()) for group, rows in groups) == [
+        ([0, 1], 1, True, [0, 1]),
+        ([0, 1], 2, False, [2, 3]),
+        ([2], 1, True, [0, 1]),
+        ([2], 2, False, [2, 3]),
+        ([3], 1, True, [0, 1, 2]),
+        ([3], 2, False, [3]),
+    ]
+
+
+@pytest.mark.parametrize("params", [TreeParams("gini", 30, 1, 2), TreeParams("entropy", 9, 4, 10)], ids=str)
+def test_sorted_rows_and_histograms_give_the_same_splits(params):
+    random = np.random.default_rng(0)
+    bins, kinds = random.integers(0, 256, (500, 3), np.uint8), random.integers(0, 4, 500, np.uint8)
+    spec = TreeSpec(params, 0, *np.bincount(kinds)[:2].tolist())
+
+    def listed(splits) -> list[tuple]:
+        return list(zip(*(field.T.tolist() for field in splits), strict=True))
+
+    def by_histograms(node: int, rows: np.ndarray) -> list[tuple]:
+        found = listed(tree_splits.best_splits(tree_splits.histogram(node, bins[rows], kinds[rows]), spec))
+        if not found:
+            return []
+        goes_left = bins[rows, found[0][1]] <= found[0][2]
+        return found + by_histograms(2 * node + 1, rows[goes_left]) + by_histograms(2 * node + 2, rows[~goes_left])
+
+    assert listed(tree_splits.grow_subtree(0, bins, kinds, spec)) == sorted(by_histograms(0, np.arange(len(bins))))
+
+
 def test_rows_that_cannot_be_told_apart_give_a_single_leaf(spark):
     rows = labelled_frame(spark, np.ones((12, 1)), np.arange(12) % 3 == 0)
     fitted = tree_fitting.fit_tree(rows, ["x0"], TreeParams("gini", 5, 1, 2))
