@@ -77,18 +77,17 @@ def store_scores(
 
     Stock scores under the daily tag are logged in ``score_revisions`` in the same change, with their model and inputs.
     One counts as a correction if it replaces a logged score, or if its date is among the ``corrected`` ones.
+    The log scores ``features`` again rather than keep a copy of all inputs, so they should be stored or materialized.
     """
-    is_logged = asset is STOCK and tag == DAILY_TAG
-    scores = score_targets(store, asset, features, current, missing)
-    scores = scores.withColumns({"version": F.lit(tag), "type": F.lit(asset.code)})
-    scores = materialize(scores if is_logged else scores.drop("inputs"))
+    with_inputs = score_targets(store, asset, features, current, missing)
+    scores = materialize(with_inputs.drop("inputs").withColumns({"version": F.lit(tag), "type": F.lit(asset.code)}))
     writes = [partial(store.upsert, PREDICTION_RESULT, scores)]
-    if is_logged:
+    if asset is STOCK and tag == DAILY_TAG:
         model = {"model_name": F.lit(current.name), "model_version": F.lit(current.version)}
-        writes.append(partial(_log_revisions, store, scores.withColumns(model), corrected))
+        writes.append(partial(_log_revisions, store, with_inputs.withColumns(model), scores, corrected))
     with store.atomic():
         concurrently(store.spark, writes)
-    return scores.drop("inputs")
+    return scores
 
 
 def write_digests(store: Store, asset: AssetClass, dates: Sequence[str]) -> None:
@@ -109,13 +108,16 @@ def read_dates(store: Store, table: Table, dates: Sequence[str], **values: str)
     return store.read(table, (days[0], days[-1]), **values).where(f"date IN ({', '.join(map(repr, dates))})")
 
 
-def _log_revisions(store: Store, scores: DataFrame, corrected: Collection[str]) -> None:
-    """Log the scores that differ from the last ones logged, under the number of the change that is under way."""
+def _log_revisions(store: Store, scores: DataFrame, keys: DataFrame, corrected: Collection[str]) -> None:
+    """Log the scores that differ from the last ones logged, under the number of the change that is under way.
+
+    The scores are evaluated once; their materialized ``keys`` tell which part of the log to compare them with.
+    """
     marks = {"revision": F.lit(store.manifest.version + 1), "is_correction": F.col("date").isin(sorted(corrected))}
     news = scores.withColumns(marks)
     if store.holds(SCORE_REVISIONS):
-        logged = store.read_beside(SCORE_REVISIONS, scores).groupBy(*ROW_KEY)
+        logged = store.read_beside(SCORE_REVISIONS, keys).groupBy(*ROW_KEY)
         compared = news.join(logged.agg(F.expr("max_by(prediction, revision) AS previous")), ROW_KEY, "left")
         changed = compared.where("prediction IS DISTINCT FROM previous")
-        news = materialize(changed.withColumn("is_correction", F.expr("is_correction OR previous IS NOT NULL")))
-    store.upsert(SCORE_REVISIONS, news)
+        news = changed.withColumn("is_correction", F.expr("is_correction OR previous IS NOT NULL"))
+    store.upsert_once(SCORE_REVISIONS, news)

@@ -15,7 +15,7 @@ import logging
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +56,8 @@ class Store:
     and is a month by default.
 
     Jobs with handles of their own may change different tables at the same time; of two that change the same table,
-    the later one fails. Methods that write evaluate ``rows`` more than once, so materialize costly ones first.
+    the later one fails. Most methods that write evaluate ``rows`` more than once, so materialize costly ones first
+    or give them to :meth:`upsert_once`.
     """
 
     def __init__(self, spark: SparkSession, root: str, landing: Landing | None = None, period: str | None = None):
@@ -165,6 +166,26 @@ class Store:
                 self._rewrite(table, counts, lambda stored: _join_keys(table, stored, rows, counts).unionByName(rows))
         return sum(counts.values())
 
+    def upsert_once(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Upsert rows that are evaluated only once, and return them as read from the files that they went to.
+
+        They are written first and checked afterwards, before anything is published. A large batch's files then become
+        the table's own, so it needs no second copy. Small files are merged with the stored rows instead.
+        """
+        rows = table.conform(rows)
+        with self._changing(table):
+            # A task may hold rows of every date, and would then leave a tiny file in each daily partition.
+            by_day = self.manifest.period == "day"
+            folder = self._write(table, rows) if by_day else self._write(table, self._open(table, []), in_place=rows)
+            # Spark lists the files here, so stored rows that join them in the folder do not become part of the batch.
+            batch = self._open(table, self._partitions_in(table, folder).values())
+            counts = check_batch(table, batch, self._partition(table))
+            if by_day or sum(counts.values()) >= MIN_FILE_ROWS * len(batch.inputFiles()):
+                self._rewrite(table, counts, lambda stored: _join_keys(table, stored, batch, counts), folder=folder)
+            else:
+                self._rewrite(table, counts, lambda stored: _join_keys(table, stored, batch, counts).unionByName(batch))
+        return batch
+
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Remove the rows with these keys; a key that is not stored does no harm."""
         with self._changing(table):
@@ -194,7 +215,7 @@ class Store:
     def rebuild(self, table: Table, rows: DataFrame) -> None:
         """Replace a whole derived table in one pass, trusting that its rows are unique by construction."""
         with self._changing(table):
-            self._staged[table.name] = self._write(table, table.conform(rows))
+            self._staged[table.name] = self._partitions_in(table, self._write(table, table.conform(rows)))
 
     def live_paths(self) -> list[str]:
         """The folders that the tables now consist of. A retention job may clear older data folders."""
@@ -230,7 +251,10 @@ class Store:
             return self.landing.read(table)
         if table in RAW_TABLES:
             raise MissingInput(f"nothing has landed for {table.name}")
-        paths = [self.folder.path(path) for part, path in (self._folders(table) or {}).items() if wanted(part)]
+        return self._open(table, (path for part, path in (self._folders(table) or {}).items() if wanted(part)))
+
+    def _open(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        paths = [self.folder.path(folder) for folder in folders]
         if not paths:
             return small_frame(self.spark, [], table.schema)
         return self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*paths)
@@ -241,29 +265,44 @@ class Store:
         touched: Collection[str],
         change: Callable[[DataFrame], DataFrame],
         in_place: DataFrame | None = None,
+        folder: str | None = None,
     ) -> None:
+        """Replace the touched partitions, in a new folder or beside the files of an unpublished ``folder``."""
         folders, touched = self._folders(table), with_undivided(touched)
         if touched or folders is None:
             kept = {part: path for part, path in (folders or {}).items() if part not in touched}
             rows = change(self._scan(table, touched.__contains__))
-            self._staged[table.name] = kept | self._write(table, rows, in_place)
+            if folder is None:
+                folder = self._write(table, rows, in_place)
+            else:
+                self._add_files(table, folder, rows, in_place)
+            self._staged[table.name] = kept | self._partitions_in(table, folder)
 
-    def _write(self, table: Table, rows: DataFrame, in_place: DataFrame | None = None) -> dict[str, str]:
-        """Write to a new folder and return the path of each partition in it. Rows ``in_place`` are not shuffled."""
+    def _write(self, table: Table, rows: DataFrame, in_place: DataFrame | None = None) -> str:
+        """Write to a new folder and return it. Rows ``in_place`` are not shuffled."""
         folder = f"{table.name}/{uuid.uuid4().hex}"
+        self._add_files(table, folder, rows, in_place)
+        return folder
+
+    def _add_files(self, table: Table, folder: str, rows: DataFrame, in_place: DataFrame | None) -> None:
         # Rebalancing merges small dates or types into one task and splits large ones over many.
         rows = rows.hint("rebalance", *table.partition_by)
         if in_place is not None:
             rows = rows.unionByName(in_place)
         if not table.partition_by:
-            rows.write.parquet(self.folder.path(folder), compression=_COMPRESSION)
-            return {UNPARTITIONED: folder}
+            rows.write.parquet(self.folder.path(folder), mode="append", compression=_COMPRESSION)
+            return
         (
             rows.selectExpr("*", f"{self._partition(table)} AS part")
             .sortWithinPartitions("part", *table.partition_by)
             .write.partitionBy("part")
-            .parquet(self.folder.path(folder), compression=_COMPRESSION)
+            .parquet(self.folder.path(folder), mode="append", compression=_COMPRESSION)
         )
+
+    def _partitions_in(self, table: Table, folder: str) -> dict[str, str]:
+        """The path of each partition that has been written to a folder."""
+        if not table.partition_by:
+            return {UNPARTITIONED: folder}
         return {name.removeprefix("part="): f"{folder}/{name}" for name in self.folder.names(f"{folder}/part=*")}
 
 

@@ -75,7 +75,7 @@ def stream_penny_features(store: Store, pace: Pace = CATCH_UP) -> StreamingQuery
 
 
 def _update_stock_bars(store: Store, responses: DataFrame) -> DataFrame:
-    return _merge_bars(store, tables.STOCK_BARS, materialize(stock_bars(responses)))
+    return _merge_bars(store, tables.STOCK_BARS, stock_bars(responses))
 
 
 def _update_coin_bars(store: Store, responses: DataFrame) -> DataFrame:
@@ -96,10 +96,9 @@ def _update_stock_scores(current: ModelVersion, store: Store, responses: DataFra
         sync_digests(store)
         return
     bars = asof_join(read_bars(store, STOCK, scope, stored=True).selectExpr(*BAR_COLUMNS), changed.selectExpr(*ROW_KEY))
-    rebuilt = materialize(snapshots(bars, STOCK, f"datediff(date, newest.date) <= {reach}"))
+    rebuilt = store.upsert_once(STOCK.features, snapshots(bars, STOCK, f"datediff(date, newest.date) <= {reach}"))
     writes = [
         partial(_score_and_digest, store, rebuilt, current),
-        partial(store.upsert, STOCK.features, rebuilt),
         partial(store.upsert, tables.SCORED_BARS, changed),
     ]
     concurrently(store.spark, writes)
@@ -125,12 +124,12 @@ def _update_coin_scores(asset: AssetClass, current: ModelVersion, store: Store,
         return
     bars = read_bars(store, asset, scope, stored=True).selectExpr(*BAR_COLUMNS)
     recent, first_bar = (first_of_last_bars(lookbacks * asset.lookback.bars) for lookbacks in (1, 2))
-    rebuilt = materialize(snapshots(asof_join(bars, changed.selectExpr(*ROW_KEY)), asset, f"newest.date >= {recent}"))
+    reached = snapshots(asof_join(bars, changed.selectExpr(*ROW_KEY)), asset, f"newest.date >= {recent}")
+    rebuilt = store.upsert_once(asset.features, reached)
     starts = bars.selectExpr("symbol", f"{first_bar} AS first_bar", f"{recent} AS recent")
     moved = starts.groupBy("symbol").agg(F.expr("max(first_bar) AS first_bar"), F.expr("max(recent) AS recent"))
     writes = [
         partial(_replace_scores, store, asset, rebuilt, current),
-        partial(store.upsert, asset.features, rebuilt),
         partial(store.upsert, scored, changed),
         lambda: store.rebuild(spans, materialize(stack([kept, moved]))),
     ]
@@ -168,14 +167,18 @@ def _update_penny_features(store: Store, responses: DataFrame) -> None:
 
 
 def _merge_bars(store: Store, table: Table, arrived: DataFrame) -> DataFrame:
-    """Upsert the arrived bars that are newer than the stored ones. Returns all arrived keys and their ``bar_hash``."""
+    """Upsert the arrived bars that are newer than the stored ones. Returns all arrived keys and their ``bar_hash``.
+
+    The values of ``arrived`` are evaluated once, and its keys once more to find the stored partitions.
+    """
     version = f"struct({', '.join(name for name in table.columns if name not in BAR_COLUMNS)})"
     stored = store.read_beside(table, arrived).selectExpr(*ROW_KEY, f"{version} old_version", f"{BAR_HASH} old_hash")
     is_newer = f"old_version IS NULL OR {version} > old_version"
+    # Hashes do not compress, so only those are kept that the arrived values cannot give.
     compared = materialize(
         arrived.join(stored, ROW_KEY, "left").selectExpr(
-            *table.columns, f"{is_newer} AS is_newer", f"if({is_newer}, {BAR_HASH}, old_hash) AS bar_hash"
+            *table.columns, f"{is_newer} AS is_newer", f"if({is_newer}, null, old_hash) AS old_hash"
         )
     )
     store.upsert(table, compared.where("is_newer"))
-    return compared.selectExpr(*ROW_KEY, "bar_hash")
+    return compared.selectExpr(*ROW_KEY, f"if(is_newer, {BAR_HASH}, old_hash) AS bar_hash")

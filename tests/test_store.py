@@ -3,10 +3,12 @@ from dataclasses import replace
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlemill.errors import BadArgument, ConcurrentWrite, ConstraintViolation, MissingColumns
 from candlemill.frames import small_frame
 from candlemill.runtime import concurrently
+from candlemill.sources import store as store_module
 from candlemill.sources.store import Store
 from candlemill.sources.tables import PREDICTION_RESULT, TRADE_LABELS, WATCH_TARGETS
 from tests.samples import rows_of
@@ -67,6 +69,39 @@ def test_an_upsert_shuffles_its_batch_only_to_avoid_small_files(spark, filled, l
     assert rows_of(files, "count") == [(n_rows // n_files,)] * n_files
 
 
+@pytest.mark.parametrize(
+    ("period", "partition_by", "min_file_rows", "n_writes"),
+    [("month", ("date",), 1, 1), ("month", (), 1, 1), ("month", ("date",), 100, 2), ("day", ("date",), 100, 1)],
+    ids=["files kept", "unpartitioned", "small files merged", "by day"],
+)
+def test_a_costly_batch_is_computed_once_and_returned_without_stored_rows(
+    spark, tmp_path, labels, monkeypatch, period, partition_by, min_file_rows, n_writes
+):
+    monkeypatch.setattr(store_module, "MIN_FILE_ROWS", min_file_rows)
+    store, table = Store(spark, str(tmp_path), period=period), replace(TRADE_LABELS, partition_by=partition_by)
+    store.append(table, labels(*JANUARY, *LATER, ("7", "20240201", 0, "1")))
+    calls = spark.sparkContext.accumulator(0)
+    counted_label = F.udf(lambda _: calls.add(1) or 5, "int")
+    keys = spark.range(0, 9, 1, 3).selectExpr("id AS symbol", "'20240201' AS date", "'1' AS type")
+    batch = store.upsert_once(table, keys.withColumn("label", counted_label("symbol")))
+    expected = [(str(n), "20240201", 5, "1") for n in range(9)]
+    assert rows_of(batch) == expected
+    assert rows_of(store.read(table)) == expected + JANUARY + LATER
+    assert (calls.value, len(store.folder.names(f"{table.name}/*"))) == (9, 1 + n_writes)
+
+
+def test_a_batch_that_is_checked_after_writing_keeps_the_tables_rules(store, landed, labels, monkeypatch):
+    monkeypatch.setattr(store_module, "MIN_FILE_ROWS", 1)
+    landed.add(TRADE_LABELS, JANUARY)
+    for reason, row in {"null key": ("E", None, 0, "1"), "repeated keys": LATER[0]}.items():
+        with pytest.raises(ConstraintViolation, match=reason):
+            store.upsert_once(TRADE_LABELS, labels(*LATER, row))
+    assert not store.holds(TRADE_LABELS)
+    assert rows_of(store.upsert_once(TRADE_LABELS, labels(*LATER))) == LATER
+    assert store.upsert_once(TRADE_LABELS, labels()).isEmpty()
+    assert rows_of(store.read(TRADE_LABELS)) == JANUARY + LATER
+
+
 def test_narrow_reads_open_only_their_partitions(filled, labels):
     second = filled.read(TRADE_LABELS, (dt.date(2024, 1, 2), dt.date(2024, 1, 9)))
     assert rows_of(second) == JANUARY[2:]

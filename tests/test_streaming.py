@@ -108,6 +108,29 @@ def test_large_batches_of_bars_features_and_scores_are_written_where_they_lie(st
     assert_same_rows(store.read(STOCK.features), run_sql(features_sql.STOCK_SNAPSHOTS, landed.path))
 
 
+def test_large_batches_leave_no_second_copy_of_features_or_model_inputs(spark, store, landed, monkeypatch):
+    frame = type(spark.range(0))
+    copies, checkpoint = [], frame.checkpoint
+
+    def checkpoint_and_note(rows):
+        copies.append(rows.columns)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(store_module, "MIN_FILE_ROWS", 1)
+    monkeypatch.setattr(frame, "checkpoint", checkpoint_and_note)
+    landed.add(tables.WATCH_TARGETS, [("A", "1", 1)])
+    landed.add(tables.MODEL_RUNS, [logistic_run(STOCK, 1, "Production", coef=0.01)])
+    landed.add(tables.STOCK_HISTORY, history_rows(random_walk("A", range(160), seed=1), 1))
+    landed.add(tables.STOCK_HISTORY, history_rows(random_walk("A", range(130, 200), seed=2), 2))
+    stream_stock_scores(store, FILE_BY_FILE).awaitTermination()
+    assert [sum(name in columns for columns in copies) for name in ("fetch_id", "adx", "inputs")] == [2, 0, 0]
+    assert [len(store.folder.names(f"{table.name}/*")) for table in (STOCK.features, tables.SCORE_REVISIONS)] == [2, 2]
+    assert_same_rows(store.read(tables.PREDICTION_RESULT), run_sql(streams_sql.STOCK_SCORE_HISTORY, landed.path))
+    logged = [(key(n), False) for n in range(99, 200)] + [(key(n), True) for n in range(130, 160)]
+    with_inputs = store.read(tables.SCORE_REVISIONS).where(f"size(inputs) = {len(STOCK.inputs)}")
+    assert rows_of(with_inputs, "date", "is_correction") == sorted(logged)
+
+
 @pytest.fixture
 def top_coin_scores(landed):
     """The scoring stream of the top coins, with a production model for each class of coins."""
