@@ -39,7 +39,9 @@ def check_inserts(inserts: DataFrame, labels: DataFrame) -> DataFrame:
         .selectExpr(*LABEL_KEY, "first_edit", "is_stored", "explode(salts) AS salt")
     )
     reason = "CASE WHEN is_stored THEN 'key_stored' WHEN edit_id > first_edit THEN 'key_repeated' END AS reason"
-    return complete.join(keys, [*LABEL_KEY, "salt"]).selectExpr(*inserts.columns, reason).unionByName(incomplete)
+    # A log of edits compresses well too, and a broadcast would give every task all of its inserts.
+    judged = complete.join(keys.hint("merge"), [*LABEL_KEY, "salt"])
+    return judged.selectExpr(*inserts.columns, reason).unionByName(incomplete)
 
 
 def lookup_labels(labels: DataFrame, pairs: DataFrame) -> DataFrame:
